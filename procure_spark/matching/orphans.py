@@ -53,7 +53,8 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     described = lookup(best, lines, ["pur_id"], "inner")
 
-    rule = F.col("rule")
+    agreements = F.lit([" + ".join(facts) for _, facts in EVIDENCE])
+    confidences = F.lit([confidence for confidence, _ in EVIDENCE])
     return orphans.join(described, "id", "left").select(
         F.col("id").alias("grn_id"),
         "purchase_order_number",
@@ -61,8 +62,8 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
         "pur_id",
         F.col("line.order_number").alias("suggested_order_number"),
         F.col("line.item_code").alias("suggested_item_code"),
-        F.lit([" + ".join(facts) for _, facts in EVIDENCE])[rule].alias("agrees_on"),
-        F.lit([confidence for confidence, _ in EVIDENCE])[rule].alias("confidence"),
+        F.get(agreements, "rule").alias("agrees_on"),
+        F.get(confidences, "rule").alias("confidence"),
         days_between(F.col("line.order_date"), F.col("grn_date")).alias("days_after_order"),
         to_number("challan_qty").cast(AMOUNT).alias("received_qty"),
         to_number("line.order_quantity").cast(AMOUNT).alias("ordered_qty"),

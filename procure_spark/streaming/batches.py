@@ -5,11 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from procure_spark.sources.lake import Lake
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # PySpark sets up its callback channel on first use, and not safely from several threads.
 _STARTING = threading.Lock()
 
@@ -20,12 +23,7 @@ def file_stream(lake: Lake) -> DataStreamReader:
 
 
 def start_batches(
-    rows: DataFrame,
-    lake: Lake,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    available_now: bool = True,
-    output_mode: str = "append",
+    rows: DataFrame, lake: Lake, name: str, handle: BatchHandler, available_now: bool = True
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_id)`` on each micro-batch and keep progress under ``name``.
 
@@ -33,9 +31,33 @@ def start_batches(
     under the same id, so ``handle`` must key its writes by that id. With ``available_now`` the
     stream ends once it has caught up; otherwise it runs until it is stopped.
     """
-    writer = rows.writeStream.outputMode(output_mode)
+    writer = rows.writeStream
     if available_now:
         writer = writer.trigger(availableNow=True)
     with _STARTING:
         writer = writer.foreachBatch(handle)
     return writer.start(checkpointLocation=lake.path("checkpoints", name))
+
+
+def catch_up(rows: DataFrame, lake: Lake, name: str, handle: BatchHandler) -> None:
+    """Handle the batches that are waiting, then return or raise what ``handle`` raised.
+
+    Spark only hears of an ordinary ``Exception``. It would wait for ever for a handler that
+    ends in, say, ``SystemExit``, so every failure is passed to it as an ordinary one.
+    """
+    failures = []
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch, batch_id)
+        except BaseException as failure:
+            failures.append(failure)
+            raise RuntimeError(f"batch {batch_id} of {name} did not finish") from None
+
+    try:
+        start_batches(rows, lake, name, guarded).awaitTermination()
+    except StreamingQueryException:
+        if not failures:
+            raise
+    if failures:
+        raise failures[0]

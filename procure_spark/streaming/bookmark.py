@@ -10,7 +10,7 @@ from procure_spark.domains import Domain
 from procure_spark.plans.load import LoadReport, load_files
 from procure_spark.sources.bronze import landed_files
 from procure_spark.sources.lake import Lake
-from procure_spark.streaming.batches import file_stream, start_batches
+from procure_spark.streaming.batches import catch_up, file_stream
 
 
 def load_new_files(
@@ -30,5 +30,5 @@ def load_new_files(
         on_written()
 
     unread = landed_files(lake, domain, file_stream(lake))
-    start_batches(unread, lake, f"{domain.silver_table}_bookmark", load).awaitTermination()
+    catch_up(unread, lake, f"{domain.silver_table}_bookmark", load)
     return reports
