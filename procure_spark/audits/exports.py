@@ -11,9 +11,9 @@ from procure_spark.functions.parsing import to_number
 from procure_spark.functions.rows import fingerprint
 from procure_spark.functions.times import reversed_time, seconds_between, year_month
 from procure_spark.operators.conform import Feeds, conformed, stack
-from procure_spark.operators.ordered import running_min, scan_groups
+from procure_spark.operators.ordered import group_min, running_min, scan_groups
 from procure_spark.operators.quantiles import cumulative_histogram, percentile
-from procure_spark.operators.skew import HotKeys, lookup
+from procure_spark.operators.skew import HotKeys
 from procure_spark.operators.survivors import RECENCY, newest_rows
 
 
@@ -21,9 +21,9 @@ def replayed_batches(histories: Feeds) -> DataFrame:
     """Batches that hold versions which an earlier batch had exported, and whether they agree."""
     version = ["domain", "id", "last_updated"]
     rows = stack(histories, lambda d: ["id", *RECENCY, fingerprint(d.columns).alias("values")])
-    copies = rows.distinct()
-    originals = copies.groupBy(*version).agg(F.min(F.struct("batch_path", "values")).alias("first"))
-    copies = lookup(copies, originals, version, "inner", HotKeys.find(rows, version))
+    original = {"first": group_min(F.struct("batch_path", "values"))}
+    hot = HotKeys.find(rows, version)
+    copies = scan_groups(rows.distinct(), version, ["batch_path"], original, hot)
 
     is_replay = F.col("batch_path") != F.col("first.batch_path")
     differs = F.col("values") != F.col("first.values")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procure_spark.audits import codes, exports, lake, reconciliation
+from procure_spark.audits import codes, exports, lake, landing, reconciliation
 from procure_spark.domains import GRN, PUR
 from procure_spark.plans.increment import SCHEDULED_ROW_LIMIT
 from procure_spark.sources.dataset import Dataset
@@ -30,7 +30,12 @@ def ledger_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_landing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, bytes, records and damaged records in each landing folder."""
-    return lake.landing_stats(Dataset(spark, data_dir).bronze_files())
+    return landing.landing_stats(Dataset(spark, data_dir).bronze_files())
+
+
+def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed's files gained, lost or reordered columns."""
+    return landing.header_drift(Dataset(spark, data_dir).bronze_files())
 
 
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
-from procure_spark.functions.parsing import to_time
 from procure_spark.functions.rows import fingerprint
 from procure_spark.functions.times import EPOCH, time_literal
 from procure_spark.operators.conform import Feeds, stack
 from procure_spark.operators.survivors import RECENCY, newest_rows
 from procure_spark.session import small_frame
-from procure_spark.sources.bronze import parse_records
 from procure_spark.sources.ledger import START, latest_cursors, row_cursor
 
 
@@ -103,34 +101,3 @@ def ledger_findings(histories: Feeds, ledger: DataFrame) -> DataFrame:
         "landed_count", "landed_ts", "landed_id",
     )
     return batches.where("finding IS NOT NULL").fillna({"landed_count": 0})
-
-
-def landing_stats(files: DataFrame) -> DataFrame:
-    """Files, bytes, layouts, records and damaged records per folder of ``(file_path, csv_text)``.
-
-    A damaged record counts once, under its first fault: field count, then id, then stamp.
-    """
-    text = F.col("csv_text")
-    files = files.select(F.regexp_extract("file_path", "(?s)^(.*)/", 1).alias("folder"), text)
-    first_line = F.when(text != "", F.substring_index(text, "\n", 1))
-    sizes = files.groupBy("folder").agg(
-        F.count("*").alias("files"),
-        F.sum(F.octet_length(text)).alias("bytes"),
-        F.count_distinct(first_line).alias("headers"),
-    )
-
-    fault = F.col("fault")
-    unstamped = fault.isNull() & to_time("fields.last_updated").isNull()
-    records = parse_records(files, {"id": "id", "last_updated": "last_updated"})
-    contents = records.groupBy("folder").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("record_no") == 1).alias("filled_files"),
-        F.count_if(fault == "ragged").alias("ragged_records"),
-        F.count_if(fault == "bad_id").alias("bad_id_records"),
-        F.count_if(unstamped).alias("bad_stamp_records"),
-    )
-    empty_files = (F.col("files") - F.col("filled_files")).alias("empty_files")
-    return sizes.join(contents, "folder", "left").fillna(0).select(
-        "folder", "files", "bytes", "records", empty_files, "headers", "ragged_records",
-        "bad_id_records", "bad_stamp_records",
-    )

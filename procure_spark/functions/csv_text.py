@@ -31,3 +31,8 @@ def field_value(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def header_names(first_record: Column) -> Column:
+    """The column names that a file's first record lists."""
+    return F.transform(split_fields(first_record), field_value)

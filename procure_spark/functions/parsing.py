@@ -36,8 +36,8 @@ def to_time(text: Column | str) -> Column:
     return _read(text, TIME_SHAPE, "timestamp_ntz")
 
 
-def to_declared_type(domain: Domain, name: str, text: Column) -> Column:
-    """Read ``text`` as the type that the domain declares for column ``name``."""
+def to_declared_type(domain: Domain, name: str) -> Column:
+    """Read the text column ``name`` as the type that the domain declares for it."""
     if name == "id":
-        return to_id(text)
-    return to_time(text) if name in domain.time_columns else text
+        return to_id(name)
+    return to_time(name) if name in domain.time_columns else F.col(name)

@@ -14,8 +14,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
     The values are framed as a JSON array first, which keeps null, the empty string and shifted
     field boundaries apart.
     """
-    values = F.array(*[F.col(name).cast("string") for name in columns])
-    return F.unhex(F.sha2(F.to_json(values), 256))
+    values = ", ".join(f"string(`{name}`)" for name in columns)
+    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
 
 
 def computed_once(value: Column) -> Column:

@@ -36,5 +36,5 @@ def words(name: Column | str) -> Column:
 
 
 def trigrams(text: Column | str) -> Column:
-    """The sorted set of a text's three-character substrings."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)))
+    """Every three-character substring of a text, in order."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+# The greatest age, in days, of each ageing bucket but the last.
+AGE_LIMITS = (30, 90, 365)
 
 
 def time_literal(moment: datetime) -> Column:
@@ -33,6 +35,15 @@ def days_between(start: Column, end: Column) -> Column:
     return F.datediff(end.cast("date"), start.cast("date"))
 
 
+def age_bucket(since: Column, as_of: date) -> Column:
+    """``'to_30'``, ``'to_90'``, ``'to_365'`` or ``'older'`` by age in days, or ``'undated'``."""
+    age = days_between(since, F.lit(as_of))
+    bucket = F.when(age.isNull(), "undated")
+    for limit in AGE_LIMITS:
+        bucket = bucket.when(age <= limit, f"to_{limit}")
+    return bucket.otherwise("older")
+
+
 def year_text(time: Column | str) -> Column:
     return F.lpad(F.year(time).cast("string"), 4, "0")
 

@@ -65,3 +65,10 @@ def gold_views_over_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     import_history(lake, Dataset(spark, data_dir).all_exports())
     views.publish_gold(lake)
     return spark.sql(f"SELECT * FROM {views.RECONCILIATION_VIEW}")
+
+
+def gold_tables_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all five views of the current versions as tables; return the reconciliation."""
+    lake = Lake.scratch(spark)
+    import_history(lake, Dataset(spark, data_dir).all_exports())
+    return views.store_gold(lake, "latest", attribute_by="line")[views.RECONCILIATION_VIEW]

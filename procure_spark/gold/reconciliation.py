@@ -78,10 +78,8 @@ def reconcile_current_lines(order_history: DataFrame, receipt_history: DataFrame
 
 def find_hot_keys(orders: DataFrame, receipts: DataFrame) -> tuple[HotKeys, HotKeys]:
     """The order keys that are hot among the order lines, and those among the receipts."""
-    return (
-        HotKeys.find(with_order_key(orders, PUR), ORDER_KEY),
-        HotKeys.find(with_order_key(receipts, GRN), ORDER_KEY),
-    )
+    sides = [with_order_key(orders, PUR), with_order_key(receipts, GRN)]
+    return HotKeys.find_in_both(*sides, ORDER_KEY)
 
 
 def attribute_once(
@@ -147,7 +145,7 @@ def _pair_by_aggregates(
     first_receipts = receipts.groupBy(*ORDER_KEY).agg(F.max("receipt_rank").alias("first_receipt"))
     orders = orders.withColumn("group", F.struct(*group))
     first_orders = orders.groupBy("group").agg(F.max("order_rank").alias("first_order"))
-    hot_groups = None if hot_orders else HotKeys(("group",))
+    hot_groups = None if hot_orders else HotKeys.none(["group"])
     orders = lookup(orders, first_orders, ["group"], "inner", hot_groups).join(
         F.broadcast(first_receipts), list(ORDER_KEY), "left"
     )

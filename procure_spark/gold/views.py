@@ -52,6 +52,16 @@ def publish_gold(
     return {name: publish(rows, name) for name, rows in views.items()}
 
 
+def store_gold(
+    lake: Lake, versions: str = "all", attribute_by: str = "order_item"
+) -> dict[str, DataFrame]:
+    """Publish the business views and also write each as a table of the lake's database.
+
+    Dashboards can then read them from any session, without ranking and joining silver again.
+    """
+    return lake.replace_tables(publish_gold(lake, versions, attribute_by))
+
+
 def stacked_masters(views: dict[str, DataFrame]) -> DataFrame:
     """The four master views as one list. Only items have a category."""
     lists = []

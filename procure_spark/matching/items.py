@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procure_spark.functions.text import plain_name, trigrams
+from procure_spark.functions.text import plain_name
 from procure_spark.operators.conform import Feeds, pool
 from procure_spark.operators.similarity import similar_pairs
 from procure_spark.operators.survivors import longest_names
@@ -23,5 +23,5 @@ def similar_items(feeds: Feeds, threshold: float) -> DataFrame:
         .groupBy(F.trim("item_code").alias("member"))
         .agg(longest_names("item_name")["item_name"].alias("name"))
     )
-    members = names.select("member", trigrams(plain_name("name")).alias("tokens"))
+    members = names.withColumn("name", plain_name("name"))
     return similar_pairs(members, threshold).toDF("item_a", "item_b", "similarity")

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.audits.reconciliation import orphan_receipts
-from procure_spark.domains import GRN, PUR, Domain
+from procure_spark.domains import GRN, PUR
 from procure_spark.functions.money import AMOUNT
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.text import plain_name
 from procure_spark.functions.times import EPOCH, days_between, time_literal
 from procure_spark.operators.asof import join_as_of
+from procure_spark.operators.conform import Feeds, conformed, stack
 from procure_spark.operators.skew import lookup
 from procure_spark.session import materialize
 
@@ -30,6 +31,15 @@ EVIDENCE = (
     ("low", ("item",)),
 )
 
+_RECEIPT_COLUMNS = (
+    "id", "grn_date", "last_updated", "purchase_order_number", "indent_number", "item_code",
+    "item_name", "supplier_code", "rate", "challan_qty",
+)
+_CONCEPTS = (
+    "id", "business_date", "last_updated", "order_number", "indent_number", "item_code",
+    "item_name", "supplier_code", "rate", "quantity",
+)
+
 
 def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per orphan receipt, with its likeliest order line or nulls if nothing agrees.
@@ -38,10 +48,10 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     lines it is the last one ordered before the receipt, or else the first one after. That is a
     scan along each clue's timeline, so receipts are never compared with orders pair by pair.
     """
-    orphans = materialize(orphan_receipts(orders, receipts))
-    found = join_as_of(
-        _clues(orphans, GRN), _clues(orders, PUR), ["rule", "clue"], "at", "line", else_next=True
-    )
+    orphans = materialize(orphan_receipts(orders, receipts.select(*_RECEIPT_COLUMNS)))
+    clues = _clues({GRN: orphans, PUR: orders})
+    asked, offered = (clues.where(F.col("domain") == d.name).drop("domain") for d in (GRN, PUR))
+    found = join_as_of(asked, offered, ["rule", "clue"], "at", "line", else_next=True)
     best = materialize(
         found.where("line IS NOT NULL")
         .groupBy("id")
@@ -70,11 +80,11 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def _clues(lines: DataFrame, domain: Domain) -> DataFrame:
+def _clues(feeds: Feeds) -> DataFrame:
     """One row per line and rule for which it has all the facts, with those facts' hash."""
-    digits = F.regexp_replace(domain.column("order_number"), "[^0-9]+", "")
+    digits = F.regexp_replace("order_number", "[^0-9]+", "")
     facts = {
-        "order": plain_name(domain.column("order_number")),
+        "order": plain_name("order_number"),
         "order_digits": digits,
         "order_digits_in_any_order": F.array_join(F.sort_array(F.split(digits, "")), ""),
         "indent": plain_name("indent_number"),
@@ -82,12 +92,13 @@ def _clues(lines: DataFrame, domain: Domain) -> DataFrame:
         "item_name": plain_name("item_name"),
         "supplier": plain_name("supplier_code"),
         "rate": to_number("rate").cast("string"),
-        "quantity": to_number(domain.column("quantity")).cast("string"),
+        "quantity": to_number("quantity").cast("string"),
+        "at": F.coalesce("business_date", "last_updated", time_literal(EPOCH)),
     }
-    at = F.coalesce(domain.column("business_date"), "last_updated", time_literal(EPOCH))
-    known = lines.select("id", at.alias("at"), *[fact.alias(n) for n, fact in facts.items()])
-    clues = F.array(*[_clue(names) for _, names in EVIDENCE])
-    return known.select("id", "at", F.posexplode(clues).alias("rule", "clue")).dropna()
+    known = stack(feeds, lambda domain: conformed(domain, _CONCEPTS)).withColumns(facts)
+    line, clues = ["domain", "id", "at"], F.array(*[_clue(names) for _, names in EVIDENCE])
+    hashed = materialize(known.select(*line, clues.alias("clues")))
+    return hashed.select(*line, F.posexplode("clues").alias("rule", "clue")).dropna()
 
 
 def _clue(facts: tuple[str, ...]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
+from procure_spark.functions.parsing import to_declared_type
 
 Feeds = Mapping[Domain, DataFrame]
 
@@ -42,6 +43,12 @@ def stack(feeds: Feeds, columns: Callable[[Domain], Iterable[Column | str]]) ->
     )
 
 
+def with_declared_types(texts: DataFrame, domain: Domain) -> DataFrame:
+    """Read the id and the times of lines that came as text; what is unreadable becomes null."""
+    names = ["id", *domain.time_columns]
+    return texts.withColumns({name: to_declared_type(domain, name) for name in names})
+
+
 def with_order_key(lines: DataFrame, domain: Domain) -> DataFrame:
     """Add the order key. Only outer spaces are trimmed, and blank parts stay as empty text."""
     parts = [F.trim(domain.column("order_number")), F.trim("item_code")]

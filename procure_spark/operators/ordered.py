@@ -136,9 +136,7 @@ def scan_large_groups(
     """
     slice_count = shuffle_partitions(rows.sparkSession)
     sliced = materialize(
-        rows.repartitionByRange(slice_count, *keys, *order).withColumns(
-            {_GROUP: F.struct(*keys) if keys else F.lit(0), _SLICE: F.spark_partition_id()}
-        )
+        rows.repartitionByRange(slice_count, *keys, *order).withColumns(_slice_columns(keys))
     )
 
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(
@@ -160,7 +158,32 @@ def scan_large_groups(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number a whole table ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
-    numbered = scan_large_groups(rows.drop(name), (), order, {name: position()})
-    return numbered.withColumn(name, F.col(name) + F.lit(after))
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number a whole table ``after + 1``, ``after + 2``, ... in ``order``, without gaps.
+
+    With ``keys``, each of a few large groups is numbered on its own. This takes one sort: rows
+    are numbered within their slice of it and then shifted by the rows of the slices before. The
+    broadcast has at most one row per slice plus one per group.
+    """
+    placed = materialize(
+        rows.orderBy(*keys, *order).withColumns(
+            {**_slice_columns(keys), name: F.monotonically_increasing_id()}
+        )
+    )
+    slices = placed.groupBy(_GROUP, _SLICE).agg(
+        F.count("*").alias("_rows"), F.max(name).alias("_last")
+    )
+    rows_through = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
+    shifts = slices.select(_GROUP, _SLICE, (rows_through - F.col("_last")).alias(_CARRY))
+    return (
+        placed.join(F.broadcast(shifts), [_GROUP, _SLICE])
+        .withColumn(name, F.col(name) + F.col(_CARRY) + F.lit(after))
+        .drop(_GROUP, _SLICE, _CARRY)
+    )
+
+
+def _slice_columns(keys: Sequence[str]) -> dict[str, Column]:
+    """The group, as a struct so that null keys join, and the slice that a sorted row is in."""
+    return {_GROUP: F.struct(*keys) if keys else F.lit(0), _SLICE: F.spark_partition_id()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from procure_spark.operators.ordered import group_sum, running_sum, scan_groups
 from procure_spark.operators.skew import HotKeys
+from procure_spark.session import materialize
 
 
 def cumulative_histogram(
@@ -25,6 +26,9 @@ def cumulative_histogram(
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
     histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *aggregates)
+    if hot:
+        # Hot and ordinary groups are read separately, and the histogram is the smaller input.
+        histogram = materialize(histogram)
     scans = {"_through": running_sum("frequency"), "_group_size": group_sum("frequency")}
     return scan_groups(histogram, keys, [value], scans, hot)
 

@@ -1,83 +1,155 @@
-"""Find the pairs of token sets with a high Jaccard similarity, without comparing all pairs."""
+"""Find the pairs of names that share most of their trigrams, without comparing all pairs.
+
+Two names become candidates when they agree in a MinHash band and also in one of their rarest
+trigrams. The second test loses nothing: names that reach the threshold ``t`` share ``k`` of
+their ``n - ceil(t * n) + k`` rarest trigrams, for every ``k`` up to their whole overlap. The
+same fact splits a crowded bucket, such as that of names made from one template, by a second and
+a third trigram.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.functions.money import exact
+from procure_spark.functions.text import trigrams
+from procure_spark.operators.conform import union_all
 from procure_spark.operators.skew import HotKeys, lookup, match_all
 from procure_spark.session import materialize
 
+# Trigrams are numbered by reading their digits and lower-case letters in base 36.
+ALPHABET_SIZE = 36
+TRIGRAM_COUNT = ALPHABET_SIZE**3
+
 # The chance of missing a pair that lies exactly on the threshold; closer pairs are safer.
 MISS_RATE = 0.001
 BAND_MATCH_RATE = 0.3
 MAX_HASHES_PER_BAND = 8
+SEED = 11
+
+CROWDED_BUCKET = 64
+MAX_SPLITS = 2
 
 
-def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b, similarity)`` of rows ``(member, tokens)`` that reach ``threshold``.
+def similar_pairs(
+    members: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
+) -> DataFrame:
+    """Pairs ``(a, b, similarity)`` of rows ``(member, name)`` that reach ``threshold``.
 
-    ``tokens`` is a sorted array without repeats, and ``a`` sorts before ``b``. Similarities are
-    exact. Equal sets are searched for once, as one set, and their members are always paired.
+    Names hold only ASCII digits and lower-case letters. ``a`` sorts before ``b``, and the
+    similarity is the exact Jaccard index of their trigram sets. Equal sets are searched for
+    once, as one set, and their members are always paired.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    set_id = F.unhex(F.md5(F.to_json("tokens")))
-    members = materialize(members.where(F.size("tokens") > 0).withColumn("set_id", set_id))
-    sets = members.select("set_id", "tokens").distinct()
+    numbers = F.transform(trigrams("name"), lambda t: F.conv(t, ALPHABET_SIZE, 10).cast("int"))
+    members = materialize(
+        members.where(F.length("name") >= 3)
+        .select("member", F.sort_array(F.array_distinct(numbers)).alias("tokens"))
+        .withColumn("set_id", F.unhex(F.md5(F.col("tokens").cast("string"))))
+    )
+    sets = materialize(_sketched(members, threshold))
 
-    near = _verified(_candidates(sets, threshold), sets, threshold)
+    near = _verified(_candidates(sets, threshold, crowded_bucket), sets, threshold)
     equal = sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
     return _member_pairs(near.unionByName(equal), members.select("set_id", "member"))
 
 
-def _band_signatures(threshold: float) -> list[Column]:
-    """MinHash aggregates over ``token``, in as many bands as ``MISS_RATE`` takes."""
+def _band_shape(threshold: float) -> tuple[int, int]:
+    """The number of bands that ``MISS_RATE`` takes, and the hashes in each."""
     widths = range(1, MAX_HASHES_PER_BAND + 1)
     width = max((w for w in widths if threshold**w >= BAND_MATCH_RATE), default=1)
     band_miss_rate = max(1 - threshold**width, MISS_RATE)
-    bands = math.ceil(math.log(MISS_RATE) / math.log(band_miss_rate))
-    minima = [f"min(xxhash64({seed}, token))" for seed in range(bands * width)]
-    return [
-        F.expr(f"xxhash64({', '.join(minima[start:start + width])})")
-        for start in range(0, len(minima), width)
-    ]
+    return math.ceil(math.log(MISS_RATE) / math.log(band_miss_rate)), width
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that share both a MinHash band and one of their rarest tokens.
+def _sketched(members: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct set with its ``bands``, and its ``tokens`` renumbered and sorted by rarity.
 
-    Two sets that reach the threshold must share one of their ``n - ceil(threshold * n) + 1``
-    rarest tokens, so that condition loses nothing. It breaks up the large buckets that bands
-    alone would form from names that follow one template.
+    At most ``TRIGRAM_COUNT`` frequencies are collected, however many names there are.
     """
-    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    tokens = tokens.withColumn("token", F.xxhash64("token"))
-    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"], "inner")
-    sketches = counted.groupBy("set_id").agg(
-        F.array(*_band_signatures(threshold)).alias("bands"),
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("by_rarity"),
-    )
+    counted = members.select(F.explode("tokens").alias("token")).groupBy("token").count().toArrow()
+    frequency = np.zeros(TRIGRAM_COUNT, dtype=np.int64)
+    frequency[counted["token"].to_numpy()] = counted["count"].to_numpy()
+    rarity = np.argsort(np.argsort(frequency, kind="stable")).astype(np.int32)
+    shape = (*_band_shape(threshold), TRIGRAM_COUNT)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = np.random.RandomState(SEED).randint(2**59, size=shape, dtype=np.int64)
+        for batch in batches:
+            tokens, offsets = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_numpy()
+            minima = (np.minimum.reduceat(band[:, tokens], offsets[:-1], axis=1) for band in hashes)
+            bands = np.stack([each.sum(axis=0) for each in minima], axis=1)
+            band_offsets = np.arange(0, bands.size + 1, len(hashes))
+            yield pa.record_batch(
+                {
+                    "set_id": batch["set_id"],
+                    "tokens": pa.ListArray.from_arrays(offsets, rarity[tokens]),
+                    "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
+                }
+            )
 
-    size = F.size("by_rarity")
-    rarest = F.slice("by_rarity", 1, (size - F.ceil(size * exact(threshold)) + 1).cast("int"))
-    buckets = (
-        materialize(sketches.select("set_id", "bands", rarest.alias("rarest")))
-        .select("set_id", "rarest", F.explode("bands").alias("band"))
-        .select("set_id", "band", F.explode("rarest").alias("token"))
-        .select(F.xxhash64("band", "token").alias("bucket"), "set_id")
+    sets = members.select("set_id", "tokens").distinct()
+    sketches = sets.mapInArrow(sketch, "set_id binary, tokens array<int>, bands array<bigint>")
+    return sketches.withColumn("tokens", F.sort_array("tokens"))
+
+
+def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
+    """The distinct pairs ``(set_id, other_id)`` that meet in a bucket."""
+    size = F.size("tokens")
+    may_differ = (size - F.ceil(size * exact(threshold))).cast("int")
+    # Tokens that all sets end in, so that even a very short name has enough to share.
+    padding = F.lit(list(range(TRIGRAM_COUNT, TRIGRAM_COUNT + MAX_SPLITS)))
+    rarest = F.slice(F.concat("tokens", padding), 1, may_differ + 1 + MAX_SPLITS)
+    banded = sets.select("set_id", "bands", rarest.alias("unused"))
+    entries = _split(banded.withColumn("bucket", F.explode("bands")), reserve=MAX_SPLITS)
+
+    pairs, hot = [], None
+    for reserve in reversed(range(MAX_SPLITS)):
+        sizes = entries.groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > crowded_bucket).select("bucket"))
+        if crowded.isEmpty():
+            hot = HotKeys.none(["bucket"])
+            break
+        marked = materialize(lookup(entries, crowded.withColumn("full", F.lit(True)), ["bucket"]))
+        pairs.append(_neighbours(marked.where("full IS NULL"), HotKeys.none(["bucket"])))
+        entries = _split(marked.where("full"), reserve)
+    # What is crowded even now are near copies, whose pairs belong in the result.
+    pairs.append(_neighbours(entries, hot))
+    return materialize(union_all(pairs).distinct())
+
+
+def _split(entries: DataFrame, reserve: int) -> DataFrame:
+    """Divide each bucket by the next shared token, saving ``reserve`` tokens for later splits."""
+    unused = F.col("unused")
+
+    def from_place(start: Column, less: Column | int) -> Column:
+        return F.slice(unused, start, F.size(unused) - less)
+
+    choices = F.posexplode(from_place(F.lit(1), reserve)).alias("place", "token")
+    return entries.select("set_id", "bucket", unused, choices).select(
+        "set_id",
+        F.xxhash64("bucket", "token").alias("bucket"),
+        from_place(F.col("place") + 2, F.col("place") + 1).alias("unused"),
     )
-    pairs = lookup(buckets, buckets.toDF("bucket", "other_id"), ["bucket"], "inner")
-    return materialize(pairs.where("set_id < other_id").drop("bucket").distinct())
+
+
+def _neighbours(entries: DataFrame, hot: HotKeys | None) -> DataFrame:
+    own = entries.select("bucket", "set_id")
+    met = lookup(own, own.toDF("bucket", "other_id"), ["bucket"], "inner", hot)
+    return met.where("set_id < other_id").drop("bucket")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = lookup(candidates, sets, ["set_id"], "inner")
-    hot = HotKeys.find(candidates, ["other_id"])
-    pairs = lookup(pairs, sets.toDF("other_id", "other_tokens"), ["other_id"], "inner", hot)
+    """Within a bucket all sets have equally many partners, so none is a hot key here."""
+    own = sets.select("set_id", "tokens")
+    pairs = candidates.join(own, "set_id").join(own.toDF("other_id", "other_tokens"), "other_id")
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
     scored = pairs.select("set_id", "other_id", similarity.alias("similarity"))
@@ -87,14 +159,14 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataF
 def _member_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Spell out pairs of sets as the pairs of their members, which are the result itself."""
     key = ["set_id"]
-    none, crowded = HotKeys(("set_id",)), HotKeys.find(members, key)
-    halves = match_all(set_pairs, members, key, none, crowded).select(
+    none, copied = HotKeys.none(key), HotKeys.find(members, key)
+    halves = match_all(set_pairs, members, key, none, copied).select(
         F.col("other_id").alias("set_id"),
         F.col("member").alias("partner"),
         (F.col("set_id") == F.col("other_id")).alias("same_set"),
         "similarity",
     )
-    pairs = match_all(halves, members, key, none, crowded)
+    pairs = match_all(halves, members, key, none, copied)
     return pairs.where("NOT same_set OR partner < member").select(
         F.least("partner", "member").alias("a"),
         F.greatest("partner", "member").alias("b"),

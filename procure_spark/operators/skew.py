@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procure_spark.session import shuffle_partitions
+from procure_spark.session import shuffle_partitions, side_by_side
 
 MIN_HOT_ROWS_SETTING = "spark.procure.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
@@ -31,6 +32,11 @@ class HotKeys:
     columns: tuple[str, ...]
     hashes: frozenset[int] = frozenset()
 
+    @classmethod
+    def none(cls, columns: Sequence[str]) -> HotKeys:
+        """For rows in which every key is known to be small."""
+        return cls(tuple(columns))
+
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """The keys that hold over half of a task's fair share of ``rows``.
@@ -49,6 +55,14 @@ class HotKeys:
         threshold = max(floor, row_count / most)
         return cls(tuple(columns), frozenset(key for key, count in keys if count >= threshold))
 
+    @classmethod
+    def find_in_both(
+        cls, left: DataFrame, right: DataFrame, columns: Sequence[str]
+    ) -> tuple[HotKeys, HotKeys]:
+        """The hot keys of each side of a join, measured at the same time."""
+        find = partial(cls.find, columns=columns)
+        return tuple(side_by_side(left.sparkSession, find, [left, right]))
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -77,7 +91,7 @@ def lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup is an inner, left, semi or anti join, not {how!r}")
     hot = HotKeys.find(facts, keys) if hot is None else hot
-    return _salted_join(facts, table, keys, how, hot, HotKeys(hot.columns))
+    return _salted_join(facts, table, keys, how, hot, HotKeys.none(keys))
 
 
 def match_all(

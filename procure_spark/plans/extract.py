@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from procure_spark.domains import Domain, domain_named
 from procure_spark.functions.parsing import to_id, to_time
 from procure_spark.operators.conform import Feeds, stack
-from procure_spark.operators.ordered import position, scan_large_groups
+from procure_spark.operators.ordered import number_rows
 from procure_spark.session import small_frame
 from procure_spark.sources.bronze import read_csv, write_csv
 from procure_spark.sources.lake import Lake
@@ -140,7 +140,7 @@ def plan_pages(feeds: Feeds, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """
     check_row_limit(row_limit)
     keys = stack(feeds, lambda _: CURSOR_ORDER).where(START.pending())
-    numbered = scan_large_groups(keys, ["domain"], CURSOR_ORDER, {"n": position()})
+    numbered = number_rows(keys, CURSOR_ORDER, "n", keys=["domain"])
     page_no = F.expr(f"(n - 1) DIV {int(row_limit)} + 1").alias("page_no")
     pages = numbered.groupBy("domain", page_no).agg(*_batch_summary())
 

@@ -10,11 +10,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procure_spark.audits.lake import source_lake_diff
 from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain
 from procure_spark.functions.times import year_month
 from procure_spark.gold.views import publish_gold, stacked_masters
 from procure_spark.operators.conform import conformed, stack, union_all
 from procure_spark.plans import maintenance
+from procure_spark.plans.current import current_table, merge_current, repair_current
 from procure_spark.plans.extract import CURSOR_ORDER, extract, plan_pages, read_batch
 from procure_spark.plans.increment import raise_failures, run_increment, with_silver_sizes
 from procure_spark.plans.load import load_folder
@@ -30,17 +32,10 @@ from procure_spark.streaming.bookmark import load_new_files
 logger = logging.getLogger(__name__)
 
 
-def lake_with_ledger(data: Dataset) -> Lake:
-    """A new lake whose ledger is a copy of the dataset's, so extracts go on from its cursors."""
-    lake = Lake.scratch(data.spark)
-    cursor_ledger(lake).append(data.cursor_ledger())
-    return lake
-
-
 def extract_page_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each feed's next page as CSV and list its rows beside the new ledger record."""
     data = Dataset(spark, data_dir)
-    lake = lake_with_ledger(data)
+    lake = data.lake_with_ledger()
 
     def land_page(domain: Domain) -> DataFrame:
         batch = extract(lake, data, domain)
@@ -59,7 +54,7 @@ def extract_page_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_backlog_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up in one run: land every pending receipt line and read the batch back."""
     data = Dataset(spark, data_dir)
-    lake = lake_with_ledger(data)
+    lake = data.lake_with_ledger()
     batch = extract(lake, data, GRN, row_limit=None)
     logger.info("landed %d rows in %d files of %d bytes", batch.rows, batch.files, batch.bytes)
     return read_batch(lake, GRN, batch)
@@ -116,7 +111,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_increment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run for all feeds, with what it stored and how much is still waiting."""
     data = Dataset(spark, data_dir)
-    lake = lake_with_ledger(data)
+    lake = data.lake_with_ledger()
     report = with_silver_sizes(run_increment(lake, data), lake)
 
     cursors = latest_cursors(cursor_ledger(lake).read(), DOMAINS)
@@ -151,13 +146,24 @@ def silver_backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later order versions into a stored current-state table."""
     earlier, later = split_by_landing(Dataset(spark, data_dir).exports(PUR))
-    table = maintenance.current_table(Lake.scratch(spark), PUR)
-    maintenance.merge_current(table, earlier)
-    return maintenance.merge_current(table, later).select(
+    table = current_table(Lake.scratch(spark), PUR)
+    merge_current(table, earlier)
+    return merge_current(table, later).select(
         "id", "order_value", "bal_qty", "last_updated", "batch_path", *PARTITIONS, "action"
     )
 
 
+def current_state_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored receipts in line with the deletes and edits that no cursor can see."""
+    data = Dataset(spark, data_dir)
+    table = current_table(Lake.scratch(spark), GRN)
+    stored = merge_current(table, data.exports(GRN))
+    findings = source_lake_diff(data.all_lines(GRN), {GRN: stored}, data.cursor_ledger())
+    return repair_current(table, data.lines(GRN), findings).select(
+        "id", "grn_number", "challan_qty", "net_amount", "last_updated", *PARTITIONS, "repaired"
+    )
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the issue history and report what each partition lost."""
     lake = Lake.scratch(spark)

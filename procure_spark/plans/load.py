@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
-from procure_spark.functions.parsing import to_declared_type
+from procure_spark.operators.conform import with_declared_types
 from procure_spark.operators.survivors import RECENCY, greatest_per_key
 from procure_spark.sources.bronze import landed_files, parse_records
-from procure_spark.sources.lake import Journal, Lake
+from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import LINEAGE, PARTITIONS, silver_table, with_partitions
+from procure_spark.sources.tables import Journal
 
 REJECTS_SCHEMA = "file_path string, record_no int, fault string, record string"
 
@@ -50,7 +51,7 @@ def load_files(
     the table lacks join it as text. A record with a wrong field count or an unreadable id is
     set aside; an unreadable time becomes null. Repeating a ``load_id`` adds nothing twice.
     """
-    checked = parse_records(files, {"id": "id"})
+    checked = parse_records(files)
     per_header = checked.groupBy("header").agg(
         F.count("*").alias("records"), F.count("fault").alias("rejected")
     )
@@ -74,15 +75,15 @@ def load_files(
 
 
 def _newest_records(files: DataFrame, domain: Domain, added: list[str]) -> DataFrame:
-    columns = {name: name for name in domain.columns}
-    columns.update({_column_name(header_name): header_name for header_name in added})
-    sound = parse_records(files, columns).where("fault IS NULL")
-    typed = sound.select(
-        *[to_declared_type(domain, name, F.col("fields")[name]).alias(name) for name in columns],
-        F.col("file_path").alias("batch_path"),
+    names = [*domain.columns, *map(_column_name, added)]
+    sound = parse_records(files, [*domain.columns, *added]).where("fault IS NULL")
+    texts = sound.selectExpr(
+        *[f"fields[{index}] AS `{name}`" for index, name in enumerate(names)],
+        "file_path AS batch_path",
         "landed_at",
         "record_no",
     )
+    typed = with_declared_types(texts, domain)
     return greatest_per_key(typed, ["id"], [*RECENCY, "record_no"]).drop("record_no")
 
 

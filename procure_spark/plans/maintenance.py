@@ -1,4 +1,4 @@
-"""Rebuild, merge and compact silver. Each job writes a new generation of its table."""
+"""Rebuild and compact silver. Each job writes a new generation of its table."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from procure_spark.functions.money import total
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.times import year_month
 from procure_spark.operators.conform import Feeds
-from procure_spark.operators.survivors import RECENCY, newest_rows
+from procure_spark.operators.survivors import newest_rows
 from procure_spark.session import materialize, side_by_side
-from procure_spark.sources.lake import Lake, LakeTable
-from procure_spark.sources.silver import PARTITIONS, silver_schema, silver_table, with_partitions
+from procure_spark.sources.lake import Lake
+from procure_spark.sources.silver import PARTITIONS, read_silver, silver_table, with_partitions
 
 
 def _rebuild(
@@ -48,50 +48,15 @@ def compact(lake: Lake, domain: Domain) -> DataFrame:
     Returns the rows and the summed amount of each earlier partition, before and after. Do not
     run it during a load of the same domain.
     """
-    table = silver_table(lake, domain)
-    before = table.snapshot(if_absent=silver_schema(domain))
-    after = table.replace(newest_rows(before))
 
-    columns = [*PARTITIONS, to_number(domain.column("amount")).alias("amount")]
-    both = before.select(*columns, F.lit(False).alias("kept")).unionByName(
-        after.select(*columns, F.lit(True).alias("kept"))
-    )
-    kept, amount = F.col("kept"), F.col("amount")
-    return both.groupBy(*PARTITIONS).agg(
-        F.count_if(~kept).alias("rows_before"),
-        F.count_if(kept).alias("rows_after"),
-        total(F.when(~kept, amount)).alias("value_before"),
-        total(F.when(kept, amount)).alias("value_after"),
-    )
-
-
-def current_table(lake: Lake, domain: Domain) -> LakeTable:
-    """The table that ``merge_current`` keeps: one row per id."""
-    return lake.table(f"{domain.silver_table}_current", PARTITIONS)
+    def sizes(rows: DataFrame, moment: str) -> DataFrame:
+        value = total(to_number(domain.column("amount"))).alias(f"value_{moment}")
+        return rows.groupBy(*PARTITIONS).agg(F.count("*").alias(f"rows_{moment}"), value)
 
-
-def merge_current(table: LakeTable, arrivals: DataFrame) -> DataFrame:
-    """Merge exported rows into a current-state table; return it with each id's ``action``.
-
-    An id is ``'inserted'``, ``'updated'`` by a newer row, ``'stale'`` if only older or equal
-    rows came, or ``'untouched'``. The decision is taken on ids and stamps alone, and a replaced
-    row leaves its old partition.
-    """
-    incoming = with_partitions(newest_rows(arrivals))
-    if table.generation() is None:
-        return table.replace(incoming).withColumn("action", F.lit("inserted"))
-
-    stored = table.read(if_absent=incoming.schema)
-    recency = F.struct(*RECENCY)
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(recency > F.col("stored"), "updated")
-        .otherwise("stale")
+    stored = read_silver(lake, domain)
+    before = materialize(sizes(stored, "before"))
+    after = sizes(silver_table(lake, domain).replace(newest_rows(stored)), "after")
+    return before.unionByName(after, allowMissingColumns=True).groupBy(*PARTITIONS).agg(
+        *[total(name, "bigint").alias(name) for name in ("rows_before", "rows_after")],
+        *[total(name).alias(name) for name in ("value_before", "value_after")],
     )
-    judged = incoming.join(stored.select("id", recency.alias("stored")), "id", "left")
-    judged = materialize(judged.select(*incoming.columns, action.alias("action")))
-
-    winners = judged.where("action != 'stale'").drop("action")
-    unchanged = stored.join(winners, "id", "anti")
-    merged = table.replace(unchanged.unionByName(winners, allowMissingColumns=True))
-    return merged.join(judged.select("id", "action"), "id", "left").fillna({"action": "untouched"})

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import GRN, PUR
 from procure_spark.functions.money import AMOUNT, PRODUCT, exact, in_home_currency
 from procure_spark.functions.parsing import to_number
+from procure_spark.functions.rows import computed_once
 from procure_spark.functions.text import non_blank
 from procure_spark.operators.conform import ORDER_KEY, with_filled_order_key
 from procure_spark.operators.ordered import position, running_min, scan_groups
@@ -69,17 +70,16 @@ def duplicate_receipts(receipts: DataFrame, within_days: int) -> DataFrame:
     each receipt is listed under every nearby day, and going through a day's list in id order
     yields the earlier receipts in all, less those with the same number.
     """
-    delivery = F.struct(*ORDER_KEY, "quantity", "amount").alias("delivery")
+    figures = [to_number("challan_qty").alias("quantity"), to_number("net_amount").alias("amount")]
     booked = (
         with_filled_order_key(receipts, GRN)
-        .withColumns({"quantity": to_number("challan_qty"), "amount": to_number("net_amount")})
-        .where("quantity > 0 AND amount > 0")
         .select(
-            delivery,
-            F.col("grn_date").cast("date").alias("booked_on"),
+            computed_once(F.struct(*ORDER_KEY, *figures)).alias("delivery"),
+            F.unix_date(F.col("grn_date").cast("date")).alias("booked_on"),
             non_blank("grn_number").alias("number"),
             "id",
         )
+        .where("delivery.quantity > 0 AND delivery.amount > 0")
         .dropna(subset=["booked_on", "number"])
     )
     listed = materialize(_listed_by_day(booked, within_days))
@@ -103,8 +103,19 @@ def duplicate_receipts(receipts: DataFrame, within_days: int) -> DataFrame:
 
 
 def _listed_by_day(booked: DataFrame, within_days: int) -> DataFrame:
-    """A row per receipt and nearby day, for deliveries that have more than one number at all."""
-    numbers = booked.groupBy("delivery").agg((F.min("number") < F.max("number")).alias("several"))
-    suspects = lookup(booked, numbers.where("several"), ["delivery"], "semi")
-    nearby = suspects.withColumn("day", F.explode(F.lit(list(range(-within_days, within_days + 1)))))
-    return nearby.withColumn("day", F.date_add("booked_on", F.col("day")))
+    """A row per receipt and nearby day on which its delivery was booked.
+
+    Receipts with only their own number around them are left out. The window runs over one row
+    per delivery and day, so the calendar bounds it.
+    """
+    own_day = ["delivery", "booked_on"]
+    days = booked.groupBy(*own_day).agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    calendar = Window.partitionBy("delivery").orderBy("booked_on")
+    nearby = calendar.rangeBetween(-within_days, within_days)
+    contested = days.select(
+        *own_day,
+        F.collect_list("booked_on").over(nearby).alias("days"),
+        (F.min("low").over(nearby) < F.max("high").over(nearby)).alias("several_numbers"),
+    ).where("several_numbers")
+    suspects = lookup(booked, contested, own_day, "inner")
+    return suspects.select(*booked.columns, F.explode("days").alias("day"))

@@ -19,6 +19,12 @@ def order_fulfilment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.fulfilment_status(data.lines(PUR), data.lines(GRN))
 
 
+def order_balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stated open quantity disagrees with their receipts."""
+    data = Dataset(spark, data_dir)
+    return orders.balance_mismatches(data.lines(PUR), data.lines(GRN))
+
+
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each supplier takes from order to first receipt."""
     data = Dataset(spark, data_dir)
@@ -73,6 +79,12 @@ def stock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.daily_balances(data.lines(GRN), data.lines(ISSUE))
 
 
+def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How long each item's remaining stock has been lying in the stores."""
+    data = Dataset(spark, data_dir)
+    return stock.stock_by_age(data.lines(GRN), data.lines(ISSUE), as_of)
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's daily closing stock, valued at moving average cost."""
     data = Dataset(spark, data_dir)

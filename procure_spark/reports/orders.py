@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import GRN, PUR
 from procure_spark.functions.money import AMOUNT, PRODUCT, line_value, total
 from procure_spark.functions.parsing import to_number
-from procure_spark.functions.times import days_between
+from procure_spark.functions.times import age_bucket, days_between
 from procure_spark.operators.conform import ORDER_KEY, with_filled_order_key, with_order_key
 from procure_spark.operators.quantiles import cumulative_histogram, percentile
 from procure_spark.operators.skew import HotKeys, lookup
 
-# The greatest age, in days, of each ageing bucket but the last.
-AGE_LIMITS = (30, 90, 365)
-
 
 def fulfilment_status(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Ordered against received quantity per order and item. Each side is summed before the join."""
@@ -49,6 +46,35 @@ def fulfilment_status(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def balance_mismatches(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Orders and items whose stated balance is not what the receipts leave due.
+
+    Nothing ties ``bal_qty`` to the receipts, yet the open order book trusts it. A key with an
+    unreadable quantity on either side cannot be judged and is left out.
+    """
+
+    def complete_sum(name: str) -> Column:
+        return F.when(F.count(to_number(name)) == F.count("*"), F.sum(to_number(name)))
+
+    ordered = with_filled_order_key(orders, PUR).groupBy(*ORDER_KEY).agg(
+        complete_sum("order_quantity").alias("ordered"), complete_sum("bal_qty").alias("stated")
+    )
+    delivered = with_filled_order_key(receipts, GRN).groupBy(*ORDER_KEY).agg(
+        F.count("*").alias("receipt_lines"), complete_sum("challan_qty").alias("received")
+    )
+    received = F.when(F.col("receipt_lines").isNull(), 0).otherwise(F.col("received"))
+    shortfall = F.col("ordered") - received
+    due = F.when(shortfall < 0, 0).otherwise(shortfall)
+    return ordered.join(delivered, list(ORDER_KEY), "left").where(due != F.col("stated")).select(
+        F.col("order_key").alias("order_number"),
+        F.col("item_key").alias("item_code"),
+        F.col("ordered").cast(AMOUNT).alias("ordered_qty"),
+        received.cast(AMOUNT).alias("received_qty"),
+        F.col("stated").cast(AMOUNT).alias("stated_balance"),
+        due.cast(AMOUNT).alias("due_qty"),
+    )
+
+
 def with_lead_times(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add each order line's ``first_receipt`` and its ``lead_days``; null while it has none."""
     first_receipts = with_filled_order_key(receipts, GRN).groupBy(*ORDER_KEY).agg(
@@ -67,7 +93,7 @@ def supplier_lead_times(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     # A supplier's histogram has at most one row per day of the calendar, so none is hot.
     histogram = cumulative_histogram(
-        leads, supplier, "lead_days", [F.count("*").alias("lines")], HotKeys(supplier)
+        leads, supplier, "lead_days", [F.count("*").alias("lines")], HotKeys.none(supplier)
     )
     received, days = F.sum("frequency"), F.sum(F.col("frequency") * F.col("lead_days"))
     return histogram.groupBy(*supplier).agg(
@@ -85,14 +111,9 @@ def open_order_ageing(orders: DataFrame, receipts: DataFrame, as_of: date) -> Da
         "id", *ORDER_KEY, "department", "order_date", "order_value", "exchange_rate"
     )
     received = with_order_key(receipts, GRN).select(*ORDER_KEY).distinct()
-
-    age = days_between(F.col("order_date"), F.lit(as_of))
-    bucket = F.when(age.isNull(), "undated")
-    for limit in AGE_LIMITS:
-        bucket = bucket.when(age <= limit, f"to_{limit}")
     return (
         lookup(lines, received, ORDER_KEY, "anti")
-        .groupBy("department", bucket.otherwise("older").alias("bucket"))
+        .groupBy("department", age_bucket(F.col("order_date"), as_of).alias("bucket"))
         .agg(
             F.count("*").alias("line_count"),
             total(line_value(PUR), PRODUCT).alias("open_value"),

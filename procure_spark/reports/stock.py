@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from procure_spark.domains import GRN, ISSUE, Domain
 from procure_spark.functions.money import AMOUNT, PRODUCT, exact, in_home_currency, total
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.text import non_blank
+from procure_spark.functions.times import age_bucket
 from procure_spark.operators.asof import join_as_of
 from procure_spark.operators.ordered import (
     group_sum,
@@ -19,6 +22,7 @@ from procure_spark.operators.ordered import (
     scan_groups,
     scan_large_groups,
 )
+from procure_spark.operators.recurrence import with_recurrence
 from procure_spark.operators.skew import HotKeys
 
 
@@ -67,6 +71,23 @@ def daily_balances(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def stock_by_age(receipts: DataFrame, issues: DataFrame, as_of: date) -> DataFrame:
+    """Each item's stock at the end of ``as_of``, by the age of the receipts it is left from.
+
+    Issues use up the oldest receipts first, as in ``fifo_allocations``.
+    """
+    days = _by_day(_movements(receipts, issues).where("quantity > 0")).where(F.col("day") <= as_of)
+    in_order = Window.partitionBy("item_code").orderBy("day")
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surplus = F.sum("received_qty").over(in_order) - F.sum("issued_qty").over(all_days)
+    return (
+        days.withColumn("left_over", F.least("received_qty", surplus))
+        .where("left_over > 0")
+        .groupBy("item_code", age_bucket(F.col("day"), as_of).alias("bucket"))
+        .agg(total("left_over").alias("stock_qty"), F.min("day").alias("oldest_receipt"))
+    )
+
+
 def moving_average_costs(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     """Each item's closing stock and moving average cost per day.
 
@@ -87,20 +108,22 @@ def moving_average_costs(receipts: DataFrame, issues: DataFrame) -> DataFrame:
         .withColumn("opening", F.lag("stock_qty", default=0).over(in_order).cast("double"))
     )
 
-    # Each average needs the one before, so it is folded over the item's calendar.
-    def next_average(averages: Column, day: Column) -> Column:
-        before = F.try_element_at(averages, F.lit(-1))
-        held = day.opening * F.coalesce(before, F.lit(0.0))
-        mixed = (held + day.received_value) / (day.opening + day.received_qty)
-        return F.concat(averages, F.array(F.when(day.received_qty > 0, mixed).otherwise(before)))
-
-    day = F.struct("day", "stock_qty", "opening", "received_qty", "received_value")
-    calendars = days.groupBy("item_code").agg(F.sort_array(F.collect_list(day)).alias("days"))
-    averages = F.aggregate("days", F.array().cast("array<double>"), next_average)
-    valued = calendars.withColumn("average_cost", averages)
-    return valued.select("item_code", F.inline(F.arrays_zip("days", "average_cost"))).select(
-        "item_code", "days.day", "days.stock_qty", "average_cost"
+    # A day's average is that of the day before, weighted by the opening stock, plus its receipts.
+    received = F.col("received_qty") > 0
+    on_hand = F.col("opening") + F.col("received_qty")
+    days = days.select(
+        "item_code",
+        "day",
+        "stock_qty",
+        F.max(received).over(in_order).alias("has_cost"),
+        F.when(received, F.col("opening") / on_hand).otherwise(1.0).alias("carried_share"),
+        F.when(received, F.col("received_value") / on_hand).otherwise(0.0).alias("added_cost"),
+    )
+    valued = with_recurrence(
+        days, ["item_code"], ["day"], "average", F.col("carried_share"), F.col("added_cost")
     )
+    average_cost = F.when(F.col("has_cost"), F.col("average")).alias("average_cost")
+    return valued.select("item_code", "day", "stock_qty", average_cost)
 
 
 def last_receipt_rates(receipts: DataFrame, issues: DataFrame) -> DataFrame:

@@ -6,19 +6,13 @@ An intake has ``intake_id``, its arrival order, and then the domain's columns, a
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import MAX_TEXT_LENGTH, Domain
 from procure_spark.functions.parsing import to_declared_type
-
-
-def typed_columns(domain: Domain, names: Iterable[str]) -> list[Column]:
-    """Intake columns as their declared types, null where unreadable."""
-    return [to_declared_type(domain, name, F.col(name)).alias(name) for name in names]
+from procure_spark.operators.conform import with_declared_types
 
 
 def type_rule(domain: Domain, name: str) -> str:
@@ -29,31 +23,26 @@ def type_rule(domain: Domain, name: str) -> str:
 
 def breaks_type(domain: Domain, name: str) -> Column:
     """True if the offered value does not fit the column. Null always fits."""
-    text = F.col(name)
     if name in domain.text_columns:
-        return text.isNotNull() & (F.length(text) > MAX_TEXT_LENGTH)
-    return text.isNotNull() & to_declared_type(domain, name, text).isNull()
+        return F.expr(f"`{name}` IS NOT NULL AND length(`{name}`) > {MAX_TEXT_LENGTH}")
+    return F.col(name).isNotNull() & to_declared_type(domain, name).isNull()
 
 
 def breaks_any_type(domain: Domain, names: Iterable[str]) -> Column:
-    return reduce(or_, (breaks_type(domain, name) for name in names))
+    return F.greatest(*[breaks_type(domain, name) for name in names])
 
 
 def type_violations(intake: DataFrame, domain: Domain) -> DataFrame:
     """One row per value that does not fit its column: the rule it breaks and its length."""
-    faults = [
-        F.when(
-            breaks_type(domain, name),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(type_rule(domain, name)).alias("rule"),
-                F.length(name).alias("value_length"),
-            ),
-        )
-        for name in domain.columns
-    ]
-    checked = intake.select("intake_id", F.explode(F.array(*faults)).alias("fault"))
-    return checked.where("fault IS NOT NULL").select("intake_id", "fault.*")
+    names = list(domain.columns)
+    lengths = F.array(*[F.when(breaks_type(domain, name), F.length(name)) for name in names])
+    checked = intake.select("intake_id", F.posexplode(lengths).alias("place", "value_length"))
+    return checked.where("value_length IS NOT NULL").select(
+        "intake_id",
+        F.get(F.lit(names), "place").alias("column_name"),
+        F.get(F.lit([type_rule(domain, name) for name in names]), "place").alias("rule"),
+        "value_length",
+    )
 
 
 def key_holders(
@@ -61,7 +50,7 @@ def key_holders(
 ) -> DataFrame:
     """For each value of ``key``: its rows in the table, its offered rows and the first of these."""
     key = list(key)
-    offered = intake.select(*typed_columns(domain, key), "intake_id")
+    offered = with_declared_types(intake, domain).select(*key, "intake_id")
     rows = offered.unionByName(table.select(*key), allowMissingColumns=True)
     return rows.groupBy(*key).agg(
         F.count_if(F.col("intake_id").isNull()).alias("table_rows"),

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
 from procure_spark.functions.times import time_literal
-from procure_spark.operators.conform import union_all
+from procure_spark.operators.conform import union_all, with_declared_types
 from procure_spark.operators.ordered import number_rows
 from procure_spark.operators.skew import lookup
 from procure_spark.operators.survivors import greatest_per_key
-from procure_spark.rules.violations import breaks_any_type, breaks_type, type_rule, typed_columns
+from procure_spark.rules.violations import breaks_any_type, breaks_type, type_rule
 from procure_spark.session import materialize
 
 
@@ -62,11 +62,11 @@ def apply_writes(table: DataFrame, writes: DataFrame, domain: Domain) -> DataFra
     unnumbered = writes.where("id IS NULL").distinct()
     numbered = number_rows(unnumbered, ["write_id"], "id", greatest_id(table, writes))
 
-    others = [name for name in writes.columns if name != "id"]
+    write = F.struct(*[name for name in writes.columns if name != "id"])
     last_writes = (
         writes.where("id IS NOT NULL")
         .groupBy("id")
-        .agg(F.max_by(F.struct(*others), "write_id").alias("last"), F.min("write_id").alias("first"))
+        .agg(F.max_by(write, "write_id").alias("last"), F.min("write_id").alias("first"))
         .join(table.select("id", F.lit(True).alias("stored")), "id", "left")
         .select("id", "last.*", F.expr("stored OR first < last.write_id").alias("is_update"))
     )
@@ -91,7 +91,7 @@ def upsert_by_natural_key(
     """
     key, business = list(domain.natural_key), domain.business_columns
     unfit = breaks_any_type(domain, business)
-    offers = intake.where(~unfit).select("intake_id", *typed_columns(domain, business))
+    offers = with_declared_types(intake.where(~unfit), domain).select("intake_id", *business)
 
     # An offer with a null in its key competes with no other, so its own id joins its key.
     incomplete = F.coalesce(*[F.when(F.col(part).isNull(), F.col("intake_id")) for part in key])
@@ -120,9 +120,10 @@ def insert_checked(
     else ``'accepted'``. Each test sees only the rows that passed those before it, and of rows
     that clash the earliest stays. Accepted rows get an id and a stamp if they lack one.
     """
-    unfit = F.when(breaks_any_type(domain, domain.columns), "type").alias("verdict")
-    keys = typed_columns(domain, ["id", "last_updated", *domain.natural_key])
-    judged = materialize(intake.select("intake_id", unfit, *keys))
+    unfit = F.when(breaks_any_type(domain, domain.columns), "type")
+    typed = with_declared_types(intake.withColumn("verdict", unfit), domain)
+    keys = ["id", "last_updated", *domain.natural_key]
+    judged = materialize(typed.select("intake_id", "verdict", *keys))
     judged = _refuse_taken(judged, table, ["id"], "primary_key")
     judged = _refuse_taken(judged, table, domain.natural_key, "natural_key")
 
@@ -137,7 +138,7 @@ def insert_checked(
     )
     refused = judged.where("verdict IS NOT NULL").select("intake_id", "verdict")
 
-    details = intake.select("intake_id", *typed_columns(domain, domain.business_columns))
+    details = typed.select("intake_id", *domain.business_columns)
     return Insert(
         table=table.unionByName(accepted.join(details, "intake_id").select(*domain.columns)),
         quarantine=intake.join(refused, "intake_id"),

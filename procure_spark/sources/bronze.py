@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -15,10 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from procure_spark.domains import Domain
-from procure_spark.functions.csv_text import field_value, split_fields, split_records
+from procure_spark.functions.csv_text import field_value, header_names, split_fields, split_records
 from procure_spark.functions.parsing import to_id
 from procure_spark.functions.rows import computed_once
-from procure_spark.sources.lake import NO_SUCCESS_MARKER, Lake
+from procure_spark.sources.files import NO_SUCCESS_MARKER
+from procure_spark.sources.lake import Lake
 
 # Quoted line breaks keep a CSV file from being split, so each file is kept to one task's worth.
 MAX_RECORDS_PER_FILE = 100_000
@@ -81,41 +82,40 @@ def _in_utc(instant: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
 
 
-def parse_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def parse_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """One row per record of each ``csv_text``, its fields bound by its own file's header.
 
-    ``columns`` maps output names, which must include ``id``, to header names. The result has
-    the files' other columns and:
+    Spark's CSV reader binds all files of a scan by position, and cannot tell a short record from
+    one that ends in nulls once columns are pruned. The result has the files' other columns and:
 
     - ``header``: the file's column names;
     - ``record_no``, from 1, and the ``record`` as written;
-    - ``fields``: a struct of the wanted columns as text, null where the file lacks one;
+    - ``fields``: an array of the ``wanted`` columns as text, null where the file lacks one;
     - ``fault``: ``'ragged'`` for a wrong field count, ``'bad_id'`` for an unreadable id, or null.
     """
+
+    def place(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
     kept = [name for name in files.columns if name != "csv_text"]
-    header = F.transform(split_fields(F.get("records", 0)), field_value)
-    places = [F.array_position("header", name).cast("int") - 1 for name in columns.values()]
+    layout = {
+        "width": F.size("header"),
+        "id_place": place(F.lit("id")),
+        "places": F.transform(F.lit(list(wanted)).cast("array<string>"), place),
+    }
     records = (
         files.select(*kept, computed_once(split_records(F.col("csv_text"))).alias("records"))
-        .withColumn("header", header)
-        .withColumn("places", F.array(*places))
-        .select(*kept, "header", "places", F.posexplode("records").alias("record_no", "record"))
+        .withColumn("header", header_names(F.get("records", 0)))
+        .withColumns(layout)
+        .select(*kept, "header", *layout, F.posexplode("records").alias("record_no", "record"))
         .where("record_no > 0")
         .withColumn("raw", computed_once(split_fields(F.col("record"))))
     )
-    values = {
-        name: field_value(F.get("raw", F.col("places")[index])).alias(name)
-        for index, name in enumerate(columns)
-    }
-    ragged = F.size("raw") != F.size("header")
-    fault = F.when(ragged, "ragged").when(to_id(values["id"]).isNull(), "bad_id")
+    fields = F.transform(F.transform("places", lambda at: F.get("raw", at)), field_value)
+    has_no_id = to_id(field_value(F.get("raw", "id_place"))).isNull()
+    fault = F.when(F.size("raw") != F.col("width"), "ragged").when(has_no_id, "bad_id")
     return records.select(
-        *kept,
-        "header",
-        "record_no",
-        "record",
-        F.struct(*values.values()).alias("fields"),
-        fault.alias("fault"),
+        *kept, "header", "record_no", "record", fields.alias("fields"), fault.alias("fault")
     )
 
 

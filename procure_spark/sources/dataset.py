@@ -11,7 +11,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from procure_spark.domains import DOMAINS, Domain
 from procure_spark.functions.times import time_literal
-from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor
+from procure_spark.sources.lake import Lake
+from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor, cursor_ledger
 from procure_spark.sources.silver import history_schema
 
 # Jobs that load a history in two instalments divide it here.
@@ -63,6 +64,12 @@ class Dataset:
     def cursor_ledger(self) -> DataFrame:
         return self._read("cursor_ledger", LEDGER_SCHEMA)
 
+    def lake_with_ledger(self) -> Lake:
+        """A new lake with a copy of the ledger, so that extracts go on from its cursors."""
+        lake = Lake.scratch(self.spark)
+        cursor_ledger(lake).append(self.cursor_ledger())
+        return lake
+
     def bronze_files(self) -> DataFrame:
         """An archived landing folder, one row per file."""
         schema = "file_path string, landed_at timestamp_ntz, csv_text string"

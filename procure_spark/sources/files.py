@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 from procure_spark.session import unique_name
 
+# The rename is what marks a write as finished, so Spark's own marker file is left out.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Files:
     """The file system that holds ``root``."""
@@ -38,6 +41,15 @@ class Files:
         summary = self._system.getContentSummary(self._path(folder))
         return summary.getFileCount(), summary.getLength()
 
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self, folder: str) -> None:
         if not self.exists(folder):
             self._system.mkdirs(self._path(folder))
@@ -50,14 +62,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def merge(self, source: str, target: str) -> None:
-        """Move the contents of ``source`` into ``target``, joining folders of the same name."""
-        for status in self._system.listStatus(self._path(source)):
-            name = status.getPath().getName()
-            if status.isDirectory() and self.exists(f"{target}/{name}"):
-                self.merge(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.move(f"{source}/{name}", f"{target}/{name}")
+    def move_contents(self, source: str, target: str) -> None:
+        """Move everything in folder ``source`` into folder ``target``; ``source`` itself stays."""
+        for path in self.glob(f"{source}/*"):
+            self.move(path, f"{target}/{posixpath.basename(path)}")
 
     @contextmanager
     def staging(self) -> Iterator[str]:

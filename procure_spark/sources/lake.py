@@ -6,25 +6,19 @@
     tables/NAME/vN/                     Parquet tables, registered in the catalog
     journals/NAME/ENTRY/                cursor ledger, alerts, rejected records, stream state
     checkpoints/NAME/                   bookmarks and stream progress
-
-Nothing that has been published is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from procure_spark.session import shared_folder, side_by_side, small_frame, unique_name
+from procure_spark.session import shared_folder, side_by_side, unique_name
+from procure_spark.sources.catalog import CatalogEntry
 from procure_spark.sources.files import Files
-
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-_FOLDER_PROPERTY = "procure.folder"
+from procure_spark.sources.tables import Journal, LakeTable
 
 
 class Lake:
@@ -43,208 +37,14 @@ class Lake:
         return "/".join((self.files.root, *parts))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> LakeTable:
-        return LakeTable(self, name.lower(), tuple(partition_by))
+        """The table of that name, in lower case. It need not have been written yet."""
+        entry = CatalogEntry(self.spark, self.database, name.lower(), tuple(partition_by))
+        return LakeTable(self.files, self.path("tables", entry.name), entry)
 
     def journal(self, name: str, schema: str | StructType) -> Journal:
-        return Journal(self, self.path("journals", name), schema)
+        return Journal(self.spark, self.files, self.path("journals", name), schema)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several unpartitioned tables side by side and return them as stored."""
         stored = side_by_side(self.spark, lambda n: self.table(n).replace(tables[n]), tables)
         return dict(zip(tables, stored))
-
-    def write_once(
-        self,
-        rows: DataFrame,
-        folder: str,
-        partition_by: Sequence[str] = (),
-        keep_empty: bool = False,
-    ) -> int:
-        """Publish ``rows`` as a Parquet folder, whole or not at all; return the rows written.
-
-        If the folder is there already, an earlier attempt got through and nothing is done.
-        """
-        if self.files.exists(folder):
-            return 0
-        if partition_by:
-            # Few files per partition, while a large partition is still split over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        written = Observation()
-        with self.files.staging() as staged:
-            writer = rows.observe(written, F.count("*").alias("rows")).write
-            writer.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(staged)
-            if written.get["rows"] or keep_empty:
-                self.files.move(staged, folder)
-        return written.get["rows"]
-
-
-@dataclass(frozen=True)
-class Journal:
-    """An append-only set of rows, stored as one Parquet folder per entry."""
-
-    lake: Lake
-    folder: str
-    schema: str | StructType
-
-    def append(self, rows: DataFrame, entry: str | None = None) -> int:
-        """Add an entry. Adding an entry of the same name again changes nothing."""
-        return self.lake.write_once(rows, f"{self.folder}/{entry or unique_name('entry')}")
-
-    def append_row(self, *values: object) -> None:
-        self.append(small_frame(self.lake.spark, [values], self.schema))
-
-    def read(self) -> DataFrame:
-        spark = self.lake.spark
-        if not self.lake.files.exists(self.folder):
-            return small_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
-
-
-@dataclass(frozen=True)
-class LakeTable:
-    """A Parquet table whose catalog entry is kept up to date as part of each write.
-
-    The files are the truth. The table is its highest-numbered generation folder, and a catalog
-    that is new, or was left behind by a stop, catches up the next time the table is used.
-    Partition columns are text.
-    """
-
-    lake: Lake
-    name: str
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def qualified_name(self) -> str:
-        return f"`{self.lake.database}`.`{self.name}`"
-
-    def generation(self) -> int | None:
-        """The number of the current generation, or None before the first write."""
-        folders = self.lake.files.glob(self.lake.path("tables", self.name, "v[0-9]*"))
-        return max((int(folder.rpartition("/v")[2]) for folder in folders), default=None)
-
-    def folder(self, generation: int) -> str:
-        return self.lake.path("tables", self.name, f"v{generation}")
-
-    def read(self, if_absent: str | StructType | None = None) -> DataFrame:
-        """The table's rows; before the first write, no rows with the schema ``if_absent``."""
-        if self._attach() is not None:
-            return self.lake.spark.table(self.qualified_name)
-        if if_absent is None:
-            raise FileNotFoundError(f"table {self.name} has not been written to {self.lake.path()}")
-        return small_frame(self.lake.spark, [], if_absent)
-
-    def snapshot(self, if_absent: str | StructType | None = None) -> DataFrame:
-        """Like ``read``, but tied to the present files: later writes do not show in it."""
-        rows, generation = self.read(if_absent), self.generation()
-        if generation is None:
-            return rows
-        return self.lake.spark.read.schema(rows.schema).parquet(self.folder(generation))
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add rows, and any columns and partitions they bring; return the rows written.
-
-        A load is first written aside under its id and then moved in. Repeating a ``load_id``
-        finishes that move instead of adding the rows twice. No rows leave no trace.
-        """
-        files = self.lake.files
-        load = self.lake.path("tables", self.name, "loads", load_id or unique_name("load"))
-        row_count = self.lake.write_once(rows, load, self.partition_by)
-        if not files.exists(load):
-            return 0
-        generation = self._attach()
-        folder = self.folder(generation or 0)
-        files.merge(load, folder)
-        if generation is None:
-            self._register(folder, rows.schema)
-        else:
-            self._extend(folder, rows.schema)
-        return row_count
-
-    def replace(self, rows: DataFrame, generation: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's next generation, and return the table.
-
-        ``rows`` may be computed from the table itself, and the files of earlier generations
-        stay readable. Naming a ``generation`` that was written before changes nothing.
-        """
-        current = self.generation()
-        if generation is None:
-            generation = 0 if current is None else current + 1
-        elif current is not None and generation <= current:
-            return self.read(rows.schema)
-        self.lake.write_once(rows, self.folder(generation), self.partition_by, keep_empty=True)
-        self._register(self.folder(generation), rows.schema)
-        return self.lake.spark.table(self.qualified_name)
-
-    def _attach(self) -> int | None:
-        """Point the catalog at the current generation, if there is one with a known schema."""
-        generation = self.generation()
-        if generation is None:
-            return None
-        folder = self.folder(generation)
-        if self._registered_folder() != folder:
-            self._register(folder, self.lake.spark.read.parquet(folder, mergeSchema=True).schema)
-        return generation
-
-    def _registered_folder(self) -> str | None:
-        spark = self.lake.spark
-        if not spark.catalog.tableExists(self.qualified_name):
-            return None
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.qualified_name}").collect())
-        folder = properties.get(_FOLDER_PROPERTY, "")
-        if not folder.startswith(self.lake.path("tables", self.name)):
-            raise RuntimeError(f"{self.qualified_name} exists but does not belong to this lake")
-        return folder
-
-    def _register(self, folder: str, schema: StructType) -> None:
-        """Create the catalog entry. One that replaces another is prepared aside, then swapped."""
-        sql = self.lake.spark.sql
-        replacing = self._registered_folder() is not None
-        name = self.qualified_name
-        if replacing:
-            name = f"`{self.lake.database}`.`{unique_name(self.name)}`"
-        columns = [_declaration(field) for field in schema if field.name not in self.partition_by]
-        partitions = ", ".join(f"`{column}` STRING" for column in self.partition_by)
-        sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}` "
-            f"LOCATION {_quoted(self.lake.path('tables'))}"
-        )
-        sql(
-            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet "
-            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION {_quoted(folder)} "
-            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_quoted(folder)})"
-        )
-        self._add_partitions(name, folder)
-        if replacing:
-            sql(f"DROP TABLE {self.qualified_name}")
-            sql(f"ALTER TABLE {name} RENAME TO {self.qualified_name}")
-
-    def _extend(self, folder: str, schema: StructType) -> None:
-        spark, name = self.lake.spark, self.qualified_name
-        known = spark.table(name).columns
-        added = [_declaration(field) for field in schema if field.name not in known]
-        if added:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-        self._add_partitions(name, folder)
-        spark.catalog.refreshTable(name)
-
-    def _add_partitions(self, name: str, folder: str) -> None:
-        if not self.partition_by:
-            return
-        pattern = "/".join([folder, *[f"{column}=*" for column in self.partition_by]])
-        clauses = [_partition(path[len(folder) + 1 :]) for path in self.lake.files.glob(pattern)]
-        if clauses:
-            self.lake.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _declaration(field: StructField) -> str:
-    return f"`{field.name}` {field.dataType.simpleString()}"
-
-
-def _partition(relative_path: str) -> str:
-    pairs = (part.split("=", 1) for part in relative_path.split("/"))
-    values = ", ".join(f"`{column}` = {_quoted(unquote(value))}" for column, value in pairs)
-    return f"PARTITION ({values})"

@@ -7,12 +7,17 @@ landed (``landed_at``). Silver therefore has the shape of an export history, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from procure_spark.domains import Domain
 from procure_spark.functions.times import month_text, year_text
-from procure_spark.sources.lake import Lake, LakeTable
+from procure_spark.sources.catalog import Partition
+from procure_spark.sources.lake import Lake
+from procure_spark.sources.tables import LakeTable
 
 LINEAGE = ("batch_path", "landed_at")
 PARTITIONS = ("year", "month")
@@ -32,6 +37,17 @@ def with_partitions(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": year_text(stamp), "month": month_text(stamp)})
 
 
+def partitions_of(rows: DataFrame) -> set[Partition]:
+    """The partitions that the rows fall in: at most one per month of the calendar."""
+    return {tuple(row) for row in rows.select(*PARTITIONS).distinct().collect()}
+
+
+def in_partitions(partitions: Iterable[Partition]) -> Column:
+    """A filter on the partition columns alone, so that no other partition is read."""
+    months = ["-".join(filter(None, partition)) for partition in partitions]
+    return F.concat_ws("-", *PARTITIONS).isin(months)
+
+
 def silver_table(lake: Lake, domain: Domain) -> LakeTable:
     return lake.table(domain.silver_table, PARTITIONS)
 

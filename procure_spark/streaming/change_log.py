@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from procure_spark.domains import Domain
 from procure_spark.operators.survivors import distinct_versions
-from procure_spark.sources.lake import LakeTable
-from procure_spark.sources.silver import PARTITIONS, with_partitions
+from procure_spark.sources.lake import Lake
+from procure_spark.sources.silver import (
+    PARTITIONS,
+    in_partitions,
+    partitions_of,
+    silver_schema,
+    with_partitions,
+)
+from procure_spark.sources.tables import LakeTable
 from procure_spark.streaming.batches import start_batches
 
 
 def start_change_log(
-    exports: DataFrame, log: LakeTable, available_now: bool = True
+    lake: Lake, domain: Domain, exports: DataFrame, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each ``(id, last_updated)`` to ``log`` the first time it comes.
+    """Append each ``(id, last_updated)`` to the domain's log the first time it comes.
 
     The log is its own memory, so no state store grows with the feed. A version can only be in
     the partition of its stamp, and a batch reads the keys of just the partitions it touches.
     """
+    log = _log(lake, domain)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         versions = with_partitions(distinct_versions(batch))
         if log.generation() is not None:
-            partition = F.concat(*PARTITIONS)
-            [(touched,)] = with_partitions(batch).agg(F.collect_set(partition)).collect()
-            logged = log.read().where(partition.isin(touched))
+            touched = in_partitions(partitions_of(with_partitions(batch)))
+            logged = read_change_log(lake, domain).where(touched)
             versions = versions.join(logged, ["id", "last_updated"], "anti")
         log.append(versions, load_id=f"batch_{batch_id}")
 
-    return start_batches(exports, log.lake, log.name, append_new, available_now)
+    return start_batches(exports, lake, log.name, append_new, available_now)
+
+
+def read_change_log(lake: Lake, domain: Domain) -> DataFrame:
+    return _log(lake, domain).read(if_absent=silver_schema(domain))
+
+
+def _log(lake: Lake, domain: Domain) -> LakeTable:
+    return lake.table(f"{domain.silver_table}_versions", PARTITIONS)

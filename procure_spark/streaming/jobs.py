@@ -5,60 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procure_spark.domains import GRN, ISSUE, PUR
+from procure_spark.operators.survivors import RECENCY
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.silver import PARTITIONS, silver_schema
-from procure_spark.streaming.change_log import start_change_log
+from procure_spark.sources.silver import PARTITIONS
+from procure_spark.streaming.change_log import read_change_log, start_change_log
 from procure_spark.streaming.matches import read_matches, start_matching
 from procure_spark.streaming.replay import replay
-from procure_spark.streaming.suppliers import SUPPLIERS_SCHEMA, start_supplier_list
-from procure_spark.streaming.totals import TOTALS_SCHEMA, start_daily_totals
+from procure_spark.streaming.suppliers import read_supplier_list, start_supplier_list
+from procure_spark.streaming.totals import read_daily_totals, start_daily_totals
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log with each version of each issue line exactly once."""
     lake = Lake.scratch(spark)
-    log = lake.table("issue_versions", PARTITIONS)
-    replay(
-        lake,
-        Dataset(spark, data_dir).all_exports(ISSUE),
-        lambda streams: start_change_log(streams[ISSUE], log, available_now=False),
-    )
-    versions = log.read(if_absent=silver_schema(ISSUE))
+    histories = Dataset(spark, data_dir).all_exports(ISSUE)
+    replay(lake, histories, lambda s: start_change_log(lake, ISSUE, s[ISSUE], available_now=False))
+    versions = read_change_log(lake, ISSUE)
     return versions.select("id", "last_updated", *PARTITIONS, "batch_path", "quantity", "value")
 
 
 def stream_supplier_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier list, kept current from the order and receipt feeds."""
-    lake = Lake.scratch(spark)
-    suppliers = lake.table("suppliers")
-    replay(
-        lake,
-        Dataset(spark, data_dir).all_exports(PUR, GRN),
-        lambda streams: start_supplier_list(streams, suppliers, available_now=False),
-    )
-    return suppliers.read(if_absent=SUPPLIERS_SCHEMA)
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    used = ["supplier_code", "supplier_name", "last_updated", "landed_at"]
+    histories = {domain: data.exports(domain).select(*used) for domain in (PUR, GRN)}
+    replay(lake, histories, lambda streams: start_supplier_list(lake, streams, available_now=False))
+    return read_supplier_list(lake)
 
 
 def stream_receipt_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily receipt totals from which corrections take back what they supersede."""
-    lake = Lake.scratch(spark)
-    totals = lake.table("receipt_daily_totals")
-    replay(
-        lake,
-        Dataset(spark, data_dir).all_exports(GRN),
-        lambda streams: start_daily_totals(streams[GRN], totals, available_now=False),
-    )
-    return totals.read(if_absent=TOTALS_SCHEMA)
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    used = ["id", *RECENCY, "grn_date", "currency_code", "net_amount", "landed_at"]
+    histories = {GRN: data.exports(GRN).select(*used)}
+    replay(lake, histories, lambda s: start_daily_totals(lake, s[GRN], available_now=False))
+    return read_daily_totals(lake)
 
 
 def stream_order_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and receipt pairs, matched as soon as the second of the two has landed."""
-    lake = Lake.scratch(spark)
-    matches = lake.table("order_receipt_matches")
-    replay(
-        lake,
-        Dataset(spark, data_dir).all_exports(PUR, GRN),
-        lambda streams: start_matching(streams[PUR], streams[GRN], matches, available_now=False),
-    )
-    return read_matches(matches)
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    histories = {
+        PUR: data.exports(PUR).select("id", "order_number", "item_code", "landed_at"),
+        GRN: data.exports(GRN).select("id", "purchase_order_number", "item_code", "landed_at"),
+    }
+    replay(lake, histories, lambda s: start_matching(lake, s[PUR], s[GRN], available_now=False))
+    return read_matches(lake)

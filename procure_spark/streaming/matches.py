@@ -14,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from procure_spark.domains import GRN, PUR, Domain
 from procure_spark.operators.conform import ORDER_KEY, stack, with_filled_order_key
 from procure_spark.operators.skew import HotKeys, match_all
-from procure_spark.sources.lake import LakeTable
+from procure_spark.sources.lake import Lake
 from procure_spark.streaming.batches import start_batches
 
+MATCHES_TABLE = "order_receipt_matches"
+
 _LINE = ("domain", "id", *ORDER_KEY)
 _SIGHTINGS_SCHEMA = (
     "domain string, id bigint, order_key string, item_key string, landed_at timestamp_ntz, "
@@ -29,10 +31,11 @@ _MATCHES_SCHEMA = (
 
 
 def start_matching(
-    orders: DataFrame, receipts: DataFrame, matches: LakeTable, available_now: bool = True
+    lake: Lake, orders: DataFrame, receipts: DataFrame, available_now: bool = True
 ) -> StreamingQuery:
-    """Append pairs to ``matches`` as they are found; read them with ``read_matches``."""
-    sightings = matches.lake.journal(f"{matches.name}_sightings", _SIGHTINGS_SCHEMA)
+    """Append pairs to a table as they are found; read them with ``read_matches``."""
+    matches = lake.table(MATCHES_TABLE)
+    sightings = lake.journal(f"{matches.name}_sightings", _SIGHTINGS_SCHEMA)
     keyed = {PUR: with_filled_order_key(orders, PUR), GRN: with_filled_order_key(receipts, GRN)}
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -42,23 +45,23 @@ def start_matching(
         seen = sightings.read()
         is_new = F.col("batch_id") == number
         new, old = seen.where(is_new), seen.where(~is_new)
-        hot = [HotKeys.find(_side(seen, domain), ORDER_KEY) for domain in (PUR, GRN)]
+        hot = HotKeys.find_in_both(_side(seen, PUR), _side(seen, GRN), ORDER_KEY)
         by_new_orders = match_all(_side(new, PUR), _side(seen, GRN), ORDER_KEY, *hot)
         by_new_receipts = match_all(_side(old, PUR), _side(new, GRN), ORDER_KEY, *hot)
         matches.append(by_new_orders.unionByName(by_new_receipts), load_id=entry)
 
     lines = stack(keyed, lambda _: ["id", *ORDER_KEY, "landed_at"])
-    return start_batches(lines, matches.lake, matches.name, match, available_now)
+    return start_batches(lines, lake, matches.name, match, available_now)
 
 
-def read_matches(matches: LakeTable) -> DataFrame:
+def read_matches(lake: Lake) -> DataFrame:
     """Each pair once, with when the lake first held both sides and which came first.
 
     A pair is stored again when an earlier landing of one of its lines turns up late.
     """
     order_landed, receipt_landed = F.min("pur_landed_at"), F.min("grn_landed_at")
-    pairs = matches.read(if_absent=_MATCHES_SCHEMA).groupBy("pur_id", "grn_id", *ORDER_KEY)
-    return pairs.agg(
+    pairs = lake.table(MATCHES_TABLE).read(if_absent=_MATCHES_SCHEMA)
+    return pairs.groupBy("pur_id", "grn_id", *ORDER_KEY).agg(
         F.greatest(order_landed, receipt_landed).alias("matched_at"),
         (receipt_landed < order_landed).alias("receipt_first"),
     ).withColumnsRenamed({"order_key": "order_number", "item_key": "item_code"})

@@ -7,24 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from procure_spark.domains import Domain
 from procure_spark.functions.times import time_literal
 from procure_spark.operators.conform import Feeds, stack
 from procure_spark.session import side_by_side
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.silver import history_schema
 from procure_spark.streaming.batches import file_stream
 
 DELIVERIES = 3
 
 
-def export_stream(lake: Lake, domain: Domain) -> DataFrame:
+def export_stream(lake: Lake, domain: Domain, schema: StructType) -> DataFrame:
     """The exported rows that are delivered, as Parquet files, to the domain's feed folder."""
     folder = lake.path("feeds", domain.name)
     lake.files.make_folder(folder)
-    reader = file_stream(lake).schema(history_schema(domain))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return file_stream(lake).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def replay(
@@ -39,7 +38,7 @@ def replay(
     stopped and started again, which shows that it resumes from its stored progress.
     """
     _divide(lake, histories, deliveries)
-    streams = {domain: export_stream(lake, domain) for domain in histories}
+    streams = {d: export_stream(lake, d, history.schema) for d, history in histories.items()}
     halfway = (deliveries + 1) // 2
     for numbers in (range(halfway), range(halfway, deliveries)):
         query = None

@@ -8,17 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from procure_spark.operators.conform import Feeds, pool
 from procure_spark.operators.survivors import longest_names
-from procure_spark.sources.lake import LakeTable
+from procure_spark.sources.lake import Lake
 from procure_spark.streaming.batches import start_batches
 
-SUPPLIERS_SCHEMA = (
+SUPPLIERS_TABLE = "suppliers"
+
+_SUPPLIERS_SCHEMA = (
     "supplier_code string, supplier_name string, first_seen timestamp_ntz, last_seen timestamp_ntz"
 )
 
 
-def start_supplier_list(
-    exports: Feeds, suppliers: LakeTable, available_now: bool = True
-) -> StreamingQuery:
+def start_supplier_list(lake: Lake, exports: Feeds, available_now: bool = True) -> StreamingQuery:
     """After each batch, store every supplier's longest name and first and last change stamp.
 
     All three are minima or maxima, so the stored list is all the state there is, and repeated
@@ -32,13 +32,17 @@ def start_supplier_list(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        known = batch.unionByName(suppliers.read(if_absent=SUPPLIERS_SCHEMA))
+        known = batch.unionByName(read_supplier_list(lake))
         merged = known.groupBy("supplier_code").agg(
             longest_names("supplier_name")["supplier_name"].alias("supplier_name"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        suppliers.replace(merged, generation=batch_id)
+        lake.table(SUPPLIERS_TABLE).replace(merged, generation=batch_id)
 
     coded = mentions.where(F.col("supplier_code").isNotNull())
-    return start_batches(coded, suppliers.lake, suppliers.name, merge, available_now)
+    return start_batches(coded, lake, SUPPLIERS_TABLE, merge, available_now)
+
+
+def read_supplier_list(lake: Lake) -> DataFrame:
+    return lake.table(SUPPLIERS_TABLE).read(if_absent=_SUPPLIERS_SCHEMA)

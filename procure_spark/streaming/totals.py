@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from procure_spark.functions.money import total
 from procure_spark.functions.parsing import to_number
 from procure_spark.operators.survivors import RECENCY
-from procure_spark.sources.lake import LakeTable
+from procure_spark.sources.lake import Lake
 from procure_spark.streaming.batches import start_batches
 
-TOTALS_SCHEMA = "day date, currency_code string, receipt_lines bigint, net_total decimal(38,4)"
+TOTALS_TABLE = "receipt_daily_totals"
 
+_TOTALS_SCHEMA = "day date, currency_code string, receipt_lines bigint, net_total decimal(38,4)"
 # The fields that decide which version is newer come first, so versions compare as structs.
 _VERSION = (
     "struct<last_updated: timestamp_ntz, batch_path: string, "
@@ -23,14 +24,14 @@ _CHANGES_SCHEMA = f"id bigint, counted {_VERSION}, withdrawn {_VERSION}, batch_i
 
 
 def start_daily_totals(
-    receipts: DataFrame, totals: LakeTable, available_now: bool = True
+    lake: Lake, receipts: DataFrame, available_now: bool = True
 ) -> StreamingQuery:
     """After each batch, store the lines and net amount per receipt day and currency.
 
     Only each id's newest version counts. A journal records which version replaced which; the
     totals then move by that batch's differences and are never recomputed from all receipts.
     """
-    changes = totals.lake.journal(f"{totals.name}_changes", _CHANGES_SCHEMA)
+    changes = lake.journal(f"{TOTALS_TABLE}_changes", _CHANGES_SCHEMA)
     version = F.struct(
         *RECENCY,
         F.col("grn_date").cast("date").alias("day"),
@@ -43,10 +44,15 @@ def start_daily_totals(
         replacements = _replacements(batch, changes.read()).withColumn("batch_id", number)
         changes.append(replacements, entry=f"batch_{batch_id}")
         recorded = changes.read().where(F.col("batch_id") == number)
-        totals.replace(_moved(totals.read(if_absent=TOTALS_SCHEMA), recorded), generation=batch_id)
+        totals = _moved(read_daily_totals(lake), recorded)
+        lake.table(TOTALS_TABLE).replace(totals, generation=batch_id)
 
     versions = receipts.select("id", version.alias("counted"))
-    return start_batches(versions, totals.lake, totals.name, apply, available_now)
+    return start_batches(versions, lake, TOTALS_TABLE, apply, available_now)
+
+
+def read_daily_totals(lake: Lake) -> DataFrame:
+    return lake.table(TOTALS_TABLE).read(if_absent=_TOTALS_SCHEMA)
 
 
 def _replacements(batch: DataFrame, changes: DataFrame) -> DataFrame:

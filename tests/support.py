@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from procure_spark.domains import Domain
 from procure_spark.session import small_frame
+from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import Cursor
 from procure_spark.sources.silver import history_schema
 
@@ -22,6 +26,26 @@ def dataset_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def records(folder: str, table: str) -> list[dict]:
+    """A table as plain Python rows, for brute-force versions of a job."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def number(text: str | None) -> Decimal | None:
+    fits = text is not None and re.fullmatch(r" *-?[0-9]{1,12}(\.[0-9]{1,4})? *", text)
+    return Decimal(text) if fits else None
+
+
+def trimmed(text: str | None) -> str:
+    return (text or "").strip(" ")
+
+
+def files_under(lake: Lake, *parts: str) -> set[Path]:
+    """The data files in a folder of a local lake, at any depth."""
+    folder = Path(lake.path(*parts).removeprefix("file:"))
+    return {path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"}
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
