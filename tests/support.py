@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
@@ -101,6 +102,22 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def components_by_hand(edges: Iterable[tuple]) -> list[tuple]:
+    """``(node, smallest node, size)`` of each node's component, by a plain graph search."""
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    labelled = {}
+    for start in sorted(neighbours):
+        members, frontier = set(), {start} - labelled.keys()
+        while frontier:
+            members |= frontier
+            frontier = {other for node in frontier for other in neighbours[node]} - members
+        labelled.update(dict.fromkeys(members, (start, len(members))))
+    return [(node, *label) for node, label in labelled.items()]
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view over each Parquet table in the folder."""
     connection = duckdb.connect()
