@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Zones with daylight saving, so that any reliance on a zone shows.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Chicago",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

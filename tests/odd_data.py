@@ -26,7 +26,9 @@ ODD_TIMES = [
     None,
     datetime(1900, 1, 1),
     datetime(1970, 1, 1),
+    # In the daylight-saving gaps of the test session's zone and of its JVM's zone.
     datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 3, 31, 2, 30),
     datetime(2024, 12, 31, 23, 59, 59, 999999),
     datetime(2025, 1, 1),
     datetime(2026, 2, 1),
