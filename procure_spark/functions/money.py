@@ -1,4 +1,4 @@
-"""Exact amounts. Nothing here rounds."""
+"""Exact amounts: every digit of a sum or product is kept."""
 
 from __future__ import annotations
 

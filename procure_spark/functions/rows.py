@@ -18,6 +18,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
 
 
+def all_filled(columns: Sequence[str]) -> Column:
+    """True if none of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def computed_once(value: Column) -> Column:
     """``value``, evaluated once per row however many later filters use it.
 

@@ -35,12 +35,13 @@ def forecast_demand(
     months_on_record = used.where(offset < 0).agg(F.max(-offset)).first()[0] or 1
     weight = F.pow(decay, -offset - 1) * (1 - decay) / (1 - decay**months_on_record)
 
+    level = F.sum(F.when(offset < 0, weight * F.log1p(demand)))
     actuals = F.array(*[total(F.when(offset == ahead, demand)) for ahead in range(months)])
     items = (
         used.groupBy("item_code", offset)
         .agg(F.sum("quantity").alias("demand"))
         .groupBy("item_code")
-        .agg(F.sum(F.when(offset < 0, weight * F.log1p(demand))).alias("level"), actuals.alias("actuals"))
+        .agg(level.alias("level"), actuals.alias("actuals"))
         .where("level IS NOT NULL")
     )
     return items.select("*", F.posexplode("actuals").alias("offset", "actual_qty")).select(

@@ -3,8 +3,8 @@
 Two names become candidates when they agree in a MinHash band and also in one of their rarest
 trigrams. The second test loses nothing: names that reach the threshold ``t`` share ``k`` of
 their ``n - ceil(t * n) + k`` rarest trigrams, for every ``k`` up to their whole overlap. The
-same fact splits a crowded bucket, such as that of names made from one template, by a second and
-a third trigram.
+same fact splits a crowded band, such as that of names made from one template, into one bucket
+per shared trigram, and a bucket that is still crowded by the next shared trigram.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ BAND_MATCH_RATE = 0.3
 MAX_HASHES_PER_BAND = 8
 SEED = 11
 
-CROWDED_BUCKET = 64
-MAX_SPLITS = 2
+CROWDED_BUCKET = 128
+MAX_SPLITS = 3
 
 
 def similar_pairs(
@@ -108,42 +108,44 @@ def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataF
     padding = F.lit(list(range(TRIGRAM_COUNT, TRIGRAM_COUNT + MAX_SPLITS)))
     rarest = F.slice(F.concat("tokens", padding), 1, may_differ + 1 + MAX_SPLITS)
     banded = sets.select("set_id", "bands", rarest.alias("unused"))
-    entries = _split(banded.withColumn("bucket", F.explode("bands")), reserve=MAX_SPLITS)
+    entries = banded.select("set_id", F.explode("bands").alias("bucket"), "unused")
 
-    pairs, hot = [], None
-    for reserve in reversed(range(MAX_SPLITS)):
+    pairs, even = [], HotKeys.none(["bucket"])
+    for splits_left in range(MAX_SPLITS, 0, -1):
         sizes = entries.groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_bucket).select("bucket"))
+        crowded = materialize(sizes.where(F.col("count") > crowded_bucket))
         if crowded.isEmpty():
-            hot = HotKeys.none(["bucket"])
+            pairs.append(_neighbours(entries, splits_left, even))
             break
-        marked = materialize(lookup(entries, crowded.withColumn("full", F.lit(True)), ["bucket"]))
-        pairs.append(_neighbours(marked.where("full IS NULL"), HotKeys.none(["bucket"])))
-        entries = _split(marked.where("full"), reserve)
-    # What is crowded even now are near copies, whose pairs belong in the result.
-    pairs.append(_neighbours(entries, hot))
-    return materialize(union_all(pairs).distinct())
+        marked = materialize(lookup(entries, crowded, ["bucket"]))
+        pairs.append(_neighbours(marked.where("count IS NULL"), splits_left, even))
+        entries = _split(marked.where("count IS NOT NULL"), splits_left)
+    else:
+        # Buckets that are crowded even now hold near copies, whose pairs are the result.
+        pairs.append(_neighbours(entries, 0, HotKeys.find(entries, ["bucket"])))
+    return union_all(pairs).distinct()
 
 
-def _split(entries: DataFrame, reserve: int) -> DataFrame:
-    """Divide each bucket by the next shared token, saving ``reserve`` tokens for later splits."""
-    unused = F.col("unused")
+def _next_tokens(splits_left: int) -> Column:
+    """The tokens among which a set's next shared one must be. Each split adds one at the end."""
+    return F.slice("unused", 1, F.size("unused") - splits_left)
 
-    def from_place(start: Column, less: Column | int) -> Column:
-        return F.slice(unused, start, F.size(unused) - less)
 
-    choices = F.posexplode(from_place(F.lit(1), reserve)).alias("place", "token")
-    return entries.select("set_id", "bucket", unused, choices).select(
+def _split(entries: DataFrame, splits_left: int) -> DataFrame:
+    choices = F.posexplode(_next_tokens(splits_left)).alias("place", "token")
+    used = F.col("place") + 1
+    return entries.select("set_id", "bucket", "unused", choices).select(
         "set_id",
         F.xxhash64("bucket", "token").alias("bucket"),
-        from_place(F.col("place") + 2, F.col("place") + 1).alias("unused"),
+        F.slice("unused", used + 1, F.size("unused") - used).alias("unused"),
     )
 
 
-def _neighbours(entries: DataFrame, hot: HotKeys | None) -> DataFrame:
-    own = entries.select("bucket", "set_id")
-    met = lookup(own, own.toDF("bucket", "other_id"), ["bucket"], "inner", hot)
-    return met.where("set_id < other_id").drop("bucket")
+def _neighbours(entries: DataFrame, splits_left: int, hot: HotKeys) -> DataFrame:
+    own = entries.select("bucket", "set_id", _next_tokens(splits_left).alias("next"))
+    met = lookup(own, own.toDF("bucket", "other_id", "other_next"), ["bucket"], "inner", hot)
+    alike = met.where("set_id < other_id AND arrays_overlap(next, other_next)")
+    return alike.select("set_id", "other_id")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -17,6 +17,7 @@ from procure_spark.session import small_frame
 from procure_spark.sources.bronze import read_csv, write_csv
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import (
+    CURSOR_ORDER,
     START,
     ChangeSource,
     Cursor,
@@ -26,7 +27,6 @@ from procure_spark.sources.ledger import (
 )
 
 DEFAULT_ROW_LIMIT = 100
-CURSOR_ORDER = ("last_updated", "id")
 
 
 @dataclass(frozen=True)
@@ -45,15 +45,18 @@ def check_row_limit(row_limit: int | None) -> None:
         raise ValueError(f"row_limit must be positive, or None for no limit, not {row_limit}")
 
 
-def next_page(pending: DataFrame, row_limit: int | None) -> DataFrame:
+def next_page(
+    source: ChangeSource, domain: Domain, cursor: Cursor, row_limit: int | None
+) -> DataFrame:
     """The first ``row_limit`` pending rows in cursor order.
 
-    A page is gathered in one task. For a large backlog pass None: that takes every pending row
+    A page is sorted in one task. For a large backlog pass None: that takes every pending row
     without a shuffle, each file in cursor order.
     """
+    rows = source.rows_after(domain, cursor, row_limit)
     if row_limit is None:
-        return pending.sortWithinPartitions(*CURSOR_ORDER)
-    return pending.orderBy(*CURSOR_ORDER).limit(row_limit)
+        return rows.sortWithinPartitions(*CURSOR_ORDER)
+    return rows.orderBy(*CURSOR_ORDER).limit(row_limit)
 
 
 def stored_cursor(lake: Lake, domain: Domain) -> Cursor:
@@ -84,7 +87,7 @@ def extract(
     else:
         now = run_time or datetime.now(timezone.utc)
         path = _batch_path(domain, cursor, f"{now:%Y}", f"{now:%m}", f"{now:%Y%m%dT%H%M%S}")
-        page = next_page(source.rows_after(domain, cursor), row_limit)
+        page = next_page(source, domain, cursor, row_limit)
         batch = _land(lake, page, lake.path("bronze", path))
     if batch is None:
         return Batch(cursor)

@@ -17,7 +17,7 @@ from procure_spark.gold.views import publish_gold, stacked_masters
 from procure_spark.operators.conform import conformed, stack, union_all
 from procure_spark.plans import maintenance
 from procure_spark.plans.current import current_table, merge_current, repair_current
-from procure_spark.plans.extract import CURSOR_ORDER, extract, plan_pages, read_batch
+from procure_spark.plans.extract import extract, plan_pages, read_batch
 from procure_spark.plans.increment import raise_failures, run_increment, with_silver_sizes
 from procure_spark.plans.load import load_folder
 from procure_spark.plans.requests import validate_requests
@@ -25,7 +25,7 @@ from procure_spark.session import side_by_side
 from procure_spark.sources.bronze import read_csv, restore_files, write_csv
 from procure_spark.sources.dataset import Dataset, split_by_landing
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import cursor_ledger, latest_cursors
+from procure_spark.sources.ledger import CURSOR_ORDER, cursor_ledger, latest_cursors
 from procure_spark.sources.silver import PARTITIONS, read_silver
 from procure_spark.streaming.bookmark import load_new_files
 

@@ -51,40 +51,43 @@ def load_files(
     the table lacks join it as text. A record with a wrong field count or an unreadable id is
     set aside; an unreadable time becomes null. Repeating a ``load_id`` adds nothing twice.
     """
-    checked = parse_records(files)
-    per_header = checked.groupBy("header").agg(
-        F.count("*").alias("records"), F.count("fault").alias("rejected")
+    checked = parse_records(files, domain.columns)
+    # One row per set of undeclared columns that the source has had, and one for all rejects.
+    layouts = (
+        checked.groupBy(F.when(F.col("fault").isNull(), F.col("other_columns")).alias("added"))
+        .agg(F.count("*").alias("records"), F.count_distinct("id").alias("ids"))
+        .collect()
     )
-    # One row per layout that the source table has had, however many files there are.
-    layouts = per_header.collect()
+    sound = [layout for layout in layouts if layout.added is not None]
     records = sum(layout.records for layout in layouts)
-    rejected = sum(layout.rejected for layout in layouts)
+    rejected = records - sum(layout.records for layout in sound)
 
     if rejected:
         damaged = checked.where("fault IS NOT NULL")
         set_aside = damaged.select("file_path", "record_no", "fault", "record").hint("rebalance")
         rejected_records(lake, domain).append(set_aside, load_id)
-    if rejected == records:
+    if not sound:
         return LoadReport(records, rejected)
 
-    in_use = {name for each in layouts if each.rejected < each.records for name in each.header}
-    added = sorted(name for name in in_use if name and name not in domain.columns)
-    rows = _newest_records(files, domain, added)
-    written = silver_table(lake, domain).append(with_partitions(rows), load_id)
+    added = sorted({name for layout in sound for name in layout.added if name})
+    rows = _sound_rows(files, domain, added)
+    # A single extract holds each id once, which saves shuffling its rows by id.
+    if len(sound) > 1 or sound[0].ids < sound[0].records:
+        rows = greatest_per_key(rows, ["id"], [*RECENCY, "record_no"])
+    written = silver_table(lake, domain).append(with_partitions(rows.drop("record_no")), load_id)
     return LoadReport(records, rejected, written)
 
 
-def _newest_records(files: DataFrame, domain: Domain, added: list[str]) -> DataFrame:
+def _sound_rows(files: DataFrame, domain: Domain, added: list[str]) -> DataFrame:
     names = [*domain.columns, *map(_column_name, added)]
-    sound = parse_records(files, [*domain.columns, *added]).where("fault IS NULL")
-    texts = sound.selectExpr(
+    records = parse_records(files, [*domain.columns, *added]).where("fault IS NULL")
+    texts = records.selectExpr(
         *[f"fields[{index}] AS `{name}`" for index, name in enumerate(names)],
         "file_path AS batch_path",
         "landed_at",
         "record_no",
     )
-    typed = with_declared_types(texts, domain)
-    return greatest_per_key(typed, ["id"], [*RECENCY, "record_no"]).drop("record_no")
+    return with_declared_types(texts, domain)
 
 
 def _column_name(header_name: str) -> str:

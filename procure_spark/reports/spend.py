@@ -33,7 +33,7 @@ def supplier_monthly_spend(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def cost_flows(feeds: Feeds) -> DataFrame:
-    """Ordered, received and issued value per ``'cost'`` code, ``'department'`` and in ``'total'``."""
+    """Ordered, received and issued value per cost code, per department and in total."""
     codes = ["department_code", "cost_code"]
 
     def columns(domain: Domain) -> list[Column]:

@@ -12,7 +12,8 @@ WITH orders AS (
     GROUP BY ALL HAVING count(order_quantity + bal_qty) = count(*)
 ), receipts AS (
     SELECT trim(purchase_order_number, ' ') AS order_number, trim(item_code, ' ') AS item_code, id,
-        TRY_CAST(regexp_extract(challan_qty, '^ *-?\d{1,12}(\.\d{1,4})? *$') AS DECIMAL(19, 4)) AS qty
+        TRY_CAST(regexp_extract(challan_qty, '^ *-?\d{1,12}(\.\d{1,4})? *$') AS DECIMAL(19, 4))
+            AS qty
     FROM grn_lines
 ), compared AS (
     SELECT order_number, item_code, ordered_qty, coalesce(sum(qty), 0) AS received_qty,

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
+from procure_spark.functions.rows import all_filled
 from procure_spark.functions.times import time_literal
 from procure_spark.operators.conform import union_all, with_declared_types
 from procure_spark.operators.ordered import number_rows
-from procure_spark.operators.skew import lookup
 from procure_spark.operators.survivors import greatest_per_key
 from procure_spark.rules.violations import breaks_any_type, breaks_type, type_rule
 from procure_spark.session import materialize
@@ -93,12 +93,11 @@ def upsert_by_natural_key(
     unfit = breaks_any_type(domain, business)
     offers = with_declared_types(intake.where(~unfit), domain).select("intake_id", *business)
 
-    # An offer with a null in its key competes with no other, so its own id joins its key.
-    incomplete = F.coalesce(*[F.when(F.col(part).isNull(), F.col("intake_id")) for part in key])
-    offers = offers.withColumn("apart", F.struct(incomplete.alias("id")))
+    # An offer with a null in its key competes with no other, so its own id joins its key. That
+    # also spreads such offers over the join.
+    offers = offers.withColumn("apart", F.when(all_filled(key), 0).otherwise(F.col("intake_id")))
     last_offers = greatest_per_key(offers, [*key, "apart"], ["intake_id"])
-    together = F.struct(F.lit(None).cast("bigint").alias("id")).alias("apart")
-    stored = table.dropna(subset=key).select(*key, together, "id")
+    stored = table.select(*key, F.lit(0).cast("bigint").alias("apart"), "id")
     matched = materialize(last_offers.join(stored, [*key, "apart"], "left").drop("apart"))
 
     updates = matched.where("id IS NOT NULL")
@@ -149,12 +148,16 @@ def insert_checked(
 def _refuse_taken(
     judged: DataFrame, table: DataFrame, key: Sequence[str], verdict: str
 ) -> DataFrame:
-    """Give ``verdict`` to undecided rows whose key is in the table or on an earlier such row."""
+    """Give ``verdict`` to undecided rows whose key is in the table or on an earlier such row.
+
+    The winners are joined back by ``intake_id``, so it does not matter how often a key repeats.
+    """
+    has_key = all_filled(key)
     claims = judged.where("verdict IS NULL").select(*key, "intake_id")
-    claims = claims.unionByName(table.select(*key), allowMissingColumns=True).dropna(subset=key)
-    holders = claims.groupBy(*key).agg(
-        F.bool_or(F.col("intake_id").isNull()).alias("stored"), F.min("intake_id").alias("first")
+    claims = claims.unionByName(table.select(*key), allowMissingColumns=True).where(has_key)
+    winners = claims.groupBy(*key).agg(
+        F.min("intake_id").alias("intake_id"), F.every(F.col("intake_id").isNotNull()).alias("wins")
     )
-    taken = F.when(F.expr("stored OR first < intake_id"), verdict)
-    decided = lookup(judged, holders, key).withColumn("verdict", F.coalesce("verdict", taken))
-    return materialize(decided.select(*judged.columns))
+    decided = judged.join(winners.where("wins").drop(*key), "intake_id", "left")
+    refusal = F.when(has_key & F.col("wins").isNull(), verdict)
+    return materialize(decided.withColumn("verdict", F.coalesce("verdict", refusal)).drop("wins"))

@@ -82,15 +82,15 @@ def _in_utc(instant: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
 
 
-def parse_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
+def parse_records(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """One row per record of each ``csv_text``, its fields bound by its own file's header.
 
     Spark's CSV reader binds all files of a scan by position, and cannot tell a short record from
     one that ends in nulls once columns are pruned. The result has the files' other columns and:
 
-    - ``header``: the file's column names;
-    - ``record_no``, from 1, and the ``record`` as written;
+    - ``record_no``, from 1, the ``record`` as written and its ``id``;
     - ``fields``: an array of the ``wanted`` columns as text, null where the file lacks one;
+    - ``other_columns``: the names in the file's header that were not wanted;
     - ``fault``: ``'ragged'`` for a wrong field count, ``'bad_id'`` for an unreadable id, or null.
     """
 
@@ -98,10 +98,12 @@ def parse_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
         return F.array_position("header", name).cast("int") - 1
 
     kept = [name for name in files.columns if name != "csv_text"]
+    names = F.lit(list(wanted))
     layout = {
         "width": F.size("header"),
         "id_place": place(F.lit("id")),
-        "places": F.transform(F.lit(list(wanted)).cast("array<string>"), place),
+        "places": F.transform(names, place),
+        "other_columns": F.array_except("header", names),
     }
     records = (
         files.select(*kept, computed_once(split_records(F.col("csv_text"))).alias("records"))
@@ -112,11 +114,11 @@ def parse_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
         .withColumn("raw", computed_once(split_fields(F.col("record"))))
     )
     fields = F.transform(F.transform("places", lambda at: F.get("raw", at)), field_value)
-    has_no_id = to_id(field_value(F.get("raw", "id_place"))).isNull()
-    fault = F.when(F.size("raw") != F.col("width"), "ragged").when(has_no_id, "bad_id")
-    return records.select(
-        *kept, "header", "record_no", "record", fields.alias("fields"), fault.alias("fault")
-    )
+    record_id = to_id(field_value(F.get("raw", "id_place")))
+    fault = F.when(F.size("raw") != F.col("width"), "ragged").when(record_id.isNull(), "bad_id")
+    parsed = {"id": record_id, "fields": fields, "fault": fault}
+    shown = [*kept, "record_no", "record", "other_columns", *parsed]
+    return records.withColumns(parsed).select(*shown)
 
 
 def restore_files(lake: Lake, archive: DataFrame) -> int:

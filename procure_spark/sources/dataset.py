@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 from procure_spark.domains import DOMAINS, Domain
 from procure_spark.functions.times import time_literal
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor, cursor_ledger
+from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor, cursor_ledger, page_after
 from procure_spark.sources.silver import history_schema
 
 # Jobs that load a history in two instalments divide it here.
@@ -40,8 +40,8 @@ class Dataset:
     def all_exports(self, *domains: Domain) -> dict[Domain, DataFrame]:
         return {domain: self.exports(domain) for domain in domains or DOMAINS}
 
-    def rows_after(self, domain: Domain, cursor: Cursor) -> DataFrame:
-        return self.lines(domain).where(cursor.pending())
+    def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
+        return page_after(self.lines(domain), cursor, row_limit)
 
     def writes(self, domain: Domain) -> DataFrame:
         """Inserts and updates waiting to be applied to the domain's source table."""

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
 from procure_spark.functions.times import EPOCH, time_literal
-from procure_spark.sources.lake import Journal, Lake
+from procure_spark.session import shuffle_partitions
+from procure_spark.sources.lake import Lake
+from procure_spark.sources.tables import Journal
 
+CURSOR_ORDER = ("last_updated", "id")
 LEDGER_SCHEMA = (
     "domain string, last_ts timestamp_ntz, last_id bigint, batch_path string, record_count bigint"
 )
@@ -46,8 +49,8 @@ START = Cursor(EPOCH, 0)
 class ChangeSource(Protocol):
     """Anything that feeds can be extracted from."""
 
-    def rows_after(self, domain: Domain, cursor: Cursor) -> DataFrame:
-        """All columns of the domain's rows that are pending after ``cursor``."""
+    def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
+        """All columns of the first ``row_limit`` rows after ``cursor``, or of all, in any order."""
 
 
 def row_cursor() -> Column:
@@ -55,6 +58,20 @@ def row_cursor() -> Column:
     return F.struct(F.col("last_updated").alias("last_ts"), F.col("id").alias("last_id"))
 
 
+def page_after(lines: DataFrame, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
+    """``ChangeSource.rows_after`` for a table that Spark reads itself.
+
+    The page's end is found on the two cursor columns alone, in a bounded number of tasks. Both
+    ends then reach the scan, so a large backlog is neither read whole nor gathered.
+    """
+    pending = lines.where(cursor.pending())
+    if row_limit is None:
+        return pending
+    keys = pending.select(*CURSOR_ORDER).coalesce(shuffle_partitions(lines.sparkSession))
+    [(end,)] = keys.orderBy(*CURSOR_ORDER).limit(row_limit).agg(F.max(row_cursor())).collect()
+    return pending.where(~Cursor(*(end or cursor)).pending())
+
+
 def cursor_ledger(lake: Lake) -> Journal:
     """One record per landed batch. Records that share a stamp are all kept."""
     return lake.journal("cursor_ledger", LEDGER_SCHEMA)

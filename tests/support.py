@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from procure_spark.domains import Domain
 from procure_spark.session import small_frame
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import Cursor
+from procure_spark.sources.ledger import Cursor, page_after
 from procure_spark.sources.silver import history_schema
 
 
@@ -71,8 +71,8 @@ class Tables:
     def __init__(self, tables: Mapping[Domain, DataFrame]):
         self.tables = tables
 
-    def rows_after(self, domain: Domain, cursor: Cursor) -> DataFrame:
-        return self.tables[domain].where(cursor.pending())
+    def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
+        return page_after(self.tables[domain], cursor, row_limit)
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

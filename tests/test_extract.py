@@ -2,7 +2,9 @@ import pytest
 
 from procure_spark.domains import PUR
 from procure_spark.plans.extract import Batch, extract, plan_pages, read_batch
+from procure_spark.plans.load import load_folder
 from procure_spark.sources.ledger import START, Cursor, cursor_ledger
+from procure_spark.sources.silver import read_silver
 from tests.support import Tables, at, files_under, lines, rows_of
 
 T1, T2, T3 = at("2025-01-01"), at("2025-01-02 10:00:00.000001"), at("2025-01-03")
@@ -40,11 +42,14 @@ def test_a_batch_lands_under_the_month_of_the_run_and_reports_its_size(lake, ord
 
 def test_every_value_survives_the_csv(spark, lake):
     names = [None, "", " p ", '6" pipe, x', '"', "a\nb", "a\r\nb", "\r", "end\\", "é😀", "NULL"]
+    names += ["\0", "a\0b", "\x01", "\x1a", "\x85", "\u2028", "\ufeff", "\uffff", '""', '\\"', "#"]
     stamp = at("2024-03-10 02:30:08.484169")
     rows = [(index, name, at("1582-10-10"), stamp) for index, name in enumerate(names)]
     orders = lines(spark, PUR, "id item_name order_date last_updated", *rows)
     batch = extract(lake, Tables({PUR: orders}), PUR)
     assert rows_of(read_batch(lake, PUR, batch)) == rows_of(orders)
+    load_folder(lake, PUR)
+    assert rows_of(read_silver(lake, PUR).select(*PUR.columns)) == rows_of(orders)
 
     [file] = files_under(lake, "bronze")
     assert ',,"",,' in file.read_text() and '"6"" pipe, x"' in file.read_text()

@@ -102,8 +102,9 @@ def test_orders_are_found_again_without_their_numbers(spark):
         if trimmed(row["purchase_order_number"])
         and (row["purchase_order_number"], row["item_code"]) in ordered
     }
-    data, hidden = Dataset(spark, folder), F.lit(None).cast("string")
-    blinded = data.lines(GRN).withColumns({"purchase_order_number": hidden, "indent_number": hidden})
-    suggested = dict(rows_of(suggest_orders(data.lines(PUR), blinded), "grn_id suggested_order_number"))
+    data = Dataset(spark, folder)
+    hidden = dict.fromkeys(["purchase_order_number", "indent_number"], F.lit(None).cast("string"))
+    suggestions = suggest_orders(data.lines(PUR), data.lines(GRN).withColumns(hidden))
+    suggested = dict(rows_of(suggestions, "grn_id suggested_order_number"))
     hits = sum(suggested[receipt] == order for receipt, order in truth.items())
     assert hits >= 0.8 * len(truth)

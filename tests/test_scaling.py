@@ -38,8 +38,10 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*rows.columns).alias("row"))
-    counts = [count for _, count, _ in sizes.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
+    """The share of the rows in the largest task. The hash keeps Spark from pruning any work."""
+    placed = rows.withColumns({"task": F.spark_partition_id(), "hash": F.xxhash64(*rows.columns)})
+    tasks = placed.groupBy("task").agg(F.count("*"), F.max("hash")).collect()
+    counts = [count for _, count, _ in tasks]
     return max(counts) / sum(counts)
 
 
@@ -47,12 +49,12 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE))
 
 
-def test_the_cursor_reaches_the_scan_and_a_page_needs_no_full_sort(data, plan_of):
-    pending = data.rows_after(PUR, Cursor(at("2025-06-01"), 7))
-    page = plan_of(next_page(pending, 100))
+def test_both_ends_of_a_page_reach_the_scan_and_a_backlog_is_not_shuffled(data, plan_of):
+    cursor = Cursor(at("2025-06-01"), 7)
+    page = plan_of(next_page(data, PUR, cursor, row_limit=10))
     assert "GreaterThanOrEqual(last_updated,2025-06-01" in page
-    assert "TakeOrderedAndProject" in page
-    assert shuffles(plan_of(next_page(pending, None))) == 0
+    assert "LessThanOrEqual(last_updated," in page
+    assert shuffles(plan_of(next_page(data, PUR, cursor, row_limit=None))) == 0
 
 
 def test_a_master_list_reads_two_columns_and_reduces_before_its_one_shuffle(data, plan_of):

@@ -58,7 +58,8 @@ def test_a_repeated_batch_logs_nothing_twice(lake, run_twice):
     for rows in ([(1, T2, "a")], [(1, T2, "b"), (1, T1, "b")]):
         deliver(lake, ISSUE, "id last_updated batch_path", *rows)
         run_twice(lambda: start_change_log(lake, ISSUE, feed(lake, ISSUE)))
-    assert rows_of(read_change_log(lake, ISSUE), "last_updated batch_path") == [(T1, "b"), (T2, "a")]
+    log = read_change_log(lake, ISSUE)
+    assert rows_of(log, "last_updated batch_path") == [(T1, "b"), (T2, "a")]
 
 
 def test_a_correction_moves_its_amount_once_and_a_late_version_not_at_all(lake, run_twice):
