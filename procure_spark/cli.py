@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from procure_spark.domains import DOMAINS, domain_named
 from procure_spark.gold.reconciliation import VALUE_GROUPS
 from procure_spark.gold.views import VERSIONS, publish_gold, store_gold
-from procure_spark.plans.extract import check_row_limit
+from procure_spark.plans.extract import DEFAULT_ROW_LIMIT, check_row_limit, extract
 from procure_spark.plans.increment import SCHEDULED_ROW_LIMIT, run_increment
 from procure_spark.plans.maintenance import compact
 from procure_spark.plans.requests import requested_domains
 from procure_spark.session import build_session
+from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.database import Database
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import ChangeSource
 from procure_spark.streaming.bookmark import load_new_files
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,6 +62,12 @@ def _run(options: Namespace) -> int:
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+def _extract(options: Namespace) -> None:
+    """Land a feed's next page as CSV and advance its cursor, without loading it."""
+    lake = _lake(options)
+    print(extract(lake, _source(lake.spark, options), options.domain, options.row_limit))
+
+
 def _load(options: Namespace) -> None:
     """Load a feed's unread bronze files into silver, whoever landed them."""
     for report in load_new_files(_lake(options), options.domain):
@@ -121,9 +127,12 @@ def _row_limit(text: str) -> int | None:
 
 
 def _parser() -> ArgumentParser:
-    lake, feed, views, output = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, feed, views, output = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--database", default="silver", help="its database in the catalog")
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--jdbc", type=Path, help="a JSON file with the url and other JDBC options")
+    origin.add_argument("--dataset", help="a folder with Parquet copies of the source tables")
     feed.add_argument("domain", type=domain_named, help="PUR, GRN or ISSUE")
     views.add_argument("--versions", choices=VERSIONS, default="all")
     views.add_argument("--attribute-by", choices=VALUE_GROUPS, default="order_item")
@@ -137,17 +146,12 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, lake)
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--jdbc", type=Path, help="a JSON file with the url and other JDBC options")
-    source.add_argument("--dataset", help="a folder with Parquet copies of the source tables")
+    run, land = add("run", _run, lake, source), add("extract", _extract, lake, source, feed)
     feeds = run.add_mutually_exclusive_group()
     feeds.add_argument("--domains", nargs="+", type=domain_named, default=DOMAINS)
     feeds.add_argument("--request", help='JSON such as {"processes": [{"process": "GRN"}]}')
-    run.add_argument(
-        "--row-limit", type=_row_limit, default=SCHEDULED_ROW_LIMIT, help="rows per page, or 'all'"
-    )
-
+    for paged, default in ((run, SCHEDULED_ROW_LIMIT), (land, DEFAULT_ROW_LIMIT)):
+        paged.add_argument("--row-limit", type=_row_limit, default=default, help="rows, or 'all'")
     add("load", _load, lake, feed)
     add("compact", _compact, lake, feed)
     add("publish", _publish, lake, views)

@@ -32,7 +32,7 @@ class Domain:
 
     @property
     def time_columns(self) -> tuple[str, str]:
-        return self.spellings["business_date"], "last_updated"
+        return self.name_of("business_date"), "last_updated"
 
     @property
     def business_columns(self) -> tuple[str, ...]:
@@ -48,14 +48,17 @@ class Domain:
         types = {"id": LongType(), **dict.fromkeys(self.time_columns, TimestampNTZType())}
         return StructType([StructField(c, types.get(c, StringType())) for c in self.columns])
 
+    def name_of(self, concept: str) -> str:
+        return self.spellings.get(concept, concept)
+
     def has(self, concept: str) -> bool:
-        return concept in self.spellings or concept in self.columns
+        return self.name_of(concept) in self.columns
 
     def column(self, concept: str) -> Column:
         """This feed's column for a shared concept, or null text if the feed has none."""
         if not self.has(concept):
             return F.lit(None).cast("string")
-        return F.col(self.spellings.get(concept, concept))
+        return F.col(self.name_of(concept))
 
 
 # Table names, columns (in table order) and unique keys of the source database.

@@ -16,7 +16,8 @@ from procure_spark.operators.conform import Feeds, conformed, stack
 from procure_spark.operators.skew import lookup
 from procure_spark.session import materialize
 
-# What a receipt and an order line can agree on, strongest evidence first.
+# What a receipt and an order line can agree on, strongest evidence first. The account is the
+# department and cost code that a line is booked to.
 EVIDENCE = (
     ("high", ("order", "item")),
     ("high", ("indent", "item")),
@@ -24,20 +25,18 @@ EVIDENCE = (
     ("high", ("order", "item_name")),
     ("medium", ("order", "rate")),
     ("medium", ("order_digits_in_any_order", "supplier", "item")),
-    ("medium", ("supplier", "item", "quantity")),
+    ("medium", ("supplier", "item", "account", "rate")),
     ("medium", ("supplier", "item", "rate")),
+    ("medium", ("supplier", "item", "account")),
+    ("low", ("supplier", "item", "quantity")),
     ("low", ("order", "supplier")),
     ("low", ("supplier", "item")),
     ("low", ("item",)),
 )
 
-_RECEIPT_COLUMNS = (
-    "id", "grn_date", "last_updated", "purchase_order_number", "indent_number", "item_code",
-    "item_name", "supplier_code", "rate", "challan_qty",
-)
 _CONCEPTS = (
     "id", "business_date", "last_updated", "order_number", "indent_number", "item_code",
-    "item_name", "supplier_code", "rate", "quantity",
+    "item_name", "supplier_code", "department_code", "cost_code", "rate", "quantity",
 )
 
 
@@ -48,7 +47,7 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     lines it is the last one ordered before the receipt, or else the first one after. That is a
     scan along each clue's timeline, so receipts are never compared with orders pair by pair.
     """
-    orphans = materialize(orphan_receipts(orders, receipts.select(*_RECEIPT_COLUMNS)))
+    orphans = materialize(orphan_receipts(orders, receipts.select(*map(GRN.column, _CONCEPTS))))
     clues = _clues({GRN: orphans, PUR: orders})
     asked, offered = (clues.where(F.col("domain") == d.name).drop("domain") for d in (GRN, PUR))
     found = join_as_of(asked, offered, ["rule", "clue"], "at", "line", else_next=True)
@@ -91,6 +90,7 @@ def _clues(feeds: Feeds) -> DataFrame:
         "item": plain_name("item_code"),
         "item_name": plain_name("item_name"),
         "supplier": plain_name("supplier_code"),
+        "account": plain_name(F.concat("department_code", "cost_code")),
         "rate": to_number("rate").cast("string"),
         "quantity": to_number("quantity").cast("string"),
         "at": F.coalesce("business_date", "last_updated", time_literal(EPOCH)),

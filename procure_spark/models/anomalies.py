@@ -32,8 +32,9 @@ def score_receipts(orders: DataFrame, receipts: DataFrame, history: DataFrame) -
     """Every receipt with its ``anomaly_score``, its ``audit_rank`` and the score of each factor.
 
     A signal scores ``-ln`` of the share of receipts on which it is at least as large, so days,
-    percentages and counts add up on one scale with no weights to tune: 4.6 is one in a hundred.
-    A signal that cannot be measured on a receipt scores 0.
+    percentages and counts share one scale with no weights to tune: 4.6 is one in a hundred. A
+    signal that cannot be measured on a receipt scores 0. Factors combine as the root of their
+    summed squares, so that one glaring factor outranks several mildly odd ones.
     """
     signals = _signals()
     levels = materialize(
@@ -46,9 +47,9 @@ def score_receipts(orders: DataFrame, receipts: DataFrame, history: DataFrame) -
         f"{factor}_score": F.greatest(*[surprises[name] for name in names])
         for factor, names in FACTORS.items()
     }
-    scored = levels.select(F.col("id").alias("grn_id"), "grn_number", *_named(factors))
+    scored = levels.withColumns(factors).select(F.col("id").alias("grn_id"), "grn_number", *factors)
 
-    score = sum(F.col(name) for name in factors)
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in factors))
     strongest = F.greatest(
         *[F.struct(F.col(f"{f}_score").alias("score"), F.lit(f).alias("factor")) for f in FACTORS]
     )
@@ -63,10 +64,6 @@ def score_receipts(orders: DataFrame, receipts: DataFrame, history: DataFrame) -
     )
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _number(name: str) -> Column:
     return to_number(name).cast("double")
 

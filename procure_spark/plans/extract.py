@@ -15,11 +15,11 @@ from procure_spark.operators.conform import Feeds, stack
 from procure_spark.operators.ordered import number_rows
 from procure_spark.session import small_frame
 from procure_spark.sources.bronze import read_csv, write_csv
+from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import (
     CURSOR_ORDER,
     START,
-    ChangeSource,
     Cursor,
     cursor_ledger,
     latest_cursors,

@@ -15,8 +15,8 @@ from procure_spark.domains import DOMAINS, Domain, domain_named
 from procure_spark.operators.conform import stack
 from procure_spark.plans.extract import Batch, check_row_limit, extract, stored_cursor
 from procure_spark.session import side_by_side, small_frame
+from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import ChangeSource
 from procure_spark.sources.silver import PARTITIONS, read_silver
 from procure_spark.sources.tables import Journal
 from procure_spark.streaming.bookmark import load_new_files

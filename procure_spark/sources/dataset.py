@@ -11,8 +11,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from procure_spark.domains import DOMAINS, Domain
 from procure_spark.functions.times import time_literal
+from procure_spark.sources.changes import page_after
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor, cursor_ledger, page_after
+from procure_spark.sources.ledger import LEDGER_SCHEMA, Cursor, cursor_ledger
 from procure_spark.sources.silver import history_schema
 
 # Jobs that load a history in two instalments divide it here.

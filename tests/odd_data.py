@@ -115,7 +115,7 @@ def _line(random: Random, domain: Domain, line_id: int | None) -> dict:
         blanket = {"order_number": "K1", "item_code": "K1", "quantity": "5", "amount": "40"}
         for concept, value in blanket.items():
             if domain.has(concept):
-                line[domain.spellings.get(concept, concept)] = random.choice([value, f"{value} "])
+                line[domain.name_of(concept)] = random.choice([value, f"{value} "])
     return line
 
 

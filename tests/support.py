@@ -6,7 +6,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from procure_spark.domains import Domain
 from procure_spark.session import small_frame
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.ledger import Cursor, page_after
 from procure_spark.sources.silver import history_schema
 
 
@@ -65,16 +64,6 @@ def exports(spark: SparkSession, domain: Domain, names: str, *rows: tuple) -> Da
     return frame(spark, history_schema(domain), names, rows)
 
 
-class Tables:
-    """A source made of ``DataFrame`` tables."""
-
-    def __init__(self, tables: Mapping[Domain, DataFrame]):
-        self.tables = tables
-
-    def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
-        return page_after(self.tables[domain], cursor, row_limit)
-
-
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by everything but their floats, nulls first."""
 

@@ -9,14 +9,15 @@ def test_a_run_can_be_queried_published_and_compacted(spark, lake, tmp_path):
     source = ["--dataset", dataset_folder("sf0.001")]
     request = ["--request", '{"processes": [{"process": "PUR"}]}', "--row-limit", "7"]
     assert main(["run", *place, *source, *request]) == 0
+    assert main(["extract", *place, *source, "--row-limit", "2", "PUR"]) == 0
     assert main(["load", *place, "PUR"]) == 0
     assert main(["compact", *place, "PUR"]) == 0
 
     output = str(tmp_path / "answer")
     assert main(["sql", *place, "--output", output, "SELECT count(*) AS n FROM pur_grn"]) == 0
-    assert rows_of(spark.read.parquet(output)) == [(7,)]
+    assert rows_of(spark.read.parquet(output)) == [(9,)]
     assert main(["publish", *place, "--versions", "latest"]) == 0
-    assert spark.table(f"{lake.database}.pur_grn").count() == 7
+    assert spark.table(f"{lake.database}.pur_grn").count() == 9
 
 
 def test_a_failed_run_has_status_one(lake, tmp_path):

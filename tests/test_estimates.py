@@ -18,7 +18,7 @@ def folder(request, odd_folder):
 
 def all_lines(folder, *concepts):
     for domain in DOMAINS:
-        names = [domain.spellings.get(concept, concept) for concept in concepts]
+        names = [domain.name_of(concept) for concept in concepts]
         for row in records(folder, f"{domain.silver_table}_lines"):
             yield domain.name, *[row.get(name) for name in names]
 

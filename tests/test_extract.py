@@ -3,9 +3,10 @@ import pytest
 from procure_spark.domains import PUR
 from procure_spark.plans.extract import Batch, extract, plan_pages, read_batch
 from procure_spark.plans.load import load_folder
+from procure_spark.sources.changes import SparkTables
 from procure_spark.sources.ledger import START, Cursor, cursor_ledger
 from procure_spark.sources.silver import read_silver
-from tests.support import Tables, at, files_under, lines, rows_of
+from tests.support import at, files_under, lines, rows_of
 
 T1, T2, T3 = at("2025-01-01"), at("2025-01-02 10:00:00.000001"), at("2025-01-03")
 
@@ -17,7 +18,7 @@ def orders(spark):
 
 
 def test_pages_take_each_reachable_row_once_in_cursor_order(lake, orders):
-    batches = [extract(lake, Tables({PUR: orders}), "PUR", row_limit=2) for _ in range(4)]
+    batches = [extract(lake, SparkTables({PUR: orders}), "PUR", row_limit=2) for _ in range(4)]
     pages = [[row.id for row in read_batch(lake, PUR, batch).collect()] for batch in batches]
     assert pages == [[5, 2], [9, 10], [1], []]
     assert batches[-1] == Batch(Cursor(T3, 1))
@@ -28,7 +29,7 @@ def test_pages_take_each_reachable_row_once_in_cursor_order(lake, orders):
 
 
 def test_a_batch_lands_under_the_month_of_the_run_and_reports_its_size(lake, orders):
-    source = Tables({PUR: orders})
+    source = SparkTables({PUR: orders})
     batch = extract(lake, source, PUR, row_limit=None, run_time=at("2026-09-16 20:53:19"))
     files = files_under(lake, "bronze", "PUR", "year=2026", "month=09")
     assert (batch.rows, batch.files) == (5, len(files))
@@ -46,7 +47,7 @@ def test_every_value_survives_the_csv(spark, lake):
     stamp = at("2024-03-10 02:30:08.484169")
     rows = [(index, name, at("1582-10-10"), stamp) for index, name in enumerate(names)]
     orders = lines(spark, PUR, "id item_name order_date last_updated", *rows)
-    batch = extract(lake, Tables({PUR: orders}), PUR)
+    batch = extract(lake, SparkTables({PUR: orders}), PUR)
     assert rows_of(read_batch(lake, PUR, batch)) == rows_of(orders)
     load_folder(lake, PUR)
     assert rows_of(read_silver(lake, PUR).select(*PUR.columns)) == rows_of(orders)
@@ -58,7 +59,7 @@ def test_every_value_survives_the_csv(spark, lake):
 @pytest.mark.parametrize("domain, row_limit", [(None, 1), ("pur", 1), ("PUR ", 1), ("PUR", 0)])
 def test_bad_arguments_are_refused_before_any_work(lake, domain, row_limit):
     with pytest.raises(ValueError):
-        extract(lake, Tables({}), domain, row_limit)
+        extract(lake, SparkTables({}), domain, row_limit)
     assert not lake.files.exists(lake.path())
 
 

@@ -1,20 +1,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR
+from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain
 from procure_spark.plans.increment import alerts, raise_failures, run_increment
 from procure_spark.plans.requests import requested_domains
 from procure_spark.session import unique_name
+from procure_spark.sources.changes import SparkTables
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import cursor_ledger
 from procure_spark.sources.silver import read_silver
-from tests.support import Tables, at, files_under, lines, rows_of
+from tests.support import at, files_under, lines, rows_of
 
 
 @pytest.fixture
 def source(spark):
     stamps = [(1, at("2025-01-01")), (2, at("2025-02-01"))]
-    return Tables({domain: lines(spark, domain, "id last_updated", *stamps) for domain in DOMAINS})
+    return SparkTables({d: lines(spark, d, "id last_updated", *stamps) for d in DOMAINS})
 
 
 @pytest.mark.parametrize("milestone", ["landed", "recorded", "written"])
@@ -36,7 +37,7 @@ def test_a_stopped_run_is_finished_by_the_next(spark, lake, source, milestone):
 def test_failures_are_reported_and_lose_nothing(lake, source):
     lake.files.write_text(lake.path("tables", "grn"), "")
     [obstacle] = files_under(lake)
-    report = run_increment(lake, Tables({d: source.tables[d] for d in (GRN, ISSUE)}))
+    report = run_increment(lake, SparkTables({d: source.tables[d] for d in (GRN, ISSUE)}))
     assert rows_of(report, "domain status failed_stage record_count") == [
         ("GRN", "failed", "load", 2), ("ISSUE", "loaded", None, 2), ("PUR", "failed", "extract", 0),
     ]
@@ -52,12 +53,26 @@ def test_failures_are_reported_and_lose_nothing(lake, source):
 
 
 def test_a_domain_named_twice_takes_two_pages_and_new_columns_come_along(lake, source):
-    widened = Tables({PUR: source.tables[PUR].withColumn("approval_state", F.lit("open"))})
+    widened = SparkTables({PUR: source.tables[PUR].withColumn("approval_state", F.lit("open"))})
     report = run_increment(lake, widened, ["PUR", "PUR"], row_limit=1)
     assert rows_of(report, "last_id record_count") == [(1, 1), (2, 1)]
     assert rows_of(read_silver(lake, PUR), "id approval_state") == [(1, "open"), (2, "open")]
 
 
+def test_a_further_feed_needs_only_its_declaration(spark, lake):
+    returns = Domain(
+        name="RETURN",
+        source_table="return_daily_main",
+        columns=("id", "return_date", "item_code", "last_updated"),
+        natural_key=("return_date", "item_code"),
+        spellings={"business_date": "return_date"},
+    )
+    row = (1, at("2025-01-01"), "A", at("2025-01-02"))
+    source = SparkTables({returns: lines(spark, returns, " ".join(returns.columns), row)})
+    raise_failures(run_increment(lake, source, [returns]))
+    assert rows_of(read_silver(lake, returns).select(*returns.columns)) == [row]
+
+
 def test_an_unknown_domain_stops_the_run_before_it_starts(lake, source):
     with pytest.raises(ValueError, match="unknown domain 'grn'"):
         run_increment(lake, source, ["PUR", "grn"])

@@ -107,4 +107,4 @@ def test_orders_are_found_again_without_their_numbers(spark):
     suggestions = suggest_orders(data.lines(PUR), data.lines(GRN).withColumns(hidden))
     suggested = dict(rows_of(suggestions, "grn_id suggested_order_number"))
     hits = sum(suggested[receipt] == order for receipt, order in truth.items())
-    assert hits >= 0.8 * len(truth)
+    assert hits >= 0.95 * len(truth)

@@ -106,7 +106,7 @@ def test_planted_price_slips_rank_near_the_top(spark):
 
     planted_ids = {row.id for row in data.lines(GRN).where(planted).collect()}
     found = [row for row in scored if row.grn_id in planted_ids]
-    assert np.median([row.audit_rank for row in found]) <= 0.1 * len(scored)
+    assert np.median([row.audit_rank for row in found]) <= 0.05 * len(scored)
     assert np.mean([row.main_factor == "price" for row in found]) >= 0.8
 
 

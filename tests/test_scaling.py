@@ -85,7 +85,7 @@ def test_scans_spread_a_hot_key(skewed, unmerged_shuffles):
 def test_the_reconciliation_spreads_a_blanket_order(spark, skewed, unmerged_shuffles):
     def table(domain, keyed):
         blank = {f.name: F.lit(None).cast(f.dataType) for f in domain.schema if f.name != "id"}
-        number = domain.spellings.get("order_number", "order_number")
+        number = domain.name_of("order_number")
         return keyed.withColumns({**blank, number: F.col("key"), "item_code": F.lit("A")})
 
     orders = table(PUR, spark.range(ROWS).withColumn("key", F.expr("string(id)")))
