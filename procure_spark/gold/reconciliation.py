@@ -15,6 +15,7 @@ from procure_spark.functions.times import reversed_time
 from procure_spark.operators.conform import ORDER_KEY, with_order_key
 from procure_spark.operators.skew import HotKeys, lookup, match_all
 from procure_spark.operators.survivors import RECENCY, newest_rows
+from procure_spark.session import materialize
 
 # The order lines that share one showing of the value. Order numbers and item codes count as
 # stored here, so 'P4' and 'P4 ' share their receipts but each keeps its value.
@@ -140,10 +141,11 @@ def _pair_by_aggregates(
 ) -> DataFrame:
     """Hot keys. The first pair is the first order with the first receipt, so nothing is sorted.
 
-    The broadcast has one row per hot key.
+    The broadcast has one row per hot key. The hot order lines are used three times, so they are
+    picked out of their table once.
     """
     first_receipts = receipts.groupBy(*ORDER_KEY).agg(F.max("receipt_rank").alias("first_receipt"))
-    orders = orders.withColumn("group", F.struct(*group))
+    orders = materialize(orders.withColumn("group", F.struct(*group)))
     first_orders = orders.groupBy("group").agg(F.max("order_rank").alias("first_order"))
     hot_groups = None if hot_orders else HotKeys.none(["group"])
     orders = lookup(orders, first_orders, ["group"], "inner", hot_groups).join(

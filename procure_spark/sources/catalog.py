@@ -12,6 +12,7 @@ from procure_spark.session import unique_name
 
 # The values of the partition columns, which are text.
 Partition = tuple[str | None, ...]
+Locations = Mapping[Partition, str]
 
 _FOLDER_PROPERTY = "procure.folder"
 
@@ -42,7 +43,24 @@ class CatalogEntry:
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(location)}"
         )
 
-    def create(self, folder: str, schema: StructType, partitions: Mapping[Partition, str]) -> None:
+    def register(self, folder: str, schema: StructType, partitions: Locations) -> None:
+        """Create or replace the entry. It is completed aside, so no reader sees half of it."""
+        draft = replace(self, name=unique_name(self.name))
+        draft._create(folder, schema)
+        draft._add_partitions(partitions)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified_name}")
+        self.spark.sql(f"ALTER TABLE {draft.qualified_name} RENAME TO {self.qualified_name}")
+
+    def extend(self, schema: StructType, partitions: Locations) -> None:
+        """Add the columns and partitions that the entry lacks, and pick up new files."""
+        known = self.read().columns
+        added = [_declaration(field) for field in schema if field.name not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({', '.join(added)})")
+        self._add_partitions(partitions)
+        self.spark.catalog.refreshTable(self.qualified_name)
+
+    def _create(self, folder: str, schema: StructType) -> None:
         columns = [_declaration(field) for field in schema if field.name not in self.partition_by]
         partitioned_by = ", ".join(f"`{column}` STRING" for column in self.partition_by)
         clauses = [
@@ -52,25 +70,8 @@ class CatalogEntry:
             f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder)})",
         ]
         self.spark.sql(" ".join(clauses))
-        self._add_partitions(partitions)
-
-    def swap(self, folder: str, schema: StructType, partitions: Mapping[Partition, str]) -> None:
-        """Replace the entry by one that was completed aside, so no reader sees half of it."""
-        successor = replace(self, name=unique_name(self.name))
-        successor.create(folder, schema, partitions)
-        self.spark.sql(f"DROP TABLE {self.qualified_name}")
-        self.spark.sql(f"ALTER TABLE {successor.qualified_name} RENAME TO {self.qualified_name}")
-
-    def extend(self, schema: StructType, partitions: Mapping[Partition, str]) -> None:
-        """Add the columns and partitions that the entry lacks, and pick up new files."""
-        known = self.read().columns
-        added = [_declaration(field) for field in schema if field.name not in known]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({', '.join(added)})")
-        self._add_partitions(partitions)
-        self.spark.catalog.refreshTable(self.qualified_name)
 
-    def _add_partitions(self, partitions: Mapping[Partition, str]) -> None:
+    def _add_partitions(self, partitions: Locations) -> None:
         if not (self.partition_by and partitions):
             return
         clauses = []

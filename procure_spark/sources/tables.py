@@ -194,13 +194,10 @@ class LakeTable:
 
     def _register(self, folder: str, schema: StructType) -> None:
         registered = self.entry.folder()
-        if registered is None:
-            self.entry.create_database(self.root.rpartition("/")[0])
-            self.entry.create(folder, schema, self._partitions(folder))
-        elif registered.startswith(f"{self.root}/"):
-            self.entry.swap(folder, schema, self._partitions(folder))
-        else:
+        if registered is not None and not registered.startswith(f"{self.root}/"):
             raise RuntimeError(f"{self.entry.qualified_name} exists, but not under {self.root}")
+        self.entry.create_database(self.root.rpartition("/")[0])
+        self.entry.register(folder, schema, self._partitions(folder))
 
 
 def _value(folder_name: str) -> str | None:

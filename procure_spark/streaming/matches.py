@@ -70,12 +70,14 @@ def read_matches(lake: Lake) -> DataFrame:
 def _news(batch: DataFrame, sightings: DataFrame) -> DataFrame:
     """The batch's lines that are new under their key, or landed earlier than was known.
 
-    Further versions of a line are dropped here, so they are not matched all over again.
+    Further versions of a line are dropped here, so they are not matched all over again. The
+    journal is narrowed to the batch's lines first, so a small batch does not shuffle all of it.
     """
     earliest = batch.groupBy(*_LINE).agg(F.min("landed_at").alias("landed_at"))
-    same_line = [earliest[name] == sightings[name] for name in _LINE]
-    known = [*same_line, sightings["landed_at"] <= earliest["landed_at"]]
-    return earliest.join(sightings, known, "anti")
+    related = sightings.join(earliest, list(_LINE), "semi")
+    known = related.groupBy(*_LINE).agg(F.min("landed_at").alias("known_at"))
+    compared = earliest.join(known, list(_LINE), "left")
+    return compared.where("known_at IS NULL OR landed_at < known_at").drop("known_at")
 
 
 def _side(sightings: DataFrame, domain: Domain) -> DataFrame:

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from procure_spark.cli import main
+from procure_spark.cli import main, named_jobs
 from tests.support import dataset_folder, records, rows_of
 
 
@@ -35,6 +37,11 @@ def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert requests.count() == len(records(folder, "run_requests"))
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in named_jobs() if f"`{name}`" not in documented] == []
+
+
 @pytest.mark.parametrize("fault", [["--domains", "pur"], ["--row-limit", "0"]])
 def test_bad_arguments_are_refused(fault):
     with pytest.raises(SystemExit):

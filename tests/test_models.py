@@ -35,6 +35,11 @@ def large():
     return dataset_folder("sf0.1")
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample(request):
+    return dataset_folder(request.param)
+
+
 def test_lead_times_beat_the_overall_median(spark, large):
     first = {}
     for row in records(large, "grn_lines"):
@@ -59,22 +64,22 @@ def test_lead_times_beat_the_overall_median(spark, large):
     assert error <= 0.75 * baseline
 
 
-def test_categories_of_unseen_lines_are_mostly_right(spark, large):
-    predictions = jobs.item_category_prediction(spark, large).collect()
+def test_categories_of_unseen_lines_are_mostly_right(spark, sample):
+    predictions = jobs.item_category_prediction(spark, sample).collect()
     hits = [given == predicted for _, given, predicted in predictions if given]
     assert np.mean(hits) >= 0.85
 
 
-def test_demand_forecasts_beat_zero_and_last_month(spark, large):
+def test_demand_forecasts_beat_zero_and_last_month(spark, sample):
     demand = Counter()
-    for row in records(large, "issue_lines"):
+    for row in records(sample, "issue_lines"):
         quantity = number(row["quantity"]) or 0
         if quantity > 0 and row["issue_date"] and trimmed(row["item_code"]):
             demand[trimmed(row["item_code"]), f"{row['issue_date']:%Y-%m}"] += quantity
     items = {item for item, month in demand if month < "2025-10"}
     months = ("2025-10", "2025-11", "2025-12")
 
-    rows = jobs.issue_demand_forecast(spark, large).collect()
+    rows = jobs.issue_demand_forecast(spark, sample).collect()
     assert_same_rows([r[:3] for r in rows], [(i, m, demand[i, m]) for i in items for m in months])
 
     def error(forecast):
@@ -84,9 +89,8 @@ def test_demand_forecasts_beat_zero_and_last_month(spark, large):
     assert error(lambda row: row.forecast_qty) <= 0.9 * baseline
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
 def test_segments_explain_most_of_the_variance(spark, sample):
-    rows = jobs.supplier_segments(spark, dataset_folder(sample)).collect()
+    rows = jobs.supplier_segments(spark, sample).collect()
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in rows])

@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from procure_spark.session import small_frame, unique_name
+from procure_spark.sources.catalog import CatalogEntry
 from procure_spark.sources.files import Files
 from procure_spark.sources.lake import Lake
 from tests.support import files_under, rows_of
@@ -65,6 +66,34 @@ def test_a_failed_replacement_leaves_the_old_table(spark, lake, table):
     assert not files_under(lake, "_staging")
 
 
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "ADD IF NOT EXISTS", "DROP", "RENAME"])
+def test_a_stop_while_the_catalog_is_updated_leaves_the_new_table(
+    spark, table, monkeypatch, statement
+):
+    table.replace(things(spark, (1, "a")))
+    run = spark.sql
+
+    def run_until(text):
+        if statement in text:
+            raise OSError("the catalog went away")
+        return run(text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(spark, "sql", run_until)
+        table.replace(things(spark, (2, "b")))
+    assert rows_of(table.read()) == [(2, "b")]
+
+
+def test_a_first_registration_that_stops_halfway_is_done_again(spark, table, monkeypatch):
+    def fail(*_):
+        raise OSError("the catalog went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CatalogEntry, "_add_partitions", fail)
+        table.replace(things(spark, (1, "a")))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_replacing_some_partitions_leaves_the_others_in_place(spark, lake, table):
     table.replace(things(spark, (1, "a"), (2, "b"), (3, None)))
     before = table.partitions()
