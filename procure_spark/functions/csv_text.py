@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack. The closing quote is optional
 # so that a file cut off inside a quoted field still ends in a (damaged) record.
-RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
-FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?)*+)'
+RECORD = r'(?!\z)([^"\n]*+(?:"[^"]*+"?[^"\n]*+)*+)\n?'
+FIELD_AFTER_COMMA = r',([^",]*+(?:"[^"]*+"?[^",]*+)*+)'
 
 
 def split_records(text: Column) -> Column:

@@ -4,7 +4,8 @@ Two names become candidates when they agree in a MinHash band and also in one of
 trigrams. The second test loses nothing: names that reach the threshold ``t`` share ``k`` of
 their ``n - ceil(t * n) + k`` rarest trigrams, for every ``k`` up to their whole overlap. The
 same fact splits a crowded band, such as that of names made from one template, into one bucket
-per shared trigram, and a bucket that is still crowded by the next shared trigram.
+per shared trigram, and a bucket that is still crowded by the next shared trigram. Only buckets
+that a split would not thin out stay large: those of near copies, whose pairs are the result.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.functions.money import exact
+from procure_spark.functions.rows import computed_once
 from procure_spark.functions.text import trigrams
 from procure_spark.operators.conform import union_all
 from procure_spark.operators.skew import HotKeys, lookup, match_all
@@ -101,60 +103,72 @@ def _sketched(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """The distinct pairs ``(set_id, other_id)`` that meet in a bucket."""
+    """The distinct pairs ``(set_id, other_id)`` that meet in a bucket and share a next token."""
+    key = ["bucket"]
+    entries, settled = _band_entries(sets, threshold), []
+    for _ in range(MAX_SPLITS):
+        crowded = materialize(entries.groupBy(*key).count().where(F.col("count") > crowded_bucket))
+        if crowded.isEmpty():
+            break
+        hot = HotKeys.find(entries, key)
+        divisible = materialize(_worth_splitting(lookup(entries, crowded, key, "inner", hot)))
+        settled.append(materialize(lookup(entries, divisible, key, "anti", hot)))
+        entries = materialize(_split(lookup(entries, divisible, key, "semi", hot)))
+
+    own = union_all([*settled, entries]).select(*key, "set_id", "next")
+    others = own.toDF(*key, "other_id", "other_next")
+    met = lookup(own, others, key, "inner") if settled else own.join(others, key)
+    alike = met.where("set_id < other_id AND arrays_overlap(next, other_next)")
+    return alike.select("set_id", "other_id").distinct()
+
+
+def _band_entries(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and band. Similar sets must share one of their ``next`` tokens.
+
+    Each split moves one token from the ``reserve`` to ``next``.
+    """
     size = F.size("tokens")
     may_differ = (size - F.ceil(size * exact(threshold))).cast("int")
-    # Tokens that all sets end in, so that even a very short name has enough to share.
+    # Tokens that all sets end in, so that even a very short name has a reserve.
     padding = F.lit(list(range(TRIGRAM_COUNT, TRIGRAM_COUNT + MAX_SPLITS)))
-    rarest = F.slice(F.concat("tokens", padding), 1, may_differ + 1 + MAX_SPLITS)
-    banded = sets.select("set_id", "bands", rarest.alias("unused"))
-    entries = banded.select("set_id", F.explode("bands").alias("bucket"), "unused")
-
-    pairs, even = [], HotKeys.none(["bucket"])
-    for splits_left in range(MAX_SPLITS, 0, -1):
-        sizes = entries.groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_bucket))
-        if crowded.isEmpty():
-            pairs.append(_neighbours(entries, splits_left, even))
-            break
-        marked = materialize(lookup(entries, crowded, ["bucket"]))
-        pairs.append(_neighbours(marked.where("count IS NULL"), splits_left, even))
-        entries = _split(marked.where("count IS NOT NULL"), splits_left)
-    else:
-        # Buckets that are crowded even now hold near copies, whose pairs are the result.
-        pairs.append(_neighbours(entries, 0, HotKeys.find(entries, ["bucket"])))
-    return union_all(pairs).distinct()
+    return sets.select(
+        "set_id",
+        F.explode("bands").alias("bucket"),
+        F.slice("tokens", 1, may_differ + 1).alias("next"),
+        F.slice(F.concat("tokens", padding), may_differ + 2, MAX_SPLITS).alias("reserve"),
+    )
 
 
-def _next_tokens(splits_left: int) -> Column:
-    """The tokens among which a set's next shared one must be. Each split adds one at the end."""
-    return F.slice("unused", 1, F.size("unused") - splits_left)
+def _worth_splitting(crowded: DataFrame) -> DataFrame:
+    """The buckets whose parts would together hold under half as many pairs as they do."""
+    parts = crowded.withColumn("token", F.explode("next")).groupBy("bucket", "count", "token")
+    sizes = parts.agg(F.count("*").alias("size"))
+    remaining = sizes.groupBy("bucket").agg(F.expr("sum(pow(size / count, 2))").alias("share"))
+    return remaining.where("share < 0.5").select("bucket")
 
 
-def _split(entries: DataFrame, splits_left: int) -> DataFrame:
-    choices = F.posexplode(_next_tokens(splits_left)).alias("place", "token")
-    used = F.col("place") + 1
-    return entries.select("set_id", "bucket", "unused", choices).select(
+def _split(entries: DataFrame) -> DataFrame:
+    """Move each entry to one smaller bucket per token that it may share next."""
+    later = F.slice("next", F.col("place") + 2, F.size("next"))
+    return entries.select("*", F.posexplode("next").alias("place", "token")).select(
         "set_id",
         F.xxhash64("bucket", "token").alias("bucket"),
-        F.slice("unused", used + 1, F.size("unused") - used).alias("unused"),
+        F.concat(later, F.slice("reserve", 1, 1)).alias("next"),
+        F.slice("reserve", 2, MAX_SPLITS).alias("reserve"),
     )
 
 
-def _neighbours(entries: DataFrame, splits_left: int, hot: HotKeys) -> DataFrame:
-    own = entries.select("bucket", "set_id", _next_tokens(splits_left).alias("next"))
-    met = lookup(own, own.toDF("bucket", "other_id", "other_next"), ["bucket"], "inner", hot)
-    alike = met.where("set_id < other_id AND arrays_overlap(next, other_next)")
-    return alike.select("set_id", "other_id")
-
-
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Within a bucket all sets have equally many partners, so none is a hot key here."""
     own = sets.select("set_id", "tokens")
     pairs = candidates.join(own, "set_id").join(own.toDF("other_id", "other_tokens"), "other_id")
-    shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
-    scored = pairs.select("set_id", "other_id", similarity.alias("similarity"))
+    sizes = pairs.select(
+        "set_id",
+        "other_id",
+        (F.size("tokens") + F.size("other_tokens")).alias("total"),
+        computed_once(F.size(F.array_intersect("tokens", "other_tokens"))).alias("shared"),
+    )
+    scored = sizes.selectExpr("set_id", "other_id", "shared / (total - shared) AS similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 

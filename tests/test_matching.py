@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,11 +56,20 @@ def test_similar_item_names_against_all_pairs(spark, folder):
 def test_splitting_crowded_buckets_loses_no_pair(spark, small_keys_are_hot, threshold):
     random = Random(6)
     templated = [f"hexboltstainlesssteelgrade{random.randrange(3000)}" for _ in range(150)]
+    for part_number in random.sample(range(10**14), 100):
+        templated += [f"deepgroovebearing{part_number}{seal}" for seal in ("", "z", "2rs", "2rsc3")]
     names = dict(enumerate([*templated, *["washer"] * 60, "abc", "abcd", "aaaa", "aaa", "ab", ""]))
     members = small_frame(spark, list(names.items()), "member int, name string")
     assert_finds_similar(similar_pairs(members, threshold, crowded_bucket=1), names, threshold)
 
 
+def test_many_near_copies_of_a_long_name_are_not_split_over_and_over(spark):
+    stem = "".join(Random(7).choices(ascii_lowercase, k=250))
+    names = {number: f"{stem}{number}" for number in range(300)}
+    members = small_frame(spark, list(names.items()), "member int, name string")
+    assert_finds_similar(similar_pairs(members, 0.8), names, 0.8)
+
+
 def test_document_chains_against_a_graph_search(spark, folder):
     columns = {
         "indent_number": "indent", "order_number": "order", "purchase_order_number": "order",
