@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from procure_spark.domains import DOMAINS, domain_named
 from procure_spark.gold.reconciliation import VALUE_GROUPS
 from procure_spark.gold.views import VERSIONS, publish_gold, store_gold
-from procure_spark.plans.extract import DEFAULT_ROW_LIMIT, check_row_limit, extract
+from procure_spark.plans.extract import DEFAULT_ROW_LIMIT, extract
 from procure_spark.plans.increment import SCHEDULED_ROW_LIMIT, run_increment
 from procure_spark.plans.maintenance import compact
 from procure_spark.plans.requests import requested_domains
@@ -31,6 +31,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOB_PACKAGES = (
     "plans", "gold", "rules", "history", "audits", "reports", "streaming", "matching", "models",
 )
+FEED_NAMES = [domain.name for domain in DOMAINS]
 SHOWN_ROWS = 50
 
 
@@ -70,13 +71,14 @@ def _extract(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load a feed's unread bronze files into silver, whoever landed them."""
-    for report in load_new_files(_lake(options), options.domain):
+    for report in load_new_files(_lake(options), domain_named(options.domain)):
         print(report)
 
 
 def _compact(options: Namespace) -> None:
     """Rewrite a feed's silver table without superseded versions and small files."""
-    compact(_lake(options), options.domain).orderBy("year", "month").show(SHOWN_ROWS)
+    report = compact(_lake(options), domain_named(options.domain))
+    report.orderBy("year", "month").show(SHOWN_ROWS)
 
 
 def _publish(options: Namespace) -> None:
@@ -121,9 +123,11 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _row_limit(text: str) -> int | None:
-    row_limit = None if text == "all" else int(text)
-    check_row_limit(row_limit)
-    return row_limit
+    if text == "all":
+        return None
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"expected a positive number or 'all', not {text!r}")
+    return int(text)
 
 
 def _parser() -> ArgumentParser:
@@ -133,7 +137,7 @@ def _parser() -> ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--jdbc", type=Path, help="a JSON file with the url and other JDBC options")
     origin.add_argument("--dataset", help="a folder with Parquet copies of the source tables")
-    feed.add_argument("domain", type=domain_named, help="PUR, GRN or ISSUE")
+    feed.add_argument("domain", choices=FEED_NAMES)
     views.add_argument("--versions", choices=VERSIONS, default="all")
     views.add_argument("--attribute-by", choices=VALUE_GROUPS, default="order_item")
     output.add_argument("--output", help="a new Parquet folder; without it, rows are printed")
@@ -148,7 +152,7 @@ def _parser() -> ArgumentParser:
 
     run, land = add("run", _run, lake, source), add("extract", _extract, lake, source, feed)
     feeds = run.add_mutually_exclusive_group()
-    feeds.add_argument("--domains", nargs="+", type=domain_named, default=DOMAINS)
+    feeds.add_argument("--domains", nargs="+", choices=FEED_NAMES, default=FEED_NAMES)
     feeds.add_argument("--request", help='JSON such as {"processes": [{"process": "GRN"}]}')
     for paged, default in ((run, SCHEDULED_ROW_LIMIT), (land, DEFAULT_ROW_LIMIT)):
         paged.add_argument("--row-limit", type=_row_limit, default=default, help="rows, or 'all'")

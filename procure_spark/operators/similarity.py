@@ -1,11 +1,12 @@
 """Find the pairs of names that share most of their trigrams, without comparing all pairs.
 
-Two names become candidates when they agree in a MinHash band and also in one of their rarest
-trigrams. The second test loses nothing: names that reach the threshold ``t`` share ``k`` of
-their ``n - ceil(t * n) + k`` rarest trigrams, for every ``k`` up to their whole overlap. The
-same fact splits a crowded band, such as that of names made from one template, into one bucket
-per shared trigram, and a bucket that is still crowded by the next shared trigram. Only buckets
-that a split would not thin out stay large: those of near copies, whose pairs are the result.
+Names meet in a bucket when they agree in a MinHash band. Two further steps lose nothing:
+
+- A crowded bucket, such as that of names made from one template, is split by shared rare
+  trigrams. Names that reach the threshold ``t`` share ``k`` of their ``n - ceil(t * n) + k``
+  rarest ones, so this can be repeated. What stays large are the buckets of near copies, whose
+  pairs are the result.
+- Before a pair is shuffled, bitmaps of the two names bound how many trigrams they differ in.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.functions.money import exact
@@ -35,8 +36,9 @@ BAND_MATCH_RATE = 0.3
 MAX_HASHES_PER_BAND = 8
 SEED = 11
 
-CROWDED_BUCKET = 128
+CROWDED_BUCKET = 512
 MAX_SPLITS = 3
+BITMAP_WORDS = 4
 
 
 def similar_pairs(
@@ -72,7 +74,7 @@ def _band_shape(threshold: float) -> tuple[int, int]:
 
 
 def _sketched(members: DataFrame, threshold: float) -> DataFrame:
-    """Each distinct set with its ``bands``, and its ``tokens`` renumbered and sorted by rarity.
+    """Each distinct set's ``bands``, its ``bitmap`` and its ``tokens``, renumbered by rarity.
 
     At most ``TRIGRAM_COUNT`` frequencies are collected, however many names there are.
     """
@@ -82,28 +84,34 @@ def _sketched(members: DataFrame, threshold: float) -> DataFrame:
     rarity = np.argsort(np.argsort(frequency, kind="stable")).astype(np.int32)
     shape = (*_band_shape(threshold), TRIGRAM_COUNT)
 
+    def per_set(columns: list[np.ndarray]) -> pa.Array:
+        values = np.stack(columns, axis=1).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.random.RandomState(SEED).randint(2**59, size=shape, dtype=np.int64)
+        bits = np.zeros((BITMAP_WORDS, TRIGRAM_COUNT), dtype=np.int64)
+        bits[rarity // 64 % BITMAP_WORDS, np.arange(TRIGRAM_COUNT)] = np.int64(1) << rarity % 64
         for batch in batches:
             tokens, offsets = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_numpy()
-            minima = (np.minimum.reduceat(band[:, tokens], offsets[:-1], axis=1) for band in hashes)
-            bands = np.stack([each.sum(axis=0) for each in minima], axis=1)
-            band_offsets = np.arange(0, bands.size + 1, len(hashes))
+            starts = offsets[:-1]
+            minima = (np.minimum.reduceat(band[:, tokens], starts, axis=1) for band in hashes)
             yield pa.record_batch(
                 {
                     "set_id": batch["set_id"],
                     "tokens": pa.ListArray.from_arrays(offsets, rarity[tokens]),
-                    "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
+                    "bands": per_set([band.sum(axis=0) for band in minima]),
+                    "bitmap": per_set([np.bitwise_xor.reduceat(b[tokens], starts) for b in bits]),
                 }
             )
 
-    sets = members.select("set_id", "tokens").distinct()
-    sketches = sets.mapInArrow(sketch, "set_id binary, tokens array<int>, bands array<bigint>")
+    schema = "set_id binary, tokens array<int>, bands array<bigint>, bitmap array<bigint>"
+    sketches = members.select("set_id", "tokens").distinct().mapInArrow(sketch, schema)
     return sketches.withColumn("tokens", F.sort_array("tokens"))
 
 
 def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """The distinct pairs ``(set_id, other_id)`` that meet in a bucket and share a next token."""
+    """The distinct pairs ``(set_id, other_id)`` that meet in a bucket and may be similar."""
     key = ["bucket"]
     entries, settled = _band_entries(sets, threshold), []
     for _ in range(MAX_SPLITS):
@@ -115,11 +123,17 @@ def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataF
         settled.append(materialize(lookup(entries, divisible, key, "anti", hot)))
         entries = materialize(_split(lookup(entries, divisible, key, "semi", hot)))
 
-    own = union_all([*settled, entries]).select(*key, "set_id", "next")
-    others = own.toDF(*key, "other_id", "other_next")
+    own = union_all([*settled, entries]).select(*key, "own")
+    others = own.toDF(*key, "other")
     met = lookup(own, others, key, "inner") if settled else own.join(others, key)
-    alike = met.where("set_id < other_id AND arrays_overlap(next, other_next)")
-    return alike.select("set_id", "other_id").distinct()
+    alike = met.where(_bitmaps_allow(threshold)).where("own.set_id < other.set_id")
+    return alike.selectExpr("own.set_id", "other.set_id AS other_id").distinct()
+
+
+def _bitmaps_allow(threshold: float) -> Column:
+    """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
+    words = (F.expr(f"bit_count(own.bitmap[{n}] ^ other.bitmap[{n}])") for n in range(BITMAP_WORDS))
+    return sum(words) <= F.ceil(F.expr("own.size + other.size") * (1 - threshold) / (1 + threshold))
 
 
 def _band_entries(sets: DataFrame, threshold: float) -> DataFrame:
@@ -132,7 +146,7 @@ def _band_entries(sets: DataFrame, threshold: float) -> DataFrame:
     # Tokens that all sets end in, so that even a very short name has a reserve.
     padding = F.lit(list(range(TRIGRAM_COUNT, TRIGRAM_COUNT + MAX_SPLITS)))
     return sets.select(
-        "set_id",
+        F.struct("set_id", size.alias("size"), "bitmap").alias("own"),
         F.explode("bands").alias("bucket"),
         F.slice("tokens", 1, may_differ + 1).alias("next"),
         F.slice(F.concat("tokens", padding), may_differ + 2, MAX_SPLITS).alias("reserve"),
@@ -151,7 +165,7 @@ def _split(entries: DataFrame) -> DataFrame:
     """Move each entry to one smaller bucket per token that it may share next."""
     later = F.slice("next", F.col("place") + 2, F.size("next"))
     return entries.select("*", F.posexplode("next").alias("place", "token")).select(
-        "set_id",
+        "own",
         F.xxhash64("bucket", "token").alias("bucket"),
         F.concat(later, F.slice("reserve", 1, 1)).alias("next"),
         F.slice("reserve", 2, MAX_SPLITS).alias("reserve"),

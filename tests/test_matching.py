@@ -67,7 +67,7 @@ def test_many_near_copies_of_a_long_name_are_not_split_over_and_over(spark):
     stem = "".join(Random(7).choices(ascii_lowercase, k=250))
     names = {number: f"{stem}{number}" for number in range(300)}
     members = small_frame(spark, list(names.items()), "member int, name string")
-    assert_finds_similar(similar_pairs(members, 0.8), names, 0.8)
+    assert_finds_similar(similar_pairs(members, 0.8, crowded_bucket=100), names, 0.8)
 
 
 def test_document_chains_against_a_graph_search(spark, folder):
