@@ -57,7 +57,9 @@ def named_jobs() -> dict[str, Job]:
 def _run(options: Namespace) -> int:
     """Extract and load the next page of each feed; the status is 1 if any of them failed."""
     lake = _lake(options)
-    domains = requested_domains(lake.spark, options.request) if options.request else options.domains
+    domains = options.domains
+    if options.request is not None:
+        domains = requested_domains(lake.spark, options.request)
     report = run_increment(lake, _source(lake.spark, options), domains, options.row_limit)
     report.show(SHOWN_ROWS, truncate=False)
     return 0 if report.where("status = 'failed'").isEmpty() else 1

@@ -64,16 +64,21 @@ class Journal:
     schema: str | StructType
 
     def append(self, rows: DataFrame, entry: str | None = None) -> int:
-        """Add an entry. Adding an entry of the same name again changes nothing."""
+        """Add an entry, unless it has no rows. Repeating an entry's name changes nothing."""
         return write_once(self.files, rows, f"{self.folder}/{entry or unique_name('entry')}")
 
     def append_row(self, *values: object) -> None:
         self.append(small_frame(self.spark, [values], self.schema))
 
-    def read(self) -> DataFrame:
-        if not self.files.exists(self.folder):
+    def entry_count(self) -> int:
+        return len(self.files.glob(f"{self.folder}/*"))
+
+    def read(self, entry: str | None = None) -> DataFrame:
+        """The rows of all entries, or of the named one."""
+        folder = f"{self.folder}/{entry}" if entry else self.folder
+        if not self.files.exists(folder):
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from procure_spark.session import unique_name
 from procure_spark.sources.lake import Lake
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, str], None]
 
 # PySpark sets up its callback channel on first use, and not safely from several threads.
 _STARTING = threading.Lock()
@@ -25,18 +26,25 @@ def file_stream(lake: Lake) -> DataStreamReader:
 def start_batches(
     rows: DataFrame, lake: Lake, name: str, handle: BatchHandler, available_now: bool = True
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` on each micro-batch and keep progress under ``name``.
+    """Call ``handle(batch, key)`` on each micro-batch and keep progress under ``name``.
 
     Progress is committed only after ``handle`` returns. After a stop the same batch comes again
-    under the same id, so ``handle`` must key its writes by that id. With ``available_now`` the
+    under the same key, so ``handle`` must name its writes by that key. With ``available_now`` the
     stream ends once it has caught up; otherwise it runs until it is stopped.
     """
+    checkpoint = lake.path("checkpoints", name)
+    # Batch numbers start again if the checkpoint is reset, so keys carry a token that lives in it.
+    token_file = f"{checkpoint}/token"
+    if not lake.files.exists(token_file):
+        lake.files.write_text(token_file, unique_name("stream"))
+    token = lake.files.read_text(token_file)
+
     writer = rows.writeStream
     if available_now:
         writer = writer.trigger(availableNow=True)
     with _STARTING:
-        writer = writer.foreachBatch(handle)
-    return writer.start(checkpointLocation=lake.path("checkpoints", name))
+        writer = writer.foreachBatch(lambda batch, number: handle(batch, f"{token}_{number}"))
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def catch_up(rows: DataFrame, lake: Lake, name: str, handle: BatchHandler) -> None:
@@ -47,12 +55,12 @@ def catch_up(rows: DataFrame, lake: Lake, name: str, handle: BatchHandler) -> No
     """
     failures = []
 
-    def guarded(batch: DataFrame, batch_id: int) -> None:
+    def guarded(batch: DataFrame, key: str) -> None:
         try:
-            handle(batch, batch_id)
+            handle(batch, key)
         except BaseException as failure:
             failures.append(failure)
-            raise RuntimeError(f"batch {batch_id} of {name} did not finish") from None
+            raise RuntimeError(f"batch {key} of {name} did not finish") from None
 
     try:
         start_batches(rows, lake, name, guarded).awaitTermination()

@@ -25,8 +25,8 @@ def load_new_files(
         return []
     reports = []
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        reports.append(load_files(lake, domain, files, load_id=f"bookmark_{batch_id}"))
+    def load(files: DataFrame, key: str) -> None:
+        reports.append(load_files(lake, domain, files, load_id=key))
         on_written()
 
     unread = landed_files(lake, domain, file_stream(lake))

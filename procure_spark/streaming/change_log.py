@@ -29,13 +29,13 @@ def start_change_log(
     """
     log = _log(lake, domain)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
+    def append_new(batch: DataFrame, key: str) -> None:
         versions = with_partitions(distinct_versions(batch))
         if log.generation() is not None:
             touched = in_partitions(partitions_of(with_partitions(batch)))
             logged = read_change_log(lake, domain).where(touched)
             versions = versions.join(logged, ["id", "last_updated"], "anti")
-        log.append(versions, load_id=f"batch_{batch_id}")
+        log.append(versions, load_id=key)
 
     return start_batches(exports, lake, log.name, append_new, available_now)
 

@@ -22,7 +22,7 @@ MATCHES_TABLE = "order_receipt_matches"
 _LINE = ("domain", "id", *ORDER_KEY)
 _SIGHTINGS_SCHEMA = (
     "domain string, id bigint, order_key string, item_key string, landed_at timestamp_ntz, "
-    "batch_id bigint"
+    "batch_key string"
 )
 _MATCHES_SCHEMA = (
     "order_key string, item_key string, pur_id bigint, pur_landed_at timestamp_ntz, "
@@ -38,17 +38,16 @@ def start_matching(
     sightings = lake.journal(f"{matches.name}_sightings", _SIGHTINGS_SCHEMA)
     keyed = {PUR: with_filled_order_key(orders, PUR), GRN: with_filled_order_key(receipts, GRN)}
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        number, entry = F.lit(batch_id).cast("bigint"), f"batch_{batch_id}"
-        sightings.append(_news(batch, sightings.read()).withColumn("batch_id", number), entry)
+    def match(batch: DataFrame, key: str) -> None:
+        sightings.append(_news(batch, sightings.read()).withColumn("batch_key", F.lit(key)), key)
 
         seen = sightings.read()
-        is_new = F.col("batch_id") == number
+        is_new = F.col("batch_key") == key
         new, old = seen.where(is_new), seen.where(~is_new)
         hot = HotKeys.find_in_both(_side(seen, PUR), _side(seen, GRN), ORDER_KEY)
         by_new_orders = match_all(_side(new, PUR), _side(seen, GRN), ORDER_KEY, *hot)
         by_new_receipts = match_all(_side(old, PUR), _side(new, GRN), ORDER_KEY, *hot)
-        matches.append(by_new_orders.unionByName(by_new_receipts), load_id=entry)
+        matches.append(by_new_orders.unionByName(by_new_receipts), load_id=key)
 
     lines = stack(keyed, lambda _: ["id", *ORDER_KEY, "landed_at"])
     return start_batches(lines, lake, matches.name, match, available_now)

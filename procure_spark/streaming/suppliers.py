@@ -31,14 +31,14 @@ def start_supplier_list(lake: Lake, exports: Feeds, available_now: bool = True)
         F.col("last_updated").alias("last_seen"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, _: str) -> None:
         known = batch.unionByName(read_supplier_list(lake))
         merged = known.groupBy("supplier_code").agg(
             longest_names("supplier_name")["supplier_name"].alias("supplier_name"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        lake.table(SUPPLIERS_TABLE).replace(merged, generation=batch_id)
+        lake.table(SUPPLIERS_TABLE).replace(merged)
 
     coded = mentions.where(F.col("supplier_code").isNotNull())
     return start_batches(coded, lake, SUPPLIERS_TABLE, merge, available_now)

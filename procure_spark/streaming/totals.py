@@ -20,7 +20,7 @@ _VERSION = (
     "struct<last_updated: timestamp_ntz, batch_path: string, "
     "day: date, currency_code: string, amount: decimal(16,4)>"
 )
-_CHANGES_SCHEMA = f"id bigint, counted {_VERSION}, withdrawn {_VERSION}, batch_id bigint"
+_CHANGES_SCHEMA = f"id bigint, counted {_VERSION}, withdrawn {_VERSION}"
 
 
 def start_daily_totals(
@@ -39,13 +39,11 @@ def start_daily_totals(
         to_number("net_amount").alias("amount"),
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint")
-        replacements = _replacements(batch, changes.read()).withColumn("batch_id", number)
-        changes.append(replacements, entry=f"batch_{batch_id}")
-        recorded = changes.read().where(F.col("batch_id") == number)
-        totals = _moved(read_daily_totals(lake), recorded)
-        lake.table(TOTALS_TABLE).replace(totals, generation=batch_id)
+    def apply(batch: DataFrame, key: str) -> None:
+        changes.append(_replacements(batch, changes.read()), key)
+        totals = _moved(read_daily_totals(lake), changes.read(key))
+        # One generation per journal entry, so that a repeated batch moves nothing twice.
+        lake.table(TOTALS_TABLE).replace(totals, generation=changes.entry_count())
 
     versions = receipts.select("id", version.alias("counted"))
     return start_batches(versions, lake, TOTALS_TABLE, apply, available_now)

@@ -46,6 +46,11 @@ def files_under(lake: Lake, *parts: str) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"}
 
 
+def reset_progress(lake: Lake) -> None:
+    """Set all bookmarks and stream checkpoints aside, as an operator might to read files again."""
+    lake.files.move(lake.path("checkpoints"), lake.path("earlier_checkpoints"))
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

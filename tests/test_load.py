@@ -11,7 +11,7 @@ from procure_spark.sources.bronze import restore_files
 from procure_spark.sources.silver import read_silver
 from procure_spark.streaming.bookmark import load_new_files
 from tests.csv_by_hand import one_load
-from tests.support import assert_same_rows, at, files_under, records, rows_of
+from tests.support import assert_same_rows, at, files_under, records, reset_progress, rows_of
 
 
 def land(lake, name, text):
@@ -70,6 +70,15 @@ def test_each_file_is_loaded_once_however_old_it_looks(lake):
     assert rows_of(read_silver(lake, PUR), "order_value month") == [("11", "01"), ("12", "02")]
 
 
+def test_after_a_reset_of_the_bookmark_all_files_are_loaded_again(lake):
+    land(lake, "1.csv", "id\n1\n")
+    load_new_files(lake, PUR)
+    reset_progress(lake)
+    land(lake, "2.csv", "id\n2\n")
+    load_new_files(lake, PUR)
+    assert rows_of(read_silver(lake, PUR), "id") == [(1,), (1,), (2,)]
+
+
 def test_an_archive_cannot_write_outside_bronze(spark, lake):
     archive = small_frame(spark, [("../escaped.csv", "id\n")], "file_path string, csv_text string")
     with pytest.raises(Exception, match="outside the bronze folder"):

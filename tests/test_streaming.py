@@ -9,7 +9,7 @@ from procure_spark.streaming.jobs import stream_distinct_versions
 from procure_spark.streaming.matches import read_matches, start_matching
 from procure_spark.streaming.replay import export_stream
 from procure_spark.streaming.totals import read_daily_totals, start_daily_totals
-from tests.support import at, exports, records, rows_of
+from tests.support import at, exports, records, reset_progress, rows_of
 
 T1, T2, T3 = at("2025-01-01"), at("2025-02-01"), at("2025-03-01")
 
@@ -72,6 +72,11 @@ def test_a_correction_moves_its_amount_once_and_a_late_version_not_at_all(lake,
     run_twice(lambda: start_daily_totals(lake, feed(lake, GRN)))
     assert rows_of(read_daily_totals(lake)) == [(T2.date(), None, 2, 17)]
 
+    reset_progress(lake)
+    deliver(lake, GRN, names, (3, T3, "c", T2, "100"))
+    start_daily_totals(lake, feed(lake, GRN)).awaitTermination()
+    assert rows_of(read_daily_totals(lake)) == [(T2.date(), None, 3, 117)]
+
 
 def test_either_side_may_wait_and_an_earlier_landing_may_come_late(lake, run_twice):
     def start():
