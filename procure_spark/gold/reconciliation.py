@@ -28,14 +28,18 @@ _ORDER_DETAILS = (
 
 
 def reconcile(
-    orders: DataFrame, receipts: DataFrame, attribute_by: str = "order_item"
+    orders: DataFrame,
+    receipts: DataFrame,
+    attribute_by: str = "order_item",
+    hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """The reconciliation view.
 
     ``pur_order_value`` is the order's value on the row of its earliest receipt and the text
     ``'0'`` on all others. By default that happens once per order and item, so further lines of
     the same order and item lose their value; with ``attribute_by="line"`` every line keeps it.
-    The inputs may hold several versions of an id if they also have ``batch_path``.
+    The inputs may hold several versions of an id if they also have ``batch_path``. Pass ``hot``
+    from ``find_hot_keys`` to measure the keys on something cheaper to compute than the inputs.
     """
     orders = orders.select(
         "id", "order_date", "item_category_code", "item_code", "order_number", *_ORDER_DETAILS,
@@ -45,7 +49,7 @@ def reconcile(
         "id", "purchase_order_number", "item_code", "grn_date", "grn_number", "net_amount",
         *_recency(receipts),
     )
-    return attribute_once(orders, receipts, attribute_by).select(
+    return attribute_once(orders, receipts, attribute_by, hot).select(
         F.col("order_date").alias("pur_order_date"),
         "item_category_code",
         F.col("item_code").alias("pur_item_code"),
@@ -118,7 +122,7 @@ def attribute_once(
         spread = _pair_by_aggregates(*sides, group, hot_orders, hot_receipts)
         pairs = pairs.unionByName(spread.select(*pairs.columns))
     value = F.when(F.col("is_first"), F.col("order_value")).otherwise("0")
-    return pairs.withColumn("pur_order_value", value).drop("order_rank", "receipt_rank", "is_first")
+    return pairs.withColumn("pur_order_value", value).drop("is_first")
 
 
 def _recency(lines: DataFrame) -> tuple[str, ...]:
@@ -129,7 +133,8 @@ def _pair_by_window(orders: DataFrame, receipts: DataFrame, group: list[str]) ->
     """Ordinary keys. A group lies within one key, so the window reuses the join's shuffle."""
     ranking = Window.partitionBy(*group).orderBy(F.desc("receipt_rank"), F.desc("order_rank"))
     pairs = orders.join(receipts, list(ORDER_KEY), "left")
-    return pairs.withColumn("is_first", F.row_number().over(ranking) == 1)
+    is_first = F.row_number().over(ranking) == 1
+    return pairs.withColumn("is_first", is_first).drop("order_rank", "receipt_rank")
 
 
 def _pair_by_aggregates(
@@ -141,11 +146,11 @@ def _pair_by_aggregates(
 ) -> DataFrame:
     """Hot keys. The first pair is the first order with the first receipt, so nothing is sorted.
 
-    The broadcast has one row per hot key. The hot order lines are used three times, so they are
-    picked out of their table once.
+    The broadcast has one row per hot key.
     """
+    orders, receipts = _without_ties(orders, "order_rank"), _without_ties(receipts, "receipt_rank")
     first_receipts = receipts.groupBy(*ORDER_KEY).agg(F.max("receipt_rank").alias("first_receipt"))
-    orders = materialize(orders.withColumn("group", F.struct(*group)))
+    orders = orders.withColumn("group", F.struct(*group))
     first_orders = orders.groupBy("group").agg(F.max("order_rank").alias("first_order"))
     hot_groups = None if hot_orders else HotKeys.none(["group"])
     orders = lookup(orders, first_orders, ["group"], "inner", hot_groups).join(
@@ -158,5 +163,10 @@ def _pair_by_aggregates(
     return pairs.withColumn("is_first", _leads("order") & _leads("receipt"))
 
 
+def _without_ties(lines: DataFrame, rank: str) -> DataFrame:
+    """The lines, picked out of their table once, with a rank that tells even exact copies apart."""
+    return materialize(lines.withColumn(rank, F.struct(rank, F.monotonically_increasing_id())))
+
+
 def _leads(side: str) -> Column:
     return F.col(f"{side}_rank").eqNullSafe(F.col(f"first_{side}"))

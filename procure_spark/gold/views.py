@@ -5,14 +5,14 @@ The views belong to the session and hold no data. Publish them again after a loa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import DOMAINS, GRN, PUR, Domain
 from procure_spark.gold.masters import ITEMS, MASTERS, build_master
-from procure_spark.gold.reconciliation import reconcile
+from procure_spark.gold.reconciliation import find_hot_keys, reconcile
 from procure_spark.operators.conform import union_all
-from procure_spark.operators.survivors import newest_rows
+from procure_spark.operators.survivors import RECENCY
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import read_silver
 
@@ -37,18 +37,29 @@ def publish_aliases(lake: Lake, versions: str = "all") -> dict[Domain, DataFrame
     aliases = {}
     for domain in DOMAINS:
         rows = read_silver(lake, domain)
-        shown = newest_rows(rows) if versions == "latest" else rows
+        shown = _latest(rows) if versions == "latest" else rows
         aliases[domain] = publish(shown, domain.source_table)
     return aliases
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """``newest_rows`` as a rank, so that a query reads only the columns it selects.
+
+    Spark applies the rank limit in each task before the shuffle, so no id piles up.
+    """
+    newest_first = Window.partitionBy("id").orderBy(*map(F.desc, RECENCY))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
 def publish_gold(
     lake: Lake, versions: str = "all", attribute_by: str = "order_item"
 ) -> dict[str, DataFrame]:
     """Publish the aliases and, over them, the five business views; return those by name."""
     feeds = publish_aliases(lake, versions)
     views = {master.view: build_master(master, feeds) for master in MASTERS}
-    views[RECONCILIATION_VIEW] = reconcile(feeds[PUR], feeds[GRN], attribute_by)
+    hot = find_hot_keys(read_silver(lake, PUR), read_silver(lake, GRN))
+    views[RECONCILIATION_VIEW] = reconcile(feeds[PUR], feeds[GRN], attribute_by, hot)
     return {name: publish(rows, name) for name, rows in views.items()}
 
 

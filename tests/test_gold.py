@@ -63,6 +63,12 @@ def test_the_earliest_receipt_carries_the_order_value(spark, either_plan, attrib
     ]
 
 
+def test_exact_copies_show_the_order_value_once(spark, either_plan):
+    orders = lines(spark, PUR, "id order_number item_code order_value", *[(1, "P", "A", "9")] * 2)
+    receipts = lines(spark, GRN, "id purchase_order_number item_code", *[(1, "P", "A")] * 2)
+    assert rows_of(reconcile(orders, receipts), "pur_order_value") == [("0",)] * 3 + [("9",)]
+
+
 def test_published_views_show_all_versions_or_the_latest(spark, lake):
     history = exports(
         spark, PUR, "id last_updated batch_path supplier_code supplier_name order_value",

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from procure_spark.domains import GRN, PUR
 from procure_spark.gold.masters import SUPPLIERS, master_entries
 from procure_spark.gold.reconciliation import reconcile
+from procure_spark.gold.views import publish_aliases
 from procure_spark.operators.ordered import position, scan_groups
 from procure_spark.operators.skew import lookup
 from procure_spark.plans.extract import next_page
+from procure_spark.plans.maintenance import import_history
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.ledger import Cursor
 from tests.support import at, dataset_folder
@@ -70,6 +72,13 @@ def test_the_reconciliation_shuffles_each_side_once(data, plan_of, unmerged_shuf
     assert shuffles(plan_of(reconcile(data.lines(PUR), data.lines(GRN)))) == 2
 
 
+def test_the_latest_versions_are_pruned_and_reduced_before_the_shuffle(lake, data, plan_of):
+    import_history(lake, data.all_exports(PUR))
+    plan = plan_of(publish_aliases(lake, "latest")[PUR].select("rate"))
+    assert "supplier_name" not in re.search("ReadSchema: (.*)", plan)[1]
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_a_plain_join_would_pile_up(skewed, unmerged_shuffles):
     assert largest_share(skewed.join(skewed.groupBy("key").count(), "key")) > 1 / 3
 
