@@ -15,7 +15,7 @@ from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain
 from procure_spark.functions.times import year_month
 from procure_spark.gold.views import publish_gold, stacked_masters
 from procure_spark.operators.conform import conformed, stack, union_all
-from procure_spark.plans import maintenance
+from procure_spark.plans import drills, maintenance
 from procure_spark.plans.current import current_table, merge_current, repair_current
 from procure_spark.plans.extract import extract, plan_pages, read_batch
 from procure_spark.plans.increment import raise_failures, run_increment, with_silver_sizes
@@ -123,6 +123,32 @@ def daily_increment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def increment_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: orders cannot land and receipts cannot load, yet issues must get through."""
+    lake = Lake.scratch(spark)
+    report = drills.run_with_failures(
+        lake, Dataset(spark, data_dir), cannot_land=PUR, cannot_load=GRN
+    )
+    return with_silver_sizes(report, lake).select(
+        "domain", "status", "failed_stage", "record_count", "last_ts", "last_id", "silver_rows",
+        "error",
+    )
+
+
+def increment_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: stop the order run at every stage, and show that each line arrives just once."""
+    data = Dataset(spark, data_dir)
+    lake = data.lake_with_ledger()
+    lake.files.make_folder(lake.path("bronze"))
+    drills.run_with_stops(lake, data, PUR)
+
+    bronze = read_csv(spark, lake.path("bronze"), PUR.schema)
+    copies = bronze.groupBy("id").agg(F.count("*").alias("bronze_copies"))
+    return read_silver(lake, PUR).join(copies, "id", "left").select(
+        "id", "order_number", "order_value", "last_updated", *PARTITIONS, "bronze_copies"
+    )
+
+
 def source_to_gold_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load from end to end: source, bronze, silver and the published master lists."""
     lake = Lake.scratch(spark)

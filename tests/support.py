@@ -104,7 +104,9 @@ def components_by_hand(edges: Iterable[tuple]) -> list[tuple]:
         neighbours[b].add(a)
     labelled = {}
     for start in sorted(neighbours):
-        members, frontier = set(), {start} - labelled.keys()
+        if start in labelled:
+            continue
+        members, frontier = set(), {start}
         while frontier:
             members |= frontier
             frontier = {other for node in frontier for other in neighbours[node]} - members

@@ -1,25 +1,10 @@
-from pathlib import Path
-
-import pytest
-
-from _checks.plans import drills
-from _checks.sources import stand_in
-from procure_spark.domains import DOMAINS
+from procure_spark.domains import DOMAINS, GRN, PUR
+from procure_spark.plans.drills import run_with_failures
 from procure_spark.plans.increment import alerts
+from procure_spark.plans.jobs import increment_failure_isolation
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.ledger import START, cursor_ledger
-from tests.support import assert_matches_sql, dataset_folder, files_under, records, rows_of
-
-CHECKS = Path(__file__).resolve().parents[1]
-
-
-@pytest.mark.parametrize(
-    "query", [drills.increment_restart_after_stop, stand_in.source_database_scan]
-)
-def test_query_matches_its_sql(spark, query):
-    [statement] = CHECKS.glob(f"*/sql/{query.__name__}.sql")
-    folder = dataset_folder("sf0.01")
-    assert_matches_sql(query(spark, folder), statement.read_text(), folder)
+from tests.support import files_under, records, rows_of
 
 
 def test_failures_stay_within_their_domain(spark, folder):
@@ -30,7 +15,7 @@ def test_failures_stay_within_their_domain(spark, folder):
         pages[domain.name] = [pair for pair in pairs if pair[0] and pair > START]
     receipts, issues = pages["GRN"], pages["ISSUE"]
 
-    report = rows_of(drills.increment_failure_isolation(spark, folder))
+    report = rows_of(increment_failure_isolation(spark, folder))
     assert [row[:-1] for row in report] == [
         ("GRN", "failed", "load", len(receipts), *max(receipts), 0),
         ("ISSUE", "loaded", None, len(issues), *max(issues), len(issues)),
@@ -40,7 +25,7 @@ def test_failures_stay_within_their_domain(spark, folder):
 
 
 def test_failures_leave_an_alert_and_no_half_done_work(spark, lake, odd_folder):
-    drills.run_with_failures(lake, Dataset(spark, odd_folder))
+    run_with_failures(lake, Dataset(spark, odd_folder), cannot_land=PUR, cannot_load=GRN)
     assert rows_of(alerts(lake).read(), "domain stage") == [("GRN", "load"), ("PUR", "extract")]
     assert rows_of(cursor_ledger(lake).read(), "domain") == [("GRN",), ("ISSUE",)]
     assert not files_under(lake, "bronze", "PUR") | files_under(lake, "_staging")
