@@ -3,11 +3,12 @@
 In each pass every task merges the nodes that its own edges connect. A node that was merged
 differently by two tasks yields an edge of the next, smaller graph. Since a node's edges are
 brought together and roots are drawn afresh each time, the graph shrinks by a constant factor
-per pass, however long its chains are.
+per pass, however long its chains are, until what is left of it is one chunk of edges.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,17 +30,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     levels = []
     while True:
-        merged = materialize(_merge_within_tasks(edges, len(levels), edges_per_chunk))
+        edges = materialize(edges)
+        chunks = max(math.ceil(edges.count() / edges_per_chunk), 1)
+        merged = materialize(
+            _merge_within_tasks(edges.coalesce(chunks), len(levels), edges_per_chunk)
+        )
+        if chunks == 1:
+            break
         # A node has one row per chunk that saw it, so even a hub forms a small group here.
         levels.append(merged.groupBy("node").agg(F.min("root").alias("root")))
         chosen = F.min("root").over(Window.partitionBy("node"))
         disagreements = merged.select(F.col("root").alias("a"), chosen.alias("b")).where("a != b")
-        remaining = materialize(disagreements.distinct())
-        if remaining.isEmpty():
-            break
+        remaining = disagreements.distinct()
         edges = remaining.union(remaining.select("b", "a")).hint("rebalance", "a")
 
-    roots = levels.pop()
+    roots = merged
     for level in reversed(levels):
         later = roots.toDF("root", "final_root")
         resolved = lookup(level, later, ["root"])
