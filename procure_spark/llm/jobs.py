@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from procure_spark.llm.arrays import list_offsets
 from procure_spark.llm.bpe import ByteBpe, encode_documents
-from procure_spark.llm.corpus import read_table, tokenizer_file
+from procure_spark.llm.corpus import BYTE_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
+from procure_spark.llm.decontamination import find_contamination
+from procure_spark.llm.embeddings import embedding_duplicates
+from procure_spark.llm.language import LanguageModel, identify_languages
+from procure_spark.llm.licenses import scan_licenses
 from procure_spark.llm.main_text import extract_main_text
+from procure_spark.llm.passages import dedup_passages
 from procure_spark.llm.simhash import simhash_groups
 from procure_spark.llm.token_files import read_token_files, write_token_files
 from procure_spark.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls
@@ -17,8 +22,6 @@ from procure_spark.llm.word_tokenizer import batch_encoder
 from procure_spark.llm.workers import batch_udf, new_shared_folder
 from procure_spark.session import small_frame
 
-BYTE_RANKS = "byte_bpe_50k.tiktoken"
-WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 # Host, path and verdict of the rules that pages are judged by.
@@ -31,11 +34,29 @@ URL_RULES = (
 )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that it repeats from earlier ones."""
+    return dedup_passages(read_table(spark, folder, "documents"))
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page as plain text."""
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a held-out third of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    found = identify_languages(docs, LanguageModel.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and group among the vectors of its label."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of each result."""
     tokenizer = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
@@ -47,6 +68,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, verbatim or with other values put in."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return find_contamination(read_table(spark, folder, "documents"), benchmark)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that each page's URL falls under. A URL under no rule is allowed."""
     rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
@@ -66,6 +93,11 @@ def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near copies."""
     groups = simhash_groups(read_table(spark, folder, "documents"))
