@@ -15,7 +15,7 @@ from procure_spark.domains import Domain
 from procure_spark.functions.times import time_text
 from procure_spark.operators.ordered import Scan, next_row, position, previous_row, scan_groups
 from procure_spark.operators.skew import HotKeys
-from procure_spark.operators.survivors import RECENCY, distinct_versions, newest_rows
+from procure_spark.operators.survivors import RECENCY, distinct_versions
 
 
 def current_state(history: DataFrame) -> DataFrame:
@@ -23,8 +23,11 @@ def current_state(history: DataFrame) -> DataFrame:
 
     Exports do not show deletes, so a line that was deleted at the source stays.
     """
-    counts = history.groupBy("id").agg(F.count_distinct("last_updated").alias("versions"))
-    return newest_rows(history).join(counts, "id")
+    newest = F.max_by(F.struct(*history.drop("id").columns), F.struct("last_updated"))
+    lines = distinct_versions(history).groupBy("id").agg(
+        newest.alias("newest"), F.count("last_updated").alias("versions")
+    )
+    return lines.select("id", "newest.*", "versions")
 
 
 def _scan_versions(history: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:

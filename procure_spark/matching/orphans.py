@@ -13,7 +13,7 @@ from procure_spark.functions.text import plain_name
 from procure_spark.functions.times import EPOCH, days_between, time_literal
 from procure_spark.operators.asof import join_as_of
 from procure_spark.operators.conform import Feeds, conformed, stack
-from procure_spark.operators.skew import lookup
+from procure_spark.operators.skew import lookup, lookup_stored
 from procure_spark.session import materialize
 
 # What a receipt and an order line can agree on, strongest evidence first. The account is the
@@ -46,11 +46,14 @@ def suggest_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     The suggestion rests on the strongest ``EVIDENCE`` that any order line offers. Among those
     lines it is the last one ordered before the receipt, or else the first one after. That is a
     scan along each clue's timeline, so receipts are never compared with orders pair by pair.
+    Only the order lines' clues that some orphan shares are sorted.
     """
     orphans = materialize(orphan_receipts(orders, receipts.select(*map(GRN.column, _CONCEPTS))))
     clues = _clues({GRN: orphans, PUR: orders})
     asked, offered = (clues.where(F.col("domain") == d.name).drop("domain") for d in (GRN, PUR))
-    found = join_as_of(asked, offered, ["rule", "clue"], "at", "line", else_next=True)
+    clue = ["rule", "clue"]
+    offered = lookup_stored(offered, materialize(asked.select(*clue).distinct()), clue, "semi")
+    found = join_as_of(asked, offered, clue, "at", "line", else_next=True)
     best = materialize(
         found.where("line IS NOT NULL")
         .groupBy("id")

@@ -4,8 +4,8 @@ Names meet in a bucket when they agree in a MinHash band. Two further steps lose
 
 - A crowded bucket, such as that of names made from one template, is split by shared rare
   trigrams. Names that reach the threshold ``t`` share ``k`` of their ``n - ceil(t * n) + k``
-  rarest ones, so this can be repeated. What stays large are the buckets of near copies, whose
-  pairs are the result.
+  rarest ones, so this is repeated while it halves a bucket's pairs. What stays large are the
+  buckets of near copies, whose pairs are the result.
 - Before a pair is shuffled, bitmaps of the two names bound how many trigrams they differ in.
 """
 
@@ -37,7 +37,6 @@ MAX_HASHES_PER_BAND = 8
 SEED = 11
 
 CROWDED_BUCKET = 512
-MAX_SPLITS = 3
 BITMAP_WORDS = 4
 
 
@@ -114,16 +113,19 @@ def _candidates(sets: DataFrame, threshold: float, crowded_bucket: int) -> DataF
     """The distinct pairs ``(set_id, other_id)`` that meet in a bucket and may be similar."""
     key = ["bucket"]
     entries, settled = _band_entries(sets, threshold), []
-    for _ in range(MAX_SPLITS):
+    while True:
         crowded = materialize(entries.groupBy(*key).count().where(F.col("count") > crowded_bucket))
         if crowded.isEmpty():
             break
         hot = HotKeys.find(entries, key)
         divisible = materialize(_worth_splitting(lookup(entries, crowded, key, "inner", hot)))
-        settled.append(materialize(lookup(entries, divisible, key, "anti", hot)))
+        if divisible.isEmpty():
+            break
+        undivided = lookup(entries.select(*key, "own"), divisible, key, "anti", hot)
+        settled.append(materialize(undivided))
         entries = materialize(_split(lookup(entries, divisible, key, "semi", hot)))
 
-    own = union_all([*settled, entries]).select(*key, "own")
+    own = union_all([*settled, entries.select(*key, "own")])
     others = own.toDF(*key, "other")
     met = lookup(own, others, key, "inner") if settled else own.join(others, key)
     alike = met.where(_bitmaps_allow(threshold)).where("own.set_id < other.set_id")
@@ -139,17 +141,16 @@ def _bitmaps_allow(threshold: float) -> Column:
 def _band_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """One row per set and band. Similar sets must share one of their ``next`` tokens.
 
-    Each split moves one token from the ``reserve`` to ``next``.
+    Each split moves one token from the ``reserve`` to ``next``. The reserve never runs out: all
+    sets are taken to go on with the tokens from ``TRIGRAM_COUNT`` upwards.
     """
     size = F.size("tokens")
     may_differ = (size - F.ceil(size * exact(threshold))).cast("int")
-    # Tokens that all sets end in, so that even a very short name has a reserve.
-    padding = F.lit(list(range(TRIGRAM_COUNT, TRIGRAM_COUNT + MAX_SPLITS)))
     return sets.select(
         F.struct("set_id", size.alias("size"), "bitmap").alias("own"),
         F.explode("bands").alias("bucket"),
         F.slice("tokens", 1, may_differ + 1).alias("next"),
-        F.slice(F.concat("tokens", padding), may_differ + 2, MAX_SPLITS).alias("reserve"),
+        F.slice(F.array_append("tokens", TRIGRAM_COUNT), may_differ + 2, size).alias("reserve"),
     )
 
 
@@ -164,18 +165,21 @@ def _worth_splitting(crowded: DataFrame) -> DataFrame:
 def _split(entries: DataFrame) -> DataFrame:
     """Move each entry to one smaller bucket per token that it may share next."""
     later = F.slice("next", F.col("place") + 2, F.size("next"))
+    refilled = F.array_append("reserve", F.element_at("reserve", -1) + 1)
     return entries.select("*", F.posexplode("next").alias("place", "token")).select(
         "own",
         F.xxhash64("bucket", "token").alias("bucket"),
         F.concat(later, F.slice("reserve", 1, 1)).alias("next"),
-        F.slice("reserve", 2, MAX_SPLITS).alias("reserve"),
+        F.slice(refilled, 2, F.size("reserve")).alias("reserve"),
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Within a bucket all sets have equally many partners, so none is a hot key here."""
-    own = sets.select("set_id", "tokens")
-    pairs = candidates.join(own, "set_id").join(own.toDF("other_id", "other_tokens"), "other_id")
+    """A set that sits in many crowded buckets has many partners, so it may be a hot key here."""
+    pairs = candidates = materialize(candidates)
+    for end, tokens in (("set_id", "tokens"), ("other_id", "other_tokens")):
+        side = sets.select("set_id", "tokens").toDF(end, tokens)
+        pairs = lookup(pairs, side, [end], "inner", HotKeys.find(candidates, [end]))
     sizes = pairs.select(
         "set_id",
         "other_id",

@@ -8,29 +8,31 @@ first and then spread. Which keys count as hot changes the plan, never the resul
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procure_spark.session import shuffle_partitions, side_by_side
 
 MIN_HOT_ROWS_SETTING = "spark.procure.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
-SKETCH_SLOTS_PER_KEY = 8
+SAMPLED_ROWS_PER_HOT_KEY = 100
+MAX_BROADCAST_ROWS = 1_000_000
 
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The few values of ``columns`` that hold many rows, known by their hashes."""
+    """The values of ``columns`` that hold many rows: each one's hash and share of the rows."""
 
     columns: tuple[str, ...]
-    hashes: frozenset[int] = frozenset()
+    shares: Mapping[int, float] = field(default_factory=dict)
 
     @classmethod
     def none(cls, columns: Sequence[str]) -> HotKeys:
@@ -39,21 +41,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """The keys that hold over half of a task's fair share of ``rows``.
+        """All keys that hold over half of a task's fair share of ``rows``; null is a key too.
 
-        This reads the key columns once into a fixed-size frequent-items sketch and shuffles no
-        rows. Null is a key like any other.
+        There cannot be more than two such keys per task, however large the table is. They are
+        counted in a sample of the key hashes, so no row is shuffled.
         """
         spark = rows.sparkSession
-        tasks = shuffle_partitions(spark)
-        most = min(2 * tasks, MAX_HOT_KEYS)
-        frequent = F.call_function(
-            "approx_top_k", F.xxhash64(*columns), F.lit(most), F.lit(most * SKETCH_SLOTS_PER_KEY)
-        )
-        [(row_count, keys)] = rows.coalesce(tasks).agg(F.count("*"), frequent).collect()
-        floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        threshold = max(floor, row_count / most)
-        return cls(tuple(columns), frozenset(key for key, count in keys if count >= threshold))
+        most = 2 * shuffle_partitions(spark)
+        floor = min_hot_rows(spark)
+        rate = min(SAMPLED_ROWS_PER_HOT_KEY / floor, 1.0)
+        sample = rows.select(F.xxhash64(*columns).alias("key")).sample(rate, seed=0)
+        common = sample.rollup("key").count().where(F.col("count") >= floor * rate)
+        counts = dict(common.orderBy(F.desc("count")).take(most + 1))
+        total = counts.pop(None, 0)
+        return cls(tuple(columns), {k: n / total for k, n in counts.items() if n * most >= total})
 
     @classmethod
     def find_in_both(
@@ -64,16 +65,28 @@ class HotKeys:
         return tuple(side_by_side(left.sparkSession, find, [left, right]))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(self.columns, self.hashes | other.hashes)
+        return HotKeys(self.columns, {**self.shares, **other.shares})
 
     def match(self) -> Column:
         """True for the rows of a hot key and false, never null, for all others."""
-        if not self.hashes:
+        if not self.shares:
             return F.lit(False)
-        return F.xxhash64(*self.columns).isin(sorted(self.hashes))
+        return F.xxhash64(*self.columns).isin(sorted(self.shares))
+
+    def salts(self, tasks: int) -> Column:
+        """Into how many parts the row's key is cut: more for a larger share, 1 if it is not hot."""
+        tiers = defaultdict(dict)
+        for key, share in self.shares.items():
+            tiers[min(4 ** math.ceil(math.log(16 * share * tasks + 1, 4)), 4 * tasks)][key] = share
+        cases = [F.when(HotKeys(self.columns, keys).match(), n) for n, keys in tiers.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
 def lookup(
@@ -85,7 +98,7 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` of any size that has few rows per key.
 
-    The facts of a hot key are spread over all tasks and that key's table rows go to each of
+    The facts of a hot key are spread over many tasks and that key's table rows go to each of
     them. Pass ``hot`` to measure on something cheaper to compute than ``facts``.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -94,12 +107,26 @@ def lookup(
     return _salted_join(facts, table, keys, how, hot, HotKeys.none(keys))
 
 
+def lookup_stored(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    measure_on: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in a stored table of narrow rows, which is broadcast if they are counted few."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return lookup(facts, F.broadcast(table), keys, how, HotKeys.none(keys))
+    hot = HotKeys.find(facts if measure_on is None else measure_on, keys)
+    return lookup(facts, table, keys, how, hot)
+
+
 def match_all(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
     """A many-to-many inner join in which either side may have hot keys."""
-    only_left = HotKeys(hot_left.columns, hot_left.hashes - hot_right.hashes)
-    return _salted_join(left, right, keys, "inner", only_left, hot_right)
+    only_left = {key: n for key, n in hot_left.shares.items() if key not in hot_right.shares}
+    return _salted_join(left, right, keys, "inner", HotKeys(hot_left.columns, only_left), hot_right)
 
 
 def _salted_join(
@@ -124,10 +151,10 @@ def _salted(rows: DataFrame, spread: HotKeys, copied: HotKeys) -> DataFrame:
 
     The salt is a hash of the row, so a task that is run again sends each row the same way.
     """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    row_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    tasks = shuffle_partitions(rows.sparkSession)
+    row_salt = F.pmod(F.xxhash64(*rows.columns), spread.salts(tasks)).cast("int")
     own = F.when(spread.match(), row_salt).otherwise(0)
     if not copied:
         return rows.withColumn(_SALT, own)
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    every = F.sequence(F.lit(0), copied.salts(tasks) - 1)
     return rows.withColumn(_SALT, F.explode(F.when(copied.match(), every).otherwise(F.array(own))))
