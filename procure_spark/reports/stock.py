@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import GRN, ISSUE, Domain
-from procure_spark.functions.money import AMOUNT, PRODUCT, exact, in_home_currency, total
+from procure_spark.functions.money import AMOUNT, PRODUCT, in_home_currency, total
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.text import non_blank
 from procure_spark.functions.times import age_bucket
@@ -74,14 +75,18 @@ def daily_balances(receipts: DataFrame, issues: DataFrame) -> DataFrame:
 def stock_by_age(receipts: DataFrame, issues: DataFrame, as_of: date) -> DataFrame:
     """Each item's stock at the end of ``as_of``, by the age of the receipts it is left from.
 
-    Issues use up the oldest receipts first, as in ``fifo_allocations``.
+    An item's buckets add up to its balance in ``daily_balances``, or to nothing if that is not
+    positive. Issues and returns to the supplier use up the oldest stock first. Goods that come
+    back from an issue count as received on that day.
     """
-    days = _by_day(_movements(receipts, issues).where("quantity > 0")).where(F.col("day") <= as_of)
+    days = _by_day(_movements(receipts, issues)).where(F.col("day") <= as_of)
+    received, issued = F.col("received_qty"), F.col("issued_qty")
+    inflow = F.greatest(received, F.lit(0)) - F.least(issued, F.lit(0))
     in_order = Window.partitionBy("item_code").orderBy("day")
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = F.sum("received_qty").over(in_order) - F.sum("issued_qty").over(all_days)
+    surplus = F.sum(inflow).over(in_order) - F.sum(inflow - received + issued).over(all_days)
     return (
-        days.withColumn("left_over", F.least("received_qty", surplus))
+        days.withColumn("left_over", F.least(inflow, surplus))
         .where("left_over > 0")
         .groupBy("item_code", age_bucket(F.col("day"), as_of).alias("bucket"))
         .agg(total("left_over").alias("stock_qty"), F.min("day").alias("oldest_receipt"))
@@ -189,11 +194,13 @@ def abc_classes(issues: DataFrame, a_share: float, b_share: float) -> DataFrame:
     ranked = scan_large_groups(items.withColumn("rank", -value), (), ["rank", "item_code"], scans)
 
     through, whole = F.col("through"), F.col("whole")
-    abc_class = (
-        F.when(through - value < whole * exact(a_share), "A")
-        .when(through - value < whole * exact(b_share), "B")
-        .otherwise("C")
-    )
+
+    def starts_below(share: float) -> Column:
+        # Whole-number factors, because Spark rounds a wide product of decimals to six places.
+        limit = Fraction(str(share))
+        return (through - value) * limit.denominator < whole * limit.numerator
+
+    abc_class = F.when(starts_below(a_share), "A").when(starts_below(b_share), "B").otherwise("C")
     return ranked.select(
         "item_code",
         value.cast(AMOUNT),
