@@ -13,7 +13,7 @@ from procure_spark.operators.survivors import RECENCY, newest_rows
 from procure_spark.session import materialize
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import PARTITIONS, in_partitions, partitions_of, with_partitions
-from procure_spark.sources.tables import LakeTable
+from procure_spark.sources.tables import Journal, LakeTable
 
 
 def current_table(lake: Lake, domain: Domain) -> LakeTable:
@@ -24,7 +24,8 @@ def merge_current(table: LakeTable, arrivals: DataFrame) -> DataFrame:
     """Merge exported rows into a current-state table; return it with each id's ``action``.
 
     An id is ``'inserted'``, ``'updated'`` by a newer row, ``'stale'`` if only older or equal
-    rows came, or ``'untouched'``. Of the stored table, the decision reads ids and stamps alone.
+    rows came, or ``'untouched'``. A row that a repair has overruled is stale too. Of the stored
+    table, the decision reads ids and stamps alone.
     """
     incoming = with_partitions(newest_rows(arrivals))
     if table.generation() is None:
@@ -33,12 +34,14 @@ def merge_current(table: LakeTable, arrivals: DataFrame) -> DataFrame:
     stored = table.read(if_absent=incoming.schema)
     recency = F.struct(*RECENCY)
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
+        F.when(F.col("last_updated") <= F.col("settled_until"), "stale")
+        .when(F.col("stored").isNull(), "inserted")
         .when(recency > F.col("stored"), "updated")
         .otherwise("stale")
     )
     judged = incoming.join(stored.select("id", recency.alias("stored")), "id", "left")
-    judged = materialize(judged.withColumn("action", action))
+    settled = _repairs(table).read().groupBy("id").agg(F.max("until").alias("settled_until"))
+    judged = materialize(judged.join(settled, "id", "left").withColumn("action", action))
 
     leaving = judged.where("action = 'updated'").select("id", "stored.last_updated")
     entering = judged.where("action != 'stale'").select(*incoming.columns)
@@ -51,16 +54,25 @@ def repair_current(table: LakeTable, lines: DataFrame, findings: DataFrame) -> D
 
     ``findings`` are those of ``audits.lake.source_lake_diff`` between the source's ``lines`` and
     this table. Deleted lines leave it; missed, edited and unreachable ones are copied in as the
-    source has them, with no batch path. Pending lines are left to the next extract.
+    source has them, with no batch path. Pending lines are left to the next extract. Each
+    repaired id is first recorded with its latest known stamp, so that no replay undoes the repair.
     """
-    findings = materialize(findings.where("finding != 'pending'").select("id", "lake_updated"))
-    leaving = findings.withColumnRenamed("lake_updated", "last_updated")
+    findings = materialize(findings.where("finding != 'pending'"))
+    until = F.greatest("lake_updated", "source_updated").alias("until")
+    _repairs(table).append(findings.select("id", until))
+    leaving = findings.select("id", F.col("lake_updated").alias("last_updated"))
     entering = with_partitions(lines.join(findings, "id", "semi"))
     repaired = _exchange_rows(table, table.read(), leaving, entering)
     flags = findings.select("id", F.lit(True).alias("repaired"))
     return repaired.join(flags, "id", "left").fillna({"repaired": False})
 
 
+def _repairs(table: LakeTable) -> Journal:
+    """The repaired ids, deleted ones included, and the stamp ``until`` which exports are void."""
+    schema = "id bigint, until timestamp_ntz"
+    return Journal(table.entry.spark, table.files, f"{table.root}/repairs", schema)
+
+
 def _exchange_rows(
     table: LakeTable, stored: DataFrame, leaving: DataFrame, entering: DataFrame
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def test_a_second_backfill_replaces_the_first(lake, history):
     assert read_silver(lake, PUR).count() == 4
 
 
-def test_after_a_repair_only_pending_lines_differ(spark, lake, odd_folder):
+def test_a_repair_leaves_only_pending_lines_and_outlasts_a_replay(spark, lake, odd_folder):
     data, table = Dataset(spark, odd_folder), current_table(lake, PUR)
 
     def findings():
@@ -62,3 +62,7 @@ def test_after_a_repair_only_pending_lines_differ(spark, lake, odd_folder):
     merge_current(table, data.exports(PUR))
     repair_current(table, data.lines(PUR), findings())
     assert rows_of(findings().select("finding").distinct()) == [("pending",)]
+
+    repaired = rows_of(table.read())
+    merge_current(table, data.exports(PUR))
+    assert rows_of(table.read()) == repaired
