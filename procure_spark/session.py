@@ -17,11 +17,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FILE_CACHE_SETTING = "spark.sql.hive.filesourcePartitionFileCacheSize"
 MAX_CONCURRENT_JOBS = 3
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A session that remembers a partition's files would not see what other sessions append.
+    FILE_CACHE_SETTING: "0",
     # Recording the Python call site of every column costs more than planning a daily page.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
