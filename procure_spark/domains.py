@@ -1,17 +1,18 @@
-"""The three feeds: purchase-order lines, goods-receipt lines and stock-issue lines.
+"""The feeds: purchase-order, goods-receipt and stock-issue lines, and any that are configured.
 
-Every feed has a ``bigint`` id, a business date and the change stamp ``last_updated``. Times
-carry no zone. All other columns are text, amounts and quantities included.
+Every feed has a ``bigint`` id and a change stamp, and times carry no zone. In the three built-in
+feeds all other columns but the business date are text, amounts and quantities included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StructField, StructType
 
 MAX_TEXT_LENGTH = 255
 
@@ -23,21 +24,39 @@ class Domain:
     name: str
     source_table: str
     columns: tuple[str, ...]
-    natural_key: tuple[str, ...]
-    spellings: Mapping[str, str] = field(hash=False)
+    natural_key: tuple[str, ...] = ()
+    spellings: Mapping[str, str] = field(default_factory=dict, hash=False)
+    id_column: str = "id"
+    stamp_column: str = "last_updated"
+    types: Mapping[str, str] = field(default_factory=dict, hash=False)
+    """The SQL types of the further columns that are not text."""
+    target_database: str | None = None
+    """Where its silver table is registered; by default in the lake's own database."""
+    target_table: str | None = None
+    """Its silver table; by default named like the feed."""
+    alias: str | None = None
+    """The view over its silver table; by default named like the source table."""
 
     @property
     def silver_table(self) -> str:
-        return self.name.lower()
+        return (self.target_table or self.name).lower()
 
     @property
-    def time_columns(self) -> tuple[str, str]:
-        return self.name_of("business_date"), "last_updated"
+    def alias_view(self) -> str:
+        return (self.alias or self.source_table).lower()
+
+    @property
+    def cursor_order(self) -> tuple[str, str]:
+        return self.stamp_column, self.id_column
+
+    @property
+    def time_columns(self) -> tuple[str, ...]:
+        return tuple(name for name in self.columns if self.type_of(name) == "timestamp_ntz")
 
     @property
     def business_columns(self) -> tuple[str, ...]:
         """The columns a writer sets: all but the id and the change stamp."""
-        return tuple(name for name in self.columns if name not in ("id", "last_updated"))
+        return tuple(name for name in self.columns if name not in self.cursor_order)
 
     @property
     def text_columns(self) -> tuple[str, ...]:
@@ -45,8 +64,13 @@ class Domain:
 
     @property
     def schema(self) -> StructType:
-        types = {"id": LongType(), **dict.fromkeys(self.time_columns, TimestampNTZType())}
-        return StructType([StructField(c, types.get(c, StringType())) for c in self.columns])
+        return StructType([StructField(c, _data_type(self.type_of(c))) for c in self.columns])
+
+    def type_of(self, column: str) -> str:
+        if column == self.id_column:
+            return "bigint"
+        is_time = column in (self.stamp_column, self.name_of("business_date"))
+        return "timestamp_ntz" if is_time else self.types.get(column, "string")
 
     def name_of(self, concept: str) -> str:
         return self.spellings.get(concept, concept)
@@ -130,12 +154,40 @@ ISSUE = Domain(
 DOMAINS = (PUR, GRN, ISSUE)
 
 
-def domain_named(name: str | Domain | None) -> Domain:
+def configured_domains(declarations: Iterable[Mapping[str, Any]]) -> tuple[Domain, ...]:
+    """The built-in feeds and those declared, as in a JSON file.
+
+    A declaration has the fields of ``Domain``, with ``columns`` mapping each name to its type.
+    """
+    domains = list(DOMAINS)
+    for declared in declarations:
+        types, key = dict(declared["columns"]), tuple(declared.get("natural_key", ()))
+        domain = Domain(**{**declared, "columns": tuple(types), "types": types, "natural_key": key})
+        if missing := set(domain.cursor_order) - set(domain.schema.names):
+            raise ValueError(f"feed {domain.name} does not list its columns {sorted(missing)}")
+        for other in domains:
+            if any(ours == theirs for ours, theirs in zip(_names(domain), _names(other))):
+                raise ValueError(f"feeds {domain.name} and {other.name} share a name")
+        domains.append(domain)
+    return tuple(domains)
+
+
+def domain_named(name: str | Domain | None, known: Sequence[Domain] = DOMAINS) -> Domain:
     """Resolve a feed name, in which case and spaces matter; a ``Domain`` stands for itself."""
     if isinstance(name, Domain):
         return name
-    for domain in DOMAINS:
+    for domain in known:
         if domain.name == name:
             return domain
-    known = ", ".join(domain.name for domain in DOMAINS)
-    raise ValueError(f"missing or unknown domain {name!r}; expected one of {known}")
+    names = ", ".join(domain.name for domain in known)
+    raise ValueError(f"missing or unknown domain {name!r}; expected one of {names}")
+
+
+def _names(domain: Domain) -> tuple[str, str, str]:
+    return domain.name.lower(), domain.silver_table, domain.alias_view
+
+
+def _data_type(sql_name: str) -> DataType:
+    """A type by its SQL name, without the session that ``DataType.fromDDL`` needs."""
+    name = {"bigint": "long", "int": "integer", "smallint": "short"}.get(sql_name, sql_name)
+    return StructField.fromJson({"name": "", "type": name}).dataType

@@ -38,6 +38,6 @@ def to_time(text: Column | str) -> Column:
 
 def to_declared_type(domain: Domain, name: str) -> Column:
     """Read the text column ``name`` as the type that the domain declares for it."""
-    if name == "id":
-        return to_id(name)
-    return to_time(name) if name in domain.time_columns else F.col(name)
+    declared = domain.type_of(name)
+    strict = {"bigint": to_id, "timestamp_ntz": to_time, "string": F.col}
+    return strict[declared](name) if declared in strict else F.col(name).try_cast(declared)

@@ -15,6 +15,8 @@ Feeds = Mapping[Domain, DataFrame]
 
 # The trimmed order number and item code, on which receipts are matched to order lines.
 ORDER_KEY = ("order_key", "item_key")
+ORDER_BUCKETS = 4_096
+_SERIAL_DIGITS = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,8 +46,8 @@ def stack(feeds: Feeds, columns: Callable[[Domain], Iterable[Column | str]]) ->
 
 
 def with_declared_types(texts: DataFrame, domain: Domain) -> DataFrame:
-    """Read the id and the times of lines that came as text; what is unreadable becomes null."""
-    names = ["id", *domain.time_columns]
+    """Give lines that came as text their declared types; what is unreadable becomes null."""
+    names = [name for name in domain.columns if domain.type_of(name) != "string"]
     return texts.withColumns({name: to_declared_type(domain, name) for name in names})
 
 
@@ -59,3 +61,13 @@ def with_filled_order_key(lines: DataFrame, domain: Domain) -> DataFrame:
     """Add the order key and keep the lines in which neither part is null or blank."""
     order, item = (F.col(name) for name in ORDER_KEY)
     return with_order_key(lines, domain).where((order != "") & (item != ""))
+
+
+def order_bucket() -> Column:
+    """The partition of an order key in tables that are read and rewritten by key.
+
+    Orders are numbered in sequence, and a day's changes concern mostly recent ones. The last
+    digits are left out so that those orders share a few buckets.
+    """
+    series = F.left("order_key", F.length("order_key") - _SERIAL_DIGITS)
+    return F.pmod(F.xxhash64(series), F.lit(ORDER_BUCKETS)).cast("string")

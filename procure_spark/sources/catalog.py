@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -15,6 +17,8 @@ Partition = tuple[str | None, ...]
 Locations = Mapping[Partition, str]
 
 _FOLDER_PROPERTY = "procure.folder"
+# How Spark spells null in a folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -44,13 +48,23 @@ class CatalogEntry:
         )
 
     def register(self, folder: str, schema: StructType, partitions: Locations) -> None:
-        """Create or replace the entry. It is completed aside, so no reader sees half of it."""
-        draft = replace(self, name=unique_name(self.name))
-        draft._create(folder, schema)
-        draft._add_partitions(partitions)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified_name}")
+        """Create the entry, or switch it to other files. Readers see all the old rows or the new.
+
+        Only when a column is lost or changes its type, which the catalog cannot do in place, is
+        the old entry dropped just before the new one takes its name.
+        """
+        exists = self.folder() is not None
+        if exists and set(map(_declaration, self.read().schema)) <= set(map(_declaration, schema)):
+            self._switch(folder, schema, partitions)
+            return
+        draft = self._draft(folder, schema, partitions)
+        if exists:
+            self.drop()
         self.spark.sql(f"ALTER TABLE {draft.qualified_name} RENAME TO {self.qualified_name}")
 
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.qualified_name}")
+
     def extend(self, schema: StructType, partitions: Locations) -> None:
         """Add the columns and partitions that the entry lacks, and pick up new files."""
         known = self.read().columns
@@ -60,6 +74,37 @@ class CatalogEntry:
         self._add_partitions(partitions)
         self.spark.catalog.refreshTable(self.qualified_name)
 
+    def _draft(self, folder: str, schema: StructType, partitions: Locations) -> CatalogEntry:
+        """A complete entry under a name that no reader knows."""
+        draft = replace(self, name=unique_name(self.name))
+        draft._create(folder, schema)
+        draft._add_partitions(partitions)
+        return draft
+
+    def _switch(self, folder: str, schema: StructType, partitions: Locations) -> None:
+        """Partitions that come or go point to an empty folder meanwhile, so one step moves rows."""
+        alter, empty = f"ALTER TABLE {self.qualified_name}", f"{posixpath.dirname(folder)}/empty"
+        self.extend(schema, {})
+        if self.partition_by:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
+            known = {partition_at(path) for (path,) in listed}
+            gone = known - partitions.keys()
+            self._add_partitions(dict.fromkeys(partitions.keys() - known, empty))
+            draft = self._draft(folder, schema, {**partitions, **dict.fromkeys(gone, empty)})
+            self._take_locations(draft)
+            draft.drop()
+            if gone:
+                self.spark.sql(f"{alter} DROP {', '.join(map(self._partition_spec, gone))}")
+        self.spark.sql(f"{alter} SET LOCATION {_literal(folder)}")
+        self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder)})")
+
+    def _take_locations(self, draft: CatalogEntry) -> None:
+        """Move all partitions in one catalog transaction; SQL would take a statement for each."""
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        no_filter = self.spark._jvm.scala.Option.empty()
+        moved = catalog.listPartitions(self.database, draft.name, no_filter)
+        catalog.alterPartitions(self.database, self.name, moved)
+
     def _create(self, folder: str, schema: StructType) -> None:
         columns = [_declaration(field) for field in schema if field.name not in self.partition_by]
         partitioned_by = ", ".join(f"`{column}` STRING" for column in self.partition_by)
@@ -74,11 +119,21 @@ class CatalogEntry:
     def _add_partitions(self, partitions: Locations) -> None:
         if not (self.partition_by and partitions):
             return
-        clauses = []
-        for values, folder in partitions.items():
-            pairs = (f"`{c}` = {_literal(value)}" for c, value in zip(self.partition_by, values))
-            clauses.append(f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(folder)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        clauses = " ".join(
+            f"{self._partition_spec(values)} LOCATION {_literal(folder)}"
+            for values, folder in partitions.items()
+        )
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {clauses}")
+
+    def _partition_spec(self, values: Partition) -> str:
+        pairs = (f"`{name}` = {_literal(value)}" for name, value in zip(self.partition_by, values))
+        return f"PARTITION ({', '.join(pairs)})"
+
+
+def partition_at(path: str) -> Partition:
+    """The values in a relative path such as ``year=2025/month=01``."""
+    texts = (unquote(name.partition("=")[2]) for name in path.split("/"))
+    return tuple(None if text == _NULL_PARTITION else text for text in texts)
 
 
 def _literal(text: str | None) -> str:

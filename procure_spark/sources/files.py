@@ -7,7 +7,8 @@ system with atomic renames and one writer per target.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from procure_spark.session import unique_name
 
 # The rename is what marks a write as finished, so Spark's own marker file is left out.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+CONCURRENT_RENAMES = 32
 
 
 class Files:
@@ -36,6 +38,14 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or ()
         return sorted(status.getPath().toString() for status in found)
 
+    def find(self, folder: str, name_pattern: str) -> list[str]:
+        """The files and folders under ``folder``, at any depth, whose names fit the pattern."""
+        found = []
+        while self._system.globStatus(self._path(f"{folder}/*")):
+            found += self.glob(f"{folder}/{name_pattern}")
+            folder += "/*"
+        return found
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files under ``folder`` and their bytes."""
         summary = self._system.getContentSummary(self._path(folder))
@@ -59,14 +69,30 @@ class Files:
         if self.exists(target):
             raise FileExistsError(target)
         self.make_folder(posixpath.dirname(target))
+        self._rename(source, target)
+
+    def merge_folders(self, targets: Mapping[str, str]) -> None:
+        """Move each folder to its target: whole if that is new, and otherwise its files.
+
+        Folders and files are renamed many at a time, with one call to the file system per file.
+        """
+
+        def plan(source: str, target: str) -> list[tuple[str, str]]:
+            if not self.exists(target):
+                self.make_folder(posixpath.dirname(target))
+                return [(source, target)]
+            return [(path, target + path.removeprefix(source)) for path in self.glob(f"{source}/*")]
+
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            planned = pool.map(plan, targets, targets.values())
+            renames = [pool.submit(self._rename, *move) for moves in planned for move in moves]
+        for rename in renames:
+            rename.result()
+
+    def _rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Move everything in folder ``source`` into folder ``target``; ``source`` itself stays."""
-        for path in self.glob(f"{source}/*"):
-            self.move(path, f"{target}/{posixpath.basename(path)}")
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new folder to write into. It is discarded unless it has been moved into place."""

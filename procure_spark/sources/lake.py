@@ -20,6 +20,8 @@ from procure_spark.sources.catalog import CatalogEntry
 from procure_spark.sources.files import Files
 from procure_spark.sources.tables import Journal, LakeTable
 
+_SCRATCH = "lake"
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str, database: str = "silver"):
@@ -30,17 +32,42 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared folder, with a database of its own."""
-        name = unique_name("lake")
+        name = unique_name(_SCRATCH)
         return cls(spark, f"{shared_folder(spark)}/{name}", database=name)
 
     def path(self, *parts: str) -> str:
         return "/".join((self.files.root, *parts))
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> LakeTable:
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), database: str | None = None
+    ) -> LakeTable:
         """The table of that name, in lower case. It need not have been written yet."""
-        entry = CatalogEntry(self.spark, self.database, name.lower(), tuple(partition_by))
+        database = (database or self.database).lower()
+        entry = CatalogEntry(self.spark, database, name.lower(), tuple(partition_by))
         return LakeTable(self.files, self.path("tables", entry.name), entry)
 
+    def qualified(self, name: str) -> str:
+        return CatalogEntry(self.spark, self.database, name).qualified_name
+
+    def create_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view in the catalog, and give this session its bare name too.
+
+        It takes on the columns that its tables gain later.
+        """
+        view = CatalogEntry(self.spark, self.database, name)
+        view.create_database(self.path("tables"))
+        qualified = view.qualified_name
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} WITH SCHEMA EVOLUTION AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS TABLE {qualified}")
+        return view.read()
+
+    def take_over_from_scratch(self, table: LakeTable) -> None:
+        """Free the table's name if an earlier scratch lake holds it. No file is touched."""
+        scratch = f"{Files(self.spark, shared_folder(self.spark)).root}/{_SCRATCH}_"
+        holder = table.entry.folder() or ""
+        if holder.startswith(scratch) and not holder.startswith(f"{table.root}/"):
+            table.entry.drop()
+
     def journal(self, name: str, schema: str | StructType) -> Journal:
         return Journal(self.spark, self.files, self.path("journals", name), schema)
 

@@ -8,20 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from procure_spark.session import small_frame, unique_name
-from procure_spark.sources.catalog import CatalogEntry, Partition
+from procure_spark.sources.catalog import CatalogEntry, Partition, partition_at
 from procure_spark.sources.files import NO_SUCCESS_MARKER, Files
 
+MANY_FILES = 16
+SMALL_FILE = 8 << 20
+
 # Lists the partition folders that a generation takes over from earlier ones.
 _KEPT_PARTITIONS = "_kept_partitions"
-# How Spark spells null in a folder name.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_once(
@@ -70,9 +70,6 @@ class Journal:
     def append_row(self, *values: object) -> None:
         self.append(small_frame(self.spark, [values], self.schema))
 
-    def entry_count(self) -> int:
-        return len(self.files.glob(f"{self.folder}/*"))
-
     def read(self, entry: str | None = None) -> DataFrame:
         """The rows of all entries, or of the named one."""
         folder = f"{self.folder}/{entry}" if entry else self.folder
@@ -115,6 +112,22 @@ class LakeTable:
             raise FileNotFoundError(f"table {self.name} has not been written to {self.root}")
         return small_frame(self.entry.spark, [], if_absent)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Make sure that the catalog has the table, empty if nothing has been written yet."""
+        if self._attach() is None:
+            folder = self._folder(self.generation() or 0)
+            self.files.make_folder(folder)
+            self._register(folder, schema)
+
+    def fragmented(self, among: Collection[Partition]) -> set[Partition]:
+        """Those of the partitions whose files are many and, on average, small.
+
+        A large partition gets there only after many small appends, so rewriting it then costs
+        a bounded amount per append.
+        """
+        usage = {p: self.files.usage(path) for p, path in self.partitions().items() if p in among}
+        return {p for p, (n, size) in usage.items() if n > MANY_FILES and size < n * SMALL_FILE}
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows, and any columns and partitions they bring; return the rows written.
 
@@ -128,13 +141,12 @@ class LakeTable:
 
         generation = self.generation()
         folder = self._folder(generation or 0)
-        partitions = self._partitions(folder)
-        for partition, staged in self._partitions(load).items():
-            if partition in partitions:
-                self.files.move_contents(staged, partitions[partition])
-            else:
-                partitions[partition] = folder + staged.removeprefix(load)
-                self.files.move(staged, partitions[partition])
+        # The load's own folder must stay behind, as the sign that the load was written.
+        self.files.make_folder(folder)
+        staged = self._partitions(load)
+        partitions = {values: folder + path.removeprefix(load) for values, path in staged.items()}
+        partitions |= self._partitions(folder)
+        self.files.merge_folders({path: partitions[values] for values, path in staged.items()})
 
         if generation is None:
             self._register(folder, rows.schema)
@@ -182,7 +194,7 @@ class LakeTable:
         listing = f"{folder}/{_KEPT_PARTITIONS}"
         if self.files.exists(listing):
             paths += [self.root + kept for kept in self.files.read_text(listing).splitlines()]
-        return {tuple(map(_value, path.split("/")[-len(columns) :])): path for path in paths}
+        return {partition_at("/".join(path.split("/")[-len(columns) :])): path for path in paths}
 
     def _attach(self) -> str | None:
         """Point the catalog at the current generation; None if there is none with a schema."""
@@ -203,8 +215,3 @@ class LakeTable:
             raise RuntimeError(f"{self.entry.qualified_name} exists, but not under {self.root}")
         self.entry.create_database(self.root.rpartition("/")[0])
         self.entry.register(folder, schema, self._partitions(folder))
-
-
-def _value(folder_name: str) -> str | None:
-    text = unquote(folder_name.partition("=")[2])
-    return None if text == _NULL_PARTITION else text

@@ -24,7 +24,12 @@ def file_stream(lake: Lake) -> DataStreamReader:
 
 
 def start_batches(
-    rows: DataFrame, lake: Lake, name: str, handle: BatchHandler, available_now: bool = True
+    rows: DataFrame,
+    lake: Lake,
+    name: str,
+    handle: BatchHandler,
+    available_now: bool = True,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, key)`` on each micro-batch and keep progress under ``name``.
 
@@ -39,7 +44,7 @@ def start_batches(
         lake.files.write_text(token_file, unique_name("stream"))
     token = lake.files.read_text(token_file)
 
-    writer = rows.writeStream
+    writer = rows.writeStream.outputMode(output_mode)
     if available_now:
         writer = writer.trigger(availableNow=True)
     with _STARTING:
@@ -47,6 +52,31 @@ def start_batches(
     return writer.start(checkpointLocation=checkpoint)
 
 
+def start_updates(
+    updates: DataFrame, lake: Lake, name: str, handle: BatchHandler, available_now: bool = True
+) -> StreamingQuery:
+    """``start_batches`` for the keys that each micro-batch touches in Spark's state store.
+
+    The state moves when a batch is computed, so the batch is first written aside: that computes
+    it once and whole, however often ``handle`` reads it.
+    """
+
+    def handle_stored(batch: DataFrame, key: str) -> None:
+        with lake.files.staging() as staged:
+            batch.write.parquet(staged)
+            handle(lake.spark.read.schema(batch.schema).parquet(staged), key)
+
+    return start_batches(updates, lake, name, handle_stored, available_now, "update")
+
+
+def starts_afresh(key: str) -> bool:
+    """Whether the batch is the first of its checkpoint.
+
+    Its state is empty and all input will come again, so it must replace what was stored before.
+    """
+    return key.endswith("_0")
+
+
 def catch_up(rows: DataFrame, lake: Lake, name: str, handle: BatchHandler) -> None:
     """Handle the batches that are waiting, then return or raise what ``handle`` raised.
 

@@ -1,28 +1,36 @@
 """Match receipts to orders as both feeds stream in, whichever side lands first.
 
-Either side may wait without limit. A stream-stream join would hold both feeds in its state
-store for ever, with all receipts of a blanket order in one partition of it. The waiting lines
-are kept in a journal instead, and each batch is matched against it with a salted join.
+Spark's state store tells which lines are new under their key. Those are matched, with a salted
+join, against the other side's waiting lines; a stream-stream join would instead hold all receipts
+of a blanket order in one partition. The waiting lines are partitioned by side and by
+``order_bucket``, so a batch reads only the buckets of its own keys, and a new receipt never reads
+the earlier receipts of its order. Each pair is written once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procure_spark.domains import GRN, PUR, Domain
-from procure_spark.operators.conform import ORDER_KEY, stack, with_filled_order_key
-from procure_spark.operators.skew import HotKeys, match_all
+from procure_spark.operators.conform import ORDER_KEY, order_bucket, stack, with_filled_order_key
+from procure_spark.operators.skew import HotKeys, lookup, match_all
+from procure_spark.sources.catalog import Partition
 from procure_spark.sources.lake import Lake
-from procure_spark.streaming.batches import start_batches
+from procure_spark.sources.tables import LakeTable
+from procure_spark.streaming.batches import start_updates, starts_afresh
 
 MATCHES_TABLE = "order_receipt_matches"
 
-_LINE = ("domain", "id", *ORDER_KEY)
+_PARTITIONS = ("side", "bucket")
+# The side of the rare rows which say that a known line had landed earlier than was thought.
+_REVISED = "revised"
 _SIGHTINGS_SCHEMA = (
     "domain string, id bigint, order_key string, item_key string, landed_at timestamp_ntz, "
-    "batch_key string"
+    "batch_key string, side string, bucket string"
 )
 _MATCHES_SCHEMA = (
     "order_key string, item_key string, pur_id bigint, pur_landed_at timestamp_ntz, "
@@ -34,49 +42,85 @@ def start_matching(
     lake: Lake, orders: DataFrame, receipts: DataFrame, available_now: bool = True
 ) -> StreamingQuery:
     """Append pairs to a table as they are found; read them with ``read_matches``."""
-    matches = lake.table(MATCHES_TABLE)
-    sightings = lake.journal(f"{matches.name}_sightings", _SIGHTINGS_SCHEMA)
+    matches, waiting = lake.table(MATCHES_TABLE), waiting_lines(lake)
+
+    def match(news: DataFrame, key: str) -> None:
+        news = news.withColumn("batch_key", F.lit(key))
+        if starts_afresh(key):
+            matches.replace(_pairs(news, news.limit(0)))
+            waiting.replace(news)
+            return
+        touched = {tuple(row) for row in news.select(*_PARTITIONS).distinct().collect()}
+        other = {PUR.name: GRN.name, GRN.name: PUR.name}
+        facing = {(other[side], bucket) for side, bucket in touched if side in other}
+        known = _read(waiting, facing).where(F.col("batch_key") != key)
+        matches.append(_pairs(news, known), load_id=key)
+        waiting.append(news, load_id=key)
+        if fragmented := waiting.fragmented(touched):
+            waiting.replace(_read(waiting, fragmented), only=fragmented)
+
     keyed = {PUR: with_filled_order_key(orders, PUR), GRN: with_filled_order_key(receipts, GRN)}
+    lines = stack(keyed, lambda _: ["id", *ORDER_KEY, "landed_at"])
+    return start_updates(_news(lines), lake, matches.name, match, available_now)
 
-    def match(batch: DataFrame, key: str) -> None:
-        sightings.append(_news(batch, sightings.read()).withColumn("batch_key", F.lit(key)), key)
 
-        seen = sightings.read()
-        is_new = F.col("batch_key") == key
-        new, old = seen.where(is_new), seen.where(~is_new)
-        hot = HotKeys.find_in_both(_side(seen, PUR), _side(seen, GRN), ORDER_KEY)
-        by_new_orders = match_all(_side(new, PUR), _side(seen, GRN), ORDER_KEY, *hot)
-        by_new_receipts = match_all(_side(old, PUR), _side(new, GRN), ORDER_KEY, *hot)
-        matches.append(by_new_orders.unionByName(by_new_receipts), load_id=key)
+def read_matches(lake: Lake) -> DataFrame:
+    """Each pair once, with when the lake first held both sides and which came first."""
+    pairs, waiting = lake.table(MATCHES_TABLE).read(if_absent=_MATCHES_SCHEMA), waiting_lines(lake)
+    if revised := [partition for partition in waiting.partitions() if partition[0] == _REVISED]:
+        for domain in (PUR, GRN):
+            landings = _side(_read(waiting, revised), domain)
+            *line, landed_at = landings.columns
+            earliest = landings.groupBy(*line).agg(F.min(landed_at).alias("earliest"))
+            pairs = lookup(pairs, earliest, line)
+            pairs = pairs.withColumn(landed_at, F.least(landed_at, "earliest")).drop("earliest")
+    return pairs.select(
+        "pur_id",
+        "grn_id",
+        F.col("order_key").alias("order_number"),
+        F.col("item_key").alias("item_code"),
+        F.greatest("pur_landed_at", "grn_landed_at").alias("matched_at"),
+        (F.col("grn_landed_at") < F.col("pur_landed_at")).alias("receipt_first"),
+    )
 
-    lines = stack(keyed, lambda _: ["id", *ORDER_KEY, "landed_at"])
-    return start_batches(lines, lake, matches.name, match, available_now)
 
+def waiting_lines(lake: Lake) -> LakeTable:
+    return lake.table(f"{MATCHES_TABLE}_waiting", _PARTITIONS)
 
-def read_matches(lake: Lake) -> DataFrame:
-    """Each pair once, with when the lake first held both sides and which came first.
 
-    A pair is stored again when an earlier landing of one of its lines turns up late.
+def _news(lines: DataFrame) -> DataFrame:
+    """A batch's lines that are new under their key, or landed earlier than was known.
+
+    In a stream, ``current_timestamp`` stands for the batch, and is the same if it is repeated.
     """
-    order_landed, receipt_landed = F.min("pur_landed_at"), F.min("grn_landed_at")
-    pairs = lake.table(MATCHES_TABLE).read(if_absent=_MATCHES_SCHEMA)
-    return pairs.groupBy("pur_id", "grn_id", *ORDER_KEY).agg(
-        F.greatest(order_landed, receipt_landed).alias("matched_at"),
-        (receipt_landed < order_landed).alias("receipt_first"),
-    ).withColumnsRenamed({"order_key": "order_number", "item_key": "item_code"})
+    seen = lines.withColumn("batch", F.current_timestamp()).groupBy("domain", "id", *ORDER_KEY)
+    earliest = seen.agg(
+        F.min(F.struct("landed_at", "batch")).alias("first"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+    )
+    return earliest.where(F.col("first.batch") == F.current_timestamp()).select(
+        "domain",
+        "id",
+        *ORDER_KEY,
+        "first.landed_at",
+        F.when(F.col("is_new"), F.col("domain")).otherwise(_REVISED).alias("side"),
+        order_bucket().alias("bucket"),
+    )
 
 
-def _news(batch: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The batch's lines that are new under their key, or landed earlier than was known.
+def _pairs(news: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs in which at least one line is new."""
+    new = news.where(F.col("side") != _REVISED)
+    both = new.unionByName(known)
+    hot = HotKeys.find_in_both(_side(both, PUR), _side(both, GRN), ORDER_KEY)
+    by_new_orders = match_all(_side(new, PUR), _side(both, GRN), ORDER_KEY, *hot)
+    by_new_receipts = match_all(_side(known, PUR), _side(new, GRN), ORDER_KEY, *hot)
+    return by_new_orders.unionByName(by_new_receipts).hint("rebalance")
 
-    Further versions of a line are dropped here, so they are not matched all over again. The
-    journal is narrowed to the batch's lines first, so a small batch does not shuffle all of it.
-    """
-    earliest = batch.groupBy(*_LINE).agg(F.min("landed_at").alias("landed_at"))
-    related = sightings.join(earliest, list(_LINE), "semi")
-    known = related.groupBy(*_LINE).agg(F.min("landed_at").alias("known_at"))
-    compared = earliest.join(known, list(_LINE), "left")
-    return compared.where("known_at IS NULL OR landed_at < known_at").drop("known_at")
+
+def _read(waiting: LakeTable, partitions: Collection[Partition]) -> DataFrame:
+    wanted = F.concat_ws("/", *_PARTITIONS).isin(["/".join(values) for values in partitions])
+    return waiting.read(if_absent=_SIGHTINGS_SCHEMA).where(wanted)
 
 
 def _side(sightings: DataFrame, domain: Domain) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from procure_spark.operators.conform import Feeds, pool
 from procure_spark.operators.survivors import longest_names
 from procure_spark.sources.lake import Lake
-from procure_spark.streaming.batches import start_batches
+from procure_spark.streaming.batches import start_updates, starts_afresh
 
 SUPPLIERS_TABLE = "suppliers"
 
@@ -21,9 +21,10 @@ _SUPPLIERS_SCHEMA = (
 def start_supplier_list(lake: Lake, exports: Feeds, available_now: bool = True) -> StreamingQuery:
     """After each batch, store every supplier's longest name and first and last change stamp.
 
-    All three are minima or maxima, so the stored list is all the state there is, and repeated
-    or late rows cannot disturb it.
+    Spark's state store keeps them by code, and a batch appends just the entries that it touches.
+    Once those make many small files, the table is folded to one row per supplier.
     """
+    table = lake.table(SUPPLIERS_TABLE)
     mentions = pool(exports, ["supplier_code", "supplier_name", "last_updated"]).select(
         "supplier_code",
         "supplier_name",
@@ -31,18 +32,24 @@ def start_supplier_list(lake: Lake, exports: Feeds, available_now: bool = True)
         F.col("last_updated").alias("last_seen"),
     )
 
-    def merge(batch: DataFrame, _: str) -> None:
-        known = batch.unionByName(read_supplier_list(lake))
-        merged = known.groupBy("supplier_code").agg(
-            longest_names("supplier_name")["supplier_name"].alias("supplier_name"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        lake.table(SUPPLIERS_TABLE).replace(merged)
+    def store(entries: DataFrame, key: str) -> None:
+        if starts_afresh(key):
+            table.replace(entries.hint("rebalance"))
+        elif table.append(entries.hint("rebalance"), load_id=key) and table.fragmented([()]):
+            table.replace(read_supplier_list(lake))
 
-    coded = mentions.where(F.col("supplier_code").isNotNull())
-    return start_batches(coded, lake, SUPPLIERS_TABLE, merge, available_now)
+    entries = _entries(mentions.where(F.col("supplier_code").isNotNull()))
+    return start_updates(entries, lake, SUPPLIERS_TABLE, store, available_now)
 
 
 def read_supplier_list(lake: Lake) -> DataFrame:
-    return lake.table(SUPPLIERS_TABLE).read(if_absent=_SUPPLIERS_SCHEMA)
+    return _entries(lake.table(SUPPLIERS_TABLE).read(if_absent=_SUPPLIERS_SCHEMA))
+
+
+def _entries(mentions: DataFrame) -> DataFrame:
+    """All three values are minima or maxima, so repeated or late rows cannot disturb them."""
+    return mentions.groupBy("supplier_code").agg(
+        longest_names("supplier_name")["supplier_name"].alias("supplier_name"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

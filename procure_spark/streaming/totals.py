@@ -1,26 +1,36 @@
-"""Keep daily receipt totals right while corrections stream in."""
+"""Keep daily receipt totals right while corrections stream in.
+
+Spark's state store holds the version that counts for each id. A batch reads and writes the state
+of its own ids alone, and yields which versions enter and leave the totals. The totals, which the
+calendar bounds, move by those differences and are never recomputed from all receipts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from procure_spark.functions.money import total
 from procure_spark.functions.parsing import to_number
-from procure_spark.operators.survivors import RECENCY
+from procure_spark.functions.times import time_text
 from procure_spark.sources.lake import Lake
-from procure_spark.streaming.batches import start_batches
+from procure_spark.streaming.batches import start_updates, starts_afresh
 
 TOTALS_TABLE = "receipt_daily_totals"
+# Neighbouring ids share an entry in the state store, which saves most calls into Python.
+IDS_PER_ENTRY = 512
 
-_TOTALS_SCHEMA = "day date, currency_code string, receipt_lines bigint, net_total decimal(38,4)"
-# The fields that decide which version is newer come first, so versions compare as structs.
-_VERSION = (
-    "struct<last_updated: timestamp_ntz, batch_path: string, "
-    "day: date, currency_code: string, amount: decimal(16,4)>"
+_TOTALS_SCHEMA = (
+    "day date, currency_code string, receipt_lines bigint, net_total decimal(38,4), "
+    "batch_key string"
 )
-_CHANGES_SCHEMA = f"id bigint, counted {_VERSION}, withdrawn {_VERSION}"
+_POSTING = "day int, currency_code string, amount decimal(16,4)"
 
 
 def start_daily_totals(
@@ -28,56 +38,85 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """After each batch, store the lines and net amount per receipt day and currency.
 
-    Only each id's newest version counts. A journal records which version replaced which; the
-    totals then move by that batch's differences and are never recomputed from all receipts.
+    Only each id's newest version counts. The totals name the last batch that moved them, so a
+    repeated batch moves nothing twice.
     """
-    changes = lake.journal(f"{TOTALS_TABLE}_changes", _CHANGES_SCHEMA)
-    version = F.struct(
-        *RECENCY,
-        F.col("grn_date").cast("date").alias("day"),
-        "currency_code",
-        to_number("net_amount").alias("amount"),
-    )
+    table = lake.table(TOTALS_TABLE)
 
-    def apply(batch: DataFrame, key: str) -> None:
-        changes.append(_replacements(batch, changes.read()), key)
-        totals = _moved(read_daily_totals(lake), changes.read(key))
-        # One generation per journal entry, so that a repeated batch moves nothing twice.
-        lake.table(TOTALS_TABLE).replace(totals, generation=changes.entry_count())
+    def apply(changes: DataFrame, key: str) -> None:
+        totals = table.read(if_absent=_TOTALS_SCHEMA).where(F.lit(not starts_afresh(key)))
+        if totals.where(F.col("batch_key") == key).isEmpty():
+            moved = _moved(totals.drop("batch_key"), changes)
+            table.replace(moved.withColumn("batch_key", F.lit(key)))
 
-    versions = receipts.select("id", version.alias("counted"))
-    return start_batches(versions, lake, TOTALS_TABLE, apply, available_now)
+    changes = _replacements(_versions(receipts))
+    return start_updates(changes, lake, TOTALS_TABLE, apply, available_now)
 
 
 def read_daily_totals(lake: Lake) -> DataFrame:
-    return lake.table(TOTALS_TABLE).read(if_absent=_TOTALS_SCHEMA)
+    return lake.table(TOTALS_TABLE).read(if_absent=_TOTALS_SCHEMA).drop("batch_key")
 
 
-def _replacements(batch: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each id's newest version in the batch, if it beats the one counted so far."""
-    so_far = changes.join(batch.select("id").distinct(), "id", "semi")
-    contenders = batch.unionByName(
-        so_far.select("id", F.col("counted").alias("withdrawn")), allowMissingColumns=True
+def _versions(receipts: DataFrame) -> DataFrame:
+    """Each row as one text that sorts by recency and ends, after a NUL, in what it posts."""
+    posting = F.struct(
+        F.unix_date(F.col("grn_date").cast("date")).alias("day"),
+        "currency_code",
+        to_number("net_amount").alias("amount"),
     )
-    newest = contenders.groupBy("id").agg(
-        F.max("counted").alias("counted"), F.max("withdrawn").alias("withdrawn")
+    parts = F.array(time_text(F.col("last_updated")), "batch_path", F.to_json(posting))
+    return receipts.select("id", F.array_join(parts, "\0", null_replacement="").alias("version"))
+
+
+def _replacements(versions: DataFrame) -> DataFrame:
+    """Each id's newest version in a batch, if it beats the one counted so far, beside that one.
+
+    The helpers are nested so that they travel with the task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest = pa.table(batch).group_by("id").aggregate([("version", "max")])
+            yield from newest.rename_columns(batch.column_names).to_batches()
+
+    def replace(
+        _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        before = dict(zip(*state.get)) if state.exists else {}
+        after = dict(before)
+        for chunk in chunks:
+            for line, version in zip(chunk["id"].tolist(), chunk["version"].tolist()):
+                after[line] = max(version, after.get(line, ""))
+        pairs = ((version, before.get(line)) for line, version in after.items())
+        changed = [(new, old) for new, old in pairs if new != old]
+        if changed:
+            state.update((list(after), list(after.values())))
+            yield pd.DataFrame(changed, columns=["counted", "withdrawn"])
+
+    thinned = versions.mapInArrow(thin_out, versions.schema)
+    entries = thinned.withColumn("entry", F.expr(f"id DIV {IDS_PER_ENTRY}")).groupBy("entry")
+    return entries.applyInPandasWithState(
+        replace,
+        outputStructType="counted string, withdrawn string",
+        stateStructType="ids array<bigint>, versions array<string>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return newest.where("withdrawn IS NULL OR counted > withdrawn")
 
 
 def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    def postings(version: Column, sign: int) -> DataFrame:
-        return changes.where(version.isNotNull()).select(
-            version["day"].alias("day"),
-            version["currency_code"].alias("currency_code"),
+    def postings(version: str, sign: int) -> DataFrame:
+        posting = F.from_json(F.substring_index(version, "\0", -1), _POSTING)
+        return changes.dropna(subset=version).withColumn("posting", posting).select(
+            F.date_from_unix_date("posting.day").alias("day"),
+            "posting.currency_code",
             F.lit(sign).alias("receipt_lines"),
-            (version["amount"] * sign).alias("net_total"),
+            (F.col("posting.amount") * sign).alias("net_total"),
         )
 
-    added, withdrawn = postings(F.col("counted"), 1), postings(F.col("withdrawn"), -1)
     return (
-        totals.unionByName(added)
-        .unionByName(withdrawn)
+        totals.unionByName(postings("counted", 1))
+        .unionByName(postings("withdrawn", -1))
         .groupBy("day", "currency_code")
         .agg(F.sum("receipt_lines").alias("receipt_lines"), total("net_total").alias("net_total"))
         .where("receipt_lines > 0")

@@ -1,13 +1,23 @@
+from itertools import product
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from procure_spark.domains import GRN, ISSUE, PUR
+from procure_spark.sources import tables
 from procure_spark.sources.silver import history_schema
 from procure_spark.sources.tables import LakeTable
 from procure_spark.streaming.change_log import read_change_log, start_change_log
 from procure_spark.streaming.jobs import stream_distinct_versions
-from procure_spark.streaming.matches import read_matches, start_matching
+from procure_spark.streaming.matches import read_matches, start_matching, waiting_lines
 from procure_spark.streaming.replay import export_stream
+from procure_spark.streaming.suppliers import (
+    SUPPLIERS_TABLE,
+    read_supplier_list,
+    start_supplier_list,
+)
 from procure_spark.streaming.totals import read_daily_totals, start_daily_totals
 from tests.support import at, exports, records, reset_progress, rows_of
 
@@ -93,3 +103,83 @@ def test_either_side_may_wait_and_an_earlier_landing_may_come_late(lake, run_twi
     deliver(lake, PUR, "id order_number item_code landed_at", (1, "P1", "A", T1))
     start().awaitTermination()
     assert rows_of(read_matches(lake)) == [(1, 7, "P1", "A", T2, False)]
+
+
+@pytest.mark.parametrize("writes_before_the_stop", [0, 1])
+def test_a_stop_and_then_a_reset_lose_no_batch(lake, monkeypatch, writes_before_the_stop):
+    starts = [
+        lambda: start_daily_totals(lake, feed(lake, GRN)),
+        lambda: start_matching(lake, feed(lake, PUR), feed(lake, GRN)),
+    ]
+    names = "id last_updated batch_path landed_at purchase_order_number item_code net_amount"
+
+    def stopping(write):
+        def write_or_not(*arguments, **options):
+            if writes_before_the_stop:
+                write(*arguments, **options)
+            raise OSError("stopped")
+
+        return write_or_not
+
+    deliver(lake, PUR, "id order_number item_code landed_at", (1, "P", "A", T1))
+    deliver(lake, GRN, names, (7, T1, "a", T1, "P", "A", "1"))
+    for start in starts:
+        start().awaitTermination()
+    deliver(lake, GRN, names, (8, T2, "b", T2, "P", "A", "2"))
+    for start in starts:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            for name in ("append", "replace"):
+                patch.setattr(LakeTable, name, stopping(getattr(LakeTable, name)))
+            start().awaitTermination()
+    reset_progress(lake)
+    for start in starts:
+        start().awaitTermination()
+    assert rows_of(read_daily_totals(lake)) == [(None, None, 2, 3)]
+    assert rows_of(read_matches(lake), "pur_id grn_id") == [(1, 7), (1, 8)]
+
+
+def test_a_small_batch_touches_only_the_state_of_its_own_keys(lake):
+    names = "id supplier_code last_updated batch_path"
+    starts = [
+        lambda: start_daily_totals(lake, feed(lake, GRN)),
+        lambda: start_supplier_list(lake, {GRN: feed(lake, GRN)}),
+    ]
+    for lines, stamp in ((range(100), T1), ([7], T2)):
+        deliver(lake, GRN, names, *[(10_000 * n, f"S{n}", stamp, "a") for n in lines])
+        for start in starts:
+            (query := start()).awaitTermination()
+            [state] = query.lastProgress.stateOperators
+            assert (state.numRowsTotal, state.numRowsUpdated) == (100, len(lines))
+    assert lake.table(SUPPLIERS_TABLE).read().count() == 101
+    updated = read_supplier_list(lake).where("last_seen > first_seen")
+    assert rows_of(updated) == [("S7", None, T1, T2)]
+
+
+def test_a_new_receipt_reads_only_the_orders_of_its_bucket(lake):
+    def run(receipt):
+        names = "id purchase_order_number item_code landed_at"
+        deliver(lake, GRN, names, (receipt, "NEW-0001", "A", T2))
+        start_matching(lake, feed(lake, PUR), feed(lake, GRN)).awaitTermination()
+
+    orders = [(1, "NEW-0001", "A", T1), (2, "OLD-0001", "A", T1)]
+    deliver(lake, PUR, "id order_number item_code landed_at", *orders)
+    run(7)
+    unneeded = waiting_lines(lake).read().where("id != 1").select("_metadata.file_path")
+    for (path,) in unneeded.collect():
+        Path(urlsplit(path).path).write_text("made unreadable for this test")
+    run(8)
+    assert rows_of(read_matches(lake), "pur_id grn_id") == [(1, 7), (1, 8)]
+
+
+def test_small_files_are_folded_without_changing_a_result(lake, monkeypatch):
+    monkeypatch.setattr(tables, "MANY_FILES", 1)
+    for number in range(3):
+        row = (number, "P", "A", "S", "x" * number, T1, T1)
+        for domain in (PUR, GRN):
+            names = f"id {domain.name_of('order_number')} item_code supplier_code supplier_name"
+            deliver(lake, domain, f"{names} last_updated landed_at", row)
+        start_matching(lake, feed(lake, PUR), feed(lake, GRN)).awaitTermination()
+        start_supplier_list(lake, {GRN: feed(lake, GRN)}).awaitTermination()
+    assert rows_of(read_matches(lake), "pur_id grn_id") == list(product(range(3), repeat=2))
+    assert len(waiting_lines(lake).read().inputFiles()) == 2
+    assert rows_of(lake.table(SUPPLIERS_TABLE).read()) == [("S", "xx", T1, T1)]

@@ -1,3 +1,7 @@
+from contextlib import suppress
+from itertools import count
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,15 +47,15 @@ def test_no_rows_leave_no_table(spark, lake, table):
 
 
 def test_an_append_that_stops_between_files_is_finished_by_its_repeat(spark, table, monkeypatch):
-    rows, move = things(spark, (1, "a"), (2, "b"), (3, "c")), Files.move
+    rows, rename = things(spark, (1, "a"), (2, "b"), (3, "c")), Files._rename
 
     def move_all_but_one(files, source, target):
         if target.endswith("part=b"):
             raise OSError("the file system went away")
-        move(files, source, target)
+        rename(files, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Files, "move", move_all_but_one)
+        patch.setattr(Files, "_rename", move_all_but_one)
         table.append(rows, load_id="one")
     for _ in range(2):
         table.append(rows, load_id="one")
@@ -66,22 +70,44 @@ def test_a_failed_replacement_leaves_the_old_table(spark, lake, table):
     assert not files_under(lake, "_staging")
 
 
-@pytest.mark.parametrize("statement", ["CREATE TABLE", "ADD IF NOT EXISTS", "DROP", "RENAME"])
-def test_a_stop_while_the_catalog_is_updated_leaves_the_new_table(
-    spark, table, monkeypatch, statement
+@pytest.mark.parametrize("partition_by", [["part"], []])
+def test_plain_sql_reads_the_old_or_the_new_rows_after_a_stop_at_any_statement(
+    spark, lake, monkeypatch, partition_by
 ):
-    table.replace(things(spark, (1, "a")))
-    run = spark.sql
+    old, new, run = [(1, "a"), (2, "b"), (3, None)], [(4, "a"), (5, "b"), (6, "c")], spark.sql
 
-    def run_until(text):
-        if statement in text:
+    def run_until_the_stop(text):
+        if not text.startswith("SHOW") and next(statements) == stop:
             raise OSError("the catalog went away")
         return run(text)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(spark, "sql", run_until)
-        table.replace(things(spark, (2, "b")))
-    assert rows_of(table.read()) == [(2, "b")]
+    for stop in count():
+        table, statements = lake.table(f"things_{stop}", partition_by), count()
+        table.replace(things(spark, *old))
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(spark, "sql", run_until_the_stop)
+            table.replace(things(spark, *new))
+            break
+        assert rows_of(spark.newSession().sql(f"TABLE {table.entry.qualified_name}")) in (old, new)
+        assert rows_of(table.read()) == new
+    assert stop > 1 and rows_of(table.read()) == new
+
+
+def test_a_replacement_may_lose_columns(spark, table):
+    table.replace(things(spark, (1, "a")).withColumn("note", F.lit("old")))
+    assert rows_of(table.replace(things(spark, (2, "b")))) == [(2, "b")]
+
+
+def test_the_files_of_an_append_are_renamed_side_by_side(spark, lake, monkeypatch):
+    table, rename, together = lake.table("numbers"), Files._rename, Barrier(8, timeout=60)
+
+    def rename_when_all_are_under_way(files, source, target):
+        if target.endswith(".parquet"):
+            together.wait()
+        rename(files, source, target)
+
+    monkeypatch.setattr(Files, "_rename", rename_when_all_are_under_way)
+    assert table.append(spark.range(80, numPartitions=8)) == table.read().count() == 80
 
 
 def test_a_first_registration_that_stops_halfway_is_done_again(spark, table, monkeypatch):
