@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import DOMAINS
-from procure_spark.functions.csv_text import RECORD, header_names
-from procure_spark.functions.parsing import to_time
-from procure_spark.sources.bronze import parse_records
+from procure_spark.functions.csv_text import (
+    RECORD,
+    field_value,
+    header_names,
+    split_fields,
+    split_records,
+)
+from procure_spark.functions.parsing import to_id, to_time
+from procure_spark.functions.rows import computed_once
 
 
 def landing_stats(files: DataFrame) -> DataFrame:
@@ -26,14 +32,12 @@ def landing_stats(files: DataFrame) -> DataFrame:
     )
 
     fault = F.col("fault")
-    unstamped = fault.isNull() & to_time(F.col("fields")[0]).isNull()
-    records = parse_records(files, ["last_updated"])
-    contents = records.groupBy("folder").agg(
+    contents = _checked_records(files).groupBy("folder").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("record_no") == 1).alias("filled_files"),
         F.count_if(fault == "ragged").alias("ragged_records"),
         F.count_if(fault == "bad_id").alias("bad_id_records"),
-        F.count_if(unstamped).alias("bad_stamp_records"),
+        F.count_if(fault == "bad_stamp").alias("bad_stamp_records"),
     )
     empty_files = (F.col("files") - F.col("filled_files")).alias("empty_files")
     return sizes.join(contents, "folder", "left").fillna(0).select(
@@ -42,6 +46,27 @@ def landing_stats(files: DataFrame) -> DataFrame:
     )
 
 
+def _checked_records(files: DataFrame) -> DataFrame:
+    """Each record's ``folder``, its ``record_no`` from 1 and its first ``fault``, if any."""
+
+    def field(name: str) -> Column:
+        return field_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    records = (
+        files.select("folder", computed_once(split_records(F.col("csv_text"))).alias("records"))
+        .withColumn("header", header_names(F.get("records", 0)))
+        .select("folder", "header", F.posexplode("records").alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("fields", computed_once(split_fields(F.col("record"))))
+    )
+    fault = (
+        F.when(F.size("fields") != F.size("header"), "ragged")
+        .when(to_id(field("id")).isNull(), "bad_id")
+        .when(to_time(field("last_updated")).isNull(), "bad_stamp")
+    )
+    return records.select("folder", "record_no", fault.alias("fault"))
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """Each header that a feed's files have had, when, and how it departs from the declared one.
 

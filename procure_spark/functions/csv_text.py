@@ -1,4 +1,4 @@
-"""Split CSV text whose columns are only known from its own header.
+"""CSV that is held in a text column, as in an archive of landed files.
 
 The dialect is that of the source database: commas between fields, LF after records, doubled
 quotes inside quoted fields, a bare empty field for null and ``""`` for the empty string.
@@ -36,3 +36,13 @@ def field_value(field: Column) -> Column:
 def header_names(first_record: Column) -> Column:
     """The column names that a file's first record lists."""
     return F.transform(split_fields(first_record), field_value)
+
+
+def record_text(values: Column) -> Column:
+    """The record that stands for an array of values."""
+
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, field), ",", null_replacement="")

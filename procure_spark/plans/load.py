@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
-from procure_spark.operators.conform import with_declared_types
-from procure_spark.operators.survivors import RECENCY, greatest_per_key
-from procure_spark.sources.bronze import landed_files, parse_records
+from procure_spark.functions.csv_text import record_text
+from procure_spark.functions.parsing import to_id
+from procure_spark.operators.conform import union_all, with_declared_types
+from procure_spark.sources.bronze import (
+    Header,
+    bronze_path,
+    files_by_header,
+    landed_files,
+    read_records,
+)
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import LINEAGE, PARTITIONS, silver_table, with_partitions
 from procure_spark.sources.tables import Journal
@@ -45,49 +54,88 @@ def load_folder(lake: Lake, domain: Domain) -> LoadReport:
 def load_files(
     lake: Lake, domain: Domain, files: DataFrame, load_id: str | None = None
 ) -> LoadReport:
-    """Append the newest record of each id in ``files`` to the domain's silver table.
+    """Append the newest record of each id in the ``landed_files`` to the domain's silver table.
 
     Headers may differ from file to file. Columns that a file lacks are null, and columns that
     the table lacks join it as text. A record with a wrong field count or an unreadable id is
     set aside; an unreadable time becomes null. Repeating a ``load_id`` adds nothing twice.
     """
-    checked = parse_records(files, domain.columns)
-    # One row per set of undeclared columns that the source has had, and one for all rejects.
-    layouts = (
-        checked.groupBy(F.when(F.col("fault").isNull(), F.col("other_columns")).alias("added"))
-        .agg(F.count("*").alias("records"), F.count_distinct("id").alias("ids"))
-        .collect()
+    layouts = files_by_header(files)
+    if not layouts:
+        return LoadReport()
+    added = sorted({name for header in layouts for name in header if name} - set(domain.columns))
+    columns = {name: name for name in domain.columns} | {name: _column_name(name) for name in added}
+    records = union_all(
+        _bound(read_records(lake, header, paths), header, columns, domain)
+        for header, paths in layouts.items()
     )
-    sound = [layout for layout in layouts if layout.added is not None]
-    records = sum(layout.records for layout in layouts)
-    rejected = records - sum(layout.records for layout in sound)
 
-    if rejected:
-        damaged = checked.where("fault IS NOT NULL")
-        set_aside = damaged.select("file_path", "record_no", "fault", "record").hint("rebalance")
+    damaged = F.col("_fault").isNotNull()
+    tallies = [
+        F.count("*").alias("records"),
+        F.count_if(damaged).alias("rejected"),
+        F.collect_set(F.when(damaged, F.col("_uri"))).alias("damaged_files"),
+    ]
+    seen = Observation()
+    rows = _newest(lake, domain, records.observe(seen, *tallies).where(~damaged))
+    written = silver_table(lake, domain).append(with_partitions(rows, domain.stamp_column), load_id)
+    # Nothing is observed if there was nothing to write, or an earlier attempt wrote it.
+    counts = seen.get if written else _observed(records, tallies)
+    if counts["rejected"]:
+        set_aside = _rejects(lake, records, list(counts["damaged_files"]))
         rejected_records(lake, domain).append(set_aside, load_id)
-    if not sound:
-        return LoadReport(records, rejected)
-
-    added = sorted({name for layout in sound for name in layout.added if name})
-    rows = _sound_rows(files, domain, added)
-    # A single extract holds each id once, which saves shuffling its rows by id.
-    if len(sound) > 1 or sound[0].ids < sound[0].records:
-        rows = greatest_per_key(rows, ["id"], [*RECENCY, "record_no"])
-    written = silver_table(lake, domain).append(with_partitions(rows.drop("record_no")), load_id)
-    return LoadReport(records, rejected, written)
-
-
-def _sound_rows(files: DataFrame, domain: Domain, added: list[str]) -> DataFrame:
-    names = [*domain.columns, *map(_column_name, added)]
-    records = parse_records(files, [*domain.columns, *added]).where("fault IS NULL")
-    texts = records.selectExpr(
-        *[f"fields[{index}] AS `{name}`" for index, name in enumerate(names)],
-        "file_path AS batch_path",
+    return LoadReport(counts["records"], counts["rejected"], written)
+
+
+def _observed(records: DataFrame, tallies: Sequence[Column]) -> dict[str, Any]:
+    """The tallies over whole records; Spark refuses a scan of nothing but the damaged text."""
+    seen = Observation()
+    records.observe(seen, *tallies).write.format("noop").mode("append").save()
+    return seen.get
+
+
+def _bound(
+    records: DataFrame, header: Header, columns: dict[str, str], domain: Domain
+) -> DataFrame:
+    """The table's columns as text, and each record's ``_uri``, ``_fault`` and ``_record``."""
+
+    def field(name: str) -> str:
+        return f"field_{header.index(name)}" if name in header else "CAST(NULL AS STRING)"
+
+    unreadable_id = to_id(F.expr(field(domain.id_column))).isNull()
+    fields = F.array(*records.columns[: len(header)])
+    return records.select(
+        *[F.expr(f"{field(name)} AS `{column}`") for name, column in columns.items()],
         "landed_at",
-        "record_no",
+        F.col("uri").alias("_uri"),
+        F.when(F.col("ragged").isNotNull(), "ragged").when(unreadable_id, "bad_id").alias("_fault"),
+        F.coalesce(F.btrim("ragged", F.lit("\n")), record_text(fields)).alias("_record"),
+    )
+
+
+def _newest(lake: Lake, domain: Domain, sound: DataFrame) -> DataFrame:
+    """One typed row per id. Spark keeps each task's best before the shuffle, so no id piles up."""
+    names = sound.drop("landed_at", "_uri", "_fault", "_record").columns
+    rows = with_declared_types(sound, domain).withColumns(
+        {"batch_path": bronze_path(lake, "_uri"), "_place": F.monotonically_increasing_id()}
+    )
+    newest_first = map(F.desc, [domain.stamp_column, "batch_path", "_place"])
+    rank = F.row_number().over(Window.partitionBy(domain.id_column).orderBy(*newest_first))
+    return rows.withColumn("_rank", rank).where("_rank = 1").select(*names, *LINEAGE)
+
+
+def _rejects(lake: Lake, records: DataFrame, damaged_files: Sequence[str]) -> DataFrame:
+    """The damaged records with their numbers. Only the files that hold one are read again."""
+    again = records.where(F.col("_uri").isin(damaged_files)).select(
+        "_uri",
+        F.col("_fault").alias("fault"),
+        F.when(F.col("_fault").isNotNull(), F.col("_record")).alias("record"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    return with_declared_types(texts, domain)
+    record_no = F.row_number().over(Window.partitionBy("_uri").orderBy("place"))
+    damaged = again.withColumn("record_no", record_no).where("fault IS NOT NULL")
+    file_path = bronze_path(lake, "_uri").alias("file_path")
+    return damaged.select(file_path, "record_no", "fault", "record")
 
 
 def _column_name(header_name: str) -> str:
@@ -96,7 +144,7 @@ def _column_name(header_name: str) -> str:
     Any other name is simplified and given a checksum, which keeps it apart from similar names
     and makes it the same in every load.
     """
-    reserved = (*LINEAGE, *PARTITIONS, "record_no")
+    reserved = (*LINEAGE, *PARTITIONS)
     if re.fullmatch("[a-z][a-z0-9_]*", header_name) and header_name not in reserved:
         return header_name
     simplified = re.sub("[^a-z0-9]+", "_", header_name.lower()).strip("_")

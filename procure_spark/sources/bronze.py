@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import posixpath
+import re
+import string
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,12 +19,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from procure_spark.domains import Domain
-from procure_spark.functions.csv_text import field_value, header_names, split_fields, split_records
-from procure_spark.functions.parsing import to_id
-from procure_spark.functions.rows import computed_once
 from procure_spark.sources.files import NO_SUCCESS_MARKER
 from procure_spark.sources.lake import Lake
 
+Header = tuple[str, ...]
+
 # Quoted line breaks keep a CSV file from being split, so each file is kept to one task's worth.
 MAX_RECORDS_PER_FILE = 100_000
 
@@ -42,6 +45,21 @@ _READ_OPTIONS = {
     # Spark would read "" as null too, unless null is given a spelling no database text can have.
     "nullValue": "\0null\0",
 }
+_TOLERANT_OPTIONS = {
+    **_READ_OPTIONS,
+    "enforceSchema": True,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "ragged",
+    # A parser that skips unused columns cannot tell how many fields a record has.
+    "columnPruning": False,
+}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Spark reads no file whose name starts with "_" or "." or ends in "._COPYING_". Archived files are
+# laid out with that character percent-encoded, and with any "%" that would read as such a code.
+_ESCAPED = r"(?<![^/])[_.]|\.(?=_COPYING_(?:/|\Z))|%(?=5F|2E|25)"
+_ESCAPES = {"%5F": "_", "%2E": ".", "%25": "%"}
+_WRITERS_MARKERS = ("/_SUCCESS", ".crc")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -53,7 +71,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | None) -> Dat
     """Read sound files that all have the same header; without a schema, every column is text.
 
     A header that differs from the schema, or a damaged record, fails the read. Folders that
-    other hands have written to are read with ``landed_files`` and ``parse_records``.
+    other hands have written to are read with ``files_by_header`` and ``read_records``.
     """
     return spark.read.options(**_READ_OPTIONS).csv(folder, schema)
 
@@ -61,64 +79,70 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | None) -> Dat
 def landed_files(
     lake: Lake, domain: Domain, reader: DataFrameReader | DataStreamReader
 ) -> DataFrame:
-    """``(file_path, landed_at, csv_text)`` of each file under the domain's folder, at any depth.
+    """``path`` and ``uri`` of each file under the domain's folder, at any depth. None is opened.
 
-    ``file_path`` is relative to the bronze folder and ``landed_at`` is in UTC.
+    Raises if the folder holds anything that Spark would pass over in silence.
     """
-    files = reader.text(lake.path("bronze", domain.name), wholetext=True, recursiveFileLookup=True)
-    encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    depth = urlsplit(lake.files.uri(lake.path("bronze"))).path.count("/")
-    written = F.col("_metadata.file_modification_time")
-    return files.select(
-        F.regexp_replace(path, f"^(/[^/]+){{{depth}}}/", "").alias("file_path"),
-        _in_utc(written).alias("landed_at"),
-        F.col("value").alias("csv_text"),
-    )
+    folder = lake.path("bronze", domain.name)
+    hidden = [p for p in lake.files.find(folder, "[_.]*") if not p.endswith(_WRITERS_MARKERS)]
+    if hidden:
+        raise ValueError(f"cannot load {len(hidden)} hidden names such as {hidden[0]}; rename them")
+    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+    files = listing.load(folder, recursiveFileLookup=True)
+    return files.select("path", F.col("_metadata.file_path").alias("uri"))
 
 
-def _in_utc(instant: Column) -> Column:
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+def files_by_header(files: DataFrame) -> dict[Header, list[str]]:
+    """The paths of the ``landed_files`` that hold a record, grouped by their column names.
 
+    Spark binds all files of one CSV scan by position, so each header needs a scan of its own.
+    The executors read just the start of each file.
+    """
 
-def parse_records(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """One row per record of each ``csv_text``, its fields bound by its own file's header.
+    def header_of(uri: str) -> list[str] | None:
+        ascii_uri = quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation)
+        system, path = FileSystem.from_uri(ascii_uri)
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace", "") as text:
+            header = next(filter(None, csv.reader(text)), None)
+            return header if text.read(1) else None
+
+    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = pa.array(map(header_of, batch["uri"].to_pylist()), pa.list_(pa.string()))
+            yield pa.record_batch({"header": headers, "path": batch["path"]})
 
-    Spark's CSV reader binds all files of a scan by position, and cannot tell a short record from
-    one that ends in nulls once columns are pruned. The result has the files' other columns and:
+    headed = files.mapInArrow(read_headers, "header array<string>, path string").dropna()
+    groups = headed.groupBy("header").agg(F.sort_array(F.collect_list("path")))
+    return {tuple(header): paths for header, paths in sorted(groups.collect())}
 
-    - ``record_no``, from 1, the ``record`` as written and its ``id``;
-    - ``fields``: an array of the ``wanted`` columns as text, null where the file lacks one;
-    - ``other_columns``: the names in the file's header that were not wanted;
-    - ``fault``: ``'ragged'`` for a wrong field count, ``'bad_id'`` for an unreadable id, or null.
+
+def read_records(lake: Lake, header: Header, paths: Sequence[str]) -> DataFrame:
+    """The records of files that share a header, streamed by Spark's CSV reader.
+
+    ``field_0``, ``field_1``, ... are text. ``ragged`` is the record as written if it has too few
+    or too many fields. ``uri`` names its file, and ``landed_at`` is that file's time in UTC.
     """
+    fields = [f"field_{place}" for place in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in [*fields, "ragged"])
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    records = lake.spark.read.options(**_TOLERANT_OPTIONS).csv(literal_paths, schema)
+    landed_at = _in_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    return records.select("*", F.col("_metadata.file_path").alias("uri"), landed_at)
+
+
+def bronze_path(lake: Lake, uri: Column | str) -> Column:
+    """A landed file's path relative to the bronze folder, as it was before any escaping."""
+    depth = urlsplit(lake.files.uri(lake.path("bronze"))).path.count("/")
+    encoded = F.regexp_replace(uri, f"^[^/]*+(//[^/]*+)?(/[^/]++){{{depth}}}/", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    for code, character in _ESCAPES.items():
+        path = F.replace(path, F.lit(code), F.lit(character))
+    return path
+
 
-    def place(name: Column) -> Column:
-        return F.array_position("header", name).cast("int") - 1
-
-    kept = [name for name in files.columns if name != "csv_text"]
-    names = F.lit(list(wanted))
-    layout = {
-        "width": F.size("header"),
-        "id_place": place(F.lit("id")),
-        "places": F.transform(names, place),
-        "other_columns": F.array_except("header", names),
-    }
-    records = (
-        files.select(*kept, computed_once(split_records(F.col("csv_text"))).alias("records"))
-        .withColumn("header", header_names(F.get("records", 0)))
-        .withColumns(layout)
-        .select(*kept, "header", *layout, F.posexplode("records").alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("raw", computed_once(split_fields(F.col("record"))))
-    )
-    fields = F.transform(F.transform("places", lambda at: F.get("raw", at)), field_value)
-    record_id = to_id(field_value(F.get("raw", "id_place")))
-    fault = F.when(F.size("raw") != F.col("width"), "ragged").when(record_id.isNull(), "bad_id")
-    parsed = {"id": record_id, "fields": fields, "fault": fault}
-    shown = [*kept, "record_no", "record", "other_columns", *parsed]
-    return records.withColumns(parsed).select(*shown)
+def _in_utc(instant: Column) -> Column:
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
 
 
 def restore_files(lake: Lake, archive: DataFrame) -> int:
@@ -127,24 +151,24 @@ def restore_files(lake: Lake, archive: DataFrame) -> int:
     The executors write. Each file appears under its name only once it is complete, so a task
     can be run again, and a file that is there already is left as it is.
     """
-    bronze = lake.files.uri(lake.path("bronze")).replace("s3a://", "s3://", 1)
+    lake_uri = lake.files.uri(lake.path()).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(bronze)
+        system, root = FileSystem.from_uri(lake_uri)
         written = 0
         for batch in batches:
-            for file_path, text in zip(batch["file_path"], batch["csv_text"]):
-                target = posixpath.normpath(f"{root}/{file_path.as_py()}")
-                if not target.startswith(f"{root}/"):
-                    raise ValueError(f"{file_path.as_py()!r} lies outside the bronze folder")
+            for file_path, text in zip(batch["file_path"].to_pylist(), batch["csv_text"]):
+                if ".." in file_path.split("/"):
+                    raise ValueError(f"{file_path!r} may lie outside the bronze folder")
+                escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", file_path)
+                draft, target = f"{root}/_staging/{uuid.uuid4().hex}", f"{root}/bronze/{escaped}"
                 if system.get_file_info(target).is_file:
                     continue
-                folder = posixpath.dirname(target)
-                hidden = f"{folder}/.{uuid.uuid4().hex}"
-                system.create_dir(folder)
-                with system.open_output_stream(hidden, compression=None) as out:
+                for path in (draft, target):
+                    system.create_dir(posixpath.dirname(path))
+                with system.open_output_stream(draft, compression=None) as out:
                     out.write(text.as_buffer())
-                system.move(hidden, target)
+                system.move(draft, target)
                 written += 1
         yield pa.record_batch({"files": [written]})
 

@@ -31,9 +31,8 @@ def silver_schema(domain: Domain) -> StructType:
     return history_schema(domain).add("year", StringType()).add("month", StringType())
 
 
-def with_partitions(rows: DataFrame) -> DataFrame:
-    """Add ``year`` and ``month`` of ``last_updated`` as zero-padded text, null if it is null."""
-    stamp = "last_updated"
+def with_partitions(rows: DataFrame, stamp: str = "last_updated") -> DataFrame:
+    """Add ``year`` and ``month`` of the change stamp as zero-padded text, null if it is null."""
     return rows.withColumns({"year": year_text(stamp), "month": month_text(stamp)})
 
 
@@ -49,7 +48,7 @@ def in_partitions(partitions: Iterable[Partition]) -> Column:
 
 
 def silver_table(lake: Lake, domain: Domain) -> LakeTable:
-    return lake.table(domain.silver_table, PARTITIONS)
+    return lake.table(domain.silver_table, PARTITIONS, domain.target_database)
 
 
 def read_silver(lake: Lake, domain: Domain) -> DataFrame:

@@ -83,3 +83,29 @@ def test_an_archive_cannot_write_outside_bronze(spark, lake):
     archive = small_frame(spark, [("../escaped.csv", "id\n")], "file_path string, csv_text string")
     with pytest.raises(Exception, match="outside the bronze folder"):
         restore_files(lake, archive)
+
+
+@pytest.mark.parametrize("load", [load_folder, load_new_files])
+def test_files_are_loaded_whatever_their_names(spark, lake, load):
+    names = ["_x.csv", ".x.csv", "_dir/x.csv", "%5Fx.csv", "x._COPYING_", "[a] *+{b}?%", "é\\.csv"]
+    archive = [(f"PUR/{name}", f"id\n{number}\n") for number, name in enumerate(names)]
+    restore_files(lake, small_frame(spark, archive, "file_path string, csv_text string"))
+    load(lake, PUR)
+    loaded = rows_of(read_silver(lake, PUR), "id batch_path")
+    assert loaded == [(number, f"PUR/{name}") for number, name in enumerate(names)]
+
+
+@pytest.mark.parametrize("name", ["_x.csv", "a/.x.csv", "a/_dir/x.csv"])
+def test_a_file_that_spark_would_pass_over_fails_the_load(lake, name):
+    land(lake, "_SUCCESS", "")
+    assert load_new_files(lake, PUR) == []
+    land(lake, name, "id\n1\n")
+    with pytest.raises(ValueError, match="hidden"):
+        load_new_files(lake, PUR)
+
+
+def test_a_load_of_nothing_but_damaged_records_reports_them(lake):
+    land(lake, "1.csv", 'um,item_name\nkg,"a ""b"""\n')
+    assert load_folder(lake, PUR) == LoadReport(records_read=1, records_rejected=1)
+    rejects = rejected_records(lake, PUR).read()
+    assert rows_of(rejects, "fault record") == [("bad_id", 'kg,"a ""b"""')]
