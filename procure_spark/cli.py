@@ -12,13 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procure_spark.domains import DOMAINS, domain_named
+from procure_spark.domains import DOMAINS, Domain, configured_domains, domain_named
 from procure_spark.gold.reconciliation import VALUE_GROUPS
-from procure_spark.gold.views import VERSIONS, publish_gold, store_gold
+from procure_spark.gold.views import VERSIONS, publish_aliases, publish_gold, store_gold
 from procure_spark.plans.extract import DEFAULT_ROW_LIMIT, extract
 from procure_spark.plans.increment import SCHEDULED_ROW_LIMIT, run_increment
 from procure_spark.plans.maintenance import compact
-from procure_spark.plans.requests import requested_domains
+from procure_spark.plans.requests import run_request
 from procure_spark.session import build_session
 from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.database import Database
@@ -31,13 +31,17 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOB_PACKAGES = (
     "plans", "gold", "rules", "history", "audits", "reports", "streaming", "matching", "models",
 )
-FEED_NAMES = [domain.name for domain in DOMAINS]
 SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    try:
+        _resolve_feeds(options)
+    except ValueError as fault:
+        parser.error(str(fault))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("procure_spark").setLevel(logging.INFO)
     return options.command(options) or 0
@@ -54,14 +58,24 @@ def named_jobs() -> dict[str, Job]:
     }
 
 
+def _resolve_feeds(options: Namespace) -> None:
+    """Turn the feed names among the options into feeds, built in or configured."""
+    if "domain" in options:
+        options.domain = domain_named(options.domain, options.feeds)
+    if "domains" in options:
+        named = options.domains or options.feeds
+        options.domains = [domain_named(name, options.feeds) for name in named]
+
+
 def _run(options: Namespace) -> int:
     """Extract and load the next page of each feed; the status is 1 if any of them failed."""
     lake = _lake(options)
-    domains = options.domains
-    if options.request is not None:
-        domains = requested_domains(lake.spark, options.request)
-    report = run_increment(lake, _source(lake.spark, options), domains, options.row_limit)
-    report.show(SHOWN_ROWS, truncate=False)
+    source = _source(lake.spark, options)
+    if options.request is None:
+        report = run_increment(lake, source, options.domains, options.row_limit)
+    else:
+        report = run_request(lake, source, options.request, options.feeds, options.row_limit)
+    _print_whole(report)
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
@@ -73,26 +87,26 @@ def _extract(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load a feed's unread bronze files into silver, whoever landed them."""
-    for report in load_new_files(_lake(options), domain_named(options.domain)):
+    for report in load_new_files(_lake(options), options.domain):
         print(report)
 
 
 def _compact(options: Namespace) -> None:
     """Rewrite a feed's silver table without superseded versions and small files."""
-    report = compact(_lake(options), domain_named(options.domain))
-    report.orderBy("year", "month").show(SHOWN_ROWS)
+    _print_whole(compact(_lake(options), options.domain).orderBy("year", "month"))
 
 
 def _publish(options: Namespace) -> None:
-    """Store the five business views as tables, for readers in other sessions."""
-    print(*store_gold(_lake(options), options.versions, options.attribute_by), sep="\n")
+    """Create the aliases and business views in the catalog, and store snapshots if asked."""
+    lake = _published(options)
+    if options.snapshots:
+        store_gold(lake, options.versions, options.attribute_by)
+    _print_whole(lake.spark.sql(f"SHOW TABLES IN `{lake.database}`").where("NOT isTemporary"))
 
 
 def _sql(options: Namespace) -> None:
     """Run a SQL statement over the aliases and business views."""
-    lake = _lake(options)
-    publish_gold(lake, options.versions, options.attribute_by)
-    _deliver(lake.spark.sql(options.statement), options)
+    _deliver(_published(options).spark.sql(options.statement), options)
 
 
 def _job(options: Namespace) -> None:
@@ -110,6 +124,13 @@ def _lake(options: Namespace) -> Lake:
     return Lake(build_session(), options.lake, options.database)
 
 
+def _published(options: Namespace) -> Lake:
+    lake = _lake(options)
+    publish_aliases(lake, options.versions, options.feeds[len(DOMAINS) :])
+    publish_gold(lake, options.versions, options.attribute_by)
+    return lake
+
+
 def _source(spark: SparkSession, options: Namespace) -> ChangeSource:
     if options.dataset:
         return Dataset(spark, options.dataset)
@@ -124,6 +145,14 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _print_whole(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
+
+
+def _feeds(path: str) -> tuple[Domain, ...]:
+    return configured_domains(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _row_limit(text: str) -> int | None:
     if text == "all":
         return None
@@ -136,10 +165,11 @@ def _parser() -> ArgumentParser:
     lake, source, feed, views, output = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--database", default="silver", help="its database in the catalog")
+    lake.add_argument("--feeds", type=_feeds, default=DOMAINS, help="a JSON list of further feeds")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--jdbc", type=Path, help="a JSON file with the url and other JDBC options")
     origin.add_argument("--dataset", help="a folder with Parquet copies of the source tables")
-    feed.add_argument("domain", choices=FEED_NAMES)
+    feed.add_argument("domain", help="a feed's name, such as GRN")
     views.add_argument("--versions", choices=VERSIONS, default="all")
     views.add_argument("--attribute-by", choices=VALUE_GROUPS, default="order_item")
     output.add_argument("--output", help="a new Parquet folder; without it, rows are printed")
@@ -154,13 +184,13 @@ def _parser() -> ArgumentParser:
 
     run, land = add("run", _run, lake, source), add("extract", _extract, lake, source, feed)
     feeds = run.add_mutually_exclusive_group()
-    feeds.add_argument("--domains", nargs="+", choices=FEED_NAMES, default=FEED_NAMES)
+    feeds.add_argument("--domains", nargs="+", help="by default all feeds")
     feeds.add_argument("--request", help='JSON such as {"processes": [{"process": "GRN"}]}')
     for paged, default in ((run, SCHEDULED_ROW_LIMIT), (land, DEFAULT_ROW_LIMIT)):
         paged.add_argument("--row-limit", type=_row_limit, default=default, help="rows, or 'all'")
     add("load", _load, lake, feed)
     add("compact", _compact, lake, feed)
-    add("publish", _publish, lake, views)
+    add("publish", _publish, lake, views).add_argument("--snapshots", action="store_true")
     add("sql", _sql, lake, views, output).add_argument("statement")
     job = add("job", _job, output)
     job.add_argument("name", choices=named_jobs(), metavar="NAME")

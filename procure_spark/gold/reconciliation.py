@@ -15,17 +15,18 @@ from procure_spark.functions.times import reversed_time
 from procure_spark.operators.conform import ORDER_KEY, with_order_key
 from procure_spark.operators.skew import HotKeys, lookup, match_all
 from procure_spark.operators.survivors import RECENCY, newest_rows
-from procure_spark.session import materialize
 
 # The order lines that share one showing of the value. Order numbers and item codes count as
 # stored here, so 'P4' and 'P4 ' share their receipts but each keeps its value.
 VALUE_GROUPS = {"order_item": ("order_number", "item_code"), "line": ("id",)}
 
-_ORDER_DETAILS = (
+ORDER_DETAILS = (
     "supplier_code", "supplier_name", "department", "department_name", "cost_project",
     "cost_project_name", "rate",
 )
 
+_COPIES_PER_ARRAY = 1 << 16
+
 
 def reconcile(
     orders: DataFrame,
@@ -33,7 +34,7 @@ def reconcile(
     attribute_by: str = "order_item",
     hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
-    """The reconciliation view.
+    """The reconciliation as a lazy plan, which reads its inputs anew each time it is run.
 
     ``pur_order_value`` is the order's value on the row of its earliest receipt and the text
     ``'0'`` on all others. By default that happens once per order and item, so further lines of
@@ -42,7 +43,7 @@ def reconcile(
     from ``find_hot_keys`` to measure the keys on something cheaper to compute than the inputs.
     """
     orders = orders.select(
-        "id", "order_date", "item_category_code", "item_code", "order_number", *_ORDER_DETAILS,
+        "id", "order_date", "item_category_code", "item_code", "order_number", *ORDER_DETAILS,
         "order_value", *_recency(orders),
     )
     receipts = receipts.select(
@@ -54,7 +55,7 @@ def reconcile(
         "item_category_code",
         F.col("item_code").alias("pur_item_code"),
         F.col("order_number").alias("pur_order_number"),
-        *_ORDER_DETAILS,
+        *ORDER_DETAILS,
         "pur_order_value",
         "grn_date",
         "grn_number",
@@ -98,9 +99,7 @@ def attribute_once(
     A group's first row is that of its earliest receipt (undated ones last, then by id) and its
     lowest order id; among versions of one id the newest comes first.
     """
-    if attribute_by not in VALUE_GROUPS:
-        raise ValueError(f"attribute_by must be one of {list(VALUE_GROUPS)}, not {attribute_by!r}")
-    group = [*ORDER_KEY, *VALUE_GROUPS[attribute_by]]
+    group = [*ORDER_KEY, *value_group(attribute_by)]
     hot_orders, hot_receipts = hot or find_hot_keys(orders, receipts)
 
     # In both ranks the greatest value comes first.
@@ -125,6 +124,12 @@ def attribute_once(
     return pairs.withColumn("pur_order_value", value).drop("is_first")
 
 
+def value_group(attribute_by: str) -> tuple[str, ...]:
+    if attribute_by not in VALUE_GROUPS:
+        raise ValueError(f"attribute_by must be one of {list(VALUE_GROUPS)}, not {attribute_by!r}")
+    return VALUE_GROUPS[attribute_by]
+
+
 def _recency(lines: DataFrame) -> tuple[str, ...]:
     return RECENCY if "batch_path" in lines.columns else ()
 
@@ -164,8 +169,17 @@ def _pair_by_aggregates(
 
 
 def _without_ties(lines: DataFrame, rank: str) -> DataFrame:
-    """The lines, picked out of their table once, with a rank that tells even exact copies apart."""
-    return materialize(lines.withColumn(rank, F.struct(rank, F.monotonically_increasing_id())))
+    """The lines with a rank that tells even exact copies apart: they are counted and numbered."""
+    last, first = F.col("count") - 1, F.col("first_copy")
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, last))
+    return (
+        lines.groupBy(*lines.columns)
+        .count()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
+        .withColumn("copy", F.explode(numbers))
+        .withColumn(rank, F.struct(rank, F.xxhash64(*lines.columns), "copy"))
+        .select(*lines.columns)
+    )
 
 
 def _leads(side: str) -> Column:

@@ -1,33 +1,41 @@
 """Publish silver and gold under the names that analysts use in SQL.
 
-The views belong to the session and hold no data. Publish them again after a load.
+The views are kept in the lake's database in the catalog. They hold no rows, so they are published
+once and show every later load. The publishing session can also use their names unqualified.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procure_spark.domains import DOMAINS, GRN, PUR, Domain
+from procure_spark.gold import definitions
 from procure_spark.gold.masters import ITEMS, MASTERS, build_master
-from procure_spark.gold.reconciliation import find_hot_keys, reconcile
+from procure_spark.gold.reconciliation import reconcile
 from procure_spark.operators.conform import union_all
-from procure_spark.operators.survivors import RECENCY
+from procure_spark.operators.skew import min_hot_rows
+from procure_spark.session import FILE_CACHE_SETTING, shuffle_partitions, side_by_side
 from procure_spark.sources.lake import Lake
-from procure_spark.sources.silver import read_silver
+from procure_spark.sources.silver import silver_schema, silver_table
 
 RECONCILIATION_VIEW = "pur_grn"
 VERSIONS = ("all", "latest")
+SNAPSHOT_SUFFIX = "_snapshot"
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view, and return it as read by name."""
+    """Create or replace a view of this session alone, and return it as read by name."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
 
-def publish_aliases(lake: Lake, versions: str = "all") -> dict[Domain, DataFrame]:
-    """Expose each silver table under the name of its source table.
+def publish_aliases(
+    lake: Lake, versions: str = "all", domains: Sequence[Domain] = DOMAINS
+) -> dict[Domain, DataFrame]:
+    """Expose each silver table under its alias. A feed without rows yet gets an empty table.
 
     Silver keeps a row for every load that brought a line. With ``versions="all"`` they all
     show, so a corrected line counts twice; ``"latest"`` shows each id once.
@@ -35,42 +43,82 @@ def publish_aliases(lake: Lake, versions: str = "all") -> dict[Domain, DataFrame
     if versions not in VERSIONS:
         raise ValueError(f"versions must be one of {VERSIONS}, not {versions!r}")
     aliases = {}
-    for domain in DOMAINS:
-        rows = read_silver(lake, domain)
-        shown = _latest(rows) if versions == "latest" else rows
-        aliases[domain] = publish(shown, domain.source_table)
+    for domain in domains:
+        table = silver_table(lake, domain)
+        table.create_if_absent(silver_schema(domain))
+        query = f"SELECT * FROM {table.entry.qualified_name}"
+        if versions == "latest":
+            query = definitions.latest_versions(domain, table.entry.qualified_name)
+        aliases[domain] = lake.create_view(domain.alias_view, query)
     return aliases
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """``newest_rows`` as a rank, so that a query reads only the columns it selects.
-
-    Spark applies the rank limit in each task before the shuffle, so no id piles up.
-    """
-    newest_first = Window.partitionBy("id").orderBy(*map(F.desc, RECENCY))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
-
-
 def publish_gold(
     lake: Lake, versions: str = "all", attribute_by: str = "order_item"
 ) -> dict[str, DataFrame]:
     """Publish the aliases and, over them, the five business views; return those by name."""
-    feeds = publish_aliases(lake, versions)
-    views = {master.view: build_master(master, feeds) for master in MASTERS}
-    hot = find_hot_keys(read_silver(lake, PUR), read_silver(lake, GRN))
-    views[RECONCILIATION_VIEW] = reconcile(feeds[PUR], feeds[GRN], attribute_by, hot)
-    return {name: publish(rows, name) for name, rows in views.items()}
+    publish_aliases(lake, versions)
+    aliases = {domain: lake.qualified(domain.alias_view) for domain in DOMAINS}
+    queries = {master.view: definitions.master_list(master, aliases) for master in MASTERS}
+    queries[RECONCILIATION_VIEW] = definitions.reconciliation(
+        [aliases[PUR], aliases[GRN]],
+        [silver_table(lake, domain).entry.qualified_name for domain in (PUR, GRN)],
+        attribute_by,
+        shuffle_partitions(lake.spark),
+        min_hot_rows(lake.spark),
+    )
+    return {name: lake.create_view(name, query) for name, query in queries.items()}
 
 
 def store_gold(
     lake: Lake, versions: str = "all", attribute_by: str = "order_item"
 ) -> dict[str, DataFrame]:
-    """Publish the business views and also write each as a table of the lake's database.
+    """Write each business view as the table ``<view>_snapshot``; return them by view name.
+
+    Dashboards can read those without ranking and joining silver again. The latest versions are
+    ranked once for all five, and stored as snapshots of the aliases.
+    """
 
-    Dashboards can then read them from any session, without ranking and joining silver again.
+    def stored(views: dict[str, DataFrame]) -> list[DataFrame]:
+        tables = {name + SNAPSHOT_SUFFIX: rows for name, rows in views.items()}
+        return list(lake.replace_tables(tables).values())
+
+    feeds = publish_aliases(lake, versions)
+    if versions == "latest":
+        feeds = dict(zip(feeds, stored({d.alias_view: rows for d, rows in feeds.items()})))
+    views = {master.view: build_master(master, feeds) for master in MASTERS}
+    views[RECONCILIATION_VIEW] = reconcile(feeds[PUR], feeds[GRN], attribute_by)
+    return dict(zip(views, stored(views)))
+
+
+def analyst_session(lake: Lake) -> SparkSession:
+    """A further session in the lake's database, which defines no view and sees every new load."""
+    session = lake.spark.newSession()
+    session.conf.set(FILE_CACHE_SETTING, "0")
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(lake.spark))
+    session.catalog.setCurrentDatabase(lake.database)
+    return session
+
+
+def measure_views(session: SparkSession) -> DataFrame:
+    """One row for each of the eight views, as a check after a load that they moved with it.
+
+    ``name_length`` is the length of all names in a master list. ``last_receipt`` and
+    ``receipt_numbers`` describe the reconciliation.
     """
-    return lake.replace_tables(publish_gold(lake, versions, attribute_by))
+    measures = {domain.alias_view: [] for domain in DOMAINS}
+    for master in MASTERS:
+        measures[master.view] = [f"coalesce(sum(length({master.names[-1]})), 0) AS name_length"]
+    measures[RECONCILIATION_VIEW] = [
+        "max(grn_date) AS last_receipt",
+        "count(DISTINCT grn_number) AS receipt_numbers",
+    ]
+    report = None
+    for view, own in measures.items():
+        columns = ", ".join([f"'{view}' AS view_name", "count(*) AS row_count", *own])
+        row = session.sql(f"SELECT {columns} FROM {view}")
+        report = row if report is None else report.unionByName(row, allowMissingColumns=True)
+    return report
 
 
 def stacked_masters(views: dict[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -14,7 +15,7 @@ from procure_spark.functions.parsing import to_id, to_time
 from procure_spark.operators.conform import Feeds, stack
 from procure_spark.operators.ordered import number_rows
 from procure_spark.session import small_frame
-from procure_spark.sources.bronze import read_csv, write_csv
+from procure_spark.sources.bronze import MAX_RECORDS_PER_FILE, read_csv, write_csv
 from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import (
@@ -50,13 +51,14 @@ def next_page(
 ) -> DataFrame:
     """The first ``row_limit`` pending rows in cursor order.
 
-    A page is sorted in one task. For a large backlog pass None: that takes every pending row
+    A page is sorted by one task for each file that it fills. None takes every pending row
     without a shuffle, each file in cursor order.
     """
     rows = source.rows_after(domain, cursor, row_limit)
-    if row_limit is None:
-        return rows.sortWithinPartitions(*CURSOR_ORDER)
-    return rows.orderBy(*CURSOR_ORDER).limit(row_limit)
+    if row_limit is not None:
+        files = math.ceil(row_limit / MAX_RECORDS_PER_FILE)
+        rows = rows.repartitionByRange(files, *domain.cursor_order)
+    return rows.sortWithinPartitions(*domain.cursor_order)
 
 
 def stored_cursor(lake: Lake, domain: Domain) -> Cursor:
@@ -83,12 +85,12 @@ def extract(
 
     unrecorded = lake.files.glob(lake.path("bronze", _batch_path(domain, cursor, "*", "*", "*")))
     if unrecorded:
-        batch = _summarize_landed(lake, unrecorded[0])
+        batch = _summarize_landed(lake, domain, unrecorded[0])
     else:
         now = run_time or datetime.now(timezone.utc)
         path = _batch_path(domain, cursor, f"{now:%Y}", f"{now:%m}", f"{now:%Y%m%dT%H%M%S}")
         page = next_page(source, domain, cursor, row_limit)
-        batch = _land(lake, page, lake.path("bronze", path))
+        batch = land(lake, domain, page, lake.path("bronze", path))
     if batch is None:
         return Batch(cursor)
 
@@ -109,24 +111,28 @@ def _batch_path(domain: Domain, start: Cursor, year: str, month: str, run: str)
     return f"{domain.name}/year={year}/month={month}/dump_{run}_after_{after}"
 
 
-def _batch_summary() -> list[Column]:
-    return [F.count("*").alias("rows"), F.max(row_cursor()).alias("cursor")]
+def _batch_summary(order: Sequence[str] = CURSOR_ORDER) -> list[Column]:
+    return [F.count("*").alias("rows"), F.max(row_cursor(order)).alias("cursor")]
 
 
-def _land(lake: Lake, page: DataFrame, folder: str) -> Batch | None:
-    """The count and cursor are observed on the write itself: a live source is read only once."""
+def land(lake: Lake, domain: Domain, page: DataFrame, folder: str) -> Batch | None:
+    """Write the rows as a new folder of CSV files, or nothing if there are none.
+
+    The count and cursor are observed on the write itself, so they match what landed even if the
+    source changes meanwhile.
+    """
     landed = Observation()
     with lake.files.staging() as staged:
-        write_csv(page.observe(landed, *_batch_summary()), staged)
+        write_csv(page.observe(landed, *_batch_summary(domain.cursor_order)), staged)
         if not landed.get["rows"]:
             return None
         lake.files.move(staged, folder)
     return _describe(lake, folder, **landed.get)
 
 
-def _summarize_landed(lake: Lake, folder: str) -> Batch:
+def _summarize_landed(lake: Lake, domain: Domain, folder: str) -> Batch:
     rows = read_csv(lake.spark, folder, schema=None)
-    keys = rows.select(to_time("last_updated").alias("last_updated"), to_id("id").alias("id"))
+    keys = rows.select(to_time(domain.stamp_column), to_id(domain.id_column)).toDF(*CURSOR_ORDER)
     return _describe(lake, folder, *keys.agg(*_batch_summary()).first())
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from procure_spark.plans.extract import Batch, check_row_limit, extract, stored_
 from procure_spark.session import side_by_side, small_frame
 from procure_spark.sources.changes import ChangeSource
 from procure_spark.sources.lake import Lake
+from procure_spark.sources.ledger import Cursor
 from procure_spark.sources.silver import PARTITIONS, read_silver
 from procure_spark.sources.tables import Journal
 from procure_spark.streaming.bookmark import load_new_files
@@ -34,15 +36,15 @@ logger = logging.getLogger(__name__)
 
 
 class Outcome(NamedTuple):
-    """One row of the run's report. ``last_ts`` and ``last_id`` are the cursor afterwards."""
+    """One row of the run's report, with the cursor afterwards unless the ledger is unreadable."""
 
     domain: str
     status: str
     failed_stage: str | None
     has_new_data: bool
     record_count: int
-    last_ts: datetime
-    last_id: int
+    last_ts: datetime | None
+    last_id: int | None
     batch_path: str | None
     rows_loaded: int
     error: str | None
@@ -93,9 +95,11 @@ def raise_failures(report: DataFrame) -> None:
         raise RuntimeError("; ".join(f"{each.domain} failed: {each.error}" for each in failures))
 
 
-def with_silver_sizes(report: DataFrame, lake: Lake) -> DataFrame:
+def with_silver_sizes(
+    report: DataFrame, lake: Lake, domains: Iterable[Domain] = DOMAINS
+) -> DataFrame:
     """Add the ``silver_rows`` and ``silver_partitions`` that each domain's table now holds."""
-    tables = {domain: read_silver(lake, domain) for domain in DOMAINS}
+    tables = {domain: read_silver(lake, domain) for domain in domains}
     partitions = stack(tables, lambda _: PARTITIONS).groupBy("domain", *PARTITIONS).count()
     sizes = partitions.groupBy("domain").agg(
         F.sum("count").alias("silver_rows"), F.count("*").alias("silver_partitions")
@@ -126,9 +130,13 @@ def _run_domain(
         status, failed_stage = "failed", "load" if batch else "extract"
         cause = _describe_failure(error)
         logger.exception("%s failed in the %s stage", domain.name, failed_stage)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        alerts(lake).append_row(now, domain.name, failed_stage, cause)
-        batch = batch or Batch(stored_cursor(lake, domain))
+        # The fault that stopped the run may stop these too, and the report must still be made.
+        with _logged(f"record the alert for {domain.name}"):
+            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            alerts(lake).append_row(now, domain.name, failed_stage, cause)
+        with _logged(f"read the cursor of {domain.name}"):
+            batch = batch or Batch(stored_cursor(lake, domain))
+        batch = batch or Batch(Cursor(None, None))
     return Outcome(
         domain=domain.name,
         status=status,
@@ -143,6 +151,14 @@ def _run_domain(
     )
 
 
+@contextmanager
+def _logged(task: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        logger.exception("could not %s", task)
+
+
 def _describe_failure(error: Exception) -> str:
     """The error's messages without the stack frames, which are the indented lines."""
     messages = [line for line in str(error).splitlines() if line and not line[0].isspace()]

@@ -12,7 +12,7 @@ from procure_spark.functions.money import total
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.times import year_month
 from procure_spark.operators.conform import Feeds
-from procure_spark.operators.survivors import newest_rows
+from procure_spark.operators.survivors import greatest_per_key, newest_rows
 from procure_spark.session import materialize, side_by_side
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import PARTITIONS, read_silver, silver_table, with_partitions
@@ -32,6 +32,15 @@ def import_history(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
     return _rebuild(lake, histories, lambda history: history.distinct())
 
 
+def append_history(lake: Lake, histories: Feeds) -> None:
+    """Append the distinct rows of newly landed exports to each feed's silver table."""
+
+    def append(domain: Domain) -> int:
+        return silver_table(lake, domain).append(with_partitions(histories[domain].distinct()))
+
+    side_by_side(lake.spark, append, histories)
+
+
 def backfill_by_month(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
     """Rebuild silver as one load per month of landing would have left it, in a single pass."""
 
@@ -55,7 +64,8 @@ def compact(lake: Lake, domain: Domain) -> DataFrame:
 
     stored = read_silver(lake, domain)
     before = materialize(sizes(stored, "before"))
-    after = sizes(silver_table(lake, domain).replace(newest_rows(stored)), "after")
+    newest = greatest_per_key(stored, [domain.id_column], [domain.stamp_column, "batch_path"])
+    after = sizes(silver_table(lake, domain).replace(newest), "after")
     return before.unionByName(after, allowMissingColumns=True).groupBy(*PARTITIONS).agg(
         *[total(name, "bigint").alias(name) for name in ("rows_before", "rows_after")],
         *[total(name).alias(name) for name in ("value_before", "value_after")],

@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procure_spark.domains import DOMAINS
+from procure_spark.domains import DOMAINS, Domain, domain_named
 from procure_spark.functions.rows import computed_once
+from procure_spark.plans.increment import SCHEDULED_ROW_LIMIT, run_increment
 from procure_spark.session import small_frame
+from procure_spark.sources.changes import ChangeSource
+from procure_spark.sources.lake import Lake
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+# Spark gives any JSON value as text, so a string that spells an object would pass for one. Every
+# string, member names included, therefore gets this mark in front before it is parsed.
+_MARK = "_"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, known: Sequence[Domain] = DOMAINS) -> DataFrame:
     """One row per entry of each request's ``payload``, with its ``position`` from 1.
 
-    An entry is ``'accepted'`` if it names a domain exactly, else it is an ``'invalid_process'``.
-    A request without entries has one row at position 0: ``'empty'`` if its list is, and
-    ``'malformed'`` if it is no JSON object with a list of processes.
+    An entry is ``'accepted'`` if it names a ``known`` domain exactly, else it is an
+    ``'invalid_process'``. A request without entries has one row at position 0: ``'empty'`` if
+    its list is, and ``'malformed'`` if it is no JSON object with a list of processes. Of members
+    with the same name, the last counts.
     """
-    entries = F.try_variant_get(_whole_json(F.col("payload")), "$.processes", "array<variant>")
+    marked = F.regexp_replace("payload", _JSON_STRING, f'"{_MARK}$1"')
+    entries = F.when(_is_one_value(marked), _member(marked, "processes", "array<string>"))
     expanded = requests.select("request_id", computed_once(entries).alias("entries")).select(
         "request_id",
         F.col("entries").isNull().alias("malformed"),
         F.posexplode_outer("entries").alias("index", "entry"),
     )
-    process = F.try_variant_get("entry", "$.process", "string")
-    domain = F.when(process.isin([known.name for known in DOMAINS]), process)
+    process = _member(F.col("entry"), "process", "string")
+    is_known = process.isin([_MARK + each.name for each in known])
+    domain = F.when(is_known, F.substr(process, F.lit(len(_MARK) + 1)))
     status = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("index").isNull(), "empty")
@@ -39,22 +57,44 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_domains(spark: SparkSession, payload: str) -> list[str]:
+def requested_domains(
+    spark: SparkSession, payload: str, known: Sequence[Domain] = DOMAINS
+) -> list[str]:
     """The domains that one request names, in order. Any fault refuses the whole request."""
     request = small_frame(spark, [(1, payload)], "request_id bigint, payload string")
-    entries = sorted(validate_requests(request).collect())
+    entries = sorted(validate_requests(request, known).collect())
     faults = [entry for entry in entries if entry.status not in ("accepted", "empty")]
     if faults:
         raise ValueError(f"refused request: {faults[0].status} at entry {faults[0].position}")
     return [entry.domain for entry in entries if entry.domain]
 
 
-def _whole_json(text: Column) -> Column:
-    """The text as one JSON value, or null.
+def run_request(
+    lake: Lake,
+    source: ChangeSource,
+    payload: str,
+    known: Sequence[Domain] = DOMAINS,
+    row_limit: int | None = SCHEDULED_ROW_LIMIT,
+) -> DataFrame:
+    """Run the feeds that a request names, unless it is refused; return the run's report."""
+    names = requested_domains(lake.spark, payload, known)
+    return run_increment(lake, source, [domain_named(name, known) for name in names], row_limit)
+
+
+def _member(text: Column, name: str, data_type: str) -> Column:
+    """A member of a JSON object; null if the text is no object or the member does not fit."""
+    return F.from_json(text, f"{_MARK}{name} {data_type}", _STRICT)[_MARK + name]
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing more.
 
     Spark's parser ignores whatever follows the first value. No such remainder can continue both
-    an array and an object, so the text must also parse inside each of them.
+    an array and an object, so the text must parse inside each of them.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
+
+    def parses_between(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(after))
+        return F.from_json(wrapped, "value string, fault string", _STRICT)["fault"].isNull()
+
+    return parses_between('{"value":[', "]}") & parses_between('{"value":', "}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
+from procure_spark.operators.ordered import number_rows
 from procure_spark.session import shuffle_partitions
 from procure_spark.sources.ledger import CURSOR_ORDER, Cursor, row_cursor
 
+# The most cursor keys that one task merges to find the end of a page.
+MAX_MERGED_KEYS = 5_000_000
+
 
 class ChangeSource(Protocol):
     """Anything that feeds can be extracted from."""
@@ -28,18 +32,28 @@ class SparkTables:
     tables: Mapping[Domain, DataFrame]
 
     def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
-        return page_after(self.tables[domain], cursor, row_limit)
+        return page_after(self.tables[domain], cursor, row_limit, domain.cursor_order)
 
 
-def page_after(lines: DataFrame, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
+def page_after(
+    lines: DataFrame,
+    cursor: Cursor,
+    row_limit: int | None = None,
+    order: Sequence[str] = CURSOR_ORDER,
+) -> DataFrame:
     """``ChangeSource.rows_after`` for a table that Spark reads itself.
 
-    The page's end is found on the two cursor columns alone, in a bounded number of tasks. Both
-    ends then reach the scan, so a large backlog is neither read whole nor gathered.
+    The page's end is found on the two cursor columns alone: by merging each task's first keys if
+    those are few, and otherwise by a distributed sort. Both ends then reach the scan, so a large
+    backlog is neither read whole nor gathered.
     """
-    pending = lines.where(cursor.pending())
+    pending = lines.where(cursor.pending(order))
     if row_limit is None:
         return pending
-    keys = pending.select(*CURSOR_ORDER).coalesce(shuffle_partitions(lines.sparkSession))
-    [(end,)] = keys.orderBy(*CURSOR_ORDER).limit(row_limit).agg(F.max(row_cursor())).collect()
-    return pending.where(~Cursor(*(end or cursor)).pending())
+    keys, tasks = pending.select(*order), shuffle_partitions(lines.sparkSession)
+    if tasks * row_limit <= MAX_MERGED_KEYS:
+        first = keys.coalesce(tasks).orderBy(*order).limit(row_limit)
+    else:
+        first = number_rows(keys, order, "_place").where(F.col("_place") <= row_limit)
+    [(end,)] = first.agg(F.max(row_cursor(order))).collect()
+    return pending.where(~Cursor(*(end or cursor)).pending(order))

@@ -28,8 +28,9 @@ class Dataset:
     folder: str
 
     def lines(self, domain: Domain) -> DataFrame:
-        """The domain's source table: one row per id."""
-        return self._read(f"{domain.silver_table}_lines", domain.schema)
+        """The domain's source table: one row per id. A configured feed's keeps its own name."""
+        table = f"{domain.silver_table}_lines" if domain in DOMAINS else domain.source_table
+        return self._read(table, domain.schema)
 
     def exports(self, domain: Domain) -> DataFrame:
         """Every row ever exported from the domain, with its file and landing time."""
@@ -42,7 +43,7 @@ class Dataset:
         return {domain: self.exports(domain) for domain in domains or DOMAINS}
 
     def rows_after(self, domain: Domain, cursor: Cursor, row_limit: int | None = None) -> DataFrame:
-        return page_after(self.lines(domain), cursor, row_limit)
+        return page_after(self.lines(domain), cursor, row_limit, domain.cursor_order)
 
     def writes(self, domain: Domain) -> DataFrame:
         """Inserts and updates waiting to be applied to the domain's source table."""

@@ -7,7 +7,7 @@ the cursor has passed; ``audits.lake.source_lake_diff`` finds those.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -29,13 +29,14 @@ class Cursor(NamedTuple):
     last_ts: datetime
     last_id: int
 
-    def pending(self) -> Column:
+    def pending(self, order: Sequence[str] = CURSOR_ORDER) -> Column:
         """True for rows strictly after the cursor; null for a row without a stamp.
 
-        Spelt out, because Spark does not push a struct comparison down to the scan.
+        ``order`` names the stamp and the id. The comparison is spelt out, because Spark does not
+        push one of structs down to the scan.
         """
-        stamp, last_ts = F.col("last_updated"), time_literal(self.last_ts)
-        return (stamp >= last_ts) & ((stamp > last_ts) | (F.col("id") > self.last_id))
+        (stamp, row_id), last_ts = map(F.col, order), time_literal(self.last_ts)
+        return (stamp >= last_ts) & ((stamp > last_ts) | (row_id > self.last_id))
 
     def literal(self) -> Column:
         last_id = F.lit(self.last_id).cast("bigint")
@@ -45,9 +46,10 @@ class Cursor(NamedTuple):
 START = Cursor(EPOCH, 0)
 
 
-def row_cursor() -> Column:
+def row_cursor(order: Sequence[str] = CURSOR_ORDER) -> Column:
     """The cursor that stands on this row. Its maximum is the high-water mark of a batch."""
-    return F.struct(F.col("last_updated").alias("last_ts"), F.col("id").alias("last_id"))
+    stamp, row_id = map(F.col, order)
+    return F.struct(stamp.alias("last_ts"), row_id.alias("last_id"))
 
 
 def cursor_ledger(lake: Lake) -> Journal:

@@ -3,6 +3,7 @@ import pytest
 from procure_spark.domains import PUR
 from procure_spark.plans.extract import Batch, extract, plan_pages, read_batch
 from procure_spark.plans.load import load_folder
+from procure_spark.sources import changes
 from procure_spark.sources.changes import SparkTables
 from procure_spark.sources.ledger import START, Cursor, cursor_ledger
 from procure_spark.sources.silver import read_silver
@@ -17,7 +18,9 @@ def orders(spark):
     return lines(spark, PUR, "id last_updated", *stamps)
 
 
-def test_pages_take_each_reachable_row_once_in_cursor_order(lake, orders):
+@pytest.mark.parametrize("merged_keys", [changes.MAX_MERGED_KEYS, 0])
+def test_pages_take_each_reachable_row_once_in_cursor_order(lake, orders, monkeypatch, merged_keys):
+    monkeypatch.setattr(changes, "MAX_MERGED_KEYS", merged_keys)
     batches = [extract(lake, SparkTables({PUR: orders}), "PUR", row_limit=2) for _ in range(4)]
     pages = [[row.id for row in read_batch(lake, PUR, batch).collect()] for batch in batches]
     assert pages == [[5, 2], [9, 10], [1], []]

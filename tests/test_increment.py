@@ -1,10 +1,14 @@
+import math
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain
+from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain, configured_domains
+from procure_spark.gold.views import publish_aliases
 from procure_spark.plans.increment import alerts, raise_failures, run_increment
-from procure_spark.plans.requests import requested_domains
-from procure_spark.session import unique_name
+from procure_spark.plans.requests import requested_domains, run_request, validate_requests
+from procure_spark.session import small_frame, unique_name
 from procure_spark.sources.changes import SparkTables
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import cursor_ledger
@@ -85,3 +89,62 @@ def test_a_request_names_its_domains_or_is_refused(spark):
     assert requested_domains(spark, request) == ["ISSUE", "GRN"]
     with pytest.raises(ValueError, match="invalid_process at entry 2"):
         requested_domains(spark, request.replace("GRN", "grn"))
+
+
+def test_repeated_member_names_spoil_nothing_and_loose_json_is_refused(spark):
+    cases = {
+        '{"note":1,"note":2,"processes":[{"process":"GRN"}]}': ["accepted"],
+        '{"processes":[{"process":"GRN"},{"x":1,"x":2}]}': ["accepted", "invalid_process"],
+        '{"processes":[{"process":"x","process":"\\u0047RN"}]}': ["accepted"],
+        '{"processes":["{\\"process\\":\\"GRN\\"}", [{"process":"GRN"}]]}': ["invalid_process"] * 2,
+        '{"Processes":[]}': ["malformed"],
+        '{"processes":[],"x":NaN}': ["malformed"],
+        '{"processes":[],"x":[01]}': ["malformed"],
+        '{"processes":[{"process":"GRN"},]}': ["malformed"],
+        '{"processes":[]},{}': ["malformed"],
+        '{"processes":[]}}': ["malformed"],
+        '{"processes":[]}]}': ["malformed"],
+    }
+    requests = small_frame(spark, list(enumerate(cases)), "request_id bigint, payload string")
+    statuses = [row[-1] for row in rows_of(validate_requests(requests))]
+    assert statuses == sum(cases.values(), [])
+
+
+def test_a_run_is_reported_even_if_no_journal_can_be_used(lake, source, monkeypatch):
+    def fail(*_):
+        raise OSError("the storage went away")
+
+    monkeypatch.setattr(Lake, "journal", fail)
+    report = run_increment(lake, source, [PUR])
+    assert rows_of(report, "status last_id error") == [
+        ("failed", None, "OSError: the storage went away")
+    ]
+
+
+def test_a_configured_feed_has_its_own_keys_types_and_names(spark, lake):
+    declaration = {
+        "name": "TOLLS",
+        "source_table": "toll_main",
+        "columns": {"no": "bigint", "km": "double", "fee": "decimal(9,2)", "paid": "timestamp_ntz"},
+        "id_column": "no",
+        "stamp_column": "paid",
+        "target_database": f"Other_{lake.database}",
+        "target_table": "Paid_Tolls",
+    }
+    known = configured_domains([declaration])
+    tolls, request = known[-1], '{"processes": [{"process": "TOLLS"}]}'
+    rows = [
+        (1, 0.1 + 0.2, Decimal("1.50"), at("2025-02-01")),
+        (2, -math.inf, None, at("2025-01-01 00:00:00.000001")),
+    ]
+    source = SparkTables({tolls: small_frame(spark, [*rows, (3, 1.0, None, None)], tolls.schema)})
+    with pytest.raises(ValueError, match="invalid_process"):
+        run_request(lake, source, request)
+    reports = [run_request(lake, source, request, known, row_limit=1).first() for _ in range(3)]
+    assert [(each.last_id, each.rows_loaded) for each in reports] == [(2, 1), (1, 1), (1, 0)]
+
+    publish_aliases(lake, "latest", [tolls])
+    for name in (f"other_{lake.database}.paid_tolls", "toll_main"):
+        assert rows_of(spark.table(name), "no km fee paid") == rows
+    with pytest.raises(ValueError, match="share a name"):
+        configured_domains([{**declaration, "target_table": "GRN"}])

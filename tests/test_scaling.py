@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from procure_spark.domains import GRN, PUR
 from procure_spark.gold.masters import SUPPLIERS, master_entries
 from procure_spark.gold.reconciliation import reconcile
-from procure_spark.gold.views import publish_aliases
+from procure_spark.gold.views import publish_aliases, publish_gold
 from procure_spark.operators.ordered import position, scan_groups
-from procure_spark.operators.skew import lookup
+from procure_spark.operators.skew import HotKeys, lookup
 from procure_spark.plans.extract import next_page
 from procure_spark.plans.maintenance import import_history
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.ledger import Cursor
+from procure_spark.sources.silver import history_schema
 from tests.support import at, dataset_folder
 
 ROWS = 60_000
@@ -99,3 +100,29 @@ def test_the_reconciliation_spreads_a_blanket_order(spark, skewed, unmerged_shuf
 
     orders = table(PUR, spark.range(ROWS).withColumn("key", F.expr("string(id)")))
     assert largest_share(reconcile(orders, table(GRN, skewed))) < 1 / 8
+
+
+@pytest.mark.parametrize("crowded", [PUR, GRN], ids=["orders", "receipts"])
+def test_the_catalog_view_spreads_a_key_that_grows_after_publishing(
+    lake, skewed, unmerged_shuffles, crowded
+):
+    def history(domain):
+        blank = {f.name: F.lit(None).cast(f.dataType) for f in history_schema(domain)[1:]}
+        number = F.col("key" if domain is crowded else "id").cast("string")
+        filled = {domain.name_of("order_number"): number, "item_code": F.lit("A")}
+        return skewed.withColumns(blank | filled).drop("key")
+
+    publish_gold(lake)
+    import_history(lake, {domain: history(domain) for domain in (PUR, GRN)})
+    assert largest_share(lake.spark.table("pur_grn")) < 1 / 8
+
+
+def test_a_key_with_a_tiny_share_is_hot_if_it_exceeds_a_task(
+    spark, small_keys_are_hot, unmerged_shuffles
+):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    rows = spark.range(100_000).selectExpr("if(id < 60000, id % 1500, id) AS key")
+    hot = HotKeys.find(rows, ["key"])
+    assert len(hot.shares) == 1_500 and max(hot.shares.values()) < 0.001
+    assert rows.where(hot.salts(5_000) > 1).count() == 60_000
