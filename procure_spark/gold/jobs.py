@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from procure_spark.domains import GRN, PUR
-from procure_spark.gold import masters, reconciliation, views
-from procure_spark.plans.maintenance import import_history
+from procure_spark.gold import masters, reconciliation, refresh, star, views
+from procure_spark.plans.maintenance import append_history, import_history
+from procure_spark.session import small_frame
 from procure_spark.sources.dataset import Dataset, split_by_landing
 from procure_spark.sources.lake import Lake
 
+# The stored reconciliation is built from what landed before this, and refreshed with the rest.
+REFRESH_FROM = datetime(2025, 7, 1)
+
 
 def _published_master(spark: SparkSession, data_dir: str, master: masters.Master) -> DataFrame:
     feeds = Dataset(spark, data_dir).all_lines()
@@ -72,3 +78,32 @@ def gold_tables_current(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     import_history(lake, Dataset(spark, data_dir).all_exports())
     return views.store_gold(lake, "latest", attribute_by="line")[views.RECONCILIATION_VIEW]
+
+
+def lasting_views_across_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views once, and measure them from another session after each of two loads."""
+    histories, lake = Dataset(spark, data_dir).all_exports(), Lake.scratch(spark)
+    first, second = zip(*map(split_by_landing, histories.values()))
+
+    append_history(lake, dict(zip(histories, first)))
+    views.publish_gold(lake)
+    analyst = views.analyst_session(lake)
+    report = views.measure_views(analyst)
+    measures = [(1, *view) for view in report.collect()]
+
+    append_history(lake, dict(zip(histories, second)))
+    measures += [(2, *view) for view in views.measure_views(analyst).collect()]
+    return small_frame(spark, measures, f"load_no int, {report.schema.toDDL()}")
+
+
+def reconciliation_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reconciliation, refresh it from later exports and hand on only what changed."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    earlier, later = zip(*(split_by_landing(data.exports(d), REFRESH_FROM) for d in (PUR, GRN)))
+    refresh.store_reconciliation(lake, *earlier)
+    return refresh.refresh_reconciliation(lake, *later)
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store four numbered dimensions and the facts that point at them; return the facts."""
+    return star.store_star_schema(Lake.scratch(spark), Dataset(spark, data_dir).all_lines())

@@ -5,32 +5,57 @@ Each job works in a new lake of its own and returns what it reads back from ther
 
 from __future__ import annotations
 
+import json
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procure_spark.audits.lake import source_lake_diff
-from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain
-from procure_spark.functions.times import year_month
-from procure_spark.gold.views import publish_gold, stacked_masters
+from procure_spark.domains import DOMAINS, GRN, ISSUE, PUR, Domain, configured_domains
+from procure_spark.functions.times import time_literal, year_month
+from procure_spark.gold.views import publish_aliases, publish_gold, stacked_masters
 from procure_spark.operators.conform import conformed, stack, union_all
+from procure_spark.operators.skew import lookup_stored
 from procure_spark.plans import drills, maintenance
 from procure_spark.plans.current import current_table, merge_current, repair_current
 from procure_spark.plans.extract import extract, plan_pages, read_batch
 from procure_spark.plans.increment import raise_failures, run_increment, with_silver_sizes
 from procure_spark.plans.load import load_folder
-from procure_spark.plans.requests import validate_requests
+from procure_spark.plans.reextract import reextract_damaged
+from procure_spark.plans.requests import run_request, validate_requests
 from procure_spark.session import side_by_side
 from procure_spark.sources.bronze import read_csv, restore_files, write_csv
+from procure_spark.sources.changes import SparkTables
 from procure_spark.sources.dataset import Dataset, split_by_landing
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.ledger import CURSOR_ORDER, cursor_ledger, latest_cursors
-from procure_spark.sources.silver import PARTITIONS, read_silver
+from procure_spark.sources.silver import PARTITIONS, read_silver, silver_table
 from procure_spark.streaming.bookmark import load_new_files
 
 logger = logging.getLogger(__name__)
 
+# A further feed, declared as it would be in the file that the command line takes as ``--feeds``.
+SALES_FEED = {
+    "name": "SALES",
+    "source_table": "orders",
+    "columns": {
+        "o_orderkey": "bigint",
+        "o_custkey": "bigint",
+        "o_orderstatus": "string",
+        "o_totalprice": "double",
+        "o_orderdate": "timestamp_ntz",
+        "o_orderpriority": "string",
+    },
+    "id_column": "o_orderkey",
+    "stamp_column": "o_orderdate",
+    "target_database": "Sales_Silver",
+    "target_table": "Customer_Orders",
+    "alias": "sales_daily_main",
+}
+FIRST_SALES_RUN_AT = datetime(1999, 1, 1)
+
 
 def extract_page_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each feed's next page as CSV and list its rows beside the new ledger record."""
@@ -156,6 +181,41 @@ def source_to_gold_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_masters(publish_gold(lake))
 
 
+def configured_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a feed that is only configured, as its source grows; show each row with its batch."""
+    known = configured_domains([SALES_FEED])
+    feed, lake = known[-1], Lake.scratch(spark)
+    lake.take_over_from_scratch(silver_table(lake, feed))
+
+    rows = Dataset(spark, data_dir).lines(feed)
+    at_first = rows.where(F.col(feed.stamp_column) < time_literal(FIRST_SALES_RUN_AT))
+    request = json.dumps({"processes": [{"process": feed.name}]})
+    for source in (at_first, rows, rows):
+        raise_failures(run_request(lake, SparkTables({feed: source}), request, known, None))
+
+    loaded = publish_aliases(lake, domains=[feed])[feed]
+    batch = F.regexp_replace("batch_path", "/[^/]*$", "")
+    records = lookup_stored(
+        loaded.withColumn("batch_path", batch), cursor_ledger(lake).read(), ["batch_path"]
+    )
+    return records.select(*feed.columns, *PARTITIONS, "last_id", "record_count")
+
+
+def lost_batch_reextract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ranges of lost and cut batches again, and show which lines the lake lacked."""
+    data = Dataset(spark, data_dir)
+    lake, histories = data.lake_with_ledger(), data.all_exports()
+    redone = reextract_damaged(lake, data.all_lines(), histories, cursor_ledger(lake).read())
+
+    version = ["domain", "id", "last_updated"]
+    exported = stack(histories, lambda _: [*version[1:], F.lit(False).alias("was_missing")])
+    known = exported.join(redone.lines, version, "semi").distinct()
+    landed = {domain: read_batch(lake, domain, batch) for domain, batch in redone.batches.items()}
+    rows = stack(landed, lambda domain: [*version[1:], *conformed(domain, ["amount"])])
+    placed = rows.join(redone.lines, version)
+    return placed.join(known, version, "left").fillna({"was_missing": True})
+
+
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each run request into its domains and refuse the faulty entries."""
     return validate_requests(Dataset(spark, data_dir).run_requests())

@@ -61,6 +61,10 @@ _TYPES = {
         pa.timestamp("us"),
     ),
     "stamp_given": pa.bool_(),
+    "o_orderkey": pa.int64(),
+    "o_custkey": pa.int64(),
+    "o_totalprice": pa.float64(),
+    "o_orderdate": pa.timestamp("us"),
 }
 
 
@@ -80,6 +84,7 @@ def write_odd_dataset(folder: Path, rows: int = 240, seed: int = 5) -> None:
         {"request_id": index, "requested_at": datetime(2025, 1, 1), "payload": payload}
         for index, payload in enumerate(PAYLOADS)
     ]
+    tables["orders"] = _sales(Random(seed))
     for name, table in tables.items():
         types = {"intake_id": pa.int64()} if name == "grn_intake" else _TYPES
         schema = pa.schema([(column, types.get(column, pa.string())) for column in table[0]])
@@ -87,6 +92,20 @@ def write_odd_dataset(folder: Path, rows: int = 240, seed: int = 5) -> None:
         pq.write_table(pa.Table.from_pylist(table, schema), folder / f"{name}.parquet")
 
 
+def _sales(random: Random) -> list[dict]:
+    return [
+        {
+            "o_orderkey": key,
+            "o_custkey": random.choice([None, -1, 2**63 - 1]),
+            "o_orderstatus": random.choice(NAMES),
+            "o_totalprice": random.choice([0.1 + 0.2, 5e-324, -1e308, random.random()]),
+            "o_orderdate": random.choice([datetime(1998, 12, 31, 23, 59), *ODD_TIMES]),
+            "o_orderpriority": _code(random),
+        }
+        for key in range(-20, 60)
+    ]
+
+
 def _time(random: Random) -> datetime | None:
     if random.random() < 0.15:
         return random.choice(ODD_TIMES)

@@ -1,10 +1,20 @@
 import pytest
 
 from procure_spark.domains import GRN, PUR
-from procure_spark.gold.masters import ITEMS, SUPPLIERS, build_master
+from procure_spark.gold.masters import ITEMS, MASTERS, SUPPLIERS, build_master
 from procure_spark.gold.reconciliation import reconcile
-from procure_spark.gold.views import publish_gold
-from procure_spark.plans.maintenance import import_history
+from procure_spark.gold.refresh import (
+    change_feed,
+    refresh_reconciliation,
+    store_reconciliation,
+    stored_reconciliation,
+)
+from procure_spark.gold.star import store_star_schema
+from procure_spark.gold.views import analyst_session, publish_aliases, publish_gold, store_gold
+from procure_spark.operators.survivors import newest_rows
+from procure_spark.plans.maintenance import append_history, compact, import_history
+from procure_spark.sources.dataset import Dataset, split_by_landing
+from procure_spark.sources.tables import LakeTable
 from tests.support import at, exports, lines, rows_of
 
 T1, T2 = at("2025-01-01"), at("2025-02-01")
@@ -90,3 +100,107 @@ def test_published_views_show_all_versions_or_the_latest(spark, lake):
     assert seen_in_sql() == [[("11",), ("12",)], [("Acme Limited",)], [("0",), ("12",)]]
     publish_gold(lake, versions="latest")
     assert seen_in_sql() == [[("12",)], [("Acme",)], [("12",)]]
+
+
+def expected_views(feeds, attribute_by):
+    views = {master.view: build_master(master, feeds) for master in MASTERS}
+    return {**views, "pur_grn": reconcile(feeds[PUR], feeds[GRN], attribute_by)}
+
+
+@pytest.mark.parametrize("earlier_receipts", [9_000, 30_000])
+def test_views_show_later_receipts_of_any_order_in_any_session(spark, lake, earlier_receipts):
+    def load(*receipts):
+        rows = [(line, order, name, "A", T1) for line, order, name in receipts]
+        names = "id purchase_order_number grn_number item_code last_updated"
+        append_history(lake, {GRN: exports(spark, GRN, names, *rows)})
+
+    orders = [(1, "BLANKET", "A", "9", T1), (2, "SMALL", "A", "5", T1)]
+    names = "id order_number item_code order_value last_updated"
+    append_history(lake, {PUR: exports(spark, PUR, names, *orders)})
+    load(*[(line, "BLANKET", "old") for line in range(earlier_receipts)])
+    publish_gold(lake)
+    feeds, analyst = publish_aliases(lake), analyst_session(lake)
+    planned = reconcile(feeds[PUR], feeds[GRN])
+    assert analyst.table("pur_grn").count() == earlier_receipts + 1
+
+    load((-1, "BLANKET", "new"), (-2, "SMALL", "new"))
+    other = spark.newSession().table(f"{lake.database}.pur_grn")
+    for view in (spark.table("pur_grn"), analyst.table("pur_grn"), other, planned):
+        valued = view.where("pur_order_value != '0' OR grn_number = 'new'")
+        assert rows_of(valued, "grn_number pur_order_value") == [("new", "5"), ("new", "9")]
+    compact(lake, GRN)
+    assert analyst.table("pur_grn").count() == earlier_receipts + 2
+    assert analyst.table("issue_daily_main").count() == 0
+
+
+@pytest.mark.parametrize("attribute_by", ["order_item", "line"])
+def test_catalog_views_equal_the_dataframes(spark, lake, odd_folder, either_plan, attribute_by):
+    feeds = import_history(lake, Dataset(spark, odd_folder).all_exports())
+    published = publish_gold(lake, attribute_by=attribute_by)
+    for name, expected in expected_views(feeds, attribute_by).items():
+        assert published[name].dtypes == expected.dtypes
+        assert rows_of(published[name]) == rows_of(expected)
+
+
+def test_all_five_snapshots_hold_the_current_views(spark, lake, odd_folder):
+    histories = import_history(lake, Dataset(spark, odd_folder).all_exports())
+    store_gold(lake, "latest", "line")
+    current = {domain: newest_rows(history) for domain, history in histories.items()}
+    for name, expected in expected_views(current, "line").items():
+        assert rows_of(spark.table(f"{lake.database}.{name}_snapshot")) == rows_of(expected)
+
+
+def test_a_refresh_hands_on_what_a_correction_moves(spark, lake):
+    orders = exports(
+        spark, PUR, "id order_number item_code order_value last_updated",
+        (1, "P1", "A", "10", T1), (2, "Q-00002", "A", "20", T1), (3, "P3", "A", "30", T1),
+    )
+    names = "id purchase_order_number item_code net_amount last_updated"
+    receipts = exports(spark, GRN, names, (7, "P1", "A", "4", T1), (8, "P1", "A", "6", T1))
+    store_reconciliation(lake, orders, receipts)
+
+    moved = exports(spark, GRN, names, (7, "Q-00002", "A", "4", T2))
+    changes = [
+        (1, 7, "removed", "10", None, "4"),
+        (1, 8, "changed", "10", None, "6"),
+        (2, None, "removed", "20", None, None),
+        (2, 7, "added", "20", None, "4"),
+    ]
+    assert rows_of(refresh_reconciliation(lake, orders, moved)) == changes
+    assert rows_of(refresh_reconciliation(lake, orders, moved.union(receipts))) == []
+    assert rows_of(change_feed(lake).read()) == [(*change, 1) for change in changes]
+
+
+def test_a_stopped_refresh_is_finished_and_equals_a_rebuild(spark, lake, odd_folder, monkeypatch):
+    histories = Dataset(spark, odd_folder).all_exports(PUR, GRN).values()
+    earlier, later = zip(*map(split_by_landing, histories))
+    store_reconciliation(lake, *earlier)
+    replace = LakeTable.replace
+
+    def stop_after_one_table(*arguments, **options):
+        replace(*arguments, **options)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LakeTable, "replace", stop_after_one_table)
+        refresh_reconciliation(lake, *later)
+    refresh_reconciliation(lake, *later)
+    refreshed = rows_of(stored_reconciliation(lake).read().drop("key"))
+    assert refreshed == rows_of(store_reconciliation(lake, *histories).drop("key"))
+
+
+def test_every_fact_finds_one_member_of_each_dimension(spark, lake):
+    orders = lines(
+        spark, PUR, "id supplier_code supplier_name item_category_code item_code",
+        (1, "b", "Bee", "C", "1"), (2, "B", "B", None, "1"), (3, "B", "Big", "C", "0"),
+        (4, None, "Nobody", "C", None),
+    )
+    store_star_schema(lake, {PUR: orders.where("id = 1")})
+    facts = store_star_schema(lake, {PUR: orders})
+    assert rows_of(facts, "id supplier_key item_key cost_key") == [
+        (1, 2, 2, 0), (2, 1, 0, 0), (3, 1, 1, 0), (4, 0, 0, 0),
+    ]
+    assert rows_of(lake.table("dim_supplier").read()) == [
+        (0, None, None), (1, "B", "Big"), (2, "b", "Bee"),
+    ]
+    assert rows_of(lake.table("dim_cost").read()) == [(0, None, None)]
