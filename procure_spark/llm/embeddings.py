@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procure_spark.llm.arrays import as_lists, as_structs, list_offsets, offsets_of
+from procure_spark.llm.arrays import as_lists, as_structs, list_offsets
 from procure_spark.llm.frames import lookup_side
 from procure_spark.llm.quantizer import SUBSPACES, Quantizer, resize, unit_rows
 from procure_spark.llm.workers import batch_udf, prepare_workers
@@ -25,9 +25,8 @@ from procure_spark.operators.components import connected_components
 from procure_spark.session import materialize
 
 _CELL = ["label", "dimensions", "list"]
-_ENCODED = "home int, codes binary, error float, probes array<int>"
+_ENCODED = "home bigint, codes binary, error float, probes array<bigint>"
 _DRAWS = 1 << 40
-_SAMPLE_ROWS_PER_LIST = 16
 _ROUNDING_SLACK = 2e-3
 
 
@@ -37,7 +36,7 @@ class SearchSettings:
     recall: float = 0.995
     """The share of the pairs right at ``min_cosine`` that the probes are chosen to find."""
     sample_rows: int = 16_384
-    """The most vectors that the index is fitted on. It allows one list for every 16."""
+    """The most vectors that the index is fitted on; this many allow a million lists."""
     lists: int | None = None
     """By default the square root of the number of distinct vectors in the largest label."""
     tile_rows: int = 1_024
@@ -110,8 +109,8 @@ def _fit(distinct: DataFrame, settings: SearchSettings) -> Quantizer:
     embeddings = sample["embedding"].combine_chunks()
     [(dimensions, _)] = Counter(embeddings.value_lengths().to_pylist()).most_common(1)
     units = _thinned(_units(embeddings, dimensions), settings.min_cosine)
-    lists = min(settings.lists or math.isqrt(largest), len(units) // _SAMPLE_ROWS_PER_LIST)
-    return Quantizer.fit(units, max(lists, 1), settings.radius, settings.recall)
+    lists = settings.lists or math.isqrt(largest)
+    return Quantizer.fit(units, lists, settings.radius, settings.recall)
 
 
 def _thinned(sample: np.ndarray, min_cosine: float, block: int = 512) -> np.ndarray:
@@ -142,14 +141,13 @@ def _search(distinct: DataFrame, quantizer: Quantizer, settings: SearchSettings)
     """For each tile and linked ``node`` in it, its ``links`` there and a ``root`` it reaches."""
 
     def encode(embeddings: pa.Array) -> pa.Array:
-        units = _units(embeddings, quantizer.centroids.shape[1])
+        units = _units(embeddings, quantizer.lists.dimensions)
         home, codes, error = quantizer.encode(units)
-        probed = quantizer.probes(units)
         return as_structs(
-            home=home.astype(np.int32),
+            home=home,
             codes=pa.array([row.tobytes() for row in codes], pa.binary()),
             error=error,
-            probes=as_lists(probed.nonzero()[1].astype(np.int32), offsets_of(probed.sum(axis=1))),
+            probes=as_lists(*quantizer.lists.probes(units)),
         )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -196,7 +194,8 @@ def _compare(tile: pa.Table, quantizer: Quantizer, settings: SearchSettings) ->
     if linked.any():
         stored, asked = (_exact_units(t["embedding"].combine_chunks()) for t in (members, queries))
         codes = np.frombuffer(b"".join(members["codes"].to_pylist()), (np.uint8, SUBSPACES))
-        distances = quantizer.distances(asked, tile["list"][0].as_py(), codes)
+        resized = resize(asked, quantizer.lists.dimensions)
+        distances = quantizer.distances(resized, tile["list"][0].as_py(), codes)
         reach = members["error"].to_numpy() + settings.radius + _ROUNDING_SLACK
         linked &= distances <= reach[:, None]
         rows, columns = linked.any(axis=1), linked.any(axis=0)

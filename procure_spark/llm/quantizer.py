@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from procure_spark.llm.arrays import spread
+
+SAMPLE_ROWS_PER_CENTROID = 16
 SUBSPACES = 8
 CODE_WORDS = 256
 CODEBOOK_ROWS = 4_096
@@ -15,52 +19,103 @@ CALIBRATION_PAIRS = 4_096
 
 
 @dataclass(frozen=True)
-class Quantizer:
+class InvertedLists:
+    """A vector's list is its nearest centroid in each part of its dimensions.
+
+    There is one part while the sample can place a centroid for every list. Beyond that there are
+    two, which gives the square of as many lists.
+    """
+
     centroids: np.ndarray
-    """List by dimension."""
-    codebooks: np.ndarray
-    """Subspace by code word by dimension."""
+    """Part by centroid by dimension."""
     margin: float
-    """A query probes every list whose border with its own is at most this far from it."""
+    """A query probes every list whose borders with its own are at most this far from it."""
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, radius: float, recall: float) -> Quantizer:
+    def fit(cls, sample: np.ndarray, count: int, radius: float, recall: float) -> InvertedLists:
         """Choose the margin so that a neighbour at the full ``radius`` is found with ``recall``.
 
         Such neighbours are simulated by moving sample rows in the directions in which the sample
         varies, so the margin widens for data that fills only a few of its dimensions.
         """
+        random = np.random.default_rng(0)
+        most = max(len(sample) // SAMPLE_ROWS_PER_CENTROID, 1)
+        parts, each = (1, count) if count <= most else (2, min(math.isqrt(count) + 1, most))
+        # Rows that placed the centroids lie deep in their lists, so others set the margin.
+        unseen, seen = sample[: len(sample) // 4 + 1], sample[len(sample) // 4 :]
+        centroids = np.stack([_k_means(part, each, random) for part in np.hsplit(seen, parts)])
+
+        queries, heads, tails = unseen[random.integers(len(unseen), size=(3, CALIBRATION_PAIRS))]
+        neighbours = np.hsplit(queries + radius * unit_rows(heads - tails), parts)
+        needed = np.zeros(len(queries))
+        for query, near, own in zip(np.hsplit(queries, parts), neighbours, centroids):
+            needed += _border_distances(query, own)[np.arange(len(query)), _nearest(near, own)] ** 2
+        return cls(centroids, math.sqrt(np.quantile(needed, recall)))
+
+    @property
+    def dimensions(self) -> int:
+        return self.centroids[:, 0].size
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        nearest = [_nearest(part, centroids) for part, centroids in self._parts(vectors)]
+        return np.ravel_multi_index(nearest, self._shape)
+
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        chosen = zip(self.centroids, np.unravel_index(lists, self._shape))
+        return np.concatenate([centroids[each] for centroids, each in chosen], axis=-1)
+
+    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that the vectors search, end to end, and where each vector's begin."""
+        everyone = np.arange(len(vectors) + 1)
+        rows, lists, spent = everyone[:-1], np.zeros(len(vectors), int), np.zeros(len(vectors))
+        for part, centroids in self._parts(vectors):
+            borders = _border_distances(part, centroids)
+            owners, near = np.nonzero(borders <= self.margin)
+            starts = np.searchsorted(owners, everyone)
+            probe, at = spread(starts[rows], starts[rows + 1])
+            spent = spent[probe] + borders[owners[at], near[at]] ** 2
+            within = spent <= self.margin**2
+            lists = lists[probe] * len(centroids) + near[at]
+            rows, lists, spent = rows[probe][within], lists[within], spent[within]
+        return lists, np.searchsorted(rows, everyone)
+
+    @property
+    def _shape(self) -> tuple[int, ...]:
+        return self.centroids.shape[1:2] * len(self.centroids)
+
+    def _parts(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return zip(np.hsplit(vectors, len(self.centroids)), self.centroids)
+
+
+@dataclass(frozen=True)
+class Quantizer:
+    """Its methods take vectors that have been resized to the dimensions of its ``lists``."""
+
+    lists: InvertedLists
+    codebooks: np.ndarray
+    """Subspace by code word by dimension."""
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, list_count: int, radius: float, recall: float) -> Quantizer:
         random = np.random.default_rng(0)
         sample = resize(sample, math.ceil(sample.shape[1] / SUBSPACES) * SUBSPACES)
-        centroids = _k_means(sample, lists, random)
+        lists = InvertedLists.fit(sample, list_count, radius, recall)
         some = random.permutation(sample)[:CODEBOOK_ROWS]
-        residuals = np.hsplit(some - centroids[_nearest(some, centroids)], SUBSPACES)
-        codebooks = np.stack([_k_means(part, CODE_WORDS, random) for part in residuals])
-
-        queries, heads, tails = sample[random.integers(len(sample), size=(3, CALIBRATION_PAIRS))]
-        neighbours = queries + radius * unit_rows(heads - tails)
-        borders = _border_distances(queries, centroids)
-        needed = borders[np.arange(len(queries)), _nearest(neighbours, centroids)]
-        return cls(centroids, codebooks, float(np.quantile(needed, recall)))
+        residuals = np.hsplit(some - lists.centres(lists.homes(some)), SUBSPACES)
+        return cls(lists, np.stack([_k_means(part, CODE_WORDS, random) for part in residuals]))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's list, its residual's codes, and how far these are from the vector."""
-        vectors = resize(vectors, self.centroids.shape[1])
-        lists = _nearest(vectors, self.centroids)
-        residuals = vectors - self.centroids[lists]
+        homes = self.lists.homes(vectors)
+        residuals = vectors - self.lists.centres(homes)
         parts = zip(np.hsplit(residuals, SUBSPACES), self.codebooks)
         codes = np.stack([_nearest(part, codebook) for part, codebook in parts], axis=1)
         decoded = self.codebooks[np.arange(SUBSPACES), codes].reshape(residuals.shape)
-        return lists, codes.astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
-
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """Vector by list: whether the vector searches the list."""
-        vectors = resize(vectors, self.centroids.shape[1])
-        return _border_distances(vectors, self.centroids) <= self.margin
+        return homes, codes.astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
 
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """Member by query: asymmetric distances from exact queries to a list's coded members."""
-        residuals = resize(queries, self.centroids.shape[1]) - self.centroids[list_number]
+        residuals = queries - self.lists.centres(list_number)
         total = np.zeros((len(codes), len(queries)), np.float32)
         for part, codebook, code in zip(np.hsplit(residuals, SUBSPACES), self.codebooks, codes.T):
             table = _squared_distances(codebook, part)

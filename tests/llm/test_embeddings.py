@@ -29,12 +29,13 @@ def turned(vectors, cosine, directions):
 
 
 @pytest.mark.parametrize("spectrum", [np.ones(64), 0.8 ** np.arange(50)], ids=["even", "narrow"])
-def test_recall_at_the_threshold_and_nothing_below_it(spark, spectrum):
+@pytest.mark.parametrize("lists", [None, 200], ids=["one part", "two parts"])
+def test_recall_at_the_threshold_and_nothing_below_it(spark, spectrum, lists):
     first, up, down = np.random.default_rng(0).normal(size=(3, 1_000, len(spectrum))) * spectrum
     vectors = np.concatenate([first, turned(first, 0.98001, up), turned(first, 0.97999, down)])
     rows = [(n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
     expected = {node: links for node, links, _, _ in by_brute_force(rows)}
-    found = embedding_duplicates(table(spark, rows, SCHEMA)).collect()
+    found = embedding_duplicates(table(spark, rows, SCHEMA), SearchSettings(lists=lists)).collect()
     assert all(row.n_links <= expected[row.vec_id] for row in found)
     assert sum(row.n_links for row in found) >= 0.97 * sum(expected.values())
 
@@ -62,7 +63,8 @@ def test_odd_rows(spark):
     linked = [(50, [1.0, 1.0]), (51, [1e300, 1e300]), (51, [1e300, 1e300]), (None, [1e-320] * 2)]
     rows = [(n, *row) for n, row in enumerate(alone)] + [(*row, 1) for row in linked]
     rows += [(60, [1.0] * 40, 1), (61, [2.0] * 40, 1)]
-    expected = [(n, 0, n, True) for n in range(len(alone))] + [(60, 1, 60, True), (61, 1, 60, False)]
+    expected = [(n, 0, n, True) for n in range(len(alone))]
+    expected += [(60, 1, 60, True), (61, 1, 60, False)]
     expected += [(vec_id, 3, 50, vec_id == 50) for vec_id, _ in linked]
     assert_same_rows(embedding_duplicates(table(spark, rows, SCHEMA)).collect(), expected)
 
