@@ -22,11 +22,11 @@ AFFIX_LENGTHS = (1, 2, 3, 4)
 LEXICON_WORDS = 200
 
 # Training: the mean run of one language, runs per training text, and the optimiser's settings.
-RUN_WORDS = 25
+RUN_WORDS = 10
 RUNS_PER_TEXT = 4
-EPOCHS = 30
-STEP = 0.15
-PENALTY = 1.0
+EPOCHS = 15
+STEP = 0.05
+PENALTY = 5.0
 
 _LANE_WORDS = 256
 _LEAST_LOG_POTENTIAL = -30.0

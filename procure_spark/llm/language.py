@@ -19,7 +19,7 @@ from procure_spark.llm.crf import Chain, Crf
 from procure_spark.llm.workers import batch_udf, prepare_workers
 
 UNDETERMINED = "und"
-SAMPLE_ROWS = 1_600
+SAMPLE_ROWS = 2_400
 EXCERPT_CHARACTERS = 400
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.5

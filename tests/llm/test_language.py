@@ -20,7 +20,8 @@ def model(spark):
 
 def words_in(lang, count):
     texts = (row["text"] for row in sample_rows("documents") if row["lang"] == lang)
-    return max(texts, key=lambda text: len(set(text.split())) * ("|" not in text)).split()[100:][:count]
+    richest = max((text.split() for text in texts if "|" not in text), key=lambda w: len(set(w)))
+    return richest[100 : 100 + count]
 
 
 @pytest.mark.parametrize("lane_words", [1, 2, 256])
