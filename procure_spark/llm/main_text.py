@@ -7,14 +7,15 @@ the nearest decided blocks before and after them.
 
 Markup is evidence too, since an advert or a reader's comment can be fluent prose. Blocks in an
 element that calls itself a menu, a comment or the like are set aside. Where a page marks its
-article, the blocks outside are set aside as well and the article's edges count as good
-neighbours, so that it keeps its short lines and tables and may be in any language.
+article, or keeps it in one element with its title, the blocks outside are set aside as well. The
+article's edges then count as good neighbours, so that it keeps its short lines and tables and may
+be in any language.
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -85,7 +86,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks, root = page_blocks(html)
     blocks = [block for block in blocks if not _is_furniture(block, root)]
-    article = _marked_article(blocks)
+    article = _marked_article(blocks) or _titled_section(blocks)
     blocks, in_article = article or blocks, bool(article)
     labels = [rules.classify(block, in_article) for block in blocks]
     if not in_article and Label.GOOD not in labels:
@@ -126,6 +127,24 @@ def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     return []
 
 
+def _titled_section(blocks: Sequence[Block]) -> list[Block]:
+    """Where nothing is marked: from a title to the last paragraph in the title's own element."""
+    sections = defaultdict(list)
+    for at, block in enumerate(blocks):
+        section = _section(block.box)
+        if block.box.tag == "h1" or (section in sections and block.box.tag != "div"):
+            sections[section].append(at)
+    total = sum(len(block.text) for block in blocks)
+    best = 0, []
+    for section, own in sections.items():
+        size = sum(len(blocks[at].text) * (1 - blocks[at].link_density) for at in own[1:])
+        # A single paragraph may be only the lead of an article that goes on elsewhere.
+        needed = LEAST_ARTICLE_SHARE if len(own) > 2 else 2 * LEAST_ARTICLE_SHARE
+        if section.tag not in ("", "html", "body") and size >= needed * total and size > best[0]:
+            best = size, blocks[own[0] : own[-1] + 1]
+    return best[1]
+
+
 def _enclosing(article: Element | None, claim: int) -> Element | None:
     while article and article.claim > claim:
         article = article.parent.article
@@ -148,12 +167,12 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool)
         elif good[0] == good[1]:
             reach = run if good[0] else ()
         else:
-            parent = blocks[before if good[0] else after].box.parent
+            section = _section(blocks[before if good[0] else after].box)
             outwards = run if good[0] else run[::-1]
             belongs = [
                 labels[at] is Label.NEARLY_GOOD
                 or (good[1] and blocks[at].box.tag == "h1")
-                or (blocks[at].box.tag != "div" and _is_under(blocks[at].box, parent))
+                or (blocks[at].box.tag != "div" and _section(blocks[at].box) is section)
                 for at in outwards
             ]
             reach = outwards[: max((n for n, yes in enumerate(belongs, 1) if yes), default=0)]
@@ -162,8 +181,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool)
     return kept
 
 
-def _is_under(box: Element, parent: Element | None) -> bool:
-    """Whether the block is a child of ``parent``, or in a list or quotation that is."""
-    if box.parent and box.parent is not parent and box.parent.tag in ("blockquote", "ol", "ul"):
-        box = box.parent
-    return box.parent is parent
+def _section(box: Element) -> Element | None:
+    """The element whose flow of text the block is part of, looking through a list or quotation."""
+    parent = box.parent and box.parent.box
+    return parent.parent.box if parent and parent.tag in ("blockquote", "ol", "ul") else parent

@@ -44,6 +44,8 @@ ARTICLE_WORDS = _names("article content entry main post story")
 MODIFIER_WORDS = _names("category has no tag with without")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A number far beyond Unicode, which may have more digits than Python agrees to read.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +78,7 @@ class Block:
 def page_blocks(html: str) -> tuple[list[Block], Element]:
     """The page's visible blocks in order, and its root. Broken markup is read as far as it goes."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.blocks, reader.root
 
