@@ -67,7 +67,8 @@ def drop_simhash_duplicates(
     classes = _with_component(firsts, max_distance)
     kept = classes.groupBy("component").agg(F.min("first")["key"].alias("key"))
 
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(other_columns)))
     single = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
     return single.join(kept, "key", "semi").select("row.*")
 

@@ -27,7 +27,7 @@ OTHERS = ("Zoë", "forty", "pounds", "Li", "Zoë", "Li", "1,200 euros", "Li", "p
 MUDDLED = ("Al", "1", "cups", "Bo", "Cy", "Di", "$2", "Ed", "miles", "Flo")
 SHORT = "which planet has the tallest volcano"
 FIGURES = "1 2 3 5 8 13 21 34 55 89 144 233 377 610"
-ITEMS = [(1, QUESTION.format(*VALUES)), (2, SHORT), (3, FIGURES), (4, "yes it is"), (5, None), (6, SHORT)]
+ITEMS = list(enumerate([QUESTION.format(*VALUES), SHORT, FIGURES, "yes it is", None, SHORT], 1))
 
 
 def benchmark(spark, items=ITEMS):
@@ -52,7 +52,9 @@ def test_copies_with_consistent_slots_are_caught(spark, monkeypatch, broadcast_r
         (" ".join(map(str, range(50, 90))), []),
         ("yes it is", []),
     ]
-    texts = [f"{made_up_text(n, n)} {text} {made_up_text(3, -n)}" for n, (text, _) in enumerate(cases)]
+    texts = [
+        f"{made_up_text(n, n)} {text} {made_up_text(3, -n)}" for n, (text, _) in enumerate(cases)
+    ]
     found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark))
     assert [
         [(match.item_id, match.coverage, match.reparameterised) for match in row.matches]

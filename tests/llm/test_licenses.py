@@ -47,12 +47,14 @@ def test_every_template_is_told_from_its_relatives_at_every_offset(spark):
     ]
 
 
-@pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(window=4, stride=2, rows_per_band=2)])
+@pytest.mark.parametrize(
+    "settings", [ScanSettings(), ScanSettings(window=4, stride=2, rows_per_band=2)]
+)
 def test_edited_copies_match_down_to_the_containment(spark, settings):
     words = made_up_words(62, "terms")
     templates = [Template("Made-Up", "permissive", " ".join(words))]
     texts = {
-        edits: " ".join("other" if at % 7 == 5 and at < 7 * edits else w for at, w in enumerate(words))
+        edits: " ".join("x" if at in range(5, 7 * edits, 7) else w for at, w in enumerate(words))
         for edits in range(8)
     }
     found = scan_licenses(documents(spark, texts.items()), templates, settings).collect()
