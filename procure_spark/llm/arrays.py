@@ -77,6 +77,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def little_endian(lists: pa.Array) -> pa.Array:
+    """Each list as the bytes of little-endian unsigned 32-bit integers."""
+    values, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
+    return pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 

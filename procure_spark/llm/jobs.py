@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procure_spark.llm.arrays import list_offsets
+from procure_spark.llm.arrays import little_endian
 from procure_spark.llm.bpe import ByteBpe, encode_documents
 from procure_spark.llm.corpus import BYTE_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
 from procure_spark.llm.decontamination import find_contamination
@@ -63,7 +62,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_documents(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2(batch_udf(little_endian, "binary")("ids"), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
 
@@ -85,11 +84,11 @@ def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     output = new_shared_folder(spark, "token_files")
     encode = batch_encoder(spark, tokenizer_file(WORD_TOKENIZER), by_word=True)
     write_token_files(read_table(spark, folder, "documents"), output, encode, END_OF_DOCUMENT)
-    return read_token_files(spark, output).select(
+    return read_token_files(spark, output, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -102,13 +101,3 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near copies."""
     groups = simhash_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
-
-
-def _little_endian(ids: str) -> Column:
-    """A list of ids as the bytes of little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
-        return pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
-
-    return batch_udf(pack, "binary")(ids)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procure_spark.llm import pfor
-from procure_spark.llm.arrays import as_lists, list_offsets, offsets_of
+from procure_spark.llm.arrays import as_lists, list_offsets, little_endian, offsets_of
 from procure_spark.llm.workers import create_file, folder_uri, open_file, prepare_workers
 from procure_spark.operators.ordered import running_sum, scan_large_groups
 from procure_spark.session import materialize
@@ -87,19 +87,23 @@ def write_token_files(
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the number of ids before it) and ``ids`` of every document."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` (the number of ids before it) and ``ids`` of every document.
+
+    ``ids`` is a list, or with ``as_bytes`` little-endian unsigned 32-bit integers end to end.
+    """
     prepare_workers(spark)
     uri = folder_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{uri}/{entry['file']}") as stream:
-                yield from TokenFile(stream).documents(entry["start"])
+                yield from TokenFile(stream).documents(entry["start"], as_bytes)
 
     manifest = spark.read.schema("file string, start bigint").parquet(f"{folder}/manifest")
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "start")
-    return one_per_task.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return one_per_task.mapInArrow(read, f"doc_id bigint, start bigint, ids {ids_type}")
 
 
 class TokenFile:
@@ -127,16 +131,17 @@ class TokenFile:
         values = pfor.unpack(np.frombuffer(data, np.uint8), starts[:-1] - starts[0])
         return values[skip : skip + end - start].astype(np.int32)
 
-    def documents(self, tokens_before: int = 0) -> Iterator[pa.RecordBatch]:
+    def documents(self, tokens_before: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
         """All documents in order, in batches of about ``TOKENS_PER_READ`` ids."""
         _, cuts = np.unique(self.text_starts[:-1] // TOKENS_PER_READ, return_index=True)
         for first, end in zip(cuts, [*cuts[1:], len(self.doc_ids)]):
             starts = self.text_starts[first : end + 1]
+            lists = as_lists(self.ids(starts[0], starts[-1]), starts - starts[0])
             yield pa.record_batch(
                 {
                     "doc_id": self.doc_ids[first:end],
                     "start": tokens_before + starts[:-1],
-                    "ids": as_lists(self.ids(starts[0], starts[-1]), starts - starts[0]),
+                    "ids": little_endian(lists) if as_bytes else lists,
                 }
             )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -13,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from procure_spark.llm.arrays import Words, as_lists, list_offsets, offsets_of
+from procure_spark.llm.arrays import Words, as_lists
+from procure_spark.llm.word_memo import WordMemo, id_lists
 
 MAX_DEFINITION_BYTES = 64 << 20
-REMEMBERED_WORDS = 1 << 19
-LONGEST_REMEMBERED_WORD = 64
 
+_WORDS_PER_CALL = 256
+_SEPARATOR = "\x07"
 _SPACING_PROBE = " It's 42\tcafés,\r\n\x0b\x0cnot  4 2 !\n"
 
 
@@ -53,39 +53,34 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._memo = WordMemo(self._tokenizer.get_vocab_size())
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        return _unpacked(self._packed(texts.fill_null("").to_pylist()))
+        return self._each(texts.fill_null("").to_pylist())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        words = Words.split(texts)
-        spellings = words.spellings.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._recent.get, spellings))
-        absent = [at for at, ids in enumerate(packed) if ids is None]
-        for at in absent:
-            packed[at] = self._older.get(spellings[at])
-        new = [at for at in absent if packed[at] is None]
-        for at, ids in zip(new, self._packed([spellings[at] for at in new])):
-            packed[at] = ids
-        for at in absent:
-            if len(spellings[at]) <= LONGEST_REMEMBERED_WORD:
-                self._recent[spellings[at]] = packed[at]
-
-        per_word = _unpacked(packed).take(words.codes)
-        return as_lists(per_word.flatten(), list_offsets(per_word)[words.offsets])
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _unpacked(packed: list[bytes]) -> pa.Array:
-    ids = np.frombuffer(b"".join(packed), np.intc)
-    return as_lists(ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)
+        return self._memo.text_ids(Words.split(texts), self._together)
+
+    def _each(self, texts: list[str]) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        return id_lists([encode([text], add_special_tokens=False)[0].ids for text in texts])
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Encode words many to a call, which halves the cost, and cut the ids at a separator.
+
+        If the separator's id turns up in the words themselves, they get a call each.
+        """
+        separator = self._each([_SEPARATOR]).flatten().to_numpy()
+        encoded = [self._each([])]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = self._each([f" {_SEPARATOR} ".join(["", *some, ""])]).flatten().to_numpy()
+            cuts = np.flatnonzero(ids == separator) if len(separator) == 1 else ()
+            if len(cuts) == len(some) + 1:
+                encoded.append(as_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts))))
+            else:
+                encoded.append(self._each(some))
+        return pa.concat_arrays(encoded)
 
 
 @lru_cache(maxsize=2)
