@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,9 +67,22 @@ def unique_name(prefix: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any lost executor.
+
+    Nothing can need the shuffle files behind them again, so Spark is asked to drop those at once
+    instead of whenever garbage is next collected.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # The setting is read when a DataFrame is made.
+            self_cleaning = rows.select("*")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return self_cleaning.checkpoint()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
