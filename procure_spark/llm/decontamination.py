@@ -64,8 +64,8 @@ def find_contamination(
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the ``matches`` behind that.
 
     ``matches`` lists the rows of ``benchmark_matches``. A null or empty text is clean, and so is
-    every text if the benchmark is empty. Null ids and repeated rows are reported like any other,
-    and other columns are ignored.
+    every text if the benchmark is empty. Null ids and repeated rows are reported like any other.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
     """
     match = F.struct("item_id", "tokens", "coverage", "reparameterised")
     matches = benchmark_matches(docs, benchmark, settings)

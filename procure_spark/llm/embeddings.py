@@ -58,7 +58,7 @@ def embedding_duplicates(
     ``kept`` says that it is the row's own. A row links with nothing if its label is null or its
     vector is null, empty, zero or has a null or non-finite component. Vectors of different
     lengths never link. A repeated row counts as a further vector. A row with a null id links
-    like any other but is never kept. Other columns are ignored.
+    like any other but is never kept. Other columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", "embedding", _content().alias("content"))

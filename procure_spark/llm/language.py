@@ -86,7 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the expected share of the words that are in ``lang_pred``; a tie goes to the
     language that sorts first. ``spans`` gives the ``lang`` and ``first_word`` (from 0) of each
     stretch in one language. A text that is null or has no letter is ``und``, with score 0 and no
-    spans. Null ids and repeated rows pass through, and other columns are ignored.
+    spans. Texts of any length are read whole, null ids and repeated rows pass through, other
+    columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     return docs.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")

@@ -67,7 +67,8 @@ def scan_licenses(
 
     ``notices`` lists what ``license_notices`` finds in the text, in order. A text without any,
     such as a null or empty one, has empty lists and a null category. Null ids and repeated rows
-    are reported like any other, and other columns are ignored.
+    are reported like any other. Texts of any length are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     strictness = F.array_position(F.lit(list(CATEGORIES_BY_STRICTNESS)), F.col("category"))
     notice = F.struct("first_word", "end_word", "license", "containment")

@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. The text is empty if ``html`` is null or has no article. A page of any
     length is read whole. Null ids and urls and repeated rows pass through; other columns are
-    ignored. Nothing is shuffled.
+    ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     prepare_workers(pages.sparkSession)
 

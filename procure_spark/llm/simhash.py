@@ -43,7 +43,8 @@ def simhash_groups(
     Fingerprints link when at most ``max_distance`` bits differ, and ``component_id`` is the
     smallest id reachable. A null or blank text has fingerprint 0 and links like any other. A
     repeated row is reported each time. A row with a null id links too, but never names a
-    component, so one that has only such rows has a null ``component_id``.
+    component, so one that has only such rows has a null ``component_id``. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words).select("key.doc_id", "fingerprint")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))

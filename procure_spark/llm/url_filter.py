@@ -135,7 +135,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     Both are empty if ``url`` is null or has no ``://``. A rule fits its host and all subdomains
     if the path starts with its own. The longest rule wins, and of two equally long ones that
     with the longer host. Without a rule, ``rule`` is null and the verdict is ``default``.
-    Repeated rows and null ids are judged like any other, and other columns are ignored.
+    Repeated rows, null ids and URLs of any length are judged like any other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default!r}")

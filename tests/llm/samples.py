@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import base64
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procure_spark.llm.bpe import SPLIT_PATTERN
+from procure_spark.llm.corpus import BYTE_RANKS, tokenizer_file
 from procure_spark.session import small_frame
 from tests.support import dataset_folder
 
@@ -50,6 +55,14 @@ def run_on_sample(spark: SparkSession, job) -> list:
     return job(spark, dataset_folder(SAMPLE)).collect()
 
 
+def library_encoder(name: str = BYTE_RANKS) -> Callable[[str], list[int]]:
+    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain()
     return capsys.readouterr().out

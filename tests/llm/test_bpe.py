@@ -1,29 +1,19 @@
-import base64
 import hashlib
 import struct
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from procure_spark.llm import jobs
-from procure_spark.llm.bpe import SPLIT_PATTERN, ByteBpe, Vocabulary, encode_documents
+from procure_spark.llm.bpe import ByteBpe, Vocabulary, encode_documents
 from procure_spark.llm.corpus import BYTE_RANKS, tokenizer_file
-from tests.llm.samples import documents, plan_of, run_on_sample, sample_texts
+from tests.llm.samples import documents, library_encoder, plan_of, run_on_sample, sample_texts
 from tests.support import assert_same_rows
 
 
-def library_encoder(name=BYTE_RANKS):
-    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(
-        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
-
-
 @pytest.fixture(scope="module", params=[BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
     vocabulary = Vocabulary(Path(tokenizer_file(request.param)).read_bytes())

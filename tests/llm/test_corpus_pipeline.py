@@ -1,8 +1,14 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import SAMPLE, made_up_text, sample_rows, sample_texts, table
-from tests.llm.test_bpe import library_encoder
+from tests.llm.samples import (
+    SAMPLE,
+    library_encoder,
+    made_up_text,
+    sample_rows,
+    sample_texts,
+    table,
+)
 from tests.support import dataset_folder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"

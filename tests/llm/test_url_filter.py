@@ -1,3 +1,5 @@
+"""All URLs and rules here are made up."""
+
 import random
 import re
 
