@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables.
-All but the last return the columns of ``docs``.
+All but the last return the columns of ``docs``, whatever further ones it has. Every stage reads
+texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -18,27 +19,42 @@ from procure_spark.llm.workers import new_shared_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the corpus has half of the words."""
+    """Drop the documents in which no language of the corpus has half of the words.
+
+    A text that is null or has no letter goes too. Rows without a ``lang`` are judged but not
+    learned from, and null ids and repeated rows play no part.
+    """
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    First means the smallest id, null ids coming last. Repeated rows are copies, and all null or
+    blank texts form one group.
+    """
     return drop_simhash_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each repeated passage out of all documents but the first."""
+    """Cut each repeated passage out of all documents but the first.
+
+    A document that loses every word goes. Null and empty texts and rows without an id stay as
+    they are, and rows that share an id are not cut against each other.
+    """
     return cut_repeated_passages(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every document that is left."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of every row; a null or empty text has no ids."""
     return encode_documents(docs, ByteBpe(spark, tokenizer_file(BYTE_RANKS)))
 
 
