@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
 from procure_spark.functions.money import AMOUNT, PRODUCT, line_value

@@ -17,7 +17,7 @@ from procure_spark.gold.masters import ITEMS, MASTERS, build_master
 from procure_spark.gold.reconciliation import reconcile
 from procure_spark.operators.conform import union_all
 from procure_spark.operators.skew import min_hot_rows
-from procure_spark.session import FILE_CACHE_SETTING, shuffle_partitions, side_by_side
+from procure_spark.session import FILE_CACHE_SETTING, shuffle_partitions
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import silver_schema, silver_table
 
