@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -76,9 +78,21 @@ def load_files(
         F.count_if(damaged).alias("rejected"),
         F.collect_set(F.when(damaged, F.col("_uri"))).alias("damaged_files"),
     ]
-    seen = Observation()
-    rows = _newest(lake, domain, records.observe(seen, *tallies).where(~damaged))
-    written = silver_table(lake, domain).append(with_partitions(rows, domain.stamp_column), load_id)
+
+    def append(
+        keep: Callable[[DataFrame], DataFrame], accept: Callable[[DataFrame], bool] | None = None
+    ) -> tuple[int, Observation]:
+        seen = Observation()
+        rows = keep(_typed(lake, domain, records.observe(seen, *tallies).where(~damaged)))
+        rows = with_partitions(rows, domain.stamp_column)
+        return silver_table(lake, domain).append(rows, load_id, accept), seen
+
+    # A single extract should hold each id once. Checking that afterwards saves a shuffle by id.
+    written = 0
+    if len({posixpath.dirname(path) for paths in layouts.values() for path in paths}) == 1:
+        written, seen = append(lambda rows: rows, partial(_ids_are_unique, domain))
+    if not written:
+        written, seen = append(partial(_newest, domain))
     # Nothing is observed if there was nothing to write, or an earlier attempt wrote it.
     counts = seen.get if written else _observed(records, tallies)
     if counts["rejected"]:
@@ -113,15 +127,22 @@ def _bound(
     )
 
 
-def _newest(lake: Lake, domain: Domain, sound: DataFrame) -> DataFrame:
-    """One typed row per id. Spark keeps each task's best before the shuffle, so no id piles up."""
+def _typed(lake: Lake, domain: Domain, sound: DataFrame) -> DataFrame:
     names = sound.drop("landed_at", "_uri", "_fault", "_record").columns
-    rows = with_declared_types(sound, domain).withColumns(
-        {"batch_path": bronze_path(lake, "_uri"), "_place": F.monotonically_increasing_id()}
-    )
+    batch_path = bronze_path(lake, "_uri").alias("batch_path")
+    return with_declared_types(sound, domain).select(*names, batch_path, "landed_at")
+
+
+def _ids_are_unique(domain: Domain, rows: DataFrame) -> bool:
+    return rows.groupBy(domain.id_column).count().where("count > 1").isEmpty()
+
+
+def _newest(domain: Domain, rows: DataFrame) -> DataFrame:
+    """One row per id. Spark keeps each task's best before the shuffle, so no id piles up."""
     newest_first = map(F.desc, [domain.stamp_column, "batch_path", "_place"])
     rank = F.row_number().over(Window.partitionBy(domain.id_column).orderBy(*newest_first))
-    return rows.withColumn("_rank", rank).where("_rank = 1").select(*names, *LINEAGE)
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.withColumn("_rank", rank).where("_rank = 1").select(*rows.columns)
 
 
 def _rejects(lake: Lake, records: DataFrame, damaged_files: Sequence[str]) -> DataFrame:

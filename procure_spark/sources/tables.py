@@ -6,7 +6,7 @@ published is ever overwritten or deleted.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,11 +31,13 @@ def write_once(
     partition_by: Sequence[str] = (),
     keep_empty: bool = False,
     notes: Mapping[str, str] | None = None,
+    accept: Callable[[DataFrame], bool] | None = None,
 ) -> int:
     """Publish ``rows`` as a Parquet folder, whole or not at all; return the rows written.
 
     If the folder is there already, an earlier attempt got through and nothing is done. ``notes``
-    are small text files, by name, that appear together with the rows.
+    are small text files, by name, that appear together with the rows. ``accept`` is shown the rows
+    as written, and nothing is published if it refuses them.
     """
     if files.exists(folder):
         return 0
@@ -47,6 +49,8 @@ def write_once(
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(staged)
         row_count = written.get["rows"]
+        if accept and not accept(rows.sparkSession.read.schema(rows.schema).parquet(staged)):
+            return 0
         for name, text in (notes or {}).items():
             files.write_text(f"{staged}/{name}", text)
         if row_count or keep_empty:
@@ -126,14 +130,20 @@ class LakeTable:
         usage = {p: self.files.usage(path) for p, path in self.partitions().items() if p in among}
         return {p for p, (n, size) in usage.items() if n > MANY_FILES and size < n * SMALL_FILE}
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        accept: Callable[[DataFrame], bool] | None = None,
+    ) -> int:
         """Add rows, and any columns and partitions they bring; return the rows written.
 
         A load is first written aside under its id and then moved in. Repeating a ``load_id``
-        finishes that move instead of adding the rows twice. No rows leave no trace.
+        finishes that move instead of adding the rows twice. No rows leave no trace, and neither
+        do rows that ``accept`` refuses.
         """
         load = f"{self.root}/loads/{load_id or unique_name('load')}"
-        row_count = write_once(self.files, rows, load, self.entry.partition_by)
+        row_count = write_once(self.files, rows, load, self.entry.partition_by, accept=accept)
         if not self.files.exists(load):
             return 0
 
