@@ -8,6 +8,7 @@ model does not grow with the corpus. Transition weights say how readily a text c
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,12 +99,12 @@ class Crf:
         order, opens = _code_switch(chain.opens_text())
         codes, truth = chain.codes[order], np.eye(label_count, dtype=np.float32)[:, truth[order]]
         seen_transitions = truth[:, :-1] @ (truth[:, 1:] * ~opens[1:]).T
-        owners, slots = crf._features(chain)
+        owners, slots = map(np.concatenate, zip(*crf._features(chain)))
 
         parameters = (crf.weights, crf.transitions)
         histories = [np.full_like(each, 1e-6) for each in parameters]
         for _ in range(EPOCHS):
-            potentials = crf._potentials(owners, slots)[:, codes]
+            potentials = crf._potentials([(owners, slots)], len(chain.starts))[:, codes]
             marginals, expected_transitions = forward_backward(potentials, opens, crf.transitions)
             errors = [np.bincount(codes, row, len(chain.starts)) for row in marginals - truth]
             by_slot = np.stack([np.bincount(slots, row[owners], 1 << SLOT_BITS) for row in errors])
@@ -115,28 +116,32 @@ class Crf:
 
     def marginals(self, chain: Chain) -> np.ndarray:
         """Label by word: the probability of the label, given the word's whole text."""
-        potentials = self._potentials(*self._features(chain))[:, chain.codes]
+        potentials = self._potentials(self._features(chain), len(chain.starts))[:, chain.codes]
         return forward_backward(potentials, chain.opens_text(), self.transitions)[0]
 
-    def _features(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
-        """For every feature of every spelling, the spelling's number and the feature's slot."""
+    def _features(self, chain: Chain) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one kind of feature after another: each occurrence's spelling, and its slot."""
+        for kind, (owners, hashes) in enumerate(self._feature_hashes(chain)):
+            yield owners, (scramble(hashes, kind) >> (64 - SLOT_BITS)).view(np.int64)
+
+    def _feature_hashes(self, chain: Chain) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         letters, starts, ends = chain.letters, chain.starts, chain.ends
         spellings, hashes = np.arange(len(starts)), chain.spelling_hashes()
         entry = np.searchsorted(self.lexicon, hashes, "right") - 1
-        groups = [(spellings, self.listed_in[entry] * (self.lexicon[entry] == hashes))]
+        yield spellings, self.listed_in[entry] * (self.lexicon[entry] == hashes)
         for length in AFFIX_LENGTHS:
-            groups.append((spellings, letters.between(starts, np.minimum(starts + length, ends))))
-            groups.append((spellings, letters.between(np.maximum(ends - length, starts), ends)))
+            yield spellings, letters.between(starts, np.minimum(starts + length, ends))
+            yield spellings, letters.between(np.maximum(ends - length, starts), ends)
         for length in GRAM_LENGTHS:
             owners, at = spread(starts, np.maximum(ends - length + 1, starts))
-            groups.append((owners, letters.sliding(length)[at]))
-        owners, values = zip(*groups)
-        mixed = np.concatenate([scramble(each, kind) for kind, each in enumerate(values)])
-        return np.concatenate(owners), (mixed >> (64 - SLOT_BITS)).view(np.int64)
-
-    def _potentials(self, owners: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        scores = np.stack([np.bincount(owners, row[slots]) for row in self.weights])
-        return np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_POTENTIAL), dtype="f4")
+            yield owners, letters.sliding(length)[at]
+
+    def _potentials(self, features: Iterable[tuple[np.ndarray, ...]], spellings: int) -> np.ndarray:
+        scores = np.zeros((len(self.weights), spellings), np.float32)
+        for owners, slots in features:
+            for score, weights in zip(scores, self.weights):
+                score += np.bincount(owners, weights[slots], spellings)
+        return np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_POTENTIAL))
 
 
 def forward_backward(

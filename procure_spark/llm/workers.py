@@ -18,7 +18,7 @@ from procure_spark.session import shared_folder, unique_name
 from procure_spark.sources.files import Files
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
