@@ -10,19 +10,18 @@ each, because the Aho-Corasick automaton that finds the matches works on strings
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procure_spark.llm.arrays import as_lists, list_offsets, offsets_of
+from procure_spark.llm.arrays import Words, as_lists, list_offsets
+from procure_spark.llm.word_memo import WordMemo, id_lists
 from procure_spark.llm.workers import batch_udf, prepare_workers
 
 # The pattern that cuts a text into the pieces that are encoded one by one.
@@ -30,8 +29,6 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 MAX_RANK_FILE_BYTES = 64 << 20
 REMEMBERED_PAIRS = 1 << 18
-REMEMBERED_PIECES = 1 << 18
-LONGEST_REMEMBERED_PIECE = 64
 
 
 class ByteBpe:
@@ -95,30 +92,24 @@ class Vocabulary:
         self._matcher.make_automaton()
         self._pieces = regex.compile(pattern).findall
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._remembered = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self._memo = WordMemo(len(self._bytes))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [self._encode_text(text or "") for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return as_lists(ids, offsets_of([len(each) for each in packed]) // ids.itemsize)
+        pieces = [self._pieces(text or "", concurrent=False) for text in texts.to_pylist()]
+        pieces = pa.array(pieces, pa.list_(pa.string()))
+        coded = pieces.flatten().dictionary_encode()
+        words = Words(coded.dictionary, coded.indices.to_numpy(), list_offsets(pieces))
+        return self._memo.text_ids(words, lambda new: id_lists(list(map(self._encode_piece, new))))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._bytes))))
         return pc.binary_join(as_lists(tokens, list_offsets(lists)), b"")
 
-    def _encode_text(self, text: str) -> bytearray:
-        packed, remembered = bytearray(), self._remembered
-        for piece in self._pieces(text):
-            short = len(piece) <= LONGEST_REMEMBERED_PIECE
-            packed += remembered(piece) if short else self._encode_piece(piece)
-        return packed
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """The piece's ids as packed machine integers."""
+    def _encode_piece(self, piece: str) -> list[int]:
         piece = piece.encode().decode("latin-1")
         tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+        return [self._ranks[token] for token in tokens]
 
     def _backtrack(self, piece: str) -> list[str]:
         """Only one valid sequence ends at a position, so what failed there is never retried."""
