@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from procure_spark.llm.frames import lookup_side
 from procure_spark.llm.quantizer import SUBSPACES, Quantizer, resize, unit_rows
 from procure_spark.llm.workers import batch_udf, prepare_workers
 from procure_spark.operators.components import connected_components
-from procure_spark.session import materialize
+from procure_spark.session import materialize, shuffle_partitions
 
 _CELL = ["label", "dimensions", "list"]
 _ENCODED = "home bigint, codes binary, error float, probes array<bigint>"
 _DRAWS = 1 << 40
 _ROUNDING_SLACK = 2e-3
+_COMPARED_AT_ONCE = 1_024
+_LEAST_BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,8 @@ class SearchSettings:
     """The most vectors that the index is fitted on; this many allow a million lists."""
     lists: int | None = None
     """By default the square root of the number of distinct vectors in the largest label."""
-    tile_rows: int = 1_024
-    """About the most members, and the most queries, that are compared at once."""
+    tile_rows: int = 8_192
+    """About the most members, and the most queries, that one task holds at a time."""
 
     @property
     def radius(self) -> float:
@@ -151,7 +154,10 @@ def _search(distinct: DataFrame, quantizer: Quantizer, settings: SearchSettings)
         )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, quantizer, settings)
+        is_member = tile["member"].to_numpy()
+        members, queries = (_slices(tile.filter(role)) for role in (is_member, ~is_member))
+        found = [_compare(*pair, quantizer, settings) for pair in product(members, queries)]
+        return pa.concat_tables(found)
 
     encoded = distinct.withColumn("encoded", batch_udf(encode, _ENCODED)("embedding"))
     indexed = materialize(encoded.select("node", "copies", "label", "embedding", "encoded.*"))
@@ -166,13 +172,19 @@ def _search(distinct: DataFrame, quantizer: Quantizer, settings: SearchSettings)
 
 
 def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a crowded cell's members and queries into blocks, and pair up the blocks."""
+    """Deal a crowded cell's members and queries into blocks, and pair up the blocks.
+
+    Smaller blocks share the work more widely but copy each row more often. So a tile holds about
+    one task's share of all comparisons, as far as ``tile_rows`` allows.
+    """
     roles = {"member": F.col("member"), "query": ~F.col("member")}
-    sizes = entries.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(roles["member"]) / tile_rows).alias("member_blocks"),
-        F.ceil(F.count_if(roles["query"]) / tile_rows).alias("query_blocks"),
-    )
-    crowded = sizes.where("member_blocks > 1 OR query_blocks > 1")
+    counts = [F.count_if(own).cast("double").alias(role) for role, own in roles.items()]
+    sizes = materialize(entries.groupBy(*_CELL).agg(*counts))
+    comparisons = sizes.agg(F.sum(F.col("member") * F.col("query"))).first()[0] or 0
+    fair_side = math.sqrt(comparisons / shuffle_partitions(entries.sparkSession))
+    block_rows = min(max(fair_side, _LEAST_BLOCK_ROWS), tile_rows)
+    needed = [F.ceil(F.col(role) / block_rows).alias(f"{role}_blocks") for role in roles]
+    crowded = sizes.select(*_CELL, *needed).where("member_blocks > 1 OR query_blocks > 1")
     tiled = entries.join(lookup_side(crowded), _CELL, "left")
     for role, own in roles.items():
         blocks = F.greatest(f"{role}_blocks", F.lit(1))
@@ -182,20 +194,24 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
     return tiled
 
 
-def _compare(tile: pa.Table, quantizer: Quantizer, settings: SearchSettings) -> pa.Table:
+def _slices(rows: pa.Table) -> list[pa.Table]:
+    return [rows.slice(at, _COMPARED_AT_ONCE) for at in range(0, len(rows) + 1, _COMPARED_AT_ONCE)]
+
+
+def _compare(
+    members: pa.Table, queries: pa.Table, quantizer: Quantizer, settings: SearchSettings
+) -> pa.Table:
     """A pair is looked at once: with its lower node as the query, in the other one's list.
 
     A member's coded position is ``error`` from its true one, so the shortlist of the table
     lookups loses no pair that is within the radius.
     """
-    is_member = tile["member"].to_numpy()
-    members, queries = tile.filter(is_member), tile.filter(~is_member)
     linked = members["node"].to_numpy()[:, None] > queries["node"].to_numpy()
     if linked.any():
         stored, asked = (_exact_units(t["embedding"].combine_chunks()) for t in (members, queries))
         codes = np.frombuffer(b"".join(members["codes"].to_pylist()), (np.uint8, SUBSPACES))
         resized = resize(asked, quantizer.lists.dimensions)
-        distances = quantizer.distances(resized, tile["list"][0].as_py(), codes)
+        distances = quantizer.distances(resized, members["list"][0].as_py(), codes)
         reach = members["error"].to_numpy() + settings.radius + _ROUNDING_SLACK
         linked &= distances <= reach[:, None]
         rows, columns = linked.any(axis=1), linked.any(axis=0)

@@ -1,4 +1,5 @@
 import math
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -51,6 +52,12 @@ def test_a_crowd_and_a_chain_are_counted_across_tiles(spark):
     assert_same_rows(found.collect(), by_brute_force(rows))
 
 
+def test_a_tile_larger_than_one_comparison_counts_every_pair(spark):
+    crowd = 1 + 0.001 * np.random.default_rng(2).normal(size=(4_200, 8))
+    found = embedding_duplicates(table(spark, zip(range(4_200), crowd.tolist(), repeat(1)), SCHEMA))
+    assert found.select("n_links", "component_id").distinct().collect() == [(4_199, 0)]
+
+
 def test_sample(spark):
     rows = [tuple(row.values()) for row in sample_rows("embeddings")]
     assert_same_rows(run_on_sample(spark, jobs.embedding_near_duplicates), by_brute_force(rows))
