@@ -77,6 +77,12 @@ def compact_windows(
     return tuple(found[:, np.argsort(found[0])])
 
 
+def overlapping_pairs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers ``a < b`` of the half-open ranges that overlap, given by ascending start."""
+    following = np.arange(len(starts)) + 1
+    return spread(following, np.searchsorted(starts, ends))
+
+
 def verbatim_starts(targets: Stretches, sources: Stretches, length: int) -> np.ndarray:
     """Where ``length`` words of a target begin that the source of the same number has too."""
     return np.flatnonzero(_places_in_source(targets, sources, length) >= 0)
