@@ -5,6 +5,9 @@ machine fetches the shards once and its workers memory-map them, so a list of ma
 page cache and no heap. A batch of URLs is probed by vectorised binary search, first for its host
 suffixes and then for the path prefixes that those hosts have rules for. Every hit is confirmed
 against the stored string, so colliding digests never change a verdict. No page is shuffled.
+
+Rules that are measured to be too large for every machine to fetch stay a table, and the distinct
+URLs are joined to it, with the same verdicts.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,7 @@ from procure_spark.llm.workers import (
     new_shared_folder,
     prepare_workers,
 )
+from procure_spark.operators.skew import lookup
 from procure_spark.session import materialize, unique_name
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,23 +48,36 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HOST_MARK = "?"
 
 
+class Shard(NamedTuple):
+    """A file that every executor has, and the range of the digests in it."""
+
+    name: str
+    lowest: int
+    highest: int
+
+
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the shards, which are on every executor, and how their keys were hashed."""
+    """The stored ``entries``, their ``shards`` if these were sent out, and how keys are hashed."""
 
-    shards: tuple[str, ...]
+    entries: DataFrame
+    shards: tuple[Shard, ...] | None
     longest_host: int
     digest_mask: int
 
     @classmethod
     def build(
-        cls, rules: DataFrame, shard_bytes: int = SHARD_BYTES, digest_bits: int = 64
+        cls,
+        rules: DataFrame,
+        shard_bytes: int = SHARD_BYTES,
+        digest_bits: int = 64,
+        max_index_bytes: int = MAX_INDEX_BYTES,
     ) -> RuleIndex:
         """Index rules given as ``host``, ``path`` and ``verdict`` (allow or block).
 
         A null path fits every path. A rule without a host or such a verdict, or one that no URL
         could fit, is ignored. If a rule is given both ways, it blocks. Fewer ``digest_bits``
-        only cause more collisions.
+        only cause more collisions. No executor is sent more than ``max_index_bytes``.
         """
         spark = rules.sparkSession
         prepare_workers(spark)
@@ -70,24 +88,68 @@ class RuleIndex:
             F.coalesce(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.lit(0)),
             F.max(F.when(F.col("path_lengths").isNotNull(), F.length("key") - len(_HOST_MARK))),
         ).first()
-        if size > MAX_INDEX_BYTES:
-            raise ValueError(f"an index of {size} bytes is too large to send to every executor")
+        if size > max_index_bytes:
+            return cls(entries, None, longest_host or 0, mask)
         folder = folder_uri(spark, new_shared_folder(spark, "url_rules"))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := list(batches):
-                name = f"{unique_name('url_rules')}.arrow"
+                name, shard = f"{unique_name('url_rules')}.arrow", pa.concat_batches(held)
                 with create_file(f"{folder}/{name}") as stream:
-                    with pa.ipc.new_file(stream, held[0].schema) as shard:
-                        shard.write(pa.concat_batches(held))
-                yield pa.record_batch({"name": [name]})
+                    with pa.ipc.new_file(stream, shard.schema) as writer:
+                        writer.write(shard)
+                digests = shard["digest"]
+                yield pa.record_batch([[name], digests[:1], digests[-1:]], list(Shard._fields))
 
         ranges = entries.repartitionByRange(size // shard_bytes + 1, "digest")
-        written = ranges.sortWithinPartitions("digest").mapInArrow(write, "name string")
-        shards = tuple(row.name for row in written.collect())
-        for name in shards:
-            spark.sparkContext.addFile(f"{folder}/{name}")
-        return cls(shards, longest_host or 0, mask)
+        written = ranges.sortWithinPartitions("digest").mapInArrow(
+            write, "name string, lowest bigint, highest bigint"
+        )
+        shards = tuple(Shard(*row) for row in written.collect())
+        for shard in shards:
+            spark.sparkContext.addFile(f"{folder}/{shard.name}")
+        return cls(entries, shards, longest_host or 0, mask)
+
+    def with_best_rule(self, urls: DataFrame) -> DataFrame:
+        """Add ``best``: the ``rule`` that wins for ``host`` and ``path``, and if it ``blocks``."""
+        if self.shards is None:
+            return lookup(urls, self._joined(urls), ["host", "path"])
+        search = _ShardSearch(self.shards, self.longest_host, self.digest_mask)
+
+        def best_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+            return search.best_rules(hosts, paths)
+
+        best = batch_udf(best_rules, "rule string, blocks boolean")("host", "path")
+        return urls.withColumn("best", best)
+
+    def _joined(self, urls: DataFrame) -> DataFrame:
+        """``best`` for each distinct host and path under a rule. Common suffixes are spread."""
+        tail = F.right("host", F.lit(self.longest_host + 1))
+        suffix = F.call_function("substring_index", tail, F.lit("."), -F.col("labels"))
+        suffixes = (
+            materialize(urls.select("host", "path").distinct())
+            .withColumn("labels", F.explode(F.sequence(F.lit(1), F.size(F.split(tail, r"\.")))))
+            .select("host", "path", suffix.alias("suffix"))
+            .withColumn("key", F.concat("suffix", F.lit(_HOST_MARK)))
+        )
+        tries = materialize(
+            lookup(suffixes, self.entries.select("key", "path_lengths"), ["key"], "inner")
+            .select("host", "path", "suffix", F.explode("path_lengths").alias("length"))
+            .where(F.col("length") <= F.length("path"))
+            .withColumn("key", F.concat("suffix", F.left("path", "length")))
+        )
+        fitting = lookup(tries, self.entries.select("key", "blocks"), ["key"], "inner")
+        ranked = F.struct(F.length("key"), F.length("suffix"), F.col("key").alias("rule"), "blocks")
+        return fitting.groupBy("host", "path").agg(F.max(ranked).alias("best"))
+
+
+@dataclass(frozen=True)
+class _ShardSearch:
+    """What a worker needs to probe the shards."""
+
+    shards: tuple[Shard, ...]
+    longest_host: int
+    digest_mask: int
 
     def best_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         """For a batch of URLs, the ``rule`` that wins and whether it ``blocks``."""
@@ -116,14 +178,19 @@ class RuleIndex:
         """The place of each key that is stored, with its entry's value in ``column``."""
         hashes = map(xxh64_intdigest, map(str.encode, keys), repeat(_SPARK_SEED))
         digests = np.fromiter(hashes, np.uint64, len(keys)).view(np.int64) & self.digest_mask
-        wanted = pa.array(keys, pa.string())
-        for name in self.shards:
+        wanted, order = pa.array(keys, pa.string()), np.argsort(digests)
+        digests = digests[order]
+        for name, lowest, highest in self.shards:
+            own = slice(digests.searchsorted(lowest), digests.searchsorted(highest, "right"))
+            if own.start == own.stop:
+                continue
             with pa.memory_map(SparkFiles.get(name)) as mapped:
                 shard = pa.ipc.open_file(mapped).get_batch(0)
                 stored = shard["digest"].to_numpy()
-                asked, entries = spread(
-                    np.searchsorted(stored, digests), np.searchsorted(stored, digests, "right")
+                probes, entries = spread(
+                    stored.searchsorted(digests[own]), stored.searchsorted(digests[own], "right")
                 )
+                asked = order[own][probes]
                 same = np.asarray(pc.equal(shard["key"].take(entries), wanted.take(asked)), bool)
                 yield from zip(asked[same].tolist(), shard[column].take(entries[same]).to_pylist())
 
@@ -141,20 +208,15 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default!r}")
     prepare_workers(pages.sparkSession)
-
-    def best_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return index.best_rules(hosts, paths)
-
     url = F.coalesce("url", F.lit(""))
     parts = pages.select(
         "page_id",
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    best = batch_udf(best_rules, "rule string, blocks boolean")("host", "path")
     blocks = F.coalesce("best.blocks", F.lit(default == BLOCK))
     verdict = F.when(blocks, BLOCK).otherwise(ALLOW).alias("verdict")
-    return parts.withColumn("best", best).select(*parts.columns, "best.rule", verdict)
+    return index.with_best_rule(parts).select(*parts.columns, "best.rule", verdict)
 
 
 def _ascii_lower(text: Column | str) -> Column:

@@ -58,11 +58,13 @@ def test_odd_urls(spark, capsys):
     urls = pages(spark, [(None, case[0]) for case in cases])
     judged = judge_urls(urls, index_of(spark, jobs.URL_RULES))
     assert "Exchange" not in plan_of(judged, capsys)
-    assert judged.collect() == [(None, *case[1:]) for case in cases]
+    expected = [(None, *case[1:]) for case in cases]
+    assert judged.collect() == expected
+    joined = judge_urls(urls, index_of(spark, jobs.URL_RULES, max_index_bytes=0))
+    assert_same_rows(joined.collect(), expected)
 
 
-@pytest.mark.parametrize("digest_bits", [64, 3])
-def test_many_rules_in_several_shards_with_and_without_collisions(spark, digest_bits):
+def many_rules_and_urls():
     chooser = random.Random(2)
 
     def made_up(parts, separator, most):
@@ -73,12 +75,27 @@ def test_many_rules_in_several_shards_with_and_without_collisions(spark, digest_
         for _ in range(300)
     ]
     urls = [f"https://{made_up('abcdéf', '.', 4)}/{made_up('xyüz', '/', 4)}" for _ in range(500)]
+    return rules, urls
+
+
+@pytest.mark.parametrize("digest_bits", [64, 3])
+def test_many_rules_in_several_shards_with_and_without_collisions(spark, digest_bits):
+    rules, urls = many_rules_and_urls()
     index = index_of(spark, rules, shard_bytes=3_000, digest_bits=digest_bits)
     assert len(index.shards) > 1
     expected = [(number, *judged_by_hand(url, rules)) for number, url in enumerate(urls)]
     assert judge_urls(pages(spark, enumerate(urls)), index).collect() == expected
 
 
+def test_rules_too_large_to_send_out_give_the_same_verdicts(spark, either_plan, unmerged_shuffles):
+    rules, urls = many_rules_and_urls()
+    urls += urls[:1] * 250
+    index = index_of(spark, rules, max_index_bytes=3_000)
+    assert index.shards is None
+    expected = [(number, *judged_by_hand(url, rules)) for number, url in enumerate(urls)]
+    assert_same_rows(judge_urls(pages(spark, enumerate(urls)), index).collect(), expected)
+
+
 def test_odd_rules_and_empty_tables(spark):
     rules = [("A.org", None, "allow"), (None, "/", "allow"), ("b.org", "/", None)]
     urls = pages(spark, [(1, "http://a.org"), (2, "http://b.org/")])
