@@ -3,8 +3,8 @@
 A text is cut into small overlapping windows of word shingles, and each template into pieces
 short enough to lie within one window wherever they fall. Windows that share a MinHash band with
 a piece retrieve its template, and the template's shingles are then counted exactly in the text
-around the window. The templates are bounded and broadcast, so all this happens in the task that
-reads a document and only verified matches are shuffled.
+around the window. The templates are broadcast, in parts of bounded size if they are many, so all
+this happens in the task that reads a document and only verified matches are shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from procure_spark.llm.frames import bind, document_key, with_chain
 from procure_spark.llm.license_texts import CATEGORIES_BY_STRICTNESS, TEMPLATES, Template
 from procure_spark.session import materialize, small_frame
 
-MAX_TEMPLATE_CHARACTERS = 250_000
-
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -35,6 +34,8 @@ class ScanSettings:
     rows_per_band: int = 1
     min_containment: float = 0.8
     miss_probability: float = 1e-4
+    broadcast_characters: int = 250_000
+    """How much template text one scan of the documents takes, unless one template is longer."""
 
     def __post_init__(self):
         if not (0 < self.stride <= self.window and 0 < self.min_containment <= 1):
@@ -97,8 +98,33 @@ def license_notices(
     one with the most shingles wins, then the more complete one, then the licence that sorts
     last. A template shorter than one shingle matches nothing.
     """
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError("too many templates to broadcast; scan for them in several parts")
+    parts = _parts(templates, settings.broadcast_characters)
+    scans = (_matches(docs, part, settings) for part in parts)
+    # Several scans are stored one after the other, so that no job needs all their broadcasts.
+    matches = reduce(DataFrame.union, map(materialize, scans) if len(parts) > 1 else scans)
+
+    best = F.struct("found", "containment", "license", "category", "first_word", "last_shingle")
+    overlapping = with_chain(matches, "place", ["key"], "first_word", "last_shingle")
+    winners = overlapping.groupBy("key", "place").agg(F.max(best).alias("best"))
+    end_word = F.col("last_shingle") + settings.shingle_words
+    return winners.select("key", "best.*").select(
+        "key", "license", "category", "containment", "first_word", end_word.alias("end_word")
+    )
+
+
+def _parts(templates: Sequence[Template], characters: int) -> list[list[Template]]:
+    parts, room = [[]], characters
+    for template in templates:
+        if len(template.text) > room and parts[-1]:
+            parts.append([])
+            room = characters
+        parts[-1].append(template)
+        room -= len(template.text)
+    return parts
+
+
+def _matches(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
+    """The verified matches of one scan, overlapping ones included."""
     listed = small_frame(
         docs.sparkSession,
         [(number, *template) for number, template in enumerate(templates)],
@@ -114,15 +140,7 @@ def license_notices(
         .join(F.broadcast(index), "band")
         .join(F.broadcast(known), "template")
     )
-    matches = _verify(retrieved, settings).distinct()
-
-    best = F.struct("found", "containment", "license", "category", "first_word", "last_shingle")
-    overlapping = with_chain(matches, "place", ["key"], "first_word", "last_shingle")
-    winners = overlapping.groupBy("key", "place").agg(F.max(best).alias("best"))
-    end_word = F.col("last_shingle") + settings.shingle_words
-    return winners.select("key", "best.*").select(
-        "key", "license", "category", "containment", "first_word", end_word.alias("end_word")
-    )
+    return _verify(retrieved, settings).distinct()
 
 
 def _shingles(settings: ScanSettings) -> Column:

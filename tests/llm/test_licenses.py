@@ -62,6 +62,13 @@ def test_edited_copies_match_down_to_the_containment(spark, settings):
     assert [row.notices[0].containment for row in sorted(found)[:5]] == [1, 0.95, 0.9, 0.85, 0.8]
 
 
+def test_templates_broadcast_in_parts_give_the_same_notices(spark):
+    docs = documents(spark, enumerate(template.text for template in TEMPLATES))
+    thirds = ScanSettings(broadcast_characters=sum(len(each.text) for each in TEMPLATES) // 3)
+    in_parts = scan_licenses(docs, [*TEMPLATES[::2], *TEMPLATES[1::2]], thirds)
+    assert sorted(in_parts.collect()) == sorted(scan_licenses(docs).collect())
+
+
 def test_bands_meet_the_stated_miss_probability():
     settings = ScanSettings()
     assert (5 / 6) ** settings.bands <= settings.miss_probability < (5 / 6) ** (settings.bands - 1)
