@@ -12,14 +12,15 @@ from procure_spark.domains import Domain
 from procure_spark.functions.money import line_value
 from procure_spark.functions.times import year_month
 from procure_spark.operators.conform import Feeds, stack
-from procure_spark.session import shuffle_partitions
+from procure_spark.session import materialize, shuffle_partitions
 
 # 2**14 registers give a standard error of about 0.8%.
 HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
-# A frequent-items sketch with k slots misjudges a count by less than 3.5 / k of all rows.
-SKETCH_ERROR_FACTOR = 3.5
+# The top k of a frequent-items sketch with k slots misjudge a count, or leave one out, by less
+# than 4.5 / k of its rows: 3.5 / k is the sketch's own error, and 1 / k lies below the top k.
+SKETCH_ERROR_FACTOR = 4.5
 
 _COUNTED = {
     "distinct_items": "item_code",
@@ -68,22 +69,28 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """The trimmed values that hold at least ``share`` of the rows, with estimated counts.
 
     None of them is missed, and no value under half that share is listed: counts are off by less
-    than a quarter of it, and the cut lies midway.
+    than a quarter of it, and the cut lies midway. Each task sketches its own rows, and the
+    estimates are added up by value, so no task has to merge all sketches.
     """
-    slots = math.ceil(SKETCH_ERROR_FACTOR / (share / 4))
-    sketches = [
-        F.call_function("approx_top_k", F.trim(name), F.lit(math.ceil(2 / share)), F.lit(slots))
-        for name in columns
-    ]
-    # Fewer, longer tasks leave fewer sketches to merge.
-    summary = rows.coalesce(shuffle_partitions(rows.sparkSession)).agg(
-        F.count("*").alias("total_rows"),
-        F.map_from_arrays(F.lit(list(columns)), F.array(*sketches)).alias("sketches"),
+    slots = F.lit(math.ceil(SKETCH_ERROR_FACTOR / (share / 4)))
+    sketches = [F.call_function("approx_top_k", F.trim(name), slots, slots) for name in columns]
+    # Fewer, longer tasks leave fewer estimates to add.
+    tasks = rows.select(*columns).coalesce(shuffle_partitions(rows.sparkSession))
+    summaries = materialize(
+        tasks.withColumn("_task", F.spark_partition_id())
+        .groupBy("_task")
+        .agg(
+            F.count("*").alias("rows"),
+            F.map_from_arrays(F.lit(list(columns)), F.array(*sketches)).alias("sketches"),
+        )
     )
+    total_rows = summaries.agg(F.sum("rows")).first()[0] or 0
     values = (
-        summary.select("total_rows", F.explode("sketches").alias("column_name", "values"))
-        .select("column_name", F.inline("values"), "total_rows")
-        .withColumnsRenamed({"item": "key_value", "count": "estimated_rows"})
+        summaries.select(F.explode("sketches").alias("column_name", "values"))
+        .select("column_name", F.inline("values"))
+        .groupBy("column_name", F.col("item").alias("key_value"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", F.lit(total_rows).cast("bigint"))
     )
-    frequent = F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share)
+    frequent = F.col("estimated_rows") >= total_rows * 0.75 * share
     return values.where(F.col("key_value").isNotNull() & frequent)

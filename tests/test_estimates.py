@@ -4,9 +4,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from procure_spark.domains import DOMAINS
 from procure_spark.reports import jobs
+from procure_spark.reports.estimates import frequent_values
 from tests.support import dataset_folder, number, records, trimmed
 
 
@@ -68,3 +70,15 @@ def test_frequent_keys(spark, folder):
     for key, row in found.items():
         assert row.total_rows == len(rows)
         assert abs(row.estimated_rows - exact[key]) <= 0.0005 * len(rows) <= exact[key]
+
+
+def test_frequent_values_among_far_more_values_than_a_sketch_holds(spark, unmerged_shuffles):
+    code = F.expr(
+        "CASE WHEN id < 1100 THEN 'in one task' WHEN id % 90 = 0 THEN 'in every task'"
+        " WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END"
+    )
+    rows = spark.range(100_000, numPartitions=16).select(code.alias("code"))
+    found = frequent_values(rows, ["code"], 0.01).collect()
+    assert sorted(row.key_value for row in found) == ["in every task", "in one task"]
+    assert all(abs(r.estimated_rows - 1_100) < 250 and r.total_rows == 100_000 for r in found)
+    assert frequent_values(rows.limit(0), ["code"], 0.01).collect() == []
