@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from procure_spark.operators.skew import lookup
+from procure_spark.operators.skew import lookup, lookup_stored
 from procure_spark.session import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     components = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(roots, components, ["root"], "inner").drop("root")
+    return lookup_stored(roots, materialize(components), ["root"], "inner").drop("root")
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
