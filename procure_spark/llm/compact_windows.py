@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh32_intdigest
 
+from procure_spark.llm.alignment import similar_parts
 from procure_spark.llm.arrays import SpanHashes, Words, offsets_of, scramble, spread
 
 # Equal hashes are ordered by their scrambled position, which keeps the tree shallow on repeats.
@@ -95,7 +96,8 @@ def similar_passages(
 
     A passage is a chain of subsequences whose shingles are mostly in the source, trimmed so that
     it begins and ends with one that is. It counts if it has ``length`` words and is similar
-    enough to the part of the source that its shingles come from.
+    enough to the part of the source that its shingles come from. A chain that is not is searched
+    for the parts of it that are, and these may overlap.
     """
     places = _places_in_source(targets, sources, shingle)
     matched, width = np.flatnonzero(places >= 0), length - shingle + 1
@@ -113,15 +115,24 @@ def similar_passages(
     np.maximum.at(source_last, passage[found], places[own[found]])
     counterpart, theirs = spread(source_first, source_last + 1)
 
-    ours = _first_of_each(SpanHashes(targets.words).sliding(shingle)[own], passage)
-    others = _first_of_each(SpanHashes(sources.words).sliding(shingle)[theirs], counterpart)
+    wanted, offered = (SpanHashes(side.words).sliding(shingle) for side in (targets, sources))
+    ours = _first_of_each(wanted[own], passage)
+    others = _first_of_each(offered[theirs], counterpart)
     common, only_ours, all_theirs = (
         np.bincount(numbers, minlength=len(first))
         for numbers in (passage[ours & found], passage[ours & ~found], counterpart[others])
     )
     jaccard = common / (only_ours + all_theirs)
-    similar = jaccard >= similarity
-    return first[similar], end[similar] + shingle - 1, jaccard[similar]
+    settled = jaccard >= similarity
+
+    passages = [(first[settled], end[settled], jaccard[settled])]
+    first, end = first[~settled], end[~settled]
+    for at, to, number in zip(first, end, targets.number_at(first)):
+        source = offered[sources.offsets[number] : sources.offsets[number + 1] - shingle + 1]
+        parts = similar_parts(wanted[at:to], source, width, similarity)
+        passages += [([at + start], [at + stop], [score]) for start, stop, score in parts]
+    first, end, jaccard = map(np.concatenate, zip(*passages))
+    return first, end + shingle - 1, jaccard
 
 
 def merged_runs(starts: np.ndarray, width: int, groups: np.ndarray) -> tuple[np.ndarray, ...]:
