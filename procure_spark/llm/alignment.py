@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from procure_spark.llm.arrays import offsets_of
+from procure_spark.llm.arrays import offsets_of, spread
 
 
 def similar_parts(
@@ -19,15 +19,17 @@ def similar_parts(
     """Start, end and Jaccard similarity of the longest similar part from each start.
 
     Both sides are shingle hashes, and a part has at least ``width`` of them. One that lies within
-    another is left out. A part is compared with the range that its shingles come from.
+    another is left out. A part is compared with the ranges from any run that begins where it does
+    to any that ends where it does, however often the source repeats them. Since text may have
+    been moved, it is also compared with the range that its shingles come from.
     """
     kinds, codes = np.unique(np.concatenate([target, source]), return_inverse=True)
     sides = np.split(codes, [len(target)])
     ours, theirs = _Shingles(*sides, len(kinds)), _Shingles(*sides[::-1], len(kinds))
     matched = np.flatnonzero(ours.shared)
-    places = theirs.first_places(ours.codes[matched])
-    breaks = (np.diff(matched) != 1) | (np.diff(places) != 1)
-    run_starts, run_ends = matched[np.append(True, breaks)], matched[np.append(breaks, True)] + 1
+    places = theirs.places(ours.codes[matched], matched)
+    opening, closing = _RunEdges(ours, theirs, -1), _RunEdges(ours, theirs, 1)
+    run_starts, run_ends = opening.positions, closing.positions + 1
 
     reach = 0
     for start in run_starts:
@@ -40,8 +42,12 @@ def similar_parts(
             continue
         skipped = np.searchsorted(matched, start)
         last = np.searchsorted(matched, ends) - skipped - 1
-        lows = np.minimum.accumulate(places[skipped:])[last]
-        highs = np.maximum.accumulate(places[skipped:])[last] + 1
+        following = places[:, skipped : skipped + last[-1] + 1]
+        _, their_firsts = opening.pairs(np.array([start]))
+        our_lasts, their_lasts = closing.pairs(ends - 1)
+        lows = np.append(np.minimum.accumulate(following, axis=1)[:, last], their_firsts)
+        highs = np.append(np.maximum.accumulate(following, axis=1)[:, last], their_lasts) + 1
+        ends = np.append(np.tile(ends, len(places)), our_lasts + 1)
         end, jaccard = _longest(ours, theirs, start, ends, np.unique(lows), highs, similarity)
         if end:
             reach = end
@@ -70,8 +76,44 @@ class _Shingles:
         size = lengths - np.flatnonzero(again).searchsorted(lengths)
         return size, size - np.flatnonzero(~(again | self.shared[span])).searchsorted(lengths)
 
-    def first_places(self, codes: np.ndarray) -> np.ndarray:
-        return self._order[self._offsets[codes]]
+    def places(self, codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Two rows: where each of the other side's shingles occurs first, and where it fits best.
+
+        It fits best nearest to the offset at which the rarest shingles around it are found.
+        """
+        low, high = self._offsets[codes], self._offsets[codes + 1]
+        first, rarest = self._order[low], high - low == (high - low).min()
+        due = positions + np.interp(positions, positions[rarest], (first - positions)[rarest])
+        keys = self.codes[self._order] * len(self.codes) + self._order
+        entry = keys.searchsorted(codes * len(self.codes) + due.astype(np.int64))
+        before, after = (self._order[np.clip(at, low, high - 1)] for at in (entry - 1, entry))
+        return np.stack([first, np.where(due - before <= after - due, before, after)])
+
+
+class _RunEdges:
+    """The first (``step`` -1) or last (``step`` 1) shingles of all runs.
+
+    These are equal shingles with unequal neighbours, so the pairs inside runs are never listed.
+    """
+
+    def __init__(self, ours: _Shingles, theirs: _Shingles, step: int):
+        base = ours.kinds + 2
+
+        def with_neighbours(codes: np.ndarray, outside: int) -> np.ndarray:
+            padded = np.concatenate([[outside], codes, [outside]])
+            return codes * base + padded[1 + step :][: len(codes)]
+
+        wanted = with_neighbours(ours.codes, base - 1)
+        offered = with_neighbours(theirs.codes, base - 2)
+        self._order = np.argsort(offered)
+        limits = np.stack([ours.codes * base, wanted + 1, wanted, (ours.codes + 1) * base])
+        self._low, self._high = np.split(offered[self._order].searchsorted(limits), 2)
+        self.positions = np.flatnonzero((self._low < self._high).any(axis=0))
+
+    def pairs(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Our position and theirs, for each run with an edge at one of our ``positions``."""
+        owners, entries = spread(self._low[:, positions].ravel(), self._high[:, positions].ravel())
+        return positions[owners % len(positions)], self._order[entries]
 
 
 def _longest(

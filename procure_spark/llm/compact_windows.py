@@ -96,8 +96,9 @@ def similar_passages(
 
     A passage is a chain of subsequences whose shingles are mostly in the source, trimmed so that
     it begins and ends with one that is. It counts if it has ``length`` words and is similar
-    enough to the part of the source that its shingles come from. A chain that is not is searched
-    for the parts of it that are, and these may overlap.
+    enough to the part of the source that its shingles come from. Their first occurrences settle
+    that for most chains. The others are aligned with all occurrences and searched for the parts
+    of them that are similar enough, which may overlap.
     """
     places = _places_in_source(targets, sources, shingle)
     matched, width = np.flatnonzero(places >= 0), length - shingle + 1
@@ -123,7 +124,8 @@ def similar_passages(
         for numbers in (passage[ours & found], passage[ours & ~found], counterpart[others])
     )
     jaccard = common / (only_ours + all_theirs)
-    settled = jaccard >= similarity
+    aligned = (source_first == places[first]) & (source_last == places[end - 1])
+    settled = jaccard >= np.where(aligned, similarity, 1)
 
     passages = [(first[settled], end[settled], jaccard[settled])]
     first, end = first[~settled], end[~settled]
