@@ -102,9 +102,11 @@ def benchmark_matches(
 
     texts = _templates(docs, document_key().alias("key"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
-    hits = windows.select("key", "window", "start", "slots").join(index, "window")
+    hashes = F.when(F.col("dense"), F.array("template", "verbatim")).otherwise(F.array("template"))
+    probes = windows.select("key", F.explode(hashes).alias("window"), "start", "slots")
+    hits = probes.join(index, "window")
     covered = _consistent_windows(hits, settings.min_consistency).withColumn(
-        "token", F.explode(F.sequence("item_start", F.col("item_start") + F.col("width") - 1))
+        "token", F.explode(_places(F.col("item_start")))
     )
     matches = covered.groupBy("key", "item", "length").agg(
         F.size(F.collect_set("token")).alias("tokens"), F.max("changed").alias("reparameterised")
@@ -116,20 +118,48 @@ def benchmark_matches(
 
 
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Names are known by their capitals, so items are also indexed as a re-cased copy reads."""
+    """Each ``window`` of each item as a hash, with the places of its fixed ``words``.
+
+    Names are known by their capitals, so items are also indexed as a re-cased copy reads. Dense
+    windows match only verbatim if the item is nearly all slots, like a table of figures, or if
+    it is re-casing that has made names of its ordinary words.
+    """
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     casings = distinct.select(
         F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"),
+        F.col("text").alias("given"),
         F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text"),
     )
+    titled = ~F.col("text").isin(F.col("given"), F.lower("given"))
+    worded = _worded(F.size(F.filter("values", lambda value: value == 0)), F.col("length"))
     items = (
-        _templates(casings, F.col("item"))
+        _templates(casings, F.col("item"), titled.alias("titled"))
         .withColumn("length", F.size("shape"))
         .withColumn("width", F.least("length", F.lit(settings.window)))
+        .withColumn("literal", F.col("titled") | ~worded)
         .where(F.col("length") >= settings.shortest_item)
     )
-    windows = _windows(items).withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
-    return windows.drop("shape", "values").distinct()
+    exact = F.col("dense") & F.col("literal")
+    words = F.filter(_places(F.col("start")), lambda at: F.element_at("values", at) == 0)
+    windows = _windows(items).select(
+        "item",
+        "length",
+        "width",
+        F.when(exact, F.col("verbatim")).otherwise(F.col("template")).alias("window"),
+        F.col("start").alias("item_start"),
+        F.col("slots").alias("item_slots"),
+        words.alias("words"),
+    )
+    return windows.distinct()
+
+
+def _places(start: Column) -> Column:
+    return F.sequence(start, start + F.col("width") - 1)
+
+
+def _worded(words: Column, tokens: Column) -> Column:
+    """Whether a template says enough: fixed words fill a quarter of it, or half a window."""
+    return (4 * words >= tokens) | (2 * words >= F.col("width"))
 
 
 def _placeholder(token: Column, folded: Column) -> Column:
@@ -146,7 +176,7 @@ def _placeholder(token: Column, folded: Column) -> Column:
     )
 
 
-def _templates(rows: DataFrame, identity: Column) -> DataFrame:
+def _templates(rows: DataFrame, *identity: Column) -> DataFrame:
     """Per token, the hash of its place in the template (``shape``) and of its slot's value.
 
     ``values`` holds 0 for a token that is no slot.
@@ -154,7 +184,7 @@ def _templates(rows: DataFrame, identity: Column) -> DataFrame:
     text = F.regexp_replace(F.coalesce("text", F.lit("")), _LEADING_CURRENCY, "$2 $1")
     folded = F.transform("tokens", lambda token: F.replace(F.lower(token), F.lit("ß"), F.lit("ss")))
     tokenised = (
-        rows.select(identity, F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"))
+        rows.select(*identity, F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"))
         .withColumn("folded", folded)
         .withColumn("types", F.zip_with("tokens", "folded", _placeholder))
     )
@@ -168,19 +198,20 @@ def _templates(rows: DataFrame, identity: Column) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """Each ``window`` of ``width`` tokens as a hash, with its ``start`` and its ``slots``' values.
+    """Each window of ``width`` tokens, with its ``start`` and its ``slots``' values.
 
-    A window that is mostly slots, as in a table of figures, says too little as a template. Its
-    hash includes the values, so it matches only verbatim.
+    It is hashed without the values (``template``) and with them (``verbatim``), and is ``dense``
+    if it is mostly slots.
     """
     last_start = F.size("shape") - F.col("width") + 1
     starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
     slots = F.array_remove(F.slice("values", "start", "width"), F.lit(0).cast("bigint"))
-    verbatim = F.when(2 * F.size("slots") > F.col("width"), F.col("slots"))
     return (
         templates.withColumn("start", F.explode(starts))
         .withColumn("slots", slots)
-        .withColumn("window", F.xxhash64(F.slice("shape", "start", "width"), verbatim))
+        .withColumn("dense", 2 * F.size("slots") > F.col("width"))
+        .withColumn("template", F.xxhash64(F.slice("shape", "start", "width")))
+        .withColumn("verbatim", F.xxhash64("template", "slots"))
     )
 
 
@@ -188,7 +219,8 @@ def _consistent_windows(hits: DataFrame, min_consistency: float) -> DataFrame:
     """The hits that are verbatim, or part of an alignment whose slots are filled consistently.
 
     An alignment is the hits of one item at one offset in a document, so it has at most as many
-    rows as the item has tokens.
+    rows as the item has tokens. It needs fixed words too: any row of figures lines up with any
+    other.
     """
     changed = F.col("slots") != F.col("item_slots")
     offset = F.col("start") - F.col("item_start")
@@ -196,7 +228,12 @@ def _consistent_windows(hits: DataFrame, min_consistency: float) -> DataFrame:
     alignments = hits.groupBy("key", "item", "length", "width", offset.alias("offset")).agg(
         F.collect_set(F.struct("item_start", changed.alias("changed"))).alias("windows"),
         pairs.alias("pairs"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words"),
     )
     values = [F.size(F.array_distinct(side)) for side in ("pairs.item_slots", "pairs.slots")]
     consistent = F.least(*values) >= min_consistency * F.size("pairs")
-    return alignments.select("*", F.inline("windows")).where(consistent | ~F.col("changed"))
+    tokens = F.size(F.array_distinct(F.flatten(F.transform("windows.item_start", _places))))
+    judged = alignments.withColumn("copied", consistent & _worded(F.col("words"), tokens))
+    unchanged = F.filter("windows", lambda window: ~window["changed"])
+    kept = F.when(F.col("copied"), F.col("windows")).otherwise(unchanged)
+    return judged.select("key", "item", "length", "width", F.inline(kept))

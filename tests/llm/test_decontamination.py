@@ -62,6 +62,35 @@ def test_copies_with_consistent_slots_are_caught(spark, monkeypatch, broadcast_r
     ] == [matches for _, matches in cases]
 
 
+def test_items_full_of_quantities_are_caught_with_other_values(spark):
+    # These word problems and their copies are made up for the test.
+    race = "{} drove {} {} in {} hours and {} drove {} {} in {} hours. Who was faster?"
+    mean, figures = "What is the mean of {}?", " ".join(map(str, range(50, 64)))
+    items = [
+        race.format("Tom", 120, "miles", 3, "Ann", 90, "miles", 2),
+        mean.format(FIGURES),
+        "Tom ran 5 km, Ann ran 7 km, Bo ran 9 km and Li ran 4 km.",
+        made_up_text(20, "plain"),
+    ]
+    cases = [
+        (race.format("Tom", 150, "miles", 5, "Ann", 80, "miles", 4), [(0, 1.0, True)]),
+        (race.format("Zoë", 70, "km", "two", "Li", 200, "km", 6), [(0, 1.0, True)]),
+        (race.format("Cy", 7, "km", 7, "Cy", 7, "feet", 7), []),
+        (mean.format(figures), [(1, 1.0, True)]),
+        (figures, []),
+        (f"a list of {figures}", []),
+        ("Max ran 2 miles, Cy ran 3 miles, Flo ran 8 miles and Ed ran 6 miles.", [(2, 1.0, True)]),
+        (made_up_text(20, "plain").title(), [(3, 1.0, False)]),
+        (made_up_text(20, "other").title(), []),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    assert [
+        [(match.item_id, match.coverage, match.reparameterised) for match in row.matches]
+        for row in found.orderBy("doc_id").collect()
+    ] == [matches for _, matches in cases]
+
+
 def test_sample_equals_a_search_for_thirteen_words(spark):
     def grams(text):
         words = re.findall(r"\w+", text.casefold())
