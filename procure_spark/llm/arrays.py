@@ -77,6 +77,17 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flattened(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The structs in a batch of lists, and the row that each is from."""
+    rows = np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+    return rows, pa.RecordBatch.from_struct_array(lists.flatten())
+
+
+def by_row(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
+    order = np.argsort(rows, kind="stable")
+    return as_lists(values.take(order), np.searchsorted(rows[order], np.arange(row_count + 1)))
+
+
 def little_endian(lists: pa.Array) -> pa.Array:
     """Each list as the bytes of little-endian unsigned 32-bit integers."""
     values, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
@@ -87,6 +98,12 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the half-open ranges hold each of ``size`` positions."""
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:size]
+
+
 def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every position of the half-open ranges in turn: its range's number, and the position."""
     lengths = ends - starts

@@ -17,11 +17,21 @@ import pyarrow.compute as pc
 from xxhash import xxh32_intdigest
 
 from procure_spark.llm.alignment import similar_parts
-from procure_spark.llm.arrays import SpanHashes, Words, offsets_of, scramble, spread
+from procure_spark.llm.arrays import (
+    SpanHashes,
+    Words,
+    as_lists,
+    list_offsets,
+    offsets_of,
+    scramble,
+    spread,
+)
 
 # Equal hashes are ordered by their scrambled position, which keeps the tree shallow on repeats.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
+# Slack for rounding errors in a bound, in shingles.
+_ROUNDING = 0.01
 
 
 @dataclass(frozen=True)
@@ -39,6 +49,14 @@ class Stretches:
         hashes = np.fromiter(map(xxh32_intdigest, spellings), np.uint32, len(spellings))
         return cls(hashes[words.codes], words.offsets)
 
+    @classmethod
+    def from_lists(cls, lists: pa.Array) -> Stretches:
+        return cls(lists.flatten().to_numpy().view(np.uint32), list_offsets(lists))
+
+    def to_lists(self) -> pa.Array:
+        """One list per stretch, of signed numbers as Spark has no others."""
+        return as_lists(self.words.view(np.int32), self.offsets)
+
     def cut(self, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Stretches:
         """Parts of the numbered stretches, as far as these go."""
         first, last = self.offsets[numbers], self.offsets[numbers + 1]
@@ -90,7 +108,12 @@ def verbatim_starts(targets: Stretches, sources: Stretches, length: int) -> np.n
 
 
 def similar_passages(
-    targets: Stretches, sources: Stretches, length: int, shingle: int, similarity: float
+    targets: Stretches,
+    sources: Stretches,
+    length: int,
+    shingle: int,
+    similarity: float,
+    uncut: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and Jaccard similarity of the passages that targets share with their sources.
 
@@ -98,16 +121,10 @@ def similar_passages(
     it begins and ends with one that is. It counts if it has ``length`` words and is similar
     enough to the part of the source that its shingles come from. Their first occurrences settle
     that for most chains. The others are aligned with all occurrences and searched for the parts
-    of them that are similar enough, which may overlap.
+    of them that are similar enough, which may overlap. ``uncut`` is as for ``dense_chains``.
     """
     places = _places_in_source(targets, sources, shingle)
-    matched, width = np.flatnonzero(places >= 0), length - shingle + 1
-    before = offsets_of(places >= 0)
-    _, starts = targets.grams(length)
-    dense = starts[before[starts + width] - before[starts] >= math.ceil(similarity * width)]
-    low, high = merged_runs(dense, width, targets.number_at(dense))
-    first, end = matched[before[low]], matched[before[high] - 1] + 1
-    first, end = first[end - first >= width], end[end - first >= width]
+    first, end = dense_chains(targets, places >= 0, length, shingle, similarity, uncut)
 
     passage, own = spread(first, end)
     found = places[own] >= 0
@@ -129,14 +146,47 @@ def similar_passages(
 
     passages = [(first[settled], end[settled], jaccard[settled])]
     first, end = first[~settled], end[~settled]
-    for at, to, number in zip(first, end, targets.number_at(first)):
+    numbers = targets.number_at(first)
+    copies = _copies(sources, offered, np.unique(numbers), shingle)
+    worth = _may_have_parts(first, end, wanted, places, copies, uncut, length, shingle, similarity)
+    for at, to, number in zip(first[worth], end[worth], numbers[worth]):
         source = offered[sources.offsets[number] : sources.offsets[number + 1] - shingle + 1]
-        parts = similar_parts(wanted[at:to], source, width, similarity)
+        parts = similar_parts(wanted[at:to], source, length - shingle + 1, similarity)
         passages += [([at + start], [at + stop], [score]) for start, stop, score in parts]
     first, end, jaccard = map(np.concatenate, zip(*passages))
     return first, end + shingle - 1, jaccard
 
 
+def dense_chains(
+    targets: Stretches,
+    shared: np.ndarray,
+    length: int,
+    shingle: int,
+    similarity: float,
+    uncut: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of shingles in which a passage can lie, if the source has the ``shared`` ones.
+
+    If ``uncut`` counts the uncut words before each position, ranges without one are left out.
+    """
+    matched, width = np.flatnonzero(shared), length - shingle + 1
+    before = offsets_of(shared)
+    _, starts = targets.grams(length)
+    dense = starts[before[starts + width] - before[starts] >= math.ceil(similarity * width)]
+    low, high = merged_runs(dense, width, targets.number_at(dense))
+    first, end = matched[before[low]], matched[before[high] - 1] + 1
+    useful = end - first >= width
+    if uncut is not None:
+        useful &= uncut[end + shingle - 1] > uncut[first]
+    return first[useful], end[useful]
+
+
+def first_places(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Where each hash first occurs in its group."""
+    keys = _salted(hashes, groups)
+    return pc.index_in(keys, keys).to_numpy()
+
+
 def merged_runs(starts: np.ndarray, width: int, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """The ranges covered by runs of ``width`` from the ascending starts, within each group."""
     opens = np.ones(len(starts), bool)
@@ -144,6 +194,49 @@ def merged_runs(starts: np.ndarray, width: int, groups: np.ndarray) -> tuple[np.
     return starts[opens], starts[np.roll(opens, -1)] + width
 
 
+def _copies(
+    sources: Stretches, shingles: np.ndarray, numbers: np.ndarray, shingle: int
+) -> np.ndarray:
+    """Where a shingle first occurs in one of the numbered sources, how often that source has it."""
+    owners, at = spread(sources.offsets[numbers], sources.offsets[numbers + 1] - shingle + 1)
+    return np.bincount(at[first_places(shingles[at], owners)], minlength=len(shingles))
+
+
+def _may_have_parts(
+    first: np.ndarray,
+    end: np.ndarray,
+    shingles: np.ndarray,
+    places: np.ndarray,
+    copies: np.ndarray,
+    uncut: np.ndarray | None,
+    length: int,
+    shingle: int,
+    similarity: float,
+) -> np.ndarray:
+    """False for the chains in which no part with an uncut word can be similar enough.
+
+    If the source has a chain's shared shingles once each and in order, every part has just one
+    counterpart. Its intersection less ``similarity`` times its union is then at most the rise of
+    a running balance. Other chains are not judged.
+    """
+    chain, own = spread(first, end)
+    ours, theirs = offsets_of(_first_of_each(shingles[own], chain)), offsets_of(copies > 0)
+    shared = np.flatnonzero(places[own] >= 0)
+    chain, at, place = chain[shared], own[shared], places[own[shared]]
+    tangled = copies[place] > 1
+    tangled[1:] |= (np.diff(place) <= 0) & (np.diff(chain) == 0)
+
+    balance = (1 + similarity) * np.arange(len(at)) - similarity * (ours[shared] + theirs[place])
+    # With each chain below all before it, a running minimum starts afresh in each.
+    balance -= chain * 2 * np.abs(balance).max(initial=0)
+    latest = at.searchsorted(at - (length - shingle), "right") - 1
+    if uncut is not None:
+        latest = np.minimum(latest, uncut[at].searchsorted(uncut[at + shingle]) - 1)
+    surplus = balance - np.minimum.accumulate(balance)[latest] + 1 - similarity
+    reached = (latest >= 0) & (chain[latest] == chain) & (surplus >= -_ROUNDING)
+    return np.bincount(chain[tangled | reached], minlength=len(first)) > 0
+
+
 def _places_in_source(targets: Stretches, sources: Stretches, length: int) -> np.ndarray:
     """For each target position, where its ``length`` words first occur in its source, or -1."""
     sides = []
@@ -158,8 +251,7 @@ def _places_in_source(targets: Stretches, sources: Stretches, length: int) -> np
 
 
 def _first_of_each(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    keys = _salted(hashes, groups)
-    return pc.index_in(keys, keys).to_numpy() == np.arange(len(keys))
+    return first_places(hashes, groups) == np.arange(len(hashes))
 
 
 def _salted(hashes: np.ndarray, groups: np.ndarray) -> pa.Array:

@@ -10,7 +10,9 @@
    hash functions overlap on both sides, the two stretches of text are compared exactly.
 5. Earlier texts with several of a passage's min-hashes side by side can still hide its source.
    The subsequences that this can affect are grouped by their whole content, so no verbatim repeat
-   is ever missed. An edited copy can be, if such texts hold nearly all its pairs of min-hashes.
+   is ever missed.
+6. An edited copy need not resemble its leaders. So wherever enough windows are shared and words
+   are still uncut, all the other earlier texts are searched as well (see ``passage_sources``).
 """
 
 from __future__ import annotations
@@ -29,7 +31,11 @@ from procure_spark.llm.arrays import (
     SpanHashes,
     as_lists,
     as_structs,
+    by_row,
+    coverage,
+    flattened,
     list_offsets,
+    offsets_of,
     scramble,
 )
 from procure_spark.llm.compact_windows import (
@@ -41,6 +47,7 @@ from procure_spark.llm.compact_windows import (
     verbatim_starts,
 )
 from procure_spark.llm.frames import bind, document_key, keyed_rows, with_chain
+from procure_spark.llm.passage_sources import further_passages
 from procure_spark.llm.workers import batch_udf, prepare_workers
 from procure_spark.session import materialize
 
@@ -48,7 +55,8 @@ from procure_spark.session import materialize
 _WINDOWS = "signature bigint, doc_id bigint, span bigint"
 _VERIFIED = (
     "passages array<struct<start: int, end: int, source_id: bigint, similarity: double>>,"
-    " unsettled array<struct<start: int, high: bigint, low: bigint>>"
+    " unsettled array<struct<start: int, high: bigint, low: bigint>>,"
+    " targets array<struct<start: int, words: array<int>>>, sources array<array<int>>"
 )
 
 
@@ -100,13 +108,11 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         .where("source_id < key.doc_id")
         .select("key", "start", F.col("start") + settings.min_words, "source_id", F.lit(1.0))
     )
-    pieces = verified.select("key", F.inline("passages")).union(repeats)
-    merged = with_chain(pieces, "chain", ["key"], "start", "end").groupBy("key", "chain")
-    return merged.agg(
-        F.max("end").alias("end"),
-        F.min("source_id").alias("source_id"),
-        F.min("similarity").alias("similarity"),
-    ).withColumnRenamed("chain", "start")
+    found = materialize(_merged(verified.select("key", F.inline("passages")).union(repeats)))
+
+    targets = _with_cuts(verified.select("key", F.inline("targets")), found)
+    sources = verified.select("key.doc_id", F.explode("sources").alias("words"))
+    return _merged(found.unionByName(further_passages(targets, sources, settings)))
 
 
 def dedup_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -158,7 +164,8 @@ def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
                 doc_ids = batch["doc_id"].take(row)
                 yield _window_batch(hashes[centre], doc_ids, start - first, end - first)
 
-    window = F.struct("start", "end", "signature", "source_id", "source_start", "source_end")
+    leader = "source_id", "source_start", "source_end"
+    window = F.struct("start", "end", "signature", *leader, "in_later")
     led = _with_leaders(texts.mapInArrow(make, _WINDOWS))
     listed = led.groupBy("doc_id").agg(F.sort_array(F.collect_set(window)).alias("windows"))
     return listed.where(F.size("windows") >= settings.enough_hashes)
@@ -172,8 +179,9 @@ def _links(shared: DataFrame) -> DataFrame:
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, windows = _flattened(batch["windows"])
-            start, end, signature, source, source_start, source_end = map(np.array, windows.columns)
+            rows, windows = flattened(batch["windows"])
+            columns = windows.drop_columns("in_later").columns
+            start, end, signature, source, source_start, source_end = map(np.array, columns)
             a, b = overlapping_pairs(rows << 32 | start, rows << 32 | end)
             meet = (source_start[a] < source_end[b]) & (source_start[b] < source_end[a])
             apart = (source[a] != source[b]) | ~meet
@@ -183,7 +191,7 @@ def _links(shared: DataFrame) -> DataFrame:
 
     windows = shared.select("doc_id", F.inline("windows"), F.lit(1).alias("hashes"))
     overlaps = _with_leaders(shared.mapInArrow(intersect, _WINDOWS)).withColumn("hashes", F.lit(2))
-    return windows.unionByName(overlaps).drop("signature")
+    return windows.unionByName(overlaps).drop("signature", "in_later")
 
 
 def _window_batch(
@@ -197,7 +205,8 @@ def _window_batch(
 def _with_leaders(windows: DataFrame) -> DataFrame:
     """The windows whose signature is in several documents, each beside the earliest of them.
 
-    The windows are made twice, which costs less than storing them.
+    That leader is only the first source to try: any window that is ``in_later`` documents too
+    can be one. The windows are made twice, which costs less than storing them.
     """
 
     def unpacked(span: str, prefix: str) -> list[Column]:
@@ -209,9 +218,11 @@ def _with_leaders(windows: DataFrame) -> DataFrame:
         F.max("doc_id").alias("last_id"),
         F.min_by("span", "doc_id").alias("source_span"),
     )
-    shared = materialize(leaders.where("source_id < last_id").drop("last_id"))
+    shared = materialize(leaders.where("source_id < last_id"))
     ranges = [*unpacked("span", ""), *unpacked("source_span", "source_")]
-    return windows.join(shared, "signature").select("signature", "doc_id", "source_id", *ranges)
+    return windows.join(shared, "signature").select(
+        "signature", "doc_id", "source_id", *ranges, F.expr("doc_id < last_id AS in_later")
+    )
 
 
 def _candidates(links: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -240,10 +251,10 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the source's word hashes. A range is cut once, however many documents want it."""
 
     def cut(source_texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows, wanted = _flattened(ranges)
+        rows, wanted = flattened(ranges)
         starts, ends = wanted["source_start"].to_numpy(), wanted["source_end"].to_numpy()
         parts = Stretches.of(source_texts).cut(rows, starts, ends)
-        return as_lists(as_lists(parts.words.view(np.int32), parts.offsets), list_offsets(ranges))
+        return as_lists(parts.to_lists(), list_offsets(ranges))
 
     wanted = candidates.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("source_start", "source_end")).alias("range")
@@ -260,17 +271,25 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 def _verify(
     texts: DataFrame, shared: DataFrame, candidates: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Per document ``key``, its verified ``passages`` and its ``unsettled`` subsequences."""
+    """Per document ``key``, its verified ``passages`` and its ``unsettled`` subsequences.
+
+    Its ``targets`` are stretches that may repeat more than that, and its ``sources`` those that a
+    later document may repeat.
+    """
 
     def verify(texts: pa.Array, windows: pa.Array, candidates: pa.Array) -> pa.Array:
         words = Stretches.of(texts)
         passages, verbatim = _compare(words, candidates, settings)
         unsettled = _unsettled(words, windows, verbatim, settings)
-        return as_structs(passages=passages, unsettled=unsettled)
+        targets = _targets(words, windows, passages, settings)
+        sources = _sources(words, windows, settings)
+        return as_structs(passages=passages, unsettled=unsettled, targets=targets, sources=sources)
 
     def outline(window: Column) -> Column:
-        follows = (window.source_id != F.col("doc_id")) | (window.source_start != window.start)
-        return F.struct(*(window[n].alias(n) for n in ("start", "end")), follows.alias("follows"))
+        in_earlier = window.source_id < F.col("doc_id")
+        follows = in_earlier | (window.source_start != window.start)
+        own = (window[name].alias(name) for name in ("start", "end", "in_later"))
+        return F.struct(*own, in_earlier.alias("in_earlier"), follows.alias("follows"))
 
     proposed = candidates.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end", "source_id", "excerpt")).alias("candidates")
@@ -279,17 +298,19 @@ def _verify(
     gathered = texts.join(suspects, "doc_id").join(proposed, "doc_id", "left")
     found = batch_udf(verify, _VERIFIED)("text", "windows", "candidates")
     verified = gathered.select(document_key().alias("key"), found.alias("found"))
-    return verified.select("key", "found.*").where("size(passages) + size(unsettled) > 0")
+    return verified.select("key", "found.*").where(
+        "size(passages) + size(unsettled) + size(targets) + size(sources) > 0"
+    )
 
 
 def _compare(
     words: Stretches, candidates: pa.Array, settings: PassageSettings
 ) -> tuple[pa.Array, np.ndarray]:
     """Each text's passages, and where in the batch a subsequence starts that was found verbatim."""
-    rows, proposed = _flattened(candidates)
+    rows, proposed = flattened(candidates)
     starts, excerpts = proposed["start"].to_numpy(), proposed["excerpt"]
     targets = words.cut(rows, starts, proposed["end"].to_numpy())
-    sources = Stretches(excerpts.flatten().to_numpy().view(np.uint32), list_offsets(excerpts))
+    sources = Stretches.from_lists(excerpts)
     into_text = starts - targets.offsets[:-1]
 
     verbatim = verbatim_starts(targets, sources, settings.min_words)
@@ -307,7 +328,7 @@ def _compare(
         similarity=similarity,
     )
     into_batch = into_text + words.offsets[rows]
-    return _by_row(passages, rows[number], len(candidates)), verbatim + into_batch[owners]
+    return by_row(passages, rows[number], len(candidates)), verbatim + into_batch[owners]
 
 
 def _unsettled(
@@ -319,20 +340,8 @@ def _unsettled(
     are all leaders, every later one has been found verbatim. Otherwise that first occurrence is
     listed here, and so is each later one that has not been found.
     """
-    rows, shared = _flattened(windows)
-    first, limit = words.offsets[rows], words.offsets[rows + 1] - settings.min_words + 1
-    starts, ends = (
-        np.maximum(np.minimum(first + shared[edge].to_numpy(), limit), first)
-        for edge in ("start", "end")
-    )
-
-    def depth(chosen: np.ndarray | slice) -> np.ndarray:
-        size = len(words.words) + 1
-        opened, closed = (np.bincount(at[chosen], minlength=size) for at in (starts, ends))
-        return np.cumsum(opened - closed)
-
-    follows = shared["follows"].to_numpy(zero_copy_only=False)
-    doubtful = (depth(slice(None)) >= settings.hashes) & (depth(follows) > 0)
+    doubtful = _depth(words, windows, settings) >= settings.hashes
+    doubtful &= _depth(words, windows, settings, "follows") > 0
     doubtful[verbatim] = False
     at = np.flatnonzero(doubtful)
     high, low = (
@@ -341,18 +350,71 @@ def _unsettled(
     )
     row = words.number_at(at)
     digests = as_structs(start=(at - words.offsets[row]).astype(np.int32), high=high, low=low)
-    return _by_row(digests, row, len(windows))
+    return by_row(digests, row, len(windows))
+
+
+def _targets(
+    words: Stretches, windows: pa.Array, passages: pa.Array, settings: PassageSettings
+) -> pa.Array:
+    """Each text's stretches that share enough with earlier texts and are not wholly cut."""
+    owners, cuts = flattened(passages)
+    edges = (words.offsets[owners] + cuts[edge].to_numpy() for edge in ("start", "end"))
+    uncut = offsets_of(coverage(*edges, len(words.words)) == 0)
+    rows, starts, ends = _shared_ranges(words, windows, settings, "in_earlier")
+    left = uncut[words.offsets[rows] + ends] > uncut[words.offsets[rows] + starts]
+    rows, starts, ends = rows[left], starts[left], ends[left]
+    lists = words.cut(rows, starts, ends).to_lists()
+    return by_row(as_structs(start=starts.astype(np.int32), words=lists), rows, len(windows))
+
+
+def _sources(words: Stretches, windows: pa.Array, settings: PassageSettings) -> pa.Array:
+    """Each text's stretches that share enough with later texts."""
+    rows, starts, ends = _shared_ranges(words, windows, settings, "in_later")
+    return by_row(words.cut(rows, starts, ends).to_lists(), rows, len(windows))
+
+
+def _shared_ranges(
+    words: Stretches, windows: pa.Array, settings: PassageSettings, flag: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of each run of words in flagged windows, if enough of them overlap."""
+    depth = _depth(words, windows, settings, flag)
+    shared, enough = np.flatnonzero(depth), offsets_of(depth >= settings.enough_hashes)
+    starts, ends = merged_runs(shared, settings.min_words, words.number_at(shared))
+    deep = enough[ends] > enough[starts]
+    rows = words.number_at(starts[deep])
+    return rows, starts[deep] - words.offsets[rows], ends[deep] - words.offsets[rows]
+
+
+def _depth(
+    words: Stretches, windows: pa.Array, settings: PassageSettings, flag: str | None = None
+) -> np.ndarray:
+    """How many of the windows, or of those with ``flag``, hold the subsequence at each position."""
+    rows, shared = flattened(windows)
+    first, limit = words.offsets[rows], words.offsets[rows + 1] - settings.min_words + 1
+    starts, ends = (
+        np.maximum(np.minimum(first + shared[edge].to_numpy(), limit), first)
+        for edge in ("start", "end")
+    )
+    chosen = shared[flag].to_numpy(zero_copy_only=False) if flag else slice(None)
+    return coverage(starts[chosen], ends[chosen], len(words.words))
 
 
-def _flattened(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The structs in a batch of lists, and the row that each is from."""
-    rows = np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
-    return rows, pa.RecordBatch.from_struct_array(lists.flatten())
+def _merged(pieces: DataFrame) -> DataFrame:
+    merged = with_chain(pieces, "chain", ["key"], "start", "end").groupBy("key", "chain")
+    return merged.agg(
+        F.max("end").alias("end"),
+        F.min("source_id").alias("source_id"),
+        F.min("similarity").alias("similarity"),
+    ).withColumnRenamed("chain", "start")
 
 
-def _by_row(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
-    order = np.argsort(rows, kind="stable")
-    return as_lists(values.take(order), np.searchsorted(rows[order], np.arange(row_count + 1)))
+def _with_cuts(targets: DataFrame, passages: DataFrame) -> DataFrame:
+    """The targets that no one passage covers, with the ``cuts`` that reach into them."""
+    listed = passages.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    start, end = F.col("start"), F.col("start") + F.size("words")
+    cuts = F.filter(F.coalesce("cuts", F.array()), lambda c: (c.start < end) & (start < c.end))
+    covered = F.exists("cuts", lambda cut: (cut.start <= start) & (end <= cut.end))
+    return targets.join(listed, "key", "left").withColumn("cuts", cuts).where(~covered)
 
 
 def _cut(docs: DataFrame, settings: PassageSettings) -> DataFrame:

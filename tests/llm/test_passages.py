@@ -134,6 +134,44 @@ def test_edited_copies_are_found_when_every_phrase_is_in_an_earlier_document(spa
     assert found.select("doc_id", "passages").orderBy("doc_id").collect() == expected
 
 
+def test_long_fragments_in_earlier_documents_do_not_hide_an_edited_copy(spark):
+    passage = made_up_words(120, "long fragments")
+    fragments = [passage[at : at + 49] + ["apart"] for at in range(72)]
+    texts = [" ".join(words) for words in [*fragments, passage, with_edits(passage, (39, 79))]]
+    copy = len(texts) - 1
+    found = dedup_passages(documents(spark, enumerate(texts))).where("removed_words > 0")
+    assert found.select("doc_id", "passages").collect() == [(copy, [(0, 120, copy - 1, 106 / 126)])]
+
+
+def test_revisions_of_revisions_equal_a_brute_force_search_of_all_pairs(spark):
+    chooser, texts, expected = random.Random(7), [], set()
+    for family in range(4):
+        versions = [made_up_words(90, f"revised {family}")]
+        for n in range(1, 12):
+            version = list(chooser.choice(versions[-3:]))
+            for at in chooser.sample(range(90), 2):
+                version[at] = f"revision{n}at{at}"
+            repeated = set().union(*(near_repeats(version, earlier) for earlier in versions))
+            expected |= {(len(texts) + n, at) for at in repeated}
+            versions.append(version)
+        texts += map(" ".join, versions)
+    removed = removed_words(dedup_passages(documents(spark, enumerate(texts))).collect())
+    assert len(removed) == len(expected) > 0 and removed == expected
+
+
+def test_the_one_similar_source_is_found_among_many_that_hold_all_its_phrases(spark):
+    passage = made_up_words(60, "one among many")
+    gaps = [(12, 24, 36, 48), (6, 18, 42, 54)]
+    forms = [
+        [f"form{n}" if at in gaps[n % 2] else word for at, word in enumerate(passage)]
+        for n in range(1200)
+    ]
+    versions = [*forms[:900], passage, *forms[900:], with_edits(passage, [30])]
+    found = dedup_passages(documents(spark, enumerate(map(" ".join, versions))))
+    cuts = found.select("doc_id", F.inline("passages"))
+    assert cuts.drop("similarity").collect() == [(1201, 0, 60, 900)]
+
+
 def test_no_verbatim_repeat_is_missed_among_very_few_words(spark, unmerged_shuffles):
     chooser = random.Random(3)
     texts = {n: " ".join(chooser.choices("aaab", k=chooser.randrange(60))) for n in range(150)}
