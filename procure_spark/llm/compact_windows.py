@@ -181,6 +181,28 @@ def dense_chains(
     return first[useful], end[useful]
 
 
+def possible_ends(
+    chain: np.ndarray,
+    at: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    uncut: np.ndarray | None,
+    length: int,
+    shingle: int,
+) -> np.ndarray:
+    """Which shared shingles end a part, with an uncut word, over which a balance does not fall.
+
+    The shingles are ``at`` ascending positions, with the balance ``before`` and ``after`` each.
+    """
+    # With each chain below all before it, a running minimum starts afresh in each.
+    drop = chain * 2 * np.abs(before).max(initial=0)
+    latest = at.searchsorted(at - (length - shingle), "right") - 1
+    if uncut is not None:
+        latest = np.minimum(latest, uncut[at].searchsorted(uncut[at + shingle]) - 1)
+    surplus = after - drop - np.minimum.accumulate(before - drop)[latest]
+    return (latest >= 0) & (chain[latest] == chain) & (surplus >= -_ROUNDING)
+
+
 def first_places(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Where each hash first occurs in its group."""
     keys = _salted(hashes, groups)
@@ -226,14 +248,8 @@ def _may_have_parts(
     tangled = copies[place] > 1
     tangled[1:] |= (np.diff(place) <= 0) & (np.diff(chain) == 0)
 
-    balance = (1 + similarity) * np.arange(len(at)) - similarity * (ours[shared] + theirs[place])
-    # With each chain below all before it, a running minimum starts afresh in each.
-    balance -= chain * 2 * np.abs(balance).max(initial=0)
-    latest = at.searchsorted(at - (length - shingle), "right") - 1
-    if uncut is not None:
-        latest = np.minimum(latest, uncut[at].searchsorted(uncut[at + shingle]) - 1)
-    surplus = balance - np.minimum.accumulate(balance)[latest] + 1 - similarity
-    reached = (latest >= 0) & (chain[latest] == chain) & (surplus >= -_ROUNDING)
+    before = (1 + similarity) * np.arange(len(at)) - similarity * (ours[shared] + theirs[place])
+    reached = possible_ends(chain, at, before, before + 1 - similarity, uncut, length, shingle)
     return np.bincount(chain[tangled | reached], minlength=len(first)) > 0
 
 

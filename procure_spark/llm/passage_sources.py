@@ -1,25 +1,31 @@
 """Compare the words that are still uncut with every earlier text that they could be copied from.
 
 A target is a stretch of a document with such words, and a source a stretch whose min-hashes recur
-in later documents. They are joined on shingles. Three things keep the pairs few, and lose no cut:
+in later documents. They are joined on shingles. Four things keep the pairs few, and lose no cut:
 
 - A passage is found through the rarest shingles that it shares with its source. So a shingle is
   looked up only where it and commoner ones would be enough for a passage over an uncut word.
 - To such a lookup, sources are alike if they differ only in rarer shingles, as filled-in forms do.
   The earliest stands for them all.
-- The earliest holder of each shingle is tried first, and all holders only for what is then left.
+- The earliest holder of each shingle is tried first, and the others only for what is then left.
+- Versions of one text lack different shingles, but have the rest at the same distances: they share
+  a layout and form a crowd. The layout bounds what any member can cut. So a crowd is searched in
+  growing turns, to its last member if need be, but only while that bound holds an uncut word.
 
 A shingle's ``level`` is the binary logarithm of its number of places in the sources, rounded down.
+Its ``home`` packs a name for the earliest source that has it, and its position there.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +37,13 @@ from procure_spark.llm.arrays import (
     flattened,
     offsets_of,
     scramble,
+    spread,
 )
 from procure_spark.llm.compact_windows import (
     Stretches,
     dense_chains,
     first_places,
+    possible_ends,
     similar_passages,
 )
 from procure_spark.llm.workers import batch_udf
@@ -46,8 +54,14 @@ if TYPE_CHECKING:
 
 _STRETCH = ["doc_id", "part"]
 _PASSAGES = "array<struct<start: int, end: int, similarity: double>>"
-# Above this level, the holders of a shingle are dealt into tiles that different tasks can take.
-_TILE_LEVEL = 8
+# The holders of a shingle that are searched at once.
+_LOT = ["shingle", "crowd", "turn"]
+# A lot is dealt into tiles of about this size, which different tasks can take.
+_TILE_SOURCES = 256
+# A crowd's first turn has about this many members, and each turn multiplies those tried by as much.
+_TURN_GROWTH = 8
+# Sources whose layout is too rare for a bound to save work. They are all in the first turn.
+_NO_CROWD = 0
 
 
 def further_passages(
@@ -67,25 +81,32 @@ def further_passages(
     latest = materialize(wanted.groupBy("shingle").agg(F.max("doc_id").alias("last_id")))
     held = materialize(offered.join(latest, "shingle").where("doc_id < last_id").drop("last_id"))
     level = F.log2(F.count("*")).cast("int").alias("level")
-    levels = materialize(held.groupBy("shingle").agg(level, F.min("doc_id").alias("first_id")))
+    home = F.min_by(F.shiftleft("part", 32) + F.col("at"), "doc_id").alias("home")
+    first_id = F.min("doc_id").alias("first_id")
+    levels = materialize(held.groupBy("shingle").agg(level, home, first_id))
 
     targets = _with_levels(targets, wanted.join(levels, "shingle").where("first_id < doc_id"))
     targets = materialize(_with_probes(targets, settings))
-    probed = targets.select(F.inline("probes")).select("shingle").distinct()
     outlines = _outlines(_with_levels(sources, held.join(levels, "shingle")), settings)
-    alike = outlines.join(probed, "shingle").groupBy("shingle", "level", "outline")
-    holders = materialize(alike.agg(F.min(F.struct(*_STRETCH)).alias("source")))
+    holders, crowds = _holders(materialize(outlines), _probes(targets))
 
     earliest = holders.groupBy("shingle").agg(F.min("source").alias("source"))
-    found = materialize(_compare(_pairs(targets, earliest, F.lit(1)), targets, sources, settings))
-    added = found.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("added"))
-    cuts = F.concat("cuts", F.coalesce("added", F.array()))
-    left = targets.join(added, _STRETCH, "left").withColumn("cuts", cuts)
-    left = materialize(_with_probes(left, settings).drop("added", "levels"))
-
-    tiles = F.expr(f"shiftleft(1, greatest(level - {_TILE_LEVEL}, 0))")
-    rest = _compare(_pairs(left, holders, tiles), left, sources, settings)
-    return found.union(rest).drop(*_STRETCH)
+    pairs = _probes(targets).join(earliest, "shingle").where("source.doc_id < doc_id")
+    pairs = pairs.select(*_STRETCH, F.col("source.part").alias("source")).distinct()
+    found = [materialize(_compare(pairs, targets, sources, settings))]
+
+    tiles = F.ceil(F.count("*") / _TILE_SOURCES).alias("tiles")
+    lots = materialize(holders.groupBy(*_LOT).agg(tiles))
+    for turn in range((lots.agg(F.max("turn")).first()[0] or 0) + 1):
+        targets = materialize(_with_probes(_with_more_cuts(targets, found[-1]), settings))
+        lookups = materialize(_lookups(targets, lots.where(f"turn >= {turn}"), crowds, settings))
+        if lookups.isEmpty():
+            break
+        now = f"turn = {turn}"
+        pairs = _pairs(lookups.where(now), holders.where(now))
+        found.append(materialize(_compare(pairs, targets, sources, settings)))
+        targets = targets.join(lookups.where(f"turn > {turn}"), _STRETCH, "semi")
+    return reduce(DataFrame.union, found).drop(*_STRETCH)
 
 
 def _shingles(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -104,10 +125,16 @@ def _shingles(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _with_levels(stretches: DataFrame, shingles: DataFrame) -> DataFrame:
-    levels = F.collect_list(F.struct("at", "level")).alias("levels")
+    levels = F.collect_list(F.struct("at", "level", "home")).alias("levels")
     return stretches.join(shingles.groupBy(*_STRETCH).agg(levels), _STRETCH)
 
 
+def _with_more_cuts(targets: DataFrame, found: DataFrame) -> DataFrame:
+    added = found.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("added"))
+    cuts = F.concat("cuts", F.coalesce("added", F.array()))
+    return targets.join(added, _STRETCH, "left").withColumn("cuts", cuts).drop("added")
+
+
 def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
     """The targets that could lose more words, and ``probes`` of which any such source holds one."""
     length, shingle, similarity = settings.min_words, settings.shingle_words, settings.similarity
@@ -117,7 +144,7 @@ def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def choose(lists: pa.Array, starts: pa.Array, cuts: pa.Array, levels: pa.Array) -> pa.Array:
         words = Stretches.from_lists(lists)
-        uncut, level = _uncut_before(words, starts, cuts), _level_at(words, levels)
+        uncut, level = _uncut_before(words, starts, cuts), _by_position(words, levels, "level")
         rows, at = words.grams(1)
         ranks = 2 * level + ((at - words.offsets[rows]) % stride > 0)
         possible, chosen = level >= 0, np.zeros(len(level), bool)
@@ -129,50 +156,159 @@ def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
             possible &= ~rarest
         shingles, at = SpanHashes(words.words).sliding(shingle), at[chosen]
         at = at[np.unique(first_places(shingles[at], rows[at]))]
-        probes = as_structs(shingle=shingles[at].view(np.int64), level=level[at])
-        return by_row(probes, rows[at], len(lists))
+        return by_row(pa.array(shingles[at].view(np.int64)), rows[at], len(lists))
 
-    chooser = batch_udf(choose, "array<struct<shingle: bigint, level: int>>")
-    probes = chooser("words", "start", "cuts", "levels")
+    probes = batch_udf(choose, "array<bigint>")("words", "start", "cuts", "levels")
     return targets.withColumn("probes", probes).where("size(probes) > 0")
 
 
+def _probes(targets: DataFrame) -> DataFrame:
+    return targets.select(*_STRETCH, F.explode("probes").alias("shingle"))
+
+
 def _outlines(sources: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each wanted shingle of each source, with a digest of the source less its rarer shingles.
+    """For each ``level``, the earliest of the sources that are equal but for rarer shingles.
 
-    The ``outline`` keeps where those stand and which of them are equal, as both bear on similarity.
+    Their outline keeps where those stand and which of them are equal, as both bear on similarity.
+    With each come its ``shingles`` of that level, and the ``layout`` of the ``kept`` ones.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Stretches.from_lists(batch["words"])
-            levels, (owners, positions) = _level_at(words, batch["levels"]), words.grams(1)
+            levels, homes = (_by_position(words, batch["levels"], n) for n in ("level", "home"))
+            owners, positions = words.grams(1)
             shingles = SpanHashes(words.words).sliding(settings.shingle_words)
             blanks = (positions - first_places(shingles, owners)).astype(np.uint64)
+            distinct = offsets_of(blanks == 0)
             for level in np.unique(levels[levels >= 0]):
-                kept, at = np.flatnonzero(levels >= level), np.flatnonzero(levels == level)
-                rows = owners[at]
-                first, end = (kept.searchsorted(words.offsets[n]) for n in (rows, rows + 1))
-                blanked = SpanHashes(scramble(np.where(levels >= level, shingles, blanks), 0))
+                at = np.flatnonzero((levels == level) & (blanks == 0))
+                rows, numbers = np.unique(owners[at], return_inverse=True)
+                number, own = spread(words.offsets[rows], words.offsets[rows + 1])
+                common = levels[own] >= level
+                kept, sizes = np.flatnonzero(common), np.bincount(number[common])
+                first, last = kept[offsets_of(sizes)[:-1]], kept[sizes.cumsum() - 1]
+                blanked = SpanHashes(scramble(np.where(common, shingles[own], blanks[own]), 0))
                 columns = {
-                    "shingle": shingles[at].view(np.int64),
-                    "level": levels[at],
-                    "outline": blanked.between(kept[first], kept[end - 1] + 1).view(np.int64),
+                    "level": np.full(len(rows), level, np.int32),
+                    "outline": blanked.between(first, last + 1).view(np.int64),
+                    "kept": sizes,
+                    "layout": _layouts(number[kept], own[kept], homes, distinct),
+                    "shingles": by_row(pa.array(shingles[at].view(np.int64)), numbers, len(rows)),
                 }
                 yield pa.record_batch({name: batch[name].take(rows) for name in _STRETCH} | columns)
 
-    schema = "doc_id bigint, part bigint, shingle bigint, level int, outline bigint"
-    return sources.mapInArrow(digest, schema)
+    schema = (
+        "doc_id bigint, part bigint, level int, outline bigint, kept bigint,"
+        " layout array<struct<home: bigint, before: bigint, after: bigint>>, shingles array<bigint>"
+    )
+    earliest = F.min(F.struct(*_STRETCH, "kept", "layout", "shingles")).alias("earliest")
+    alike = sources.mapInArrow(digest, schema).groupBy("level", "outline")
+    return alike.agg(earliest).select("level", "earliest.*")
+
 
+def _layouts(rows: np.ndarray, at: np.ndarray, homes: np.ndarray, distinct: np.ndarray) -> pa.Array:
+    """For each row, how far the shingles ``at`` these positions have moved from each ``home``.
 
-def _pairs(targets: DataFrame, holders: DataFrame, tiles: Column) -> DataFrame:
-    """Each target beside each earlier ``source`` that holds one of its probes."""
-    tile = F.pmod(F.hash("source"), tiles).alias("tile")
-    listed = holders.groupBy("shingle", tile).agg(F.collect_list("source").alias("sources"))
-    probes = targets.select(*_STRETCH, F.inline("probes"))
-    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    ``distinct`` counts the first occurrences before each position. But for one constant per row,
+    that count is at most a shingle's position at home plus ``before`` where the shingle begins,
+    and at least that position plus ``after`` once it is counted too.
+    """
+    order = np.lexsort((homes[at], rows))
+    rows, at = rows[order], at[order]
+    names, places = np.divmod(homes[at], 1 << 32)
+    opens = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(names) != 0)))
+    before = np.maximum.reduceat(distinct[at] - places, opens)
+    after = np.minimum.reduceat(distinct[at + 1] - places, opens)
+    rows = rows[opens]
+    constant = before[rows.searchsorted(rows)]
+    moves = as_structs(home=names[opens], before=before - constant, after=after - constant)
+    return by_row(moves, rows, rows[-1] + 1)
+
+
+def _holders(outlines: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``source`` of each probed shingle, with its ``crowd`` and ``turn``; and the crowds.
+
+    A crowd's fullest member is in its first turn, as it is the likeliest to reach the bound.
+    """
+    members = outlines.withColumn("crowd", F.xxhash64("level", "layout").bitwiseOR(1))
+    crowds = members.groupBy("crowd", "level", "layout").agg(
+        F.count("*").alias("size"),
+        F.min(F.struct(-F.col("kept"), *_STRETCH))["part"].alias("fullest"),
+    )
+    crowds = materialize(crowds.where("size > 1"))
+
+    rank = F.pmod("part", F.lit(2**31)) / 2**31 * F.col("size")
+    turn = F.log(float(_TURN_GROWTH), F.greatest(rank, F.lit(1.0))).cast("int")
+    holders = members.join(crowds.select("crowd", "size", "fullest"), "crowd", "left").select(
+        F.explode("shingles").alias("shingle"),
+        F.when(F.col("size").isNull(), _NO_CROWD).otherwise(F.col("crowd")).alias("crowd"),
+        F.when(F.col("part") != F.col("fullest"), turn).otherwise(0).alias("turn"),
+        F.struct(*_STRETCH).alias("source"),
+    )
+    probed = materialize(probes.select("shingle").distinct())
+    return materialize(holders.join(probed, "shingle")), crowds
+
+
+def _lookups(
+    targets: DataFrame, lots: DataFrame, crowds: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Each target beside the lots of its probes, less the crowds that can cut no more of it."""
+    met = _probes(targets).join(lots, "shingle")
+    alone = F.col("crowd") == _NO_CROWD
+    listed = F.collect_list(F.struct(*_LOT, "tiles")).alias("lots")
+    crowded = met.where(~alone).groupBy(*_STRETCH, "crowd").agg(listed).join(crowds, "crowd")
+    crowded = crowded.join(targets, _STRETCH).withColumn("hopeful", _within_bound(settings))
+    hopeful = crowded.where("hopeful").select(*_STRETCH, F.inline("lots"))
+    return met.where(alone).unionByName(hopeful)
+
+
+def _within_bound(settings: PassageSettings) -> Column:
+    """Whether a source of this ``layout`` could cut more, by shingles of this ``level`` or above.
+
+    At best it has every such shingle from its homes. It still lacks the passage's other shingles,
+    and its layout says how many it has at least between the passage's first and last.
+    """
+    length, shingle, similarity = settings.min_words, settings.shingle_words, settings.similarity
+
+    def judge(
+        lists: pa.Array,
+        starts: pa.Array,
+        cuts: pa.Array,
+        levels: pa.Array,
+        least_levels: pa.Array,
+        layouts: pa.Array,
+    ) -> pa.Array:
+        words = Stretches.from_lists(lists)
+        uncut, (owners, positions) = _uncut_before(words, starts, cuts), words.grams(1)
+        names, places = np.divmod(_by_position(words, levels, "home"), 1 << 32)
+        rows, moves = flattened(layouts)
+        homes, before, after = map(np.array, moves.columns)
+        move = pc.index_in(names << 32 | owners, pa.array(homes << 32 | rows))
+        move = move.fill_null(-1).to_numpy()
+        common = _by_position(words, levels, "level") >= least_levels.to_numpy()[owners]
+        shared = common & (move >= 0)
+        new = first_places(SpanHashes(words.words).sliding(shingle), owners) == positions
+        balance = offsets_of(shared) - similarity * offsets_of(new & ~shared)
+
+        chain, at = spread(*dense_chains(words, shared, length, shingle, similarity, uncut))
+        chain, at = chain[shared[at]], at[shared[at]]
+        opening = balance[at] - similarity * (places[at] + before[move[at]])
+        closing = balance[at + 1] - similarity * (places[at] + after[move[at]])
+        ends = at[possible_ends(chain, at, opening, closing, uncut, length, shingle)]
+        return pa.array(np.bincount(owners[ends], minlength=len(lists)) > 0)
+
+    return batch_udf(judge, "boolean")("words", "start", "cuts", "levels", "level", "layout")
+
+
+def _pairs(lookups: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each target beside each earlier ``source`` in the lots that it looks up."""
+    holders = holders.join(lookups.select(*_LOT, "tiles").distinct(), _LOT)
+    tile = F.pmod(F.hash("source"), "tiles").alias("tile")
+    listed = holders.groupBy(*_LOT, tile).agg(F.collect_list("source").alias("sources"))
+    lookups = lookups.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     earlier = F.filter("sources", lambda source: source.doc_id < F.col("doc_id"))["part"]
-    met = probes.join(listed, ["shingle", "tile"]).groupBy(*_STRETCH, "tile")
+    met = lookups.join(listed, [*_LOT, "tile"]).groupBy(*_STRETCH, "tile")
     met = met.agg(F.array_distinct(F.flatten(F.collect_list(earlier))).alias("sources"))
     return met.select(*_STRETCH, F.explode("sources").alias("source")).distinct()
 
@@ -210,12 +346,12 @@ def _compare(
     )
 
 
-def _level_at(words: Stretches, levels: pa.Array) -> np.ndarray:
-    """The level of the shingle at each position; -1 where the other side does not have it."""
+def _by_position(words: Stretches, levels: pa.Array, field: str) -> np.ndarray:
+    """The level or home of the shingle at each position; -1 where the other side lacks it."""
     rows, known = flattened(levels)
-    level = np.full(len(words.words), -1, np.int32)
-    level[words.offsets[rows] + known["at"].to_numpy()] = known["level"].to_numpy()
-    return level
+    values = np.full(len(words.words), -1)
+    values[words.offsets[rows] + known["at"].to_numpy()] = known[field].to_numpy()
+    return values
 
 
 def _uncut_before(words: Stretches, starts: pa.Array, cuts: pa.Array) -> np.ndarray:
