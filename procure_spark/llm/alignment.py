@@ -25,6 +25,9 @@ def similar_parts(
     """
     kinds, codes = np.unique(np.concatenate([target, source]), return_inverse=True)
     sides = np.split(codes, [len(target)])
+    if (alignment := _only_alignment(*sides, len(kinds))) is not None:
+        yield from _aligned_parts(*alignment, width, similarity)
+        return
     ours, theirs = _Shingles(*sides, len(kinds)), _Shingles(*sides[::-1], len(kinds))
     matched = np.flatnonzero(ours.shared)
     places = theirs.places(ours.codes[matched], matched)
@@ -54,6 +57,38 @@ def similar_parts(
             yield start, end, jaccard
 
 
+def _only_alignment(
+    ours: np.ndarray, theirs: np.ndarray, kinds: int
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """Both sides' positions of the shared codes, unless any between them is moved or repeated."""
+    place_of = np.full(kinds, -1)
+    place_of[theirs] = np.arange(len(theirs))
+    matched = np.flatnonzero(place_of[ours] >= 0)
+    places = place_of[ours[matched]]
+    if (np.diff(places) <= 0).any() or np.bincount(ours).max() > 1:
+        return None
+    counterpart = theirs[places[0] : places[-1] + 1]
+    return (matched, places) if np.bincount(theirs)[counterpart].max() == 1 else None
+
+
+def _aligned_parts(
+    matched: np.ndarray, places: np.ndarray, width: int, similarity: float
+) -> Iterator[tuple[int, int, float]]:
+    """``similar_parts`` where each part has one counterpart, and lengths give the sets' sizes."""
+    gaps = np.flatnonzero((np.diff(matched) > 1) | (np.diff(places) > 1))
+    firsts, lasts = np.append(0, gaps + 1), np.append(gaps, len(matched) - 1)
+    union_before, ends = matched + places - np.arange(len(matched)), matched[lasts] + 1
+    reach = 0
+    for first, start in zip(firsts, matched[firsts]):
+        later = lasts[ends.searchsorted(max(start + width, reach + 1)) :]
+        if not len(later):
+            return
+        jaccard = (later - first + 1) / (union_before[later] - union_before[first] + 1)
+        if len(similar := np.flatnonzero(jaccard >= similarity)):
+            reach = matched[later[similar[-1]]] + 1
+            yield start, reach, jaccard[similar[-1]]
+
+
 class _Shingles:
     """One side of a comparison, as codes below ``kinds``."""
 

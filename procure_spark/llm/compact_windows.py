@@ -14,18 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh32_intdigest
 
 from procure_spark.llm.alignment import similar_parts
 from procure_spark.llm.arrays import (
     SpanHashes,
-    Words,
     as_lists,
     list_offsets,
     offsets_of,
     scramble,
     spread,
 )
+from procure_spark.llm.word_hashes import word_hashes
 
 # Equal hashes are ordered by their scrambled position, which keeps the tree shallow on repeats.
 _SCATTER = 0x9E3779B1
@@ -44,10 +43,7 @@ class Stretches:
     @classmethod
     def of(cls, texts: pa.Array) -> Stretches:
         """The texts' words, whatever their case and the white space between them."""
-        words = Words.split(texts)
-        spellings = pc.utf8_lower(words.spellings).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh32_intdigest, spellings), np.uint32, len(spellings))
-        return cls(hashes[words.codes], words.offsets)
+        return cls(*word_hashes(texts))
 
     @classmethod
     def from_lists(cls, lists: pa.Array) -> Stretches:
@@ -102,6 +98,15 @@ def overlapping_pairs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     return spread(following, np.searchsorted(starts, ends))
 
 
+def chain_numbers(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One number for the half-open ranges of a group that touch, directly or through others."""
+    starts, ends = groups << 32 | starts, groups << 32 | ends
+    order = np.argsort(starts, kind="stable")
+    numbers = np.zeros(len(order), np.int64)
+    numbers[order[1:]] = np.cumsum(starts[order[1:]] > np.maximum.accumulate(ends[order[:-1]]))
+    return numbers
+
+
 def verbatim_starts(targets: Stretches, sources: Stretches, length: int) -> np.ndarray:
     """Where ``length`` words of a target begin that the source of the same number has too."""
     return np.flatnonzero(_places_in_source(targets, sources, length) >= 0)

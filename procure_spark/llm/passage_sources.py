@@ -26,15 +26,17 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.llm.arrays import (
     SpanHashes,
+    as_lists,
     as_structs,
     by_row,
     coverage,
     flattened,
+    list_offsets,
     offsets_of,
     scramble,
     spread,
@@ -46,6 +48,7 @@ from procure_spark.llm.compact_windows import (
     possible_ends,
     similar_passages,
 )
+from procure_spark.llm.occurrences import Columns, chosen, run_offsets, shared_occurrences
 from procure_spark.llm.workers import batch_udf
 from procure_spark.session import materialize, shuffle_partitions
 
@@ -53,6 +56,12 @@ if TYPE_CHECKING:
     from procure_spark.llm.passages import PassageSettings
 
 _STRETCH = ["doc_id", "part"]
+# A shorter name for a stretch, which each of its shingles has to carry.
+_NUMBERED = ["doc_id", "number"]
+_LEVELS = (
+    "doc_id bigint, number bigint, offers boolean,"
+    " levels struct<at: array<int>, level: array<tinyint>, home: array<bigint>>"
+)
 _PASSAGES = "array<struct<start: int, end: int, similarity: double>>"
 # The holders of a shingle that are searched at once.
 _LOT = ["shingle", "crowd", "turn"]
@@ -73,21 +82,16 @@ def further_passages(
     ``cuts`` so far. ``sources`` has ``doc_id`` and ``words``. The passages may overlap.
     """
     names = {"doc_id": F.col("key.doc_id"), "part": F.xxhash64("key", "start")}
-    targets = materialize(targets.withColumns(names))
+    number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("part")).cast("bigint")
+    targets = materialize(targets.withColumns(names).withColumn("number", number))
     distinct = sources.groupBy("words").agg(F.min("doc_id").alias("doc_id"))
-    sources = materialize(distinct.withColumn("part", F.xxhash64("words")))
-
-    wanted, offered = (_shingles(side, settings) for side in (targets, sources))
-    latest = materialize(wanted.groupBy("shingle").agg(F.max("doc_id").alias("last_id")))
-    held = materialize(offered.join(latest, "shingle").where("doc_id < last_id").drop("last_id"))
-    level = F.log2(F.count("*")).cast("int").alias("level")
-    home = F.min_by(F.shiftleft("part", 32) + F.col("at"), "doc_id").alias("home")
-    first_id = F.min("doc_id").alias("first_id")
-    levels = materialize(held.groupBy("shingle").agg(level, home, first_id))
+    distinct = distinct.withColumn("part", F.xxhash64("words"))
+    sources = materialize(distinct.withColumn("number", number))
 
-    targets = _with_levels(targets, wanted.join(levels, "shingle").where("first_id < doc_id"))
+    levels = materialize(_levels(targets, sources, settings))
+    targets = targets.join(levels.where("NOT offers").drop("offers"), _NUMBERED)
     targets = materialize(_with_probes(targets, settings))
-    outlines = _outlines(_with_levels(sources, held.join(levels, "shingle")), settings)
+    outlines = _outlines(sources.join(levels.where("offers"), _NUMBERED), settings)
     holders, crowds = _holders(materialize(outlines), _probes(targets))
 
     earliest = holders.groupBy("shingle").agg(F.min("source").alias("source"))
@@ -109,24 +113,44 @@ def further_passages(
     return reduce(DataFrame.union, found).drop(*_STRETCH)
 
 
-def _shingles(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Every ``shingle`` of every stretch, and the word ``at`` which it begins."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Stretches.from_lists(batch["words"])
-            rows, at = words.grams(settings.shingle_words)
-            shingles = SpanHashes(words.words).sliding(settings.shingle_words).view(np.int64)
-            columns = {"at": (at - words.offsets[rows]).astype(np.int32), "shingle": shingles[at]}
-            yield pa.record_batch({name: batch[name].take(rows) for name in _STRETCH} | columns)
-
-    schema = "doc_id bigint, part bigint, at int, shingle bigint"
-    return stretches.select(*_STRETCH, "words").mapInArrow(split, schema)
+def _levels(targets: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The ``levels`` of the shingles that a source ``offers`` and a later target has, for both.
 
+    They list the word ``at`` which each such shingle begins, its ``level`` and its ``home``.
+    """
+    names = *_NUMBERED, "offers"
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        words = Stretches.from_lists(batch["words"])
+        rows, at = words.grams(settings.shingle_words)
+        doc_ids, numbers, offers = (np.array(batch[name])[rows] for name in names)
+        return {
+            "hash": SpanHashes(words.words).sliding(settings.shingle_words)[at].view(np.int64),
+            "doc_id": doc_ids,
+            "place": numbers << 32 | (at - words.offsets[rows]),
+            "offers": offers,
+            "wants": ~offers,
+        }
+
+    def gather(found: Columns) -> pa.Table:
+        found["number"] = found["place"] >> 32
+        found = chosen(found, np.lexsort([found[name] for name in names]))
+        offsets = run_offsets(*(found[name] for name in names))
+        earliest = scramble(found["first_id"].view(np.uint64), 0).view(np.int64)
+        levels = as_structs(
+            at=as_lists(found["place"].astype(np.int32), offsets),
+            level=as_lists(np.log2(found["copies"]).astype(np.int8), offsets),
+            home=as_lists(earliest << 32 ^ found["first_place"], offsets),
+        )
+        return pa.table({name: found[name][offsets[:-1]] for name in names} | {"levels": levels})
 
-def _with_levels(stretches: DataFrame, shingles: DataFrame) -> DataFrame:
-    levels = F.collect_list(F.struct("at", "level", "home")).alias("levels")
-    return stretches.join(shingles.groupBy(*_STRETCH).agg(levels), _STRETCH)
+    wanting, offering = (
+        side.select(*_NUMBERED, "words", F.lit(offers).alias("offers"))
+        for side, offers in ((targets, False), (sources, True))
+    )
+    both = wanting.union(offering)
+    expected = both.agg(F.sum(F.size("words"))).first()[0] or 0
+    return shared_occurrences(both.sortWithinPartitions(*names), find, gather, _LEVELS, expected)
 
 
 def _with_more_cuts(targets: DataFrame, found: DataFrame) -> DataFrame:
@@ -147,14 +171,14 @@ def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
         uncut, level = _uncut_before(words, starts, cuts), _by_position(words, levels, "level")
         rows, at = words.grams(1)
         ranks = 2 * level + ((at - words.offsets[rows]) % stride > 0)
-        possible, chosen = level >= 0, np.zeros(len(level), bool)
+        possible, picked = level >= 0, np.zeros(len(level), bool)
         while possible.any():
             first, end = dense_chains(words, possible, length, shingle, similarity, uncut)
             possible &= coverage(first, end, len(level)) > 0
             rarest = possible & (ranks == ranks[possible].min(initial=ranks.max()))
-            chosen |= rarest
+            picked |= rarest
             possible &= ~rarest
-        shingles, at = SpanHashes(words.words).sliding(shingle), at[chosen]
+        shingles, at = SpanHashes(words.words).sliding(shingle), at[picked]
         at = at[np.unique(first_places(shingles[at], rows[at]))]
         return by_row(pa.array(shingles[at].view(np.int64)), rows[at], len(lists))
 
@@ -348,9 +372,10 @@ def _compare(
 
 def _by_position(words: Stretches, levels: pa.Array, field: str) -> np.ndarray:
     """The level or home of the shingle at each position; -1 where the other side lacks it."""
-    rows, known = flattened(levels)
+    known = pa.RecordBatch.from_struct_array(levels)
+    firsts = np.repeat(words.offsets[:-1], np.diff(list_offsets(known["at"])))
     values = np.full(len(words.words), -1)
-    values[words.offsets[rows] + known["at"].to_numpy()] = known[field].to_numpy()
+    values[firsts + known["at"].flatten().to_numpy()] = known[field].flatten().to_numpy()
     return values
 
 

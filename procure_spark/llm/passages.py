@@ -40,6 +40,7 @@ from procure_spark.llm.arrays import (
 )
 from procure_spark.llm.compact_windows import (
     Stretches,
+    chain_numbers,
     compact_windows,
     merged_runs,
     overlapping_pairs,
@@ -47,12 +48,23 @@ from procure_spark.llm.compact_windows import (
     verbatim_starts,
 )
 from procure_spark.llm.frames import bind, document_key, keyed_rows, with_chain
+from procure_spark.llm.occurrences import Columns, chosen, run_offsets, shared_occurrences
 from procure_spark.llm.passage_sources import further_passages
 from procure_spark.llm.workers import batch_udf, prepare_workers
 from procure_spark.session import materialize
 
+# The usual length of a word and its space, by which the number of windows is estimated.
+_WORD_BYTES = 6
 # A span packs the range in which a window's subsequences start into one number.
 _WINDOWS = "signature bigint, doc_id bigint, span bigint"
+_LINK = ["start", "end", "source_id", "source_start", "source_end"]
+_SHARED = (
+    "doc_id bigint, windows array<struct<start: int, end: int, signature: bigint,"
+    " source_id: bigint, source_start: int, source_end: int, in_later: boolean>>"
+)
+_CANDIDATES = (
+    "doc_id bigint, source_id bigint, start int, source_start int, end int, source_end int"
+)
 _VERIFIED = (
     "passages array<struct<start: int, end: int, source_id: bigint, similarity: double>>,"
     " unsettled array<struct<start: int, high: bigint, low: bigint>>,"
@@ -147,32 +159,61 @@ def cut_repeated_passages(
 def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per ``doc_id``, the ``windows`` whose min-hash another document has too, with their leaders.
 
-    They are in text order. A document with too few of them to repeat a passage is left out.
+    They are in text order. A document with too few of them to repeat a passage is left out. A
+    leader is only the first source to try: any window that is ``in_later`` documents can be one.
     """
-
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = settings.min_words - settings.shingle_words + 1
-        for batch in batches:
-            words = Stretches.of(batch["text"])
-            shingles = SpanHashes(words.words).sliding(settings.shingle_words)
-            ranges = words.offsets[:-1], words.offsets[1:] - settings.shingle_words + 1
-            for seed in range(settings.hashes):
-                hashes = scramble(shingles, seed)
-                centre, start, end = compact_windows(hashes, *ranges, width)
-                row = words.number_at(centre)
-                first = words.offsets[row]
-                doc_ids = batch["doc_id"].take(row)
-                yield _window_batch(hashes[centre], doc_ids, start - first, end - first)
-
-    leader = "source_id", "source_start", "source_end"
-    window = F.struct("start", "end", "signature", *leader, "in_later")
-    led = _with_leaders(texts.mapInArrow(make, _WINDOWS))
-    listed = led.groupBy("doc_id").agg(F.sort_array(F.collect_set(window)).alias("windows"))
+    width = settings.min_words - settings.shingle_words + 1
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        words = Stretches.of(batch["text"])
+        shingles = SpanHashes(words.words).sliding(settings.shingle_words)
+        ranges = words.offsets[:-1], words.offsets[1:] - settings.shingle_words + 1
+        windows = []
+        for seed in range(settings.hashes):
+            hashes = scramble(shingles, seed)
+            centre, start, end = compact_windows(hashes, *ranges, width)
+            row = words.number_at(centre)
+            spans = (start - words.offsets[row]) << 32 | (end - start)
+            windows.append((hashes[centre].view(np.int64), batch["doc_id"].to_numpy()[row], spans))
+        found = dict(zip(("hash", "doc_id", "place"), map(np.concatenate, zip(*windows))))
+        return found | dict.fromkeys(("offers", "wants"), np.ones(len(found["hash"]), bool))
+
+    def gather(found: Columns) -> pa.Table:
+        def unpacked(spans: np.ndarray, prefix: str) -> Columns:
+            start = (spans >> 32).astype(np.int32)
+            return {f"{prefix}start": start, f"{prefix}end": start + spans.astype(np.int32)}
+
+        keys = [found[name] for name in ("hash", "place", "doc_id")]
+        order = np.lexsort(keys)
+        found = chosen(found, order[run_offsets(*(key[order] for key in keys))[:-1]])
+        windows = as_structs(
+            **unpacked(found["place"], ""),
+            signature=found["hash"],
+            source_id=found["first_id"],
+            **unpacked(found["first_place"], "source_"),
+            in_later=found["doc_id"] < found["last_id"],
+        )
+        offsets = run_offsets(found["doc_id"])
+        doc_ids = found["doc_id"][offsets[:-1]]
+        return pa.table({"doc_id": doc_ids, "windows": as_lists(windows, offsets)})
+
+    def distinct(windows: Column) -> Column:
+        return F.filter(windows, lambda window, n: ~window.eqNullSafe(F.get(windows, n - 1)))
+
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _WORD_BYTES
+    expected = 2 * settings.hashes * words // (width + 1)
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    listed = shared_occurrences(in_order, find, gather, _SHARED, expected)
+    # Rows that share an id can have been listed apart.
+    listed = listed.groupBy("doc_id").agg(F.collect_list("windows").alias("lists"))
+    merged = bind(F.sort_array(F.flatten("lists")), distinct)
+    windows = F.when(F.size("lists") == 1, F.col("lists")[0]).otherwise(merged)
+    listed = listed.select("doc_id", windows.alias("windows"))
     return listed.where(F.size("windows") >= settings.enough_hashes)
 
 
 def _links(shared: DataFrame) -> DataFrame:
-    """Windows and their overlaps, each beside its leader, with how many ``hashes`` it stands for.
+    """Each document's ``windows``, and their ``overlaps`` that an earlier document leads.
 
     An overlap whose two leaders overlap too is left out, since they are its own leader.
     """
@@ -189,9 +230,9 @@ def _links(shared: DataFrame) -> DataFrame:
             both, doc_ids = signature[a] + signature[b], batch["doc_id"].take(rows[a])
             yield _window_batch(both, doc_ids, start[b], np.minimum(end[a], end[b]))
 
-    windows = shared.select("doc_id", F.inline("windows"), F.lit(1).alias("hashes"))
-    overlaps = _with_leaders(shared.mapInArrow(intersect, _WINDOWS)).withColumn("hashes", F.lit(2))
-    return windows.unionByName(overlaps).drop("signature", "in_later")
+    overlaps = _with_leaders(shared.mapInArrow(intersect, _WINDOWS)).where("source_id < doc_id")
+    listed = overlaps.groupBy("doc_id").agg(F.collect_list(F.struct(*_LINK)).alias("overlaps"))
+    return shared.join(listed, "doc_id", "left")
 
 
 def _window_batch(
@@ -205,8 +246,7 @@ def _window_batch(
 def _with_leaders(windows: DataFrame) -> DataFrame:
     """The windows whose signature is in several documents, each beside the earliest of them.
 
-    That leader is only the first source to try: any window that is ``in_later`` documents too
-    can be one. The windows are made twice, which costs less than storing them.
+    The windows are made twice, which costs less than storing them.
     """
 
     def unpacked(span: str, prefix: str) -> list[Column]:
@@ -220,9 +260,7 @@ def _with_leaders(windows: DataFrame) -> DataFrame:
     )
     shared = materialize(leaders.where("source_id < last_id"))
     ranges = [*unpacked("span", ""), *unpacked("source_span", "source_")]
-    return windows.join(shared, "signature").select(
-        "signature", "doc_id", "source_id", *ranges, F.expr("doc_id < last_id AS in_later")
-    )
+    return windows.join(shared, "signature").select("doc_id", "source_id", *ranges)
 
 
 def _candidates(links: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -231,20 +269,33 @@ def _candidates(links: DataFrame, settings: PassageSettings) -> DataFrame:
     Links are chained by their intervals in the source and then in the document. The depth of a
     sweep counts every hash function that agrees, and counts it again for each linked overlap.
     """
-    pair = ["doc_id", "source_id"]
-    to_earlier = links.where("source_id < doc_id")
-    chained = with_chain(to_earlier, "there", pair, "source_start", "source_end")
-    chained = with_chain(chained, "here", [*pair, "there"], "start", "end")
-    chain = [*pair, "there", "here"]
-    edges = F.expr("array(struct(start AS at, hashes AS step), struct(end AS at, -hashes AS step))")
-    depth = F.sum("step").over(Window.partitionBy(*chain).orderBy("at"))
-    swept = chained.select("*", F.inline(edges)).withColumn("depth", depth)
-    ranges = swept.groupBy(*chain).agg(
-        *(F.min(name).alias(name) for name in ("start", "source_start")),
-        *((F.max(name) + settings.min_words - 1).alias(name) for name in ("end", "source_end")),
-        F.max("depth").alias("depth"),
-    )
-    return ranges.where(F.col("depth") >= settings.enough_hashes).drop("there", "here", "depth")
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, kinds = zip(flattened(batch["windows"]), flattened(batch["overlaps"]))
+            links = {name: np.concatenate([kind[name] for kind in kinds]) for name in _LINK}
+            links |= {"row": np.concatenate(rows), "hashes": np.repeat([1, 2], [*map(len, rows)])}
+            earlier = np.flatnonzero(links["source_id"] < batch["doc_id"].to_numpy()[links["row"]])
+            by_pair = np.lexsort((links["source_id"][earlier], links["row"][earlier]))
+            links = chosen(links, earlier[by_pair])
+            pairs = np.diff(run_offsets(links["row"], links["source_id"]))
+            chain = np.repeat(np.arange(len(pairs)), pairs)
+            chain = chain_numbers(chain, links["source_start"], links["source_end"])
+            chain = chain_numbers(chain, links["start"], links["end"])
+
+            edges = np.append(chain << 32 | links["end"], chain << 32 | links["start"])
+            steps = np.append(-links["hashes"], links["hashes"])[np.argsort(edges, kind="stable")]
+            links, first = chosen(links, np.argsort(chain)), offsets_of(np.bincount(chain))[:-1]
+            deep = np.maximum.reduceat(steps.cumsum(), 2 * first) >= settings.enough_hashes
+            doc_ids = batch["doc_id"].take(links["row"][first])
+            ranges = {"doc_id": doc_ids, "source_id": links["source_id"][first]}
+            for name in ("start", "source_start"):
+                ranges[name] = np.minimum.reduceat(links[name], first)
+            for name in ("end", "source_end"):
+                ranges[name] = np.maximum.reduceat(links[name], first) + settings.min_words - 1
+            yield pa.record_batch(ranges).filter(deep)
+
+    return links.mapInArrow(sweep, _CANDIDATES)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -395,8 +446,8 @@ def _depth(
         np.maximum(np.minimum(first + shared[edge].to_numpy(), limit), first)
         for edge in ("start", "end")
     )
-    chosen = shared[flag].to_numpy(zero_copy_only=False) if flag else slice(None)
-    return coverage(starts[chosen], ends[chosen], len(words.words))
+    flagged = shared[flag].to_numpy(zero_copy_only=False) if flag else slice(None)
+    return coverage(starts[flagged], ends[flagged], len(words.words))
 
 
 def _merged(pieces: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from procure_spark.llm import jobs
+from procure_spark.llm import alignment, jobs
 from procure_spark.llm.compact_windows import Stretches, compact_windows, similar_passages
 from procure_spark.llm.passages import PassageSettings, cut_repeated_passages, dedup_passages
 from tests.llm.samples import documents, made_up_text, made_up_words, run_on_sample, sample_texts
@@ -57,6 +58,15 @@ def test_every_subsequence_is_in_the_one_window_of_its_minimum(texts, length):
     assert found == [(at, hashes[at : at + length].min()) for at in starts]
 
 
+def test_words_of_any_length_hash_as_in_the_xxhash_library():
+    chooser = random.Random(2)
+    words = ["".join(chooser.choices("aBzZÉß\0\x1f\xa0語", k=n % 20)) for n in range(600)]
+    texts = [None, "", *(blank.join(words) for blank in " \t\n\v\f\r"), " ", *words]
+    expected = [[*map(xxh32_intdigest, (text or "").lower().encode().split())] for text in texts]
+    found = Stretches.of(pa.array(texts))
+    assert [part.tolist() for part in np.split(found.words, found.offsets[1:-1])] == expected
+
+
 def test_sample_loses_every_verbatim_repeat_and_little_else(spark):
     texts, found = sample_texts(), run_on_sample(spark, jobs.substring_dedup)
     removed, verbatim = removed_words(found), verbatim_repeats(texts)
@@ -180,6 +190,39 @@ def test_no_verbatim_repeat_is_missed_among_very_few_words(spark, unmerged_shuff
     assert set() < verbatim_repeats(texts, 16) <= removed_words(found)
 
 
+def test_parts_of_a_copy_in_order_need_no_search_for_their_alignment(monkeypatch):
+    chooser, source = np.random.default_rng(4), np.arange(400, dtype=np.uint64)
+    copies = []
+    for _ in range(200):
+        edited = np.where(chooser.random(400) < chooser.uniform(0, 0.2), source + 1000, source)
+        copies.append(edited[chooser.random(400) < 0.95])
+
+    def parts():
+        return [list(alignment.similar_parts(copy, source, 46, 0.8)) for copy in copies]
+
+    with monkeypatch.context() as patch:
+        patch.delattr(alignment, "_longest")
+        direct = parts()
+    monkeypatch.setattr(alignment, "_only_alignment", lambda *sides: None)
+    assert any(direct) and direct == parts()
+
+
+def test_texts_are_split_into_windows_once(spark, monkeypatch):
+    docs = documents(spark, [(n, made_up_text(80, n % 5)) for n in range(10)])
+    split, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counting(rows, work, schema):
+        def count(batch):
+            split.add(len(batch) if "text" in batch.column_names else 0)
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(count, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    assert dedup_passages(docs).where("removed_words = 80").count() == 5
+    assert split.value == 10
+
+
 def test_odd_rows(spark):
     shared, long, echo = made_up_text(60, "shared"), made_up_text(100_000, "long"), "la " * 30_000
     untouched = [(1, None), (2, ""), (3, " "), (None, shared), (4, shared), (4, shared)]
