@@ -13,7 +13,8 @@ in later documents. They are joined on shingles. Four things keep the pairs few,
   growing turns, to its last member if need be, but only while that bound holds an uncut word.
 
 A shingle's ``level`` is the binary logarithm of its number of places in the sources, rounded down.
-Its ``home`` packs a name for the earliest source that has it, and its position there.
+Its ``home`` packs a name for the earliest source that has it, and its position there. The column
+``target`` is one unique number for each target, on which joins are cheapest.
 """
 
 from __future__ import annotations
@@ -49,8 +50,9 @@ from procure_spark.llm.compact_windows import (
     similar_passages,
 )
 from procure_spark.llm.occurrences import Columns, chosen, run_offsets, shared_occurrences
+from procure_spark.llm.stored import Stored, store
 from procure_spark.llm.workers import batch_udf
-from procure_spark.session import materialize, shuffle_partitions
+from procure_spark.session import shuffle_partitions
 
 if TYPE_CHECKING:
     from procure_spark.llm.passages import PassageSettings
@@ -83,34 +85,38 @@ def further_passages(
     """
     names = {"doc_id": F.col("key.doc_id"), "part": F.xxhash64("key", "start")}
     number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("part")).cast("bigint")
-    targets = materialize(targets.withColumns(names).withColumn("number", number))
+    targets = targets.withColumns(names).withColumn("number", number)
+    numbered = store(targets.withColumn("target", F.monotonically_increasing_id())).rows
     distinct = sources.groupBy("words").agg(F.min("doc_id").alias("doc_id"))
     distinct = distinct.withColumn("part", F.xxhash64("words"))
-    sources = materialize(distinct.withColumn("number", number))
+    sources = store(distinct.withColumn("number", number))
 
-    levels = materialize(_levels(targets, sources, settings))
-    targets = targets.join(levels.where("NOT offers").drop("offers"), _NUMBERED)
-    targets = materialize(_with_probes(targets, settings))
-    outlines = _outlines(sources.join(levels.where("offers"), _NUMBERED), settings)
-    holders, crowds = _holders(materialize(outlines), _probes(targets))
+    levels = store(_levels(numbered, sources.rows, settings)).rows
+    wanting = numbered.join(levels.where("NOT offers").drop("offers"), _NUMBERED)
+    targets = store(_with_probes(wanting, settings))
+    outlines = _outlines(sources.rows.join(levels.where("offers"), _NUMBERED), settings)
+    holders, crowds = _holders(store(outlines).rows, _probes(targets.rows))
 
     earliest = holders.groupBy("shingle").agg(F.min("source").alias("source"))
-    pairs = _probes(targets).join(earliest, "shingle").where("source.doc_id < doc_id")
-    pairs = pairs.select(*_STRETCH, F.col("source.part").alias("source")).distinct()
-    found = [materialize(_compare(pairs, targets, sources, settings))]
+    pairs = _probes(targets.rows).join(earliest, "shingle").where("source.doc_id < doc_id")
+    pairs = _distinct(pairs.select("target", F.col("source.part").alias("source")))
+    found = [store(_compare(pairs, targets, sources, settings))]
 
     tiles = F.ceil(F.count("*") / _TILE_SOURCES).alias("tiles")
-    lots = materialize(holders.groupBy(*_LOT).agg(tiles))
-    for turn in range((lots.agg(F.max("turn")).first()[0] or 0) + 1):
-        targets = materialize(_with_probes(_with_more_cuts(targets, found[-1]), settings))
-        lookups = materialize(_lookups(targets, lots.where(f"turn >= {turn}"), crowds, settings))
-        if lookups.isEmpty():
+    lots = store(holders.groupBy(*_LOT).agg(tiles))
+    left = targets.rows
+    for turn in range((lots.rows.agg(F.max("turn")).first()[0] or 0) + 1):
+        targets = store(_with_probes(_with_more_cuts(left, found[-1].lookup), settings))
+        lookups = store(_lookups(targets, lots.lookup.where(f"turn >= {turn}"), crowds, settings))
+        if not lookups.size:
             break
-        now = f"turn = {turn}"
-        pairs = _pairs(lookups.where(now), holders.where(now))
-        found.append(materialize(_compare(pairs, targets, sources, settings)))
-        targets = targets.join(lookups.where(f"turn > {turn}"), _STRETCH, "semi")
-    return reduce(DataFrame.union, found).drop(*_STRETCH)
+        now, later = f"turn = {turn}", f"turn > {turn}"
+        pairs = _pairs(lookups.rows.where(now), holders.where(now))
+        found.append(store(_compare(pairs, targets, sources, settings)))
+        if lookups.rows.where(later).isEmpty():
+            break
+        left = targets.rows.join(lookups.lookup.where(later).select("target"), "target", "semi")
+    return reduce(DataFrame.union, (each.rows for each in found)).drop("target")
 
 
 def _levels(targets: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -154,9 +160,9 @@ def _levels(targets: DataFrame, sources: DataFrame, settings: PassageSettings) -
 
 
 def _with_more_cuts(targets: DataFrame, found: DataFrame) -> DataFrame:
-    added = found.groupBy(*_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("added"))
+    added = found.groupBy("target").agg(F.collect_list(F.struct("start", "end")).alias("added"))
     cuts = F.concat("cuts", F.coalesce("added", F.array()))
-    return targets.join(added, _STRETCH, "left").withColumn("cuts", cuts).drop("added")
+    return targets.join(added, "target", "left").withColumn("cuts", cuts).drop("added")
 
 
 def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -187,7 +193,7 @@ def _with_probes(targets: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _probes(targets: DataFrame) -> DataFrame:
-    return targets.select(*_STRETCH, F.explode("probes").alias("shingle"))
+    return targets.select("target", "doc_id", F.explode("probes").alias("shingle"))
 
 
 def _outlines(sources: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -250,7 +256,7 @@ def _layouts(rows: np.ndarray, at: np.ndarray, homes: np.ndarray, distinct: np.n
     return by_row(moves, rows, rows[-1] + 1)
 
 
-def _holders(outlines: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _holders(outlines: DataFrame, probes: DataFrame) -> tuple[DataFrame, Stored]:
     """Each ``source`` of each probed shingle, with its ``crowd`` and ``turn``; and the crowds.
 
     A crowd's fullest member is in its first turn, as it is the likeliest to reach the bound.
@@ -260,30 +266,32 @@ def _holders(outlines: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFra
         F.count("*").alias("size"),
         F.min(F.struct(-F.col("kept"), *_STRETCH))["part"].alias("fullest"),
     )
-    crowds = materialize(crowds.where("size > 1"))
+    crowds = store(crowds.where("size > 1"))
 
     rank = F.pmod("part", F.lit(2**31)) / 2**31 * F.col("size")
     turn = F.log(float(_TURN_GROWTH), F.greatest(rank, F.lit(1.0))).cast("int")
-    holders = members.join(crowds.select("crowd", "size", "fullest"), "crowd", "left").select(
+    sizes = crowds.lookup.select("crowd", "size", "fullest")
+    holders = members.join(sizes, "crowd", "left").select(
         F.explode("shingles").alias("shingle"),
         F.when(F.col("size").isNull(), _NO_CROWD).otherwise(F.col("crowd")).alias("crowd"),
         F.when(F.col("part") != F.col("fullest"), turn).otherwise(0).alias("turn"),
         F.struct(*_STRETCH).alias("source"),
     )
-    probed = materialize(probes.select("shingle").distinct())
-    return materialize(holders.join(probed, "shingle")), crowds
+    probed = store(probes.select("shingle").distinct())
+    return store(holders.join(probed.lookup, "shingle")).rows, crowds
 
 
 def _lookups(
-    targets: DataFrame, lots: DataFrame, crowds: DataFrame, settings: PassageSettings
+    targets: Stored, lots: DataFrame, crowds: Stored, settings: PassageSettings
 ) -> DataFrame:
     """Each target beside the lots of its probes, less the crowds that can cut no more of it."""
-    met = _probes(targets).join(lots, "shingle")
+    met = _probes(targets.rows).join(lots, "shingle")
     alone = F.col("crowd") == _NO_CROWD
     listed = F.collect_list(F.struct(*_LOT, "tiles")).alias("lots")
-    crowded = met.where(~alone).groupBy(*_STRETCH, "crowd").agg(listed).join(crowds, "crowd")
-    crowded = crowded.join(targets, _STRETCH).withColumn("hopeful", _within_bound(settings))
-    hopeful = crowded.where("hopeful").select(*_STRETCH, F.inline("lots"))
+    crowded = _dealt(met.where(~alone), "crowd").groupBy("target", "crowd").agg(listed)
+    crowded = store(crowded).rows.join(crowds.lookup, "crowd").join(targets.lookup, "target")
+    crowded = crowded.withColumn("hopeful", _within_bound(settings))
+    hopeful = crowded.where("hopeful").select("target", "doc_id", F.inline("lots"))
     return met.where(alone).unionByName(hopeful)
 
 
@@ -332,13 +340,25 @@ def _pairs(lookups: DataFrame, holders: DataFrame) -> DataFrame:
     listed = holders.groupBy(*_LOT, tile).agg(F.collect_list("source").alias("sources"))
     lookups = lookups.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     earlier = F.filter("sources", lambda source: source.doc_id < F.col("doc_id"))["part"]
-    met = lookups.join(listed, [*_LOT, "tile"]).groupBy(*_STRETCH, "tile")
+    met = lookups.join(listed, [*_LOT, "tile"]).groupBy("target", "tile")
     met = met.agg(F.array_distinct(F.flatten(F.collect_list(earlier))).alias("sources"))
-    return met.select(*_STRETCH, F.explode("sources").alias("source")).distinct()
+    return _distinct(met.select("target", F.explode("sources").alias("source")))
+
+
+def _dealt(pairs: DataFrame, partner: str) -> DataFrame:
+    """Deal out by both sides, so that a ``partner`` of many targets does not fill one task.
+
+    A pair takes few bytes and much work, so its partitions must not be merged by size alone.
+    """
+    return pairs.repartition(shuffle_partitions(pairs.sparkSession), "target", partner)
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    return store(_dealt(pairs, "source").distinct()).rows
 
 
 def _compare(
-    pairs: DataFrame, targets: DataFrame, sources: DataFrame, settings: PassageSettings
+    pairs: DataFrame, targets: Stored, sources: Stored, settings: PassageSettings
 ) -> DataFrame:
     """The passages of each pair that hold an uncut word, each under its earliest source."""
 
@@ -358,14 +378,12 @@ def _compare(
         gains = uncut[end] > uncut[first]
         return by_row(passages.filter(gains), rows[gains], len(lists))
 
-    excerpts = sources.selectExpr("part AS source", "doc_id AS source_id", "words AS excerpt")
-    # A pair takes few bytes and much work, so its partitions must not be merged by size.
-    tasks = shuffle_partitions(pairs.sparkSession)
-    both = pairs.join(targets, _STRETCH).repartition(tasks, "source").join(excerpts, "source")
+    excerpt = "part AS source", "doc_id AS source_id", "words AS excerpt"
+    both = pairs.join(targets.lookup, "target").join(sources.lookup.selectExpr(*excerpt), "source")
     passages = batch_udf(compare, _PASSAGES)("words", "start", "cuts", "excerpt").alias("passages")
-    found = both.where("source_id < doc_id").select(*_STRETCH, "key", "source_id", passages)
-    found = found.select(*_STRETCH, "key", "source_id", F.inline("passages"))
-    return found.groupBy(*_STRETCH, "key", "start", "end").agg(
+    found = both.where("source_id < doc_id").select("target", "key", "source_id", passages)
+    found = found.select("target", "key", "source_id", F.inline("passages"))
+    return found.groupBy("target", "key", "start", "end").agg(
         F.min("source_id").alias("source_id"), F.min("similarity").alias("similarity")
     )
 

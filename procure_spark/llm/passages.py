@@ -50,8 +50,8 @@ from procure_spark.llm.compact_windows import (
 from procure_spark.llm.frames import bind, document_key, keyed_rows, with_chain
 from procure_spark.llm.occurrences import Columns, chosen, run_offsets, shared_occurrences
 from procure_spark.llm.passage_sources import further_passages
+from procure_spark.llm.stored import Stored, store
 from procure_spark.llm.workers import batch_udf, prepare_workers
-from procure_spark.session import materialize
 
 # The usual length of a word and its space, by which the number of windows is estimated.
 _WORD_BYTES = 6
@@ -107,20 +107,20 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    shared = materialize(_shared_windows(texts, settings))
-    candidates = materialize(_candidates(_links(shared), settings))
-    verified = materialize(_verify(texts, shared, _with_excerpts(candidates, texts), settings))
+    shared = store(_shared_windows(texts, settings)).rows
+    candidates = store(_candidates(_links(shared), settings))
+    verified = store(_verify(texts, shared, _with_excerpts(candidates, texts), settings)).rows
 
     unsettled = verified.select("key", F.inline("unsettled"))
     firsts = unsettled.groupBy("high", "low").agg(
         F.min("key.doc_id").alias("source_id"), F.max("key.doc_id").alias("last_id")
     )
     repeats = (
-        unsettled.join(materialize(firsts.where("source_id < last_id")), ["high", "low"])
+        unsettled.join(store(firsts.where("source_id < last_id")).rows, ["high", "low"])
         .where("source_id < key.doc_id")
         .select("key", "start", F.col("start") + settings.min_words, "source_id", F.lit(1.0))
     )
-    found = materialize(_merged(verified.select("key", F.inline("passages")).union(repeats)))
+    found = store(_merged(verified.select("key", F.inline("passages")).union(repeats))).rows
 
     targets = _with_cuts(verified.select("key", F.inline("targets")), found)
     sources = verified.select("key.doc_id", F.explode("sources").alias("words"))
@@ -258,7 +258,7 @@ def _with_leaders(windows: DataFrame) -> DataFrame:
         F.max("doc_id").alias("last_id"),
         F.min_by("span", "doc_id").alias("source_span"),
     )
-    shared = materialize(leaders.where("source_id < last_id"))
+    shared = store(leaders.where("source_id < last_id")).lookup
     ranges = [*unpacked("span", ""), *unpacked("source_span", "source_")]
     return windows.join(shared, "signature").select("doc_id", "source_id", *ranges)
 
@@ -298,7 +298,7 @@ def _candidates(links: DataFrame, settings: PassageSettings) -> DataFrame:
     return links.mapInArrow(sweep, _CANDIDATES)
 
 
-def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_excerpts(candidates: Stored, texts: DataFrame) -> DataFrame:
     """Add the source's word hashes. A range is cut once, however many documents want it."""
 
     def cut(source_texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -307,7 +307,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         parts = Stretches.of(source_texts).cut(rows, starts, ends)
         return as_lists(parts.to_lists(), list_offsets(ranges))
 
-    wanted = candidates.groupBy(F.col("source_id").alias("doc_id")).agg(
+    wanted = candidates.lookup.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("source_start", "source_end")).alias("range")
     )
     excerpts = (
@@ -316,7 +316,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("range", "excerpt")))
         .select("source_id", "range.*", "excerpt")
     )
-    return candidates.join(excerpts, ["source_id", "source_start", "source_end"])
+    return candidates.rows.join(excerpts, ["source_id", "source_start", "source_end"])
 
 
 def _verify(
@@ -472,7 +472,7 @@ def _cut(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Each whole ``row`` with its ``passages`` in order and the ``text`` that they leave."""
     passage = F.struct("start", "end", "source_id", "similarity")
     found = repeated_passages(docs, settings).groupBy("key")
-    listed = materialize(found.agg(F.sort_array(F.collect_list(passage)).alias("passages")))
+    listed = store(found.agg(F.sort_array(F.collect_list(passage)).alias("passages"))).rows
 
     def between_passages(words: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), "passages.end")

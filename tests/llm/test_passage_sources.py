@@ -65,3 +65,27 @@ def test_versions_lose_the_words_that_comparing_all_pairs_finds(spark, edits):
         for at in range(start - ours.offsets[pair], end - ours.offsets[pair])
     }
     assert expected and words_cut(spark, lists) == expected
+
+
+def test_a_small_search_does_not_start_a_full_set_of_tasks_at_every_step(spark, unmerged_shuffles):
+    context, partitions = spark.sparkContext, 32
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    context.setLocalProperty("spark.jobGroup.id", "small search")
+    try:
+        assert words_cut(spark, versions(7, ["replace"], 2).take([0, 1, 2, 3, 4, 5, 6, 0]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small search"))
+    stages = map(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    tasks = sum(stage.numCompletedTasks for stage in stages if stage)
+    assert partitions < tasks < 50 * partitions
+
+
+def test_shuffled_joins_cut_the_same_words_as_broadcast_ones(spark, request):
+    lists = versions(150, ["replace"], 2)
+    by_broadcasts = words_cut(spark, lists)
+    request.getfixturevalue("unmerged_shuffles")
+    assert by_broadcasts and words_cut(spark, lists) == by_broadcasts
