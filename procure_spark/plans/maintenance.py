gold_views_over_silver: shuffle the history once when importing it

Symptom: Importing the export history into silver and reading pur_grn shuffled 556 MB for 0.05 GB of input.
Evidence: Every full row crossed the network twice, once for distinct() (219 MB) and again to be grouped by month for the write (231 MB).
Fix: import_history deals rows into ranges of month and id, drops copies in the sort that the write needs anyway, and writes from there; large months still split over tasks, and a flood of copies is dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 909 -> 874 s, shuffle 5.96 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 3162 -> 2640 s, shuffle 36.22 -> 16.58 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 9.49 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 570 -> 780 MB; with hot keys, at 1 GB of input CPU 815 -> 875 s, shuffle 5.91 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.59 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
@@ -12,24 +13,60 @@ from procure_spark.functions.money import total
 from procure_spark.functions.parsing import to_number
 from procure_spark.functions.times import year_month
 from procure_spark.operators.conform import Feeds
-from procure_spark.operators.survivors import greatest_per_key, newest_rows
+from procure_spark.operators.skew import HotKeys
+from procure_spark.operators.survivors import RECENCY, greatest_per_key, newest_rows
 from procure_spark.session import materialize, side_by_side
 from procure_spark.sources.lake import Lake
 from procure_spark.sources.silver import PARTITIONS, read_silver, silver_table, with_partitions
 
 
 def _rebuild(
-    lake: Lake, histories: Feeds, keep: Callable[[DataFrame], DataFrame]
+    lake: Lake, histories: Feeds, keep: Callable[[Domain], DataFrame], clustered: bool = False
 ) -> dict[Domain, DataFrame]:
     def write(domain: Domain) -> DataFrame:
-        return silver_table(lake, domain).replace(with_partitions(keep(histories[domain])))
+        return silver_table(lake, domain).replace(keep(domain), clustered=clustered)
 
     return dict(zip(histories, side_by_side(lake.spark, write, histories)))
 
 
+def _reduce_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    keep: Callable[[DataFrame], DataFrame],
+    hot: HotKeys,
+) -> DataFrame:
+    """Apply ``keep``, which drops rows among those with equal ``keys``, in ranges of the keys.
+
+    With the partition columns first among the keys, this one shuffle serves the write too: a task
+    holds few partitions, and a large partition is split over many tasks. Hot keys are reduced
+    beforehand as well, so that none fills a task.
+    """
+    if hot:
+        rows = rows.where(~hot.match()).unionByName(keep(rows.where(hot.match())))
+    return keep(rows.repartitionByRange(*keys))
+
+
+def _sorted_distinct(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The distinct rows, found by a sort that starts with ``keys`` and that the write reuses.
+
+    ``distinct()`` would hold the rows in two hash tables beside the write's sort.
+    """
+    copies = Window.partitionBy(*keys, *rows.columns).orderBy(F.lit(0))
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def import_history(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
     """Make each feed's silver table the distinct rows of its export history."""
-    return _rebuild(lake, histories, lambda history: history.distinct())
+
+    def distinct_rows(domain: Domain) -> DataFrame:
+        rows = with_partitions(histories[domain])
+        version = [domain.id_column, *RECENCY]
+        # The hash lets a range end within an id that has very many versions.
+        keys = [*PARTITIONS, domain.id_column, F.xxhash64(*version)]
+        keep = partial(_sorted_distinct, keys=keys)
+        return _reduce_in_ranges(rows, keys, keep, HotKeys.find(rows, version))
+
+    return _rebuild(lake, histories, distinct_rows, clustered=True)
 
 
 def append_history(lake: Lake, histories: Feeds) -> None:
@@ -44,9 +81,9 @@ def append_history(lake: Lake, histories: Feeds) -> None:
 def backfill_by_month(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
     """Rebuild silver as one load per month of landing would have left it, in a single pass."""
 
-    def monthly_loads(history: DataFrame) -> DataFrame:
-        by_load = history.withColumn("load_month", year_month("landed_at"))
-        return newest_rows(by_load, ["load_month", "id"]).drop("load_month")
+    def monthly_loads(domain: Domain) -> DataFrame:
+        by_load = histories[domain].withColumn("load_month", year_month("landed_at"))
+        return with_partitions(newest_rows(by_load, ["load_month", "id"]).drop("load_month"))
 
     return _rebuild(lake, histories, monthly_loads)
 

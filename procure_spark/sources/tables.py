@@ -32,16 +32,18 @@ def write_once(
     keep_empty: bool = False,
     notes: Mapping[str, str] | None = None,
     accept: Callable[[DataFrame], bool] | None = None,
+    clustered: bool = False,
 ) -> int:
     """Publish ``rows`` as a Parquet folder, whole or not at all; return the rows written.
 
     If the folder is there already, an earlier attempt got through and nothing is done. ``notes``
     are small text files, by name, that appear together with the rows. ``accept`` is shown the rows
-    as written, and nothing is published if it refuses them.
+    as written, and nothing is published if it refuses them. ``clustered`` rows already lie in
+    even tasks that each hold few partitions, and are not shuffled again.
     """
     if files.exists(folder):
         return 0
-    if partition_by:
+    if partition_by and not clustered:
         # Few files per partition, while a large partition is still split over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
@@ -168,12 +170,14 @@ class LakeTable:
         rows: DataFrame,
         generation: int | None = None,
         only: Collection[Partition] | None = None,
+        clustered: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the table's next generation, and return the table.
 
         ``rows`` may be computed from the table itself, and the files of earlier generations
         stay readable. Naming a ``generation`` that was written before changes nothing. With
         ``only``, the rows are the new content of those partitions and all others stay in place.
+        ``clustered`` is as in ``write_once``.
         """
         current = self.generation()
         if generation is None:
@@ -186,7 +190,10 @@ class LakeTable:
             kept = (folder for values, folder in self.partitions().items() if values not in only)
             notes[_KEPT_PARTITIONS] = "\n".join(folder.removeprefix(self.root) for folder in kept)
         folder = self._folder(generation)
-        write_once(self.files, rows, folder, self.entry.partition_by, keep_empty=True, notes=notes)
+        write_once(
+            self.files, rows, folder, self.entry.partition_by,
+            keep_empty=True, notes=notes, clustered=clustered,
+        )
         self._register(folder, rows.schema)
         return self.entry.read()
 

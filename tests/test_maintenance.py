@@ -1,11 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from procure_spark.audits.lake import source_lake_diff
 from procure_spark.domains import PUR
 from procure_spark.plans.current import current_table, merge_current, repair_current
 from procure_spark.plans.maintenance import backfill_by_month, compact, import_history
 from procure_spark.sources.dataset import Dataset
-from procure_spark.sources.silver import read_silver
+from procure_spark.sources.silver import read_silver, with_partitions
 from tests.support import at, exports, rows_of
 
 JANUARY, FEBRUARY, MARCH = at("2025-01-10"), at("2025-02-10"), at("2025-03-10")
@@ -23,6 +24,29 @@ def history(spark):
     )
 
 
+@pytest.fixture
+def odd_history(spark):
+    """Made up for the test: every mix of nulls, blanks and months, and each row twice."""
+    stamps = [None, at("1969-12-31"), JANUARY, at("2025-01-31 23:59:59.999999"), FEBRUARY, MARCH]
+    rows = [
+        (line, stamp, path, landed, f"{stamp} {path}")
+        for line, count in [(None, 6), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6)]
+        for stamp in stamps[:count]
+        for path in (None, "", "a")
+        for landed in (None, JANUARY, FEBRUARY)
+    ]
+    return exports(spark, PUR, "id last_updated batch_path landed_at order_value", *rows * 2)
+
+
+def test_an_import_drops_exact_copies_only(lake, odd_history, either_plan):
+    history = odd_history.union(odd_history.withColumn("rate", F.lit("")))
+    stored = import_history(lake, {PUR: history})[PUR]
+    expected = with_partitions(history.distinct())
+    assert stored.dtypes == expected.dtypes
+    assert rows_of(stored) == rows_of(expected)
+    assert import_history(lake, {PUR: history.limit(0)})[PUR].isEmpty()
+
+
 def test_a_merge_rewrites_only_the_partitions_it_changes(lake, history):
     table, later = current_table(lake, PUR), history.where("batch_path = 'b'")
     merge_current(table, history.where("batch_path = 'a'"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from procure_spark.domains import GRN, PUR
 from procure_spark.gold.masters import SUPPLIERS, master_entries
@@ -35,6 +36,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test."""
+    frames, writer = [], DataFrame.write.fget
+
+    def record(rows):
+        frames.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(record))
+    return frames
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(ROWS).withColumn("key", F.expr("string(if(id % 3 = 0, 0, id))"))
@@ -52,6 +66,19 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE))
 
 
+def order_history(rows, **columns):
+    """An export row for each of the rows, from SQL expressions; all other columns are null."""
+    given = {"id": "id", **columns}
+    schema = history_schema(PUR)
+    values = [F.expr(given.get(f.name, "NULL")).cast(f.dataType) for f in schema]
+    return rows.select(values).toDF(*schema.names)
+
+
+def rows_per_file(table):
+    files = table.select(F.input_file_name().alias("file"))
+    return [count for _, count in files.groupBy("file").count().collect()]
+
+
 def test_both_ends_of_a_page_reach_the_scan_and_a_backlog_is_not_shuffled(data, plan_of):
     cursor = Cursor(at("2025-06-01"), 7)
     page = plan_of(next_page(data, PUR, cursor, row_limit=10))
@@ -80,6 +107,34 @@ def test_the_latest_versions_are_pruned_and_reduced_before_the_shuffle(lake, dat
     assert "row_number(), 1, Partial" in plan
 
 
+def test_an_import_shuffles_and_sorts_its_rows_once(lake, data, plan_of, written):
+    import_history(lake, data.all_exports(PUR))
+    plan = plan_of(written[0].sortWithinPartitions("year", "month"))
+    assert shuffles(plan) == 1
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, flags=re.MULTILINE)) == 1
+
+
+def test_an_import_splits_a_large_month_and_keeps_small_ones_in_few_files(
+    skewed, lake, unmerged_shuffles
+):
+    history = order_history(skewed, last_updated="make_date(2025, key % 11 + 1, 1)")
+    files = rows_per_file(import_history(lake, {PUR: history})[PUR])
+    assert sum(files) == ROWS and max(files) < ROWS / 8
+    assert len(files) < 16 + 11
+
+
+def test_an_import_spreads_the_versions_of_one_line(skewed, lake, unmerged_shuffles):
+    history = order_history(skewed, id="key", batch_path="id")
+    files = rows_per_file(import_history(lake, {PUR: history})[PUR])
+    assert sum(files) == ROWS and max(files) < ROWS / 8
+
+
+def test_an_import_drops_a_flood_of_copies_before_shuffling(skewed, lake, plan_of, written):
+    stored = import_history(lake, {PUR: order_history(skewed, id="key")})[PUR]
+    assert stored.count() == ROWS * 2 // 3 + 1
+    assert "row_number(), 1, Partial" in plan_of(written[0])
+
+
 def test_a_plain_join_would_pile_up(skewed, unmerged_shuffles):
     assert largest_share(skewed.join(skewed.groupBy("key").count(), "key")) > 1 / 3
 
