gold_views_over_silver: find crowded keys without shuffling every key

Symptom: Each query of pur_grn shuffled about 30 MB before its join began, and that grew with the number of order keys.
Evidence: Three aggregations sent 1.1 million rows, nearly one per key and task, only to keep the few keys that would overload a task.
Fix: The view counts rows per hash bucket first and aggregates only the keys in crowded buckets; there are at most two such buckets per task, so their broadcast stays small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 909 -> 874 s, shuffle 5.96 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 3162 -> 2640 s, shuffle 36.22 -> 16.58 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 9.49 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 570 -> 780 MB; with hot keys, at 1 GB of input CPU 815 -> 875 s, shuffle 5.91 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.59 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,10 +12,16 @@ from procure_spark.domains import Domain
 from procure_spark.gold.masters import Master
 from procure_spark.gold.reconciliation import ORDER_DETAILS, value_group
 
+# An ordinary bucket then holds an eighth of the rows that make one crowded.
+_BUCKETS_PER_TASK = 16
+
 # A key is crowded if it holds over half of one task's share of the rows, so there are at most two
 # per task, which bounds both broadcasts. Its orders and its receipts are each dealt into slices,
 # and every pair of slices is joined by itself. The value goes to the first pair of the one tile
 # that holds the group's first order and the key's first receipt. Any other key is a single tile.
+#
+# Rows are first counted by hash bucket of their key, so that not every key is shuffled to find the
+# few crowded ones. Their buckets are crowded too, and again at most two per task.
 _RECONCILIATION = """
 WITH orders AS (
     SELECT *, trim(order_number) AS order_key, trim(item_code) AS item_key,
@@ -34,19 +40,27 @@ WITH orders AS (
     WHERE purchase_order_number IS NOT NULL AND item_code IS NOT NULL
 ), task_share AS (
     SELECT ceil(count(*) / {tasks}) AS task_rows FROM ({stored_rows})
+), crowded_buckets AS (
+    SELECT {bucket} AS bucket
+    FROM (SELECT order_key, item_key FROM receipts UNION ALL SELECT order_key, item_key FROM orders)
+    GROUP BY bucket
+    HAVING count(*) > greatest({min_hot_rows}, (SELECT * FROM task_share) / 2)
 ), crowded_keys AS (
-    SELECT struct(order_key, item_key) AS key, max(receipt_rank) AS first_receipt,
+    SELECT /*+ BROADCAST(crowded_buckets) */
+        struct(order_key, item_key) AS key, max(receipt_rank) AS first_receipt,
         ceil(8 * count_if(receipt_rank IS NULL) / (SELECT * FROM task_share)) AS order_slices,
         ceil(8 * count(receipt_rank) / (SELECT * FROM task_share)) AS receipt_slices
     FROM (
         SELECT order_key, item_key, receipt_rank FROM receipts
         UNION ALL SELECT order_key, item_key, NULL FROM orders
     )
+    LEFT SEMI JOIN crowded_buckets ON bucket = {bucket}
     GROUP BY order_key, item_key
     HAVING count(*) > greatest({min_hot_rows}, (SELECT * FROM task_share) / 2)
 ), crowded_groups AS (
-    SELECT value_group, max(order_rank) AS first_order
+    SELECT /*+ BROADCAST(crowded_buckets) */ value_group, max(order_rank) AS first_order
     FROM orders
+    LEFT SEMI JOIN crowded_buckets ON bucket = {bucket}
     GROUP BY value_group
     HAVING count(*) > greatest({min_hot_rows}, (SELECT * FROM task_share) / 2)
 ), order_tiles AS (
@@ -133,5 +147,6 @@ def reconciliation(
         group=", ".join(value_group(attribute_by)),
         details=", ".join(ORDER_DETAILS),
         tasks=tasks,
+        bucket=f"pmod(xxhash64(order_key, item_key), {_BUCKETS_PER_TASK * tasks})",
         min_hot_rows=min_hot_rows,
     )

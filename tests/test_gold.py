@@ -142,6 +142,19 @@ def test_catalog_views_equal_the_dataframes(spark, lake, odd_folder, either_plan
         assert rows_of(published[name]) == rows_of(expected)
 
 
+@pytest.mark.parametrize("crowded", [None, "", " P "])
+def test_the_catalog_view_is_right_when_an_odd_key_is_crowded(
+    spark, lake, small_keys_are_hot, crowded
+):
+    rows = [(line % 7, crowded if line < 9 else "Q", "A", f"{line}", "5") for line in range(11)]
+    histories = {
+        PUR: exports(spark, PUR, "id order_number item_code batch_path order_value", *rows),
+        GRN: exports(spark, GRN, "id purchase_order_number item_code batch_path net_amount", *rows),
+    }
+    feeds = import_history(lake, histories)
+    assert rows_of(publish_gold(lake)["pur_grn"]) == rows_of(reconcile(feeds[PUR], feeds[GRN]))
+
+
 def test_all_five_snapshots_hold_the_current_views(spark, lake, odd_folder):
     histories = import_history(lake, Dataset(spark, odd_folder).all_exports())
     store_gold(lake, "latest", "line")

@@ -66,10 +66,29 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE))
 
 
-def order_history(rows, **columns):
+def shuffled_rows(rows):
+    """Compute the rows, and count the records that all shuffles of their plan wrote."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = node.children()
+        count = sum(below(children.apply(n)) for n in range(children.size()))
+        if kind == "ShuffleExchangeExec":
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def history_of(domain, rows, **columns):
     """An export row for each of the rows, from SQL expressions; all other columns are null."""
     given = {"id": "id", **columns}
-    schema = history_schema(PUR)
+    schema = history_schema(domain)
     values = [F.expr(given.get(f.name, "NULL")).cast(f.dataType) for f in schema]
     return rows.select(values).toDF(*schema.names)
 
@@ -117,20 +136,20 @@ def test_an_import_shuffles_and_sorts_its_rows_once(lake, data, plan_of, written
 def test_an_import_splits_a_large_month_and_keeps_small_ones_in_few_files(
     skewed, lake, unmerged_shuffles
 ):
-    history = order_history(skewed, last_updated="make_date(2025, key % 11 + 1, 1)")
+    history = history_of(PUR, skewed, last_updated="make_date(2025, key % 11 + 1, 1)")
     files = rows_per_file(import_history(lake, {PUR: history})[PUR])
     assert sum(files) == ROWS and max(files) < ROWS / 8
     assert len(files) < 16 + 11
 
 
 def test_an_import_spreads_the_versions_of_one_line(skewed, lake, unmerged_shuffles):
-    history = order_history(skewed, id="key", batch_path="id")
+    history = history_of(PUR, skewed, id="key", batch_path="id")
     files = rows_per_file(import_history(lake, {PUR: history})[PUR])
     assert sum(files) == ROWS and max(files) < ROWS / 8
 
 
 def test_an_import_drops_a_flood_of_copies_before_shuffling(skewed, lake, plan_of, written):
-    stored = import_history(lake, {PUR: order_history(skewed, id="key")})[PUR]
+    stored = import_history(lake, {PUR: history_of(PUR, skewed, id="key")})[PUR]
     assert stored.count() == ROWS * 2 // 3 + 1
     assert "row_number(), 1, Partial" in plan_of(written[0])
 
@@ -172,6 +191,15 @@ def test_the_catalog_view_spreads_a_key_that_grows_after_publishing(
     assert largest_share(lake.spark.table("pur_grn")) < 1 / 8
 
 
+def test_the_catalog_view_finds_crowded_keys_without_shuffling_the_others(
+    lake, skewed, unmerged_shuffles
+):
+    orders = history_of(PUR, skewed, order_number="id", item_code="'A'")
+    receipts = history_of(GRN, skewed, purchase_order_number="key", item_code="'A'")
+    import_history(lake, {PUR: orders, GRN: receipts})
+    assert 2 * ROWS <= shuffled_rows(publish_gold(lake)["pur_grn"]) < 2.2 * ROWS
+
+
 def test_a_key_with_a_tiny_share_is_hot_if_it_exceeds_a_task(
     spark, small_keys_are_hot, unmerged_shuffles
 ):
