@@ -21,10 +21,10 @@ from procure_spark.sources.silver import PARTITIONS, read_silver, silver_table,
 
 
 def _rebuild(
-    lake: Lake, histories: Feeds, keep: Callable[[Domain], DataFrame], clustered: bool = False
+    lake: Lake, histories: Feeds, clustered_rows: Callable[[Domain], DataFrame]
 ) -> dict[Domain, DataFrame]:
     def write(domain: Domain) -> DataFrame:
-        return silver_table(lake, domain).replace(keep(domain), clustered=clustered)
+        return silver_table(lake, domain).replace(clustered_rows(domain), clustered=True)
 
     return dict(zip(histories, side_by_side(lake.spark, write, histories)))
 
@@ -66,7 +66,7 @@ def import_history(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
         keep = partial(_sorted_distinct, keys=keys)
         return _reduce_in_ranges(rows, keys, keep, HotKeys.find(rows, version))
 
-    return _rebuild(lake, histories, distinct_rows, clustered=True)
+    return _rebuild(lake, histories, distinct_rows)
 
 
 def append_history(lake: Lake, histories: Feeds) -> None:
@@ -79,15 +79,46 @@ def append_history(lake: Lake, histories: Feeds) -> None:
 
 
 def backfill_by_month(lake: Lake, histories: Feeds) -> dict[Domain, DataFrame]:
-    """Rebuild silver as one load per month of landing would have left it, in a single pass."""
+    """Rebuild silver as one load per month of landing would have left it.
+
+    Whole rows are shuffled once, to the partition they would be written to, and ranked there. If
+    a load has a newer row of the id in another partition, a marker stands in for that row.
+    """
+    keys = [*PARTITIONS, "id"]
+
+    def newest_per_load(rows: DataFrame) -> DataFrame:
+        by_load = rows.withColumn("load_month", year_month("landed_at"))
+        return newest_rows(by_load, [*keys, "load_month"]).drop("load_month")
 
     def monthly_loads(domain: Domain) -> DataFrame:
-        by_load = histories[domain].withColumn("load_month", year_month("landed_at"))
-        return with_partitions(newest_rows(by_load, ["load_month", "id"]).drop("load_month"))
+        history = histories[domain]
+        markers = materialize(_newer_elsewhere(history)).withColumn("_marker", F.lit(True))
+        rows = with_partitions(history).unionByName(markers, allowMissingColumns=True)
+        newest = _reduce_in_ranges(rows, keys, newest_per_load, HotKeys.find(history, ["id"]))
+        return newest.where(F.col("_marker").isNull()).drop("_marker")
 
     return _rebuild(lake, histories, monthly_loads)
 
 
+def _newer_elsewhere(history: DataFrame) -> DataFrame:
+    """An id's newest stamp in a monthly load, once for each other partition that has the id then.
+
+    ``landed_at`` is the start of the load's month.
+    """
+
+    def month_of(time: str) -> Column:
+        return F.trunc(F.col(time).cast("date"), "month").cast("timestamp_ntz")
+
+    line = ["id", "landed_at"]
+    by_load = history.withColumn("landed_at", month_of("landed_at"))
+    months = by_load.groupBy(*line, month_of("last_updated")).agg(
+        F.max("last_updated").alias("stamp")
+    )
+    newest = F.max("stamp").over(Window.partitionBy(*line))
+    older = months.withColumn("last_updated", newest).where("stamp IS DISTINCT FROM last_updated")
+    return with_partitions(older, "stamp").select(*line, *PARTITIONS, "last_updated")
+
+
 def compact(lake: Lake, domain: Domain) -> DataFrame:
     """Rewrite a silver table with only each id's newest row, in few files per partition.
 

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from procure_spark.audits.lake import source_lake_diff
 from procure_spark.domains import PUR
+from procure_spark.functions.times import year_month
+from procure_spark.operators.survivors import newest_rows
 from procure_spark.plans.current import current_table, merge_current, repair_current
 from procure_spark.plans.maintenance import backfill_by_month, compact, import_history
 from procure_spark.sources.dataset import Dataset
@@ -47,6 +49,15 @@ def test_an_import_drops_exact_copies_only(lake, odd_history, either_plan):
     assert import_history(lake, {PUR: history.limit(0)})[PUR].isEmpty()
 
 
+def test_a_backfill_keeps_one_row_per_load_and_id_across_partitions(lake, odd_history, either_plan):
+    by_load = odd_history.withColumn("load", year_month("landed_at"))
+    expected = with_partitions(newest_rows(by_load, ["load", "id"]).drop("load"))
+    stored = backfill_by_month(lake, {PUR: odd_history})[PUR]
+    assert stored.dtypes == expected.dtypes
+    assert rows_of(stored) == rows_of(expected)
+    assert backfill_by_month(lake, {PUR: odd_history.limit(0)})[PUR].isEmpty()
+
+
 def test_a_merge_rewrites_only_the_partitions_it_changes(lake, history):
     table, later = current_table(lake, PUR), history.where("batch_path = 'b'")
     merge_current(table, history.where("batch_path = 'a'"))

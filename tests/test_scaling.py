@@ -13,7 +13,7 @@ from procure_spark.gold.views import publish_aliases, publish_gold
 from procure_spark.operators.ordered import position, scan_groups
 from procure_spark.operators.skew import HotKeys, lookup
 from procure_spark.plans.extract import next_page
-from procure_spark.plans.maintenance import import_history
+from procure_spark.plans.maintenance import backfill_by_month, import_history
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.ledger import Cursor
 from procure_spark.sources.silver import history_schema
@@ -133,11 +133,17 @@ def test_an_import_shuffles_and_sorts_its_rows_once(lake, data, plan_of, written
     assert len(re.findall(r"^\(\d+\) Sort$", plan, flags=re.MULTILINE)) == 1
 
 
-def test_an_import_splits_a_large_month_and_keeps_small_ones_in_few_files(
-    skewed, lake, unmerged_shuffles
+def test_a_backfill_shuffles_whole_rows_once(lake, data, plan_of, written):
+    backfill_by_month(lake, data.all_exports(PUR))
+    assert shuffles(plan_of(written[0])) == 1
+
+
+@pytest.mark.parametrize("rebuild", [import_history, backfill_by_month])
+def test_a_rebuild_splits_a_large_month_and_keeps_small_ones_in_few_files(
+    skewed, lake, unmerged_shuffles, rebuild
 ):
     history = history_of(PUR, skewed, last_updated="make_date(2025, key % 11 + 1, 1)")
-    files = rows_per_file(import_history(lake, {PUR: history})[PUR])
+    files = rows_per_file(rebuild(lake, {PUR: history})[PUR])
     assert sum(files) == ROWS and max(files) < ROWS / 8
     assert len(files) < 16 + 11
 
@@ -154,6 +160,14 @@ def test_an_import_drops_a_flood_of_copies_before_shuffling(skewed, lake, plan_o
     assert "row_number(), 1, Partial" in plan_of(written[0])
 
 
+def test_a_backfill_drops_old_versions_of_a_busy_line_before_shuffling(skewed, lake, written):
+    history = history_of(
+        PUR, skewed, id="key", batch_path="id", last_updated="make_date(2025, id % 11 + 1, 1)"
+    )
+    assert backfill_by_month(lake, {PUR: history})[PUR].count() == ROWS * 2 // 3 + 1
+    assert shuffled_rows(written[0]) < 0.7 * ROWS
+
+
 def test_a_plain_join_would_pile_up(skewed, unmerged_shuffles):
     assert largest_share(skewed.join(skewed.groupBy("key").count(), "key")) > 1 / 3
 
