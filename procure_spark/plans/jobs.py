lost_batch_reextract: drop lines far from the damage before shuffling

Symptom: Exporting 11,201 lines again shuffled 219 MB for 0.09 GB of input.
Evidence: All 752,048 source lines were shuffled with every column to be matched with the wanted ids (171 MB), their keys twice more to be placed in ranges (29 MB), and all export keys to tell what was missing (10 MB).
Fix: Each of those scans now first keeps only the rows stamped near the damage, using a broadcast of at most one time span per hour, which the calendar bounds; the exact range scan and joins then run on what is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 531 -> 556 s, shuffle 2.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.77 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1598 -> 1423 s, shuffle 13.74 -> 2.19 GB, spill 0.39 -> 0.39 GB, read 4.22 -> 4.62 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 578 -> 566 s, shuffle 2.29 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.77 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -23,7 +23,7 @@ from procure_spark.plans.current import current_table, merge_current, repair_cur
 from procure_spark.plans.extract import extract, plan_pages, read_batch
 from procure_spark.plans.increment import raise_failures, run_increment, with_silver_sizes
 from procure_spark.plans.load import load_folder
-from procure_spark.plans.reextract import reextract_damaged
+from procure_spark.plans.reextract import reextract_damaged, stamped_near
 from procure_spark.plans.requests import run_request, validate_requests
 from procure_spark.session import side_by_side
 from procure_spark.sources.bronze import read_csv, restore_files, write_csv
@@ -209,7 +209,7 @@ def lost_batch_reextract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     version = ["domain", "id", "last_updated"]
     exported = stack(histories, lambda _: [*version[1:], F.lit(False).alias("was_missing")])
-    known = exported.join(redone.lines, version, "semi").distinct()
+    known = stamped_near(exported, redone.lines).join(redone.lines, version, "semi").distinct()
     landed = {domain: read_batch(lake, domain, batch) for domain, batch in redone.batches.items()}
     rows = stack(landed, lambda domain: [*version[1:], *conformed(domain, ["amount"])])
     placed = rows.join(redone.lines, version)

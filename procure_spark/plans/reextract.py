@@ -5,14 +5,16 @@ The cursor has moved past those ranges, so no later extract would return to them
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procure_spark.domains import Domain
-from procure_spark.functions.times import reversed_time
+from procure_spark.functions.times import EPOCH, months_since, reversed_time, time_literal
 from procure_spark.operators.conform import Feeds, stack
 from procure_spark.operators.ordered import running_min, scan_large_groups
 from procure_spark.plans.extract import Batch, land
@@ -39,7 +41,10 @@ def reextract_damaged(
     now = run_time or datetime.now(timezone.utc)
 
     def export(domain: Domain) -> Batch:
-        rows = lines[domain].join(wanted.where(F.col("domain") == domain.name), "id", "semi")
+        ids = wanted.where(F.col("domain") == domain.name)
+        # Every row of a wanted id lands, also one whose own stamp lies in no damaged range.
+        stamps = lines[domain].select(*CURSOR_ORDER).join(ids, "id", "semi")
+        rows = stamped_near(lines[domain], stamps).join(ids, "id", "semi")
         name = unique_name(f"year={now:%Y}/month={now:%m}/redo_{now:%Y%m%dT%H%M%S}")
         return land(lake, domain, rows, lake.path("bronze", domain.name, name)) or Batch(START)
 
@@ -50,7 +55,8 @@ def lines_in_damaged_ranges(lines: Feeds, histories: Feeds, ledger: DataFrame) -
     """A batch is damaged if fewer distinct ids landed under its path than its record counts.
 
     A line lies in the range of the first record whose cursor is not below it. Lines and records
-    are laid on one timeline and scanned backwards, so no line is compared with many ranges.
+    are laid on one timeline and scanned backwards, so no line is compared with many ranges. Lines
+    stamped far from any damage are left out beforehand.
     """
     batch = ["domain", "batch_path"]
     exported = stack(histories, lambda _: ["batch_path", "id"])
@@ -64,19 +70,69 @@ def lines_in_damaged_ranges(lines: Feeds, histories: Feeds, ledger: DataFrame) -
         F.col("last_id").alias("id"),
         F.struct("last_ts", "last_id", damaged_path).alias("record"),
     )
+    records = materialize(records)
 
     firsts = dict(ledger.groupBy("domain").agg(F.min(row_cursor(["last_ts", "last_id"]))).collect())
     in_some_range = {
         domain: rows.where(min(START, Cursor(*firsts.get(domain.name, START))).pending())
         for domain, rows in lines.items()
     }
+    suspects = {
+        domain: _near_damage(rows, records.where(F.col("domain") == domain.name))
+        for domain, rows in in_some_range.items()
+    }
     backwards = {
         "age": reversed_time(F.col("last_updated")),
         "falling_id": F.bitwise_not("id"),
         "is_line": F.col("record").isNull(),
     }
-    keys = stack(in_some_range, lambda _: CURSOR_ORDER)
+    keys = stack(suspects, lambda _: CURSOR_ORDER)
     timeline = keys.unionByName(records, allowMissingColumns=True).withColumns(backwards)
     scans = {"next": running_min("record")}
     placed = scan_large_groups(timeline, ["domain"], list(backwards), scans).where("is_line")
     return placed.select("domain", "id", "last_updated", "next.damaged_path").dropna()
+
+
+def stamped_near(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Thin out ``rows`` without a shuffle; all that share a stamp with one of ``others`` stay."""
+    stamp = _stamp()
+    spans = others.groupBy(_hour(stamp)).agg(F.min(stamp).alias("start"), F.max(stamp).alias("end"))
+    return _within(rows, spans, _hour)
+
+
+def _near_damage(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Thin out a feed's lines without a shuffle; all in the range of a damaged record stay.
+
+    An hour's damaged ranges lie between the last record before that hour and its last damaged one.
+    """
+    stamp, damaged = F.col("last_updated"), F.col("record.damaged_path").isNotNull()
+    hours = records.groupBy("domain", _hour(stamp)).agg(
+        F.min(stamp).alias("first"),
+        F.max(stamp).alias("last"),
+        F.max(F.when(damaged, stamp)).alias("end"),
+    )
+    before = F.lag("last").over(Window.partitionBy("domain").orderBy("last"))
+    start = F.coalesce(before, F.least("first", time_literal(START.last_ts))).alias("start")
+    return _within(rows, hours.select(start, "end").dropna(), partial(months_since, EPOCH))
+
+
+def _within(rows: DataFrame, spans: DataFrame, period: Callable[[Column], Column]) -> DataFrame:
+    """The rows stamped from ``start`` to ``end`` of a span; each meets only its period's spans.
+
+    There is at most one span per hour, so the calendar bounds the broadcast, whatever the number
+    of lines and batches.
+    """
+    stamp, start, end = _stamp(), F.col("_start"), F.col("_end")
+    bounds = spans.select("start", "end").toDF("_start", "_end")
+    by_period = bounds.withColumn("_period", F.explode(F.sequence(period(start), period(end))))
+    inside = (period(stamp) == F.col("_period")) & stamp.between(start, end)
+    return rows.join(F.broadcast(by_period), inside, "semi")
+
+
+def _stamp() -> Column:
+    """The change stamp, with a stand-in for null so that unstamped rows match each other."""
+    return F.coalesce("last_updated", time_literal(EPOCH))
+
+
+def _hour(time: Column) -> Column:
+    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)

@@ -14,6 +14,8 @@ from procure_spark.operators.ordered import position, scan_groups
 from procure_spark.operators.skew import HotKeys, lookup
 from procure_spark.plans.extract import next_page
 from procure_spark.plans.maintenance import backfill_by_month, import_history
+from procure_spark.plans.reextract import lines_in_damaged_ranges, reextract_damaged
+from procure_spark.session import materialize
 from procure_spark.sources.dataset import Dataset
 from procure_spark.sources.ledger import Cursor
 from procure_spark.sources.silver import history_schema
@@ -66,8 +68,8 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE))
 
 
-def shuffled_rows(rows):
-    """Compute the rows, and count the records that all shuffles of their plan wrote."""
+def shuffled_rows(rows, holding=""):
+    """Compute the rows and count the shuffled records: all, or those ``holding`` a column."""
 
     def below(node):
         kind = node.getClass().getSimpleName()
@@ -77,7 +79,7 @@ def shuffled_rows(rows):
             return below(node.plan())
         children = node.children()
         count = sum(below(children.apply(n)) for n in range(children.size()))
-        if kind == "ShuffleExchangeExec":
+        if kind == "ShuffleExchangeExec" and holding in node.output().toString():
             count += node.metrics().apply("shuffleRecordsWritten").value()
         return count
 
@@ -168,6 +170,35 @@ def test_a_backfill_drops_old_versions_of_a_busy_line_before_shuffling(skewed, l
     assert shuffled_rows(written[0]) < 0.7 * ROWS
 
 
+@pytest.fixture
+def one_batch_lost(spark):
+    """The lines, exports and ledger of a line a minute, in batches of 500."""
+    history = history_of(
+        PUR, spark.range(ROWS), item_name="id", batch_path="id DIV 500",
+        last_updated="TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 MINUTE",
+    )
+    history = materialize(history)
+    ledger = history.groupBy(F.lit("PUR").alias("domain"), "batch_path").agg(
+        F.max("last_updated").alias("last_ts"),
+        F.max("id").alias("last_id"),
+        F.count("*").alias("record_count"),
+    )
+    return {PUR: history.select(*PUR.columns)}, {PUR: history.where("batch_path != '23'")}, ledger
+
+
+def test_only_lines_near_the_damage_are_placed_in_ranges(one_batch_lost, unmerged_shuffles):
+    wanted = lines_in_damaged_ranges(*one_batch_lost)
+    assert wanted.count() == 500
+    assert shuffled_rows(wanted) < 1_000
+
+
+def test_a_reextract_thins_out_whole_lines_before_their_shuffle(
+    lake, one_batch_lost, unmerged_shuffles, written
+):
+    assert reextract_damaged(lake, *one_batch_lost).batches[PUR].rows == 500
+    assert shuffled_rows(written[0], holding="item_name") == 500
+
+
 def test_a_plain_join_would_pile_up(skewed, unmerged_shuffles):
     assert largest_share(skewed.join(skewed.groupBy("key").count(), "key")) > 1 / 3
 
